@@ -32,7 +32,11 @@ def expert_label_per_session(expert_labels: DataFrame) -> DataFrame:
 
 def build_label_pairs(sessions: DataFrame, expert_labels: DataFrame) -> DataFrame:
     """Each stored session with an expert label, paired with its predicted stars."""
-    labels = expert_label_per_session(expert_labels)
+    return pair_with_labels(sessions, expert_label_per_session(expert_labels))
+
+
+def pair_with_labels(sessions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Sessions joined with one expert label per ``session_id`` (``expert_label_per_session``)."""
     return sessions.join(labels, "session_id", "inner").select(
         "seq", "player_id", "session_id", F.col("expert_label").cast("int"),
         predicted_stars().alias("classifier_label"),
@@ -146,3 +150,59 @@ def errors_by_player(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("player_id").agg(
         F.count(F.lit(1)).alias("pairs"), F.count_if(is_error()).alias("errors")
     ).withColumn("error_rate", F.col("errors").cast("double") / F.col("pairs").cast("double"))
+
+
+# Summaries of consecutive slices of the buffer.  A slice is summarised as
+# (n, errors, prefix, suffix, best): its row and error counts, the errors before
+# its first correct row, the errors after its last correct row, and its longest
+# run.  Summaries of adjacent slices combine associatively, so a stream can keep
+# one summary row for everything seen so far and fold in each new batch.
+SUMMARY_FIELDS = ("n", "errors", "prefix", "suffix", "best")
+
+
+def streak_summary(pairs: DataFrame) -> DataFrame:
+    """One summary row of ``pairs`` (a whole slice of the buffer); zeros when empty."""
+    flagged = pairs.select("seq", is_error().alias("_err"))
+    bounds = flagged.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("_err").alias("errors"),
+        F.min(F.when(~F.col("_err"), F.col("seq"))).alias("_first_ok"),
+        F.max(F.when(~F.col("_err"), F.col("seq"))).alias("_last_ok"),
+    )
+    edges = flagged.crossJoin(F.broadcast(bounds.select("_first_ok", "_last_ok"))).agg(
+        F.count_if(F.coalesce(F.col("seq") < F.col("_first_ok"), F.lit(True))).alias("prefix"),
+        F.count_if(F.coalesce(F.col("seq") > F.col("_last_ok"), F.lit(True))).alias("suffix"),
+    )
+    return bounds.select("n", "errors").crossJoin(edges).crossJoin(max_consecutive_errors(pairs)).select(
+        F.col("n").cast("bigint").alias("n"),
+        F.col("errors").cast("bigint").alias("errors"),
+        F.col("prefix").cast("bigint").alias("prefix"),
+        F.col("suffix").cast("bigint").alias("suffix"),
+        F.col("max_consecutive_errors").cast("bigint").alias("best"),
+    )
+
+
+def combine_summaries(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The summary of two adjacent slices from their one-row summaries, earlier first."""
+    a = earlier.select(*[F.col(c).alias(f"a_{c}") for c in SUMMARY_FIELDS])
+    b = later.select(*[F.col(c).alias(f"b_{c}") for c in SUMMARY_FIELDS])
+    col = F.col
+    return a.crossJoin(b).select(
+        (col("a_n") + col("b_n")).alias("n"),
+        (col("a_errors") + col("b_errors")).alias("errors"),
+        F.when(col("a_errors") == col("a_n"), col("a_n") + col("b_prefix")).otherwise(col("a_prefix")).alias("prefix"),
+        F.when(col("b_errors") == col("b_n"), col("b_n") + col("a_suffix")).otherwise(col("b_suffix")).alias("suffix"),
+        F.greatest(col("a_best"), col("b_best"), col("a_suffix") + col("b_prefix")).alias("best"),
+    )
+
+
+def report_from_streaks(summary: DataFrame, max_total_errors_threshold: int = MAX_TOTAL_ERRORS,
+                        max_consecutive_errors_threshold: int = MAX_CONSECUTIVE_ERRORS) -> DataFrame:
+    """The acceptance report of a streak summary row."""
+    return report_from_summary(
+        summary.select(
+            F.col("n").alias("num_sessions"), F.col("errors").alias("total_errors"),
+            F.col("best").alias("max_consecutive_errors"),
+        ),
+        max_total_errors_threshold, max_consecutive_errors_threshold,
+    )

@@ -130,3 +130,46 @@ def build_messages(merged: DataFrame) -> DataFrame:
 def record_field(record: str, field: str) -> Column:
     """A field of a merged record; null when the record itself is null."""
     return F.col(record).getField(field)
+
+
+# The merged player table as kept by upserts: one row per player, and per
+# source the held record and the src_ord of the row it came from.
+RECORD_TYPES = {
+    "football": schemas.FOOTBALL_RECORD,
+    "medical": schemas.MEDICAL_RECORD,
+    "social": schemas.SOCIAL_RECORD,
+}
+
+
+def player_rows(football: DataFrame, medical: DataFrame, social: DataFrame) -> DataFrame:
+    """Source rows in the shape of the player table, one source filled per row."""
+    parts = []
+    for name, df in zip(SOURCES, (football, medical, social)):
+        cols = [F.col("player_id")]
+        for other in SOURCES:
+            if other == name:
+                cols += [F.col("src_ord").alias(f"{other}_src_ord"),
+                         F.struct(*[F.col(f) for f in RECORD_FIELDS[other]]).alias(other)]
+            else:
+                cols += [F.lit(None).cast("bigint").alias(f"{other}_src_ord"),
+                         F.lit(None).cast(RECORD_TYPES[other]).alias(other)]
+        parts.append(df.select(*cols))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def upsert_players(current: DataFrame, rows: DataFrame) -> DataFrame:
+    """The player table after upserting ``rows`` (same shape) into ``current``.
+
+    Per player and source the record with the greatest ``src_ord`` wins; rows
+    with no record of a source leave it alone.  The result does not depend on
+    how rows are batched or ordered, and applying a batch twice changes nothing.
+    """
+    both = current.unionByName(rows)
+    held = [
+        F.max_by(F.struct(F.col(f"{s}_src_ord").alias("o"), F.col(s).alias("r")), F.col(f"{s}_src_ord")).alias(f"_{s}")
+        for s in SOURCES
+    ]
+    out = [F.col("player_id")]
+    for s in SOURCES:
+        out += [F.col(f"_{s}.o").alias(f"{s}_src_ord"), F.col(f"_{s}.r").alias(s)]
+    return both.groupBy("player_id").agg(*held).select(*out)

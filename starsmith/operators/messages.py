@@ -150,11 +150,12 @@ def extract_inputs(sessions: DataFrame) -> DataFrame:
     )
 
 
-def prepare_sessions(sessions: DataFrame) -> DataFrame:
+def prepare_sessions(sessions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Prepared sessions: ids and the three features, rounded to two places.
 
     Only the first record of a raw session is read; a session without records
-    fails the job, as there is nothing to prepare.
+    fails the job, as there is nothing to prepare.  Columns named in ``keep``
+    are carried along after the features.
     """
     first = F.when(
         F.size("records") < 1, F.raise_error(F.lit("raw session without records"))
@@ -164,4 +165,5 @@ def prepare_sessions(sessions: DataFrame) -> DataFrame:
         "session_id",
         "player_id",
         *feature_columns(first.getField("football"), first.getField("medical"), first.getField("social")),
+        *keep,
     )

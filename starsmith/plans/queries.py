@@ -15,7 +15,8 @@ from starsmith.operators import evaluation, features, history, merge, messages,
 from starsmith.plans import pipeline, stages
 from starsmith.session import run_folder
 from starsmith.sources import history as hist
-from starsmith.sources import json_io, schemas, tables
+from starsmith.sources import json_io, schemas, streams, tables
+from starsmith.streaming import jobs as sj
 
 FOOTBALL_INPUTS = ("player_id", "src_ord", *features.SKILL_INPUTS)
 
@@ -151,7 +152,7 @@ def prepare_sessions(spark: SparkSession, d: str) -> DataFrame:
 
 def append_sessions(spark: SparkSession, d: str) -> DataFrame:
     raw = messages.ingest_messages(_messages(spark, d))
-    prepared = messages.prepare_sessions(raw).join(raw.select("msg_id", F.col("created_at").alias("received_at")), "msg_id")
+    prepared = messages.prepare_sessions(raw, keep=("created_at",)).withColumnRenamed("created_at", "received_at")
     path = f"{run_folder(spark, 'append_sessions')}/history"
     hist.import_table(_history(spark, d), path)
     return stages.append_sessions(spark, path, prepared)
@@ -368,3 +369,56 @@ def run_all_stages(spark: SparkSession, d: str) -> DataFrame:
         spark, *_sources(spark, d), _history(spark, d), _labels(spark, d), _buffer(spark, d),
         run_folder(spark, "run_all_stages"),
     )
+
+
+# Streaming jobs: each reads its table as a stream, runs until everything
+# available is processed and returns the job's output read back.
+
+def _stream_run(spark: SparkSession, job: str) -> tuple[str, str]:
+    folder = run_folder(spark, job)
+    return f"{folder}/out", f"{folder}/checkpoint"
+
+
+def stream_ingest_messages(spark: SparkSession, d: str) -> DataFrame:
+    out, ckpt = _stream_run(spark, "stream_ingest_messages")
+    sj.ingest_stream(spark, streams.stream_table(spark, d, "player_messages"), out, ckpt)
+    return sj.read_raw_sessions(spark, out).select("msg_id", "session_id", "player_id", "created_at")
+
+
+def stream_prepare_sessions(spark: SparkSession, d: str) -> DataFrame:
+    out, ckpt = _stream_run(spark, "stream_prepare_sessions")
+    sj.prepare_stream(spark, streams.stream_table(spark, d, "player_messages"), out, ckpt)
+    return sj.read_prepared(spark, out)
+
+
+def stream_predictions(spark: SparkSession, d: str) -> DataFrame:
+    out, ckpt = _stream_run(spark, "stream_predictions")
+    sj.predict_stream(spark, streams.stream_table(spark, d, "player_messages"), _model(spark, d), out, ckpt)
+    return sj.read_predictions(spark, out)
+
+
+def stream_segregation(spark: SparkSession, d: str) -> DataFrame:
+    out, ckpt = _stream_run(spark, "stream_segregation")
+    sj.segregation_stream(spark, streams.stream_table(spark, d, "session_store"), out, ckpt)
+    return sj.read_learning_sets(spark, out).select("seq", "split")
+
+
+def stream_evaluation(spark: SparkSession, d: str) -> DataFrame:
+    out, ckpt = _stream_run(spark, "stream_evaluation")
+    sj.evaluation_stream(spark, streams.stream_table(spark, d, "label_buffer"), out, ckpt)
+    return sj.read_evaluation_report(spark, out)
+
+
+def stream_label_pairs(spark: SparkSession, d: str) -> DataFrame:
+    out, ckpt = _stream_run(spark, "stream_label_pairs")
+    sj.label_pairs_stream(spark, streams.stream_table(spark, d, "session_store"), _labels(spark, d), out, ckpt)
+    return sj.read_label_pairs(spark, out)
+
+
+def upsert_player_records(spark: SparkSession, d: str) -> DataFrame:
+    out, ckpt = _stream_run(spark, "upsert_player_records")
+    sj.upsert_stream(
+        spark, *[streams.stream_table(spark, d, t) for t in ("football_players", "medical_records", "social_stats")],
+        out, ckpt,
+    )
+    return sj.read_players(spark, out).select("player_id", "football_src_ord", "medical_src_ord", "social_src_ord")
