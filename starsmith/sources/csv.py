@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
+from pyspark.sql.window import Window
 
 from starsmith.sources import schemas
 
@@ -35,6 +36,27 @@ def _cell(name: str, kind) -> Column:
     return F.when(missing, F.lit(None).cast(kind)).otherwise(value)
 
 
+def file_positions(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``src_ord``, the 0-based position of each row in file order.
+
+    ``rows`` carries ``_file``, ``_block`` (the split's start) and ``_row``
+    (``monotonically_increasing_id``, consecutive inside a split).  Only one row
+    per file split is ordered as a whole: its row count becomes an offset by a
+    prefix sum over the splits, and each row adds its place inside the split.
+    The split table grows with the number of input splits, not with rows.
+    """
+    per_split = rows.groupBy("_file", "_block").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first")
+    )
+    earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_split.select(
+        "_file", "_block", "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")
+    )
+    return rows.join(offsets, ["_file", "_block"]).withColumn(
+        "src_ord", (F.col("_before") + F.col("_row") - F.col("_first")).cast("bigint")
+    )
+
+
 def read_source_csv(spark: SparkSession, path: str, schema: StructType, rename: dict[str, str] | None = None) -> DataFrame:
     """Read a headed CSV source into ``schema`` by column name, adding ``src_ord``.
 
@@ -57,13 +79,10 @@ def read_source_csv(spark: SparkSession, path: str, schema: StructType, rename:
         F.monotonically_increasing_id().alias("_row"),
         *[F.col(f"`{f.name}`") for f in fields],
     )
-    # A dense, sortable position: rank of (file, block, row).
-    src_ord = F.dense_rank().over(
-        __import__("pyspark.sql.window", fromlist=["Window"]).Window.orderBy("_file", "_block", "_row")
-    ).cast("bigint")
-    out = ordered.select(
+    src_ord = file_positions(ordered)
+    out = src_ord.select(
         *[
-            (src_ord.alias("src_ord") if f.name == "src_ord" else _cell(f.name, f.dataType).alias(f.name))
+            (F.col("src_ord") if f.name == "src_ord" else _cell(f.name, f.dataType).alias(f.name))
             for f in schema.fields
         ]
     )
