@@ -31,6 +31,24 @@ class MessageChecks:
     reason: Column
 
 
+# A bare NaN or infinity token in value position: after ':' , '[' or ',' and
+# before ',', '}' or ']'.
+_NON_FINITE_TOKEN = r"([:\[,]\s*)(NaN|-?Infinity)(?=\s*[,}\]])"
+
+
+def checkable(body: Column) -> Column:
+    """The body with bare NaN and infinity numbers written as null, for the checks.
+
+    Message writers may emit non-finite numbers as bare tokens, which Spark's
+    strict JSON functions reject while ``from_json`` reads them.  The checks
+    look at this form; values are still parsed from the original text.  A
+    token inside a text value stays a valid text value, so the verdict does
+    not change.  Bodies without such a token skip the regular expression.
+    """
+    has_token = body.contains("NaN") | body.contains("Infinity")
+    return F.when(has_token, F.regexp_replace(body, F.lit(_NON_FINITE_TOKEN), F.lit("$1null"))).otherwise(body)
+
+
 def well_formed(body: Column) -> Column:
     starts_object = F.regexp_like(body, F.lit(r"^[ \t\n\r]*\{"))
     keys = F.call_function("json_object_keys", body)
@@ -70,7 +88,7 @@ def message_checks(body: Column | str = "body") -> MessageChecks:
     ``null_player_id`` when the keys are there but ``player_id`` is not a
     non-null integer.  ``valid`` only checks the shape, so a null id is valid.
     """
-    b = F.col(body) if isinstance(body, str) else body
+    b = checkable(F.col(body) if isinstance(body, str) else body)
     ok_shape = well_formed(b)
     parsed = F.when(ok_shape, F.call_function("try_parse_json", b))
     keys = F.call_function("json_object_keys", b)

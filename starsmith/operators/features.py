@@ -38,6 +38,10 @@ def injuries_impact_score(days: Column, games: Column) -> Column:
     return F.lit(GAMES_WEIGHT) * zero_fill(games) + F.lit(DAYS_WEIGHT) * zero_fill(days)
 
 
+# Record fields the features read, per source.
+FEATURE_FIELDS = {"football": SKILL_INPUTS, "medical": INJURY_INPUTS, "social": SOCIAL_INPUTS}
+
+
 def feature_columns(football: Column, medical: Column, social: Column, rounded: bool = True) -> list[Column]:
     """The three feature columns from the three (nullable) record structs."""
     skill = skill_overall(*[football.getField(c) for c in SKILL_INPUTS])

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from starsmith.sources import schemas
@@ -31,6 +32,15 @@ RECORD_FIELDS = {
 }
 
 
+# The merged player table as kept by upserts: one row per player, and per
+# source the held record and the src_ord of the row it came from.
+RECORD_TYPES = {
+    "football": schemas.FOOTBALL_RECORD,
+    "medical": schemas.MEDICAL_RECORD,
+    "social": schemas.SOCIAL_RECORD,
+}
+
+
 def latest_rows(source: DataFrame, fields: Sequence[str], record: str = "record") -> DataFrame:
     """One row per ``player_id``: the row with the greatest ``src_ord``, whole.
 
@@ -56,21 +66,21 @@ def latest_per_player(football: DataFrame, medical: DataFrame, social: DataFrame
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def merge_players(football: DataFrame, medical: DataFrame, social: DataFrame) -> DataFrame:
+def merge_players(football: DataFrame, medical: DataFrame, social: DataFrame,
+                  fields: dict[str, Sequence[str]] | None = None) -> DataFrame:
     """One row per player of any source: ``player_id`` and the three latest records.
 
     A source without a row for the player leaves its struct null.  The winning
-    ``src_ord`` of each side is kept as ``<source>_src_ord``.
+    ``src_ord`` of each side is kept as ``<source>_src_ord``.  ``fields`` limits
+    the record fields per source; callers that need a few fields pass them, so
+    nothing else is carried through the shuffle.
+
+    The three sources are tagged, unioned and grouped once by ``player_id``:
+    one shuffle in all, with partial aggregation before it, where reducing
+    each side and joining the sides would shuffle twice more.
     """
-    sides = []
-    for name, df in zip(SOURCES, (football, medical, social)):
-        side = latest_rows(df, RECORD_FIELDS[name], name)
-        sides.append(side.select("player_id", F.col("src_ord").alias(f"{name}_src_ord"), name))
-    f, m, s = sides
-    merged = f.join(m, "player_id", "full").join(s, "player_id", "full")
-    return merged.select(
-        "player_id", *SOURCES, *[f"{name}_src_ord" for name in SOURCES]
-    )
+    merged = latest_by_source(player_rows(football, medical, social, fields))
+    return merged.select("player_id", *SOURCES, *[f"{name}_src_ord" for name in SOURCES])
 
 
 def player_key_union(football: DataFrame, medical: DataFrame, social: DataFrame) -> DataFrame:
@@ -114,16 +124,27 @@ def sample_players(population: DataFrame, n: int = 1, seed: str = "0") -> DataFr
     return ranked
 
 
+# Double-typed record fields; their non-finite values are written as bare JSON numbers.
+_DOUBLE_FIELDS = tuple(
+    f.name for s in SOURCES for f in RECORD_TYPES[s].fields if f.dataType.typeName() == "double"
+)
+_QUOTED_NON_FINITE = '"(' + "|".join(_DOUBLE_FIELDS) + ')":"(NaN|Infinity|-Infinity)"'
+
+
 def build_messages(merged: DataFrame) -> DataFrame:
     """The nested JSON message of each merged player, null sources and fields kept.
 
     ``to_json`` with ``ignoreNullFields=false`` writes a missing source as
     ``null`` instead of dropping its key, so a message built here always passes
-    the key check of ingestion.
+    the key check of ingestion.  ``to_json`` quotes NaN and infinities; they
+    are unquoted again for the double-typed keys, so readers get numbers, not
+    text.  Quotes inside text values are escaped, so the pattern only meets
+    real key-value pairs.
     """
     message = F.struct("player_id", *SOURCES)
+    text = F.to_json(message, {"ignoreNullFields": "false"})
     return merged.select(
-        "player_id", F.to_json(message, {"ignoreNullFields": "false"}).alias("message")
+        "player_id", F.regexp_replace(text, F.lit(_QUOTED_NON_FINITE), F.lit('"$1":$2')).alias("message")
     )
 
 
@@ -132,39 +153,35 @@ def record_field(record: str, field: str) -> Column:
     return F.col(record).getField(field)
 
 
-# The merged player table as kept by upserts: one row per player, and per
-# source the held record and the src_ord of the row it came from.
-RECORD_TYPES = {
-    "football": schemas.FOOTBALL_RECORD,
-    "medical": schemas.MEDICAL_RECORD,
-    "social": schemas.SOCIAL_RECORD,
-}
+def _record_type(source: str, fields: Sequence[str]) -> StructType:
+    by_name = {f.name: f for f in RECORD_TYPES[source].fields}
+    return StructType([by_name[f] for f in fields])
 
 
-def player_rows(football: DataFrame, medical: DataFrame, social: DataFrame) -> DataFrame:
+def player_rows(football: DataFrame, medical: DataFrame, social: DataFrame,
+                fields: dict[str, Sequence[str]] | None = None) -> DataFrame:
     """Source rows in the shape of the player table, one source filled per row."""
+    chosen = {s: tuple((fields or {}).get(s, RECORD_FIELDS[s])) for s in SOURCES}
     parts = []
     for name, df in zip(SOURCES, (football, medical, social)):
         cols = [F.col("player_id")]
         for other in SOURCES:
             if other == name:
                 cols += [F.col("src_ord").alias(f"{other}_src_ord"),
-                         F.struct(*[F.col(f) for f in RECORD_FIELDS[other]]).alias(other)]
+                         F.struct(*[F.col(f) for f in chosen[other]]).alias(other)]
             else:
                 cols += [F.lit(None).cast("bigint").alias(f"{other}_src_ord"),
-                         F.lit(None).cast(RECORD_TYPES[other]).alias(other)]
+                         F.lit(None).cast(_record_type(other, chosen[other])).alias(other)]
         parts.append(df.select(*cols))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def upsert_players(current: DataFrame, rows: DataFrame) -> DataFrame:
-    """The player table after upserting ``rows`` (same shape) into ``current``.
+def latest_by_source(rows: DataFrame) -> DataFrame:
+    """Per player and source, the record with the greatest ``src_ord`` (player table shape).
 
-    Per player and source the record with the greatest ``src_ord`` wins; rows
-    with no record of a source leave it alone.  The result does not depend on
-    how rows are batched or ordered, and applying a batch twice changes nothing.
+    Rows with no record of a source do not take part for that source, because
+    ``max_by`` skips a null ordering.
     """
-    both = current.unionByName(rows)
     held = [
         F.max_by(F.struct(F.col(f"{s}_src_ord").alias("o"), F.col(s).alias("r")), F.col(f"{s}_src_ord")).alias(f"_{s}")
         for s in SOURCES
@@ -172,4 +189,14 @@ def upsert_players(current: DataFrame, rows: DataFrame) -> DataFrame:
     out = [F.col("player_id")]
     for s in SOURCES:
         out += [F.col(f"_{s}.o").alias(f"{s}_src_ord"), F.col(f"_{s}.r").alias(s)]
-    return both.groupBy("player_id").agg(*held).select(*out)
+    return rows.groupBy("player_id").agg(*held).select(*out)
+
+
+def upsert_players(current: DataFrame, rows: DataFrame) -> DataFrame:
+    """The player table after upserting ``rows`` (same shape) into ``current``.
+
+    Per player and source the record with the greatest ``src_ord`` wins; rows
+    with no record of a source leave it alone.  The result does not depend on
+    how rows are batched or ordered, and applying a batch twice changes nothing.
+    """
+    return latest_by_source(current.unionByName(rows))

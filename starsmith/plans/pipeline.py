@@ -45,25 +45,24 @@ def run_all_stages(spark: SparkSession, football: DataFrame, medical: DataFrame,
                    session_time: dt.datetime = DEFAULT_SESSION_TIME) -> DataFrame:
     """Run the whole pipeline; returns one prediction row per player.
 
-    ``session_store`` and ``label_buffer`` are the stored history and buffer;
-    they are copied once under ``out`` and grown there by appends.
+    ``session_store`` and ``label_buffer`` are the stored history and buffer.
+    They are read, never copied or rewritten: new sessions and label pairs are
+    appended under ``out`` with ``seq`` values above the stored ones.
     """
-    merged = merge.merge_players(football, medical, social)
+    merged = merge.merge_players(football, medical, social, fields=features.FEATURE_FIELDS)
     sessions = stages._write_table(player_sessions(merged, session_time), f"{out}/prepared_sessions")
     history_path, buffer_path = f"{out}/history", f"{out}/evaluation_buffer"
-    hist.import_table(session_store.select(*schemas.SESSION_STORE.fieldNames()), history_path)
-    hist.import_table(label_buffer.select(*schemas.LABEL_BUFFER.fieldNames()), buffer_path)
     # New sessions join the history in player order.
     history = hist.append(
         spark, history_path, schemas.SESSION_STORE, sessions,
-        F.col("player_id"), [F.col("player_id")], stamp_column="stored_at",
+        F.col("player_id"), [F.col("player_id")], stamp_column="stored_at", base=session_store,
     )
     learning_sets = stages.segregate(spark, history, f"{out}/segregation")
     dev = stages.develop(spark, learning_sets, f"{out}/development")
     model = spark.createDataFrame([(dev.best_model,)], "model_name string")
-    stored_top = session_store.agg(F.coalesce(F.max("seq"), F.lit(-1)).alias("_top"))
-    new_sessions = history.crossJoin(F.broadcast(stored_top)).where(F.col("seq") > F.col("_top")).drop("_top")
-    stages.evaluate(spark, buffer_path, new_sessions, expert_labels, f"{out}/evaluation")
+    # The sessions of this run are the rows written under history_path.
+    new_sessions = hist.read_history(spark, history_path, schemas.SESSION_STORE)
+    stages.evaluate(spark, buffer_path, new_sessions, expert_labels, f"{out}/evaluation", base_buffer=label_buffer)
     predictions = scoring.attach_model(sessions, model).select(
         "player_id", "session_id", "model_name", scoring.predicted_overall_score(), scoring.predicted_stars()
     )

@@ -34,8 +34,13 @@ def _keys(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame, DataFrame]
                  for t in ("football_players", "medical_records", "social_stats"))
 
 
-def _merged(spark: SparkSession, d: str) -> DataFrame:
-    return merge.merge_players(*_sources(spark, d))
+def _merged(spark: SparkSession, d: str, fields=None) -> DataFrame:
+    return merge.merge_players(*_sources(spark, d), fields=fields)
+
+
+def _merged_inputs(spark: SparkSession, d: str) -> DataFrame:
+    """The merged players with only the record fields the features read."""
+    return _merged(spark, d, features.FEATURE_FIELDS)
 
 
 def _history(spark: SparkSession, d: str) -> DataFrame:
@@ -112,15 +117,15 @@ def injuries_impact_score(spark: SparkSession, d: str) -> DataFrame:
 
 
 def player_features(spark: SparkSession, d: str) -> DataFrame:
-    return features.player_features(_merged(spark, d))
+    return features.player_features(_merged_inputs(spark, d))
 
 
 def rate_all_players(spark: SparkSession, d: str) -> DataFrame:
-    return pipeline.rate_players(_merged(spark, d))
+    return pipeline.rate_players(_merged_inputs(spark, d))
 
 
 def predicted_star_distribution(spark: SparkSession, d: str) -> DataFrame:
-    return scoring.star_distribution(pipeline.rate_players(_merged(spark, d)), spark)
+    return scoring.star_distribution(pipeline.rate_players(_merged_inputs(spark, d)), spark)
 
 
 # Messages and ingestion.
@@ -154,8 +159,7 @@ def append_sessions(spark: SparkSession, d: str) -> DataFrame:
     raw = messages.ingest_messages(_messages(spark, d))
     prepared = messages.prepare_sessions(raw, keep=("created_at",)).withColumnRenamed("created_at", "received_at")
     path = f"{run_folder(spark, 'append_sessions')}/history"
-    hist.import_table(_history(spark, d), path)
-    return stages.append_sessions(spark, path, prepared)
+    return stages.append_sessions(spark, path, prepared, base_history=_history(spark, d))
 
 
 # History reports.
@@ -319,10 +323,9 @@ def build_label_pairs(spark: SparkSession, d: str) -> DataFrame:
 
 def append_label_pairs(spark: SparkSession, d: str) -> DataFrame:
     path = f"{run_folder(spark, 'append_label_pairs')}/buffer"
-    hist.import_table(_buffer(spark, d), path)
     pairs = evaluation.build_label_pairs(_history(spark, d), _labels(spark, d)).withColumnRenamed("seq", "_history_seq")
     return hist.append(spark, path, schemas.LABEL_BUFFER, pairs, F.col("_history_seq"), [F.col("_history_seq")],
-                       stamp_column="buffered_at")
+                       stamp_column="buffered_at", base=_buffer(spark, d))
 
 
 def expert_label_conflicts(spark: SparkSession, d: str) -> DataFrame:
@@ -359,9 +362,8 @@ def errors_by_player(spark: SparkSession, d: str) -> DataFrame:
 
 def evaluate_predictions(spark: SparkSession, d: str) -> DataFrame:
     folder = run_folder(spark, "evaluate_predictions")
-    path = f"{folder}/buffer"
-    hist.import_table(_buffer(spark, d), path)
-    return stages.evaluate(spark, path, _history(spark, d), _labels(spark, d), folder)
+    return stages.evaluate(spark, f"{folder}/buffer", _history(spark, d), _labels(spark, d), folder,
+                           base_buffer=_buffer(spark, d))
 
 
 def run_all_stages(spark: SparkSession, d: str) -> DataFrame:

@@ -94,12 +94,16 @@ def score(spark: SparkSession, sessions: DataFrame, model: DataFrame, out: str)
 
 def evaluate(spark: SparkSession, buffer_path: str, sessions: DataFrame, expert_labels: DataFrame, out: str,
              max_total_errors_threshold: int = evaluation.MAX_TOTAL_ERRORS,
-             max_consecutive_errors_threshold: int = evaluation.MAX_CONSECUTIVE_ERRORS) -> DataFrame:
-    """Evaluation: append new label pairs to the buffer and report over the whole buffer."""
+             max_consecutive_errors_threshold: int = evaluation.MAX_CONSECUTIVE_ERRORS,
+             base_buffer: DataFrame | None = None) -> DataFrame:
+    """Evaluation: append new label pairs to the buffer and report over the whole buffer.
+
+    ``base_buffer`` is an earlier, read-only part of the buffer kept elsewhere.
+    """
     pairs = evaluation.build_label_pairs(sessions, expert_labels)
     buffer = hist.append(
         spark, buffer_path, schemas.LABEL_BUFFER, pairs.withColumnRenamed("seq", "_history_seq"),
-        F.col("_history_seq"), [F.col("_history_seq")], stamp_column="buffered_at",
+        F.col("_history_seq"), [F.col("_history_seq")], stamp_column="buffered_at", base=base_buffer,
     )
     report = evaluation.acceptance_report(buffer, max_total_errors_threshold, max_consecutive_errors_threshold)
     write_json(report, f"{out}/evaluation_report")
@@ -110,10 +114,13 @@ def evaluate(spark: SparkSession, buffer_path: str, sessions: DataFrame, expert_
 
 
 def append_sessions(spark: SparkSession, history_path: str, prepared: DataFrame,
-                    received_at: str = "received_at") -> DataFrame:
-    """Append prepared sessions to the history in receive-time, then message-id order."""
+                    received_at: str = "received_at", base_history: DataFrame | None = None) -> DataFrame:
+    """Append prepared sessions to the history in receive-time, then message-id order.
+
+    ``base_history`` is an earlier, read-only part of the history kept elsewhere.
+    """
     order_key = F.unix_micros(F.col(received_at).cast("timestamp"))
     return hist.append(
         spark, history_path, schemas.SESSION_STORE, prepared,
-        order_key, [order_key, F.col("msg_id")], stamp_column="stored_at",
+        order_key, [order_key, F.col("msg_id")], stamp_column="stored_at", base=base_history,
     )

@@ -47,19 +47,26 @@ def number_rows(new_rows: DataFrame, after: Column, order_key: Column, order: Se
 
 
 def append(spark: SparkSession, path: str, schema: StructType, new_rows: DataFrame,
-           order_key: Column, order: Sequence[Column], stamp_column: str | None = None) -> DataFrame:
+           order_key: Column, order: Sequence[Column], stamp_column: str | None = None,
+           base: DataFrame | None = None) -> DataFrame:
     """Append ``new_rows`` to the history at ``path`` with fresh ``seq`` values.
 
     ``stamp_column`` (for example ``stored_at``) is set to the time of the
-    append.  Returns the whole history after the append.
+    append.  ``base`` is an earlier, read-only part of the same history kept
+    elsewhere: its rows count as stored, new ``seq`` values go above them and
+    the returned history includes them, but they are never copied.  Returns the
+    whole history after the append.
     """
     stored = read_history(spark, path, schema)
+    if base is not None:
+        stored = base.select(*schema.fieldNames()).unionByName(stored)
     top = stored.agg(F.coalesce(F.max("seq"), F.lit(-1)).cast("bigint").alias("_after"))
     numbered = number_rows(new_rows.crossJoin(F.broadcast(top)), F.col("_after"), order_key, order)
     if stamp_column:
         numbered = numbered.withColumn(stamp_column, F.localtimestamp())
     numbered.select(*schema.fieldNames()).write.mode("append").parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    history = spark.read.schema(schema).parquet(path)
+    return history if base is None else base.select(*schema.fieldNames()).unionByName(history)
 
 
 def import_table(df: DataFrame, path: str) -> str:

@@ -30,6 +30,9 @@ BODIES = [
     (13, '{"social": null, "medical": null, "football": null, "player_id": 7.5}', True, None, "null_player_id"),
     (14, ' {"player_id": 3, "football": null, "medical": null, "social": null} ', True, None, None),
     (15, '{"player_id": 3, "football": null, "medical": null, "social": null} {}', False, "malformed", "malformed"),
+    (16, '{"player_id": 4, "football": {"shooting": NaN, "passing": 10, "long_name": "a:NaN,"}, "medical": null, '
+         '"social": null}', True, None, None),
+    (17, '{"player_id": NaN, "football": null, "medical": null, "social": null}', True, None, "null_player_id"),
 ]
 
 
@@ -55,7 +58,7 @@ def test_quarantine_reasons(table):
 
 def test_quarantine_keeps_body_byte_for_byte(table):
     got = {r["msg_id"]: r["body"] for r in messages.quarantine_messages(table).collect()}
-    assert got[15] == BODIES[-1][1]
+    assert got[15] == dict((m, b) for m, b, *_ in BODIES)[15]
     assert got[2] == ""
 
 
@@ -67,7 +70,7 @@ def test_dedupe_counts_deliveries(table):
 def test_raw_sessions_and_features(table):
     raw = messages.ingest_messages(table)
     got = {r["msg_id"]: r for r in raw.collect()}
-    assert sorted(got) == [1, 12, 14]
+    assert sorted(got) == [1, 12, 14, 16]
     assert got[12]["player_id"] == 28
     assert got[1]["session_id"] == "raw-session-7-20240506070809"
     assert got[1]["created_at"] == T0
@@ -75,3 +78,6 @@ def test_raw_sessions_and_features(table):
     prepared = {r["msg_id"]: r for r in messages.prepare_sessions(raw).collect()}
     assert prepared[1]["skill_overall"] == 10.0
     assert prepared[12]["skill_overall"] == 0.0 and prepared[12]["injuries_impact_score"] == 0.0
+    # A bare NaN rating counts as 0.
+    assert prepared[16]["skill_overall"] == 2.0
+    assert got[16]["records"][0]["football"]["long_name"] == "a:NaN,"
