@@ -56,14 +56,17 @@ def latest_rows(source: DataFrame, fields: Sequence[str], record: str = "record"
 
 
 def latest_per_player(football: DataFrame, medical: DataFrame, social: DataFrame) -> DataFrame:
-    """Per source and player: the winning ``src_ord`` and the number of rows seen."""
-    parts = []
-    for name, df in zip(SOURCES, (football, medical, social)):
-        agg = df.groupBy("player_id").agg(
-            F.max("src_ord").alias("src_ord"), F.count(F.lit(1)).alias("rows_seen")
-        )
-        parts.append(agg.select(F.lit(name).alias("source"), "player_id", "src_ord", "rows_seen"))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    """Per source and player: the winning ``src_ord`` and the number of rows seen.
+
+    The three key columns are tagged and unioned first, so one grouped
+    aggregation (partial before the shuffle) serves all three sources.
+    """
+    parts = [df.select(F.lit(name).alias("source"), "player_id", "src_ord")
+             for name, df in zip(SOURCES, (football, medical, social))]
+    keys = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return keys.groupBy("source", "player_id").agg(
+        F.max("src_ord").alias("src_ord"), F.count(F.lit(1)).alias("rows_seen")
+    )
 
 
 def merge_players(football: DataFrame, medical: DataFrame, social: DataFrame,

@@ -3,19 +3,21 @@
 Positions in a table's order (for the 70/15/15 split, the seq of appended rows)
 and running totals in arrival order (error streaks) need every row's place in
 the whole table.  An unpartitioned window would run in one task.  Instead rows
-are put into value-range buckets of the leading order key, each bucket is
+are put into quantile buckets of the leading order key, each bucket is
 ranked by a window partitioned by bucket, and the per-bucket totals are turned
 into offsets with a prefix sum over the bucket table.  The bucket table holds
 at most ``max_buckets`` rows, so broadcasting it back is safe at any scale.
 
-Bucket ranges come from the key's minimum, maximum and row count, computed by
-one global aggregate whose single row is broadcast to every task.
+Bucket ranges are cut at approximate quantiles of the key, so every bucket
+holds about the same number of rows however the key values cluster.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -27,11 +29,23 @@ MAX_BUCKETS = 1 << 15
 BUCKET = "_bucket"
 
 
-def order_stats(df: DataFrame, key: Column) -> DataFrame:
-    """One row: minimum and maximum of the numeric order key and the row count."""
-    return df.agg(
-        F.min(key).alias("_kmin"), F.max(key).alias("_kmax"), F.count(F.lit(1)).alias("_n")
-    )
+def bucket_edges(df: DataFrame, key: Column, rows_per_bucket: int = ROWS_PER_BUCKET,
+                 max_buckets: int = MAX_BUCKETS) -> tuple[int, list[float]]:
+    """Row count and the inner bucket edges of ``key`` (approximate quantiles).
+
+    Buckets hold about equally many rows whatever the distribution of the key,
+    so a cluster of keys cannot crowd one task.  Both passes read only the key
+    column.  At most ``max_buckets - 1`` edges reach the driver.
+    """
+    keys = df.select(key.cast("long").alias("_key"))
+    n = keys.count()
+    buckets = min(max_buckets, max(1, math.ceil(n / rows_per_bucket)))
+    if buckets == 1:
+        return n, []
+    probs = [i / buckets for i in range(1, buckets)]
+    accuracy = max(10000, 4 * buckets)
+    edges = keys.agg(F.percentile_approx("_key", probs, accuracy).alias("_e")).first()["_e"]
+    return n, sorted({float(e) for e in edges if e is not None})
 
 
 def add_bucket(
@@ -40,26 +54,22 @@ def add_bucket(
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
-    """``df`` with ``_bucket`` (value range of ``key``) and the row count ``_n``.
+    """``df`` with ``_bucket`` (a range of ``key``) and the row count ``_n``.
 
     ``key`` must be numeric and must not decrease along the order, so that
-    buckets follow the order.  The width is ``ceil(range / buckets)`` with
-    ``buckets = min(max_buckets, ceil(n / rows_per_bucket))``.
+    buckets follow the order.  Bucket ranges are cut at approximate quantiles
+    of the key (``bucket_edges``), and each row is placed by a binary search
+    over the edges.  Equal keys always share a bucket.
     """
-    keyed = df.withColumn("_key", key.cast("long"))
-    stats = order_stats(keyed, F.col("_key"))
-    buckets = F.least(
-        F.lit(max_buckets).cast("long"),
-        F.greatest(F.lit(1).cast("long"), F.ceil(F.col("_n") / F.lit(rows_per_bucket)).cast("long")),
-    )
-    span = F.col("_kmax") - F.col("_kmin") + F.lit(1)
-    width = F.greatest(F.lit(1).cast("long"), F.ceil(span / buckets).cast("long"))
-    stats = stats.select("_kmin", "_n", width.alias("_width"))
-    return (
-        keyed.crossJoin(F.broadcast(stats))
-        .withColumn(BUCKET, F.floor((F.col("_key") - F.col("_kmin")) / F.col("_width")).cast("long"))
-        .drop("_key", "_kmin", "_width")
-    )
+    n, edges = bucket_edges(df, key, rows_per_bucket, max_buckets)
+    keyed = df.withColumn("_key", key.cast("double"))
+    if edges:
+        splits = [float("-inf"), *edges, float("inf")]
+        keyed = Bucketizer(splits=splits, inputCol="_key", outputCol="_bucket_d", handleInvalid="keep").transform(keyed)
+        keyed = keyed.withColumn(BUCKET, F.col("_bucket_d").cast("long")).drop("_bucket_d")
+    else:
+        keyed = keyed.withColumn(BUCKET, F.lit(0).cast("long"))
+    return keyed.withColumn("_n", F.lit(n).cast("long")).drop("_key")
 
 
 def _prefix(bucket_table: DataFrame, sums: Sequence[str]) -> DataFrame:

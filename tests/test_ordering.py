@@ -120,3 +120,16 @@ def test_streak_summaries_combine_across_a_cut(spark, cut):
     combined = evaluation.combine_summaries(left, right).first()
     whole = evaluation.streak_summary(pairs).first()
     assert combined.asDict() == whole.asDict()
+
+
+def test_buckets_stay_even_when_keys_cluster(spark):
+    # Most keys packed together, a few spread over a huge range.
+    keys = list(range(9000)) + [10**12 + i * 10**9 for i in range(1000)]
+    df = spark.createDataFrame([(k,) for k in keys], "seq bigint")
+    bucketed = ordering.add_bucket(df, F.col("seq"), rows_per_bucket=500, max_buckets=64)
+    sizes = [r["count"] for r in bucketed.groupBy(ordering.BUCKET).count().collect()]
+    assert sum(sizes) == 10000 and len(sizes) == 20
+    assert max(sizes) <= 2 * 500
+    got = [r["position"] for r in ordering.with_running_counts(df, F.col("seq"), [F.col("seq")], {}, 500, 64)
+           .orderBy("seq").collect()]
+    assert got == list(range(10000))
