@@ -9,7 +9,7 @@ from starsmith.functions.numeric import (
     zero_fill,
 )
 from starsmith.functions.errors import is_error
-from starsmith.functions.json import message_checks, json_player_id
+from starsmith.functions.json import json_player_id, with_message_checks
 
 __all__ = [
     "band",
@@ -19,6 +19,6 @@ __all__ = [
     "star_label",
     "zero_fill",
     "is_error",
-    "message_checks",
+    "with_message_checks",
     "json_player_id",
 ]

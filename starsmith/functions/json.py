@@ -9,9 +9,7 @@ once, so a body passes all three tests only if nothing follows the object.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Keys every message must carry, spelled exactly.
@@ -20,17 +18,6 @@ REQUIRED_KEYS = ("player_id", "football", "medical", "social")
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-@dataclass(frozen=True)
-class MessageChecks:
-    """Columns derived from one body: parsed value, validity and reject reason."""
-
-    parsed: Column
-    well_formed: Column
-    valid: Column
-    player_id: Column
-    reason: Column
-
-
 # A bare NaN or infinity token in value position: after ':' , '[' or ',' and
 # before ',', '}' or ']'.
 _NON_FINITE_TOKEN = r"([:\[,]\s*)(NaN|-?Infinity)(?=\s*[,}\]])"
@@ -49,14 +36,6 @@ def checkable(body: Column) -> Column:
     return F.when(has_token, F.regexp_replace(body, F.lit(_NON_FINITE_TOKEN), F.lit("$1null"))).otherwise(body)
 
 
-def well_formed(body: Column) -> Column:
-    starts_object = F.regexp_like(body, F.lit(r"^[ \t\n\r]*\{"))
-    keys = F.call_function("json_object_keys", body)
-    one_value = F.call_function("json_array_length", F.concat(F.lit("["), body, F.lit("]"))) == 1
-    closed = F.call_function("json_object_keys", F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull()
-    return F.coalesce(starts_object & keys.isNotNull() & one_value & closed, F.lit(False))
-
-
 def json_player_id(parsed: Column) -> Column:
     """The body's ``player_id`` as a bigint when it is an integer number, else null.
 
@@ -80,24 +59,44 @@ def json_player_id(parsed: Column) -> Column:
     )
 
 
-def message_checks(body: Column | str = "body") -> MessageChecks:
-    """Validity of a message body, without judging the values of its keys.
+def with_message_checks(df: DataFrame, body: str = "body") -> DataFrame:
+    """``df`` with ``well_formed``, ``valid``, ``body_player_id`` and ``reason``.
+
+    ``valid`` only checks the shape: one JSON object holding the four required
+    keys, whatever their values, so a null id is valid.  ``body_player_id`` is
+    the body's integer ``player_id`` of a valid body.  ``reason`` is null for
+    an accepted message, ``malformed`` when the body is not one JSON object,
+    ``missing_key`` when a required key is absent and ``null_player_id`` when
+    the keys are there but ``player_id`` is not a non-null integer.
 
-    ``reason`` is null for an accepted message, ``malformed`` when the body is not
-    one JSON object, ``missing_key`` when a required key is absent and
-    ``null_player_id`` when the keys are there but ``player_id`` is not a
-    non-null integer.  ``valid`` only checks the shape, so a null id is valid.
+    Each JSON function runs once per row: its result is a column of its own
+    projection, and later expressions read that column.  Nesting the functions
+    inside conditional expressions would parse the body once per reference.
     """
-    b = checkable(F.col(body) if isinstance(body, str) else body)
-    ok_shape = well_formed(b)
-    parsed = F.when(ok_shape, F.call_function("try_parse_json", b))
-    keys = F.call_function("json_object_keys", b)
-    has_keys = F.size(F.array_except(F.array(*[F.lit(k) for k in REQUIRED_KEYS]), keys)) == 0
-    valid = ok_shape & F.coalesce(has_keys, F.lit(False))
-    pid = F.when(valid, json_player_id(parsed))
+    staged = df.withColumn("_cb", checkable(F.col(body)))
+    cb = F.col("_cb")
+    staged = staged.select(
+        "*",
+        F.call_function("json_object_keys", cb).alias("_keys"),
+        F.regexp_like(cb, F.lit(r"^[ \t\n\r]*\{")).alias("_starts"),
+        (F.call_function("json_array_length", F.concat(F.lit("["), cb, F.lit("]"))) == 1).alias("_one"),
+        F.call_function("json_object_keys", F.concat(F.lit('{"v":'), cb, F.lit("}"))).isNotNull().alias("_closed"),
+    )
+    required = F.array(*[F.lit(k) for k in REQUIRED_KEYS])
+    staged = staged.select(
+        "*",
+        F.coalesce(F.col("_starts") & F.col("_keys").isNotNull() & F.col("_one") & F.col("_closed"),
+                   F.lit(False)).alias("well_formed"),
+    ).select(
+        "*",
+        (F.col("well_formed") & F.coalesce(F.size(F.array_except(required, F.col("_keys"))) == 0, F.lit(False)))
+        .alias("valid"),
+    )
+    staged = staged.select("*", F.when(F.col("valid"), F.call_function("try_parse_json", cb)).alias("_parsed"))
+    staged = staged.select("*", F.when(F.col("valid"), json_player_id(F.col("_parsed"))).alias("body_player_id"))
     reason = (
-        F.when(~ok_shape, F.lit("malformed"))
-        .when(~valid, F.lit("missing_key"))
-        .when(pid.isNull(), F.lit("null_player_id"))
+        F.when(~F.col("well_formed"), F.lit("malformed"))
+        .when(~F.col("valid"), F.lit("missing_key"))
+        .when(F.col("body_player_id").isNull(), F.lit("null_player_id"))
     )
-    return MessageChecks(parsed=parsed, well_formed=ok_shape, valid=valid, player_id=pid, reason=reason)
+    return staged.select("*", reason.alias("reason")).drop("_cb", "_keys", "_starts", "_one", "_closed", "_parsed")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from starsmith.functions.json import message_checks
+from starsmith.functions.json import with_message_checks
 from starsmith.operators.features import feature_columns, input_columns
 from starsmith.sources import schemas
 
@@ -58,9 +58,12 @@ def _typed_record(wire: Column, struct: StructType) -> Column:
     return F.when(wire.isNotNull(), F.struct(*fields))
 
 
-def parse_message(body: Column, player_id: Column) -> Column:
-    """The body parsed into the message struct, integer fields restored."""
-    wire = F.from_json(body, WIRE_MESSAGE, {"mode": "PERMISSIVE"})
+def parse_message(wire: Column, player_id: Column) -> Column:
+    """The message struct from the parsed wire form, integer fields restored.
+
+    ``wire`` is ``wire_message(body)``, best kept as a column of an earlier
+    projection so that the body is parsed once.
+    """
     return F.struct(
         player_id.alias("player_id"),
         _typed_record(wire.getField("football"), schemas.FOOTBALL_RECORD).alias("football"),
@@ -69,6 +72,11 @@ def parse_message(body: Column, player_id: Column) -> Column:
     )
 
 
+def wire_message(body: Column) -> Column:
+    """The body parsed with the wire schema (integers as doubles)."""
+    return F.from_json(body, WIRE_MESSAGE, {"mode": "PERMISSIVE"})
+
+
 def dedupe_messages(messages: DataFrame) -> DataFrame:
     """One row per ``msg_id`` with its columns and the number of deliveries.
 
@@ -83,14 +91,23 @@ def dedupe_messages(messages: DataFrame) -> DataFrame:
 
 
 def checked(messages: DataFrame) -> DataFrame:
-    """Messages with ``valid``, ``reason`` and the body's integer ``player_id``."""
-    chk = message_checks(F.col("body"))
-    return messages.select(
-        *messages.columns,
-        chk.valid.alias("valid"),
-        chk.reason.alias("reason"),
-        chk.player_id.alias("body_player_id"),
-    )
+    """Messages with ``valid``, ``reason`` and the body's integer ``player_id``.
+
+    The frame also carries ``_task``, the id of the task that checked the row;
+    ``where_checked`` uses it to keep filters above the checks.
+    """
+    return with_message_checks(messages).drop("well_formed").withColumn("_task", F.spark_partition_id())
+
+
+def where_checked(checked_messages: DataFrame, condition: Column) -> DataFrame:
+    """Rows of a ``checked`` frame meeting ``condition``, with the checks run once.
+
+    Pushed below the checks, a filter on ``reason`` would get the whole check
+    expression copied into it, and each JSON function would run again per
+    reference inside its conditional branches.  Reading the task id, which is
+    not deterministic, keeps the filter where it is.
+    """
+    return checked_messages.where(condition & (F.col("_task") >= F.lit(0))).drop("_task")
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:
@@ -99,14 +116,14 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     ``reason`` is ``malformed`` or ``missing_key`` for an invalid body and null
     for a valid one; a null ``player_id`` is still valid here.
     """
-    chk = message_checks(F.col("body"))
-    reason = F.when(~chk.well_formed, F.lit("malformed")).when(~chk.valid, F.lit("missing_key"))
-    return messages.select("msg_id", chk.valid.alias("valid"), reason.alias("reason"))
+    chk = with_message_checks(messages.select("msg_id", "body"))
+    reason = F.when(~F.col("well_formed"), F.lit("malformed")).when(~F.col("valid"), F.lit("missing_key"))
+    return chk.select("msg_id", "valid", reason.alias("reason"))
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """Rejected messages with the reason, the body byte for byte and the receive time."""
-    return checked(messages).where(F.col("reason").isNotNull()).select(
+    return where_checked(checked(messages), F.col("reason").isNotNull()).select(
         "msg_id", "reason", "body", "received_at"
     )
 
@@ -126,14 +143,15 @@ def raw_sessions(messages: DataFrame) -> DataFrame:
 
     The input should already hold one row per ``msg_id``.
     """
-    c = checked(messages).where(F.col("reason").isNull())
+    c = where_checked(checked(messages), F.col("reason").isNull())
     pid = F.col("body_player_id")
-    return c.select(
+    parsed = c.select("msg_id", "received_at", pid.alias("player_id"), wire_message(F.col("body")).alias("_wire"))
+    return parsed.select(
         "msg_id",
-        session_id(pid, F.col("received_at")).alias("session_id"),
-        pid.alias("player_id"),
+        session_id(F.col("player_id"), F.col("received_at")).alias("session_id"),
+        "player_id",
         F.col("received_at").alias("created_at"),
-        F.array(parse_message(F.col("body"), pid)).alias("records"),
+        F.array(parse_message(F.col("_wire"), F.col("player_id"))).alias("records"),
     )
 
 
