@@ -121,9 +121,17 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     return chk.select("msg_id", "valid", reason.alias("reason"))
 
 
+def _checked(messages: DataFrame) -> DataFrame:
+    return messages if "_task" in messages.columns else checked(messages)
+
+
 def quarantine(messages: DataFrame) -> DataFrame:
-    """Rejected messages with the reason, the body byte for byte and the receive time."""
-    return where_checked(checked(messages), F.col("reason").isNotNull()).select(
+    """Rejected messages with the reason, the body byte for byte and the receive time.
+
+    ``messages`` may already be ``checked`` (and persisted), so that one check
+    serves both the quarantine and the raw sessions.
+    """
+    return where_checked(_checked(messages), F.col("reason").isNotNull()).select(
         "msg_id", "reason", "body", "received_at"
     )
 
@@ -141,9 +149,10 @@ def session_id(player_id: Column, at: Column) -> Column:
 def raw_sessions(messages: DataFrame) -> DataFrame:
     """Accepted messages as raw sessions: ids, receive time and the parsed record list.
 
-    The input should already hold one row per ``msg_id``.
+    The input should already hold one row per ``msg_id``; it may already be
+    ``checked``.
     """
-    c = where_checked(checked(messages), F.col("reason").isNull())
+    c = where_checked(_checked(messages), F.col("reason").isNull())
     pid = F.col("body_player_id")
     parsed = c.select("msg_id", "received_at", pid.alias("player_id"), wire_message(F.col("body")).alias("_wire"))
     return parsed.select(

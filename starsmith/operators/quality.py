@@ -127,7 +127,8 @@ def class_balance_by_split(spark: SparkSession, learning_sets: DataFrame,
                            tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
     """Balance per learning set: five class counts, average and verdict, empty sets kept."""
     counts = learning_sets.groupBy("split").agg(*_class_counts(F.col("skill_overall")))
-    grid = _splits(spark).join(counts, "split", "left")
+    # At most one row per learning set.
+    grid = _splits(spark).join(F.broadcast(counts), "split", "left")
     stars = [F.coalesce(F.col(f"star_{i}"), F.lit(0)).cast("bigint") for i in range(1, 6)]
     _, average, balanced = _balance(stars, tolerance)
     return grid.select(
@@ -141,7 +142,8 @@ def coverage_by_split(spark: SparkSession, learning_sets: DataFrame,
     """Coverage of each feature inside each learning set: nine rows, empty sets kept."""
     aggs = [a for f in features for a in _coverage_aggs(f)]
     per_split = learning_sets.groupBy("split").agg(*aggs)
-    grid = _splits(spark).join(per_split, "split", "left")
+    # At most one row per learning set.
+    grid = _splits(spark).join(F.broadcast(per_split), "split", "left")
     rows = []
     for f in features:
         unique = F.coalesce(F.col(f"{f}__unique"), F.lit(0)).cast("bigint")

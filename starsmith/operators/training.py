@@ -111,12 +111,15 @@ def train_classifier(spark: SparkSession, learning_sets: DataFrame, epochs: int
     """Fit a classifier on the training set; returns the training report and the model."""
     training = model_input(learning_sets).where(F.col("split") == "training")
     model = fit(training, candidate, epochs, seed)
-    n = training.count()
-    report = spark.createDataFrame(
-        [(n, epochs, training_loss(model), "training_completed")],
+    return training_report(spark, model, training.count(), epochs), model
+
+
+def training_report(spark: SparkSession, model: PipelineModel, num_training_samples: int, epochs: int) -> DataFrame:
+    """One-row training report of a fitted candidate: sample count, epochs, loss curve, status."""
+    return spark.createDataFrame(
+        [(int(num_training_samples), int(epochs), training_loss(model), "training_completed")],
         "num_training_samples bigint, epochs int, training_loss array<double>, status string",
     )
-    return report, model
 
 
 def validate_candidates(spark: SparkSession, learning_sets: DataFrame, candidates=CANDIDATES,

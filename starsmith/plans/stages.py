@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from starsmith.operators import evaluation, messages, quality, scoring, splits, training
 from starsmith.sources import history as hist
@@ -31,8 +32,13 @@ def ingest(spark: SparkSession, player_messages: DataFrame, out: str) -> DataFra
     neither loses nor repeats a message.
     """
     unique = messages.dedupe_messages(player_messages).drop("deliveries")
-    _write_table(messages.quarantine(unique), f"{out}/quarantine")
-    return _write_table(messages.raw_sessions(unique), f"{out}/raw_sessions")
+    # One de-duplication and one check feed both outputs.
+    checked = messages.checked(unique).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write_table(messages.quarantine(checked), f"{out}/quarantine")
+        return _write_table(messages.raw_sessions(checked), f"{out}/raw_sessions")
+    finally:
+        checked.unpersist()
 
 
 def segregate(spark: SparkSession, history: DataFrame, out: str,
@@ -56,10 +62,15 @@ class Development:
 
 def develop(spark: SparkSession, learning_sets: DataFrame, out: str,
             epochs: int = training.DEFAULT_EPOCHS, seed: int = training.DEFAULT_SEED) -> Development:
-    """Development: training, validation and testing reports and the selected model."""
-    train_report, _ = training.train_classifier(spark, learning_sets, epochs, seed)
-    write_json(train_report, f"{out}/training_report")
+    """Development: training, validation and testing reports and the selected model.
+
+    The training report describes the first candidate's fit, which validation
+    makes anyway, so no model is fitted twice.
+    """
     candidates, models = training.validate_candidates(spark, learning_sets, epochs=epochs, seed=seed)
+    trained = training.CANDIDATES[0].model_name
+    n_train = learning_sets.where(F.col("split") == "training").count()
+    write_json(training.training_report(spark, models[trained], n_train, epochs), f"{out}/training_report")
     best = training.best_candidate(candidates)
     n_val = learning_sets.where(F.col("split") == "validation").count()
     validation_report = candidates.agg(

@@ -77,21 +77,25 @@ _PREDICTION_SCHEMA = ("msg_id bigint, player_id bigint, session_id string, model
                       "predicted_overall_score double, predicted_stars int")
 
 
-def _ingest_batch(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
-    """Write the batch's raw sessions and rejects; returns the raw sessions (cached)."""
-    batch.persist()
-    sinks.write_batch(messages.quarantine(batch), f"{out}/{QUARANTINE}", batch_id)
-    raw = messages.raw_sessions(batch)
+def _ingest_batch(batch: DataFrame, batch_id: int, out: str) -> tuple[DataFrame, DataFrame]:
+    """Write the batch's raw sessions and rejects; returns the raw sessions and the checked batch.
+
+    The checked batch is persisted, so one check feeds both outputs and any
+    later step; the caller unpersists it when the batch is done.
+    """
+    checked = messages.checked(batch).persist()
+    sinks.write_batch(messages.quarantine(checked), f"{out}/{QUARANTINE}", batch_id)
+    raw = messages.raw_sessions(checked)
     sinks.write_batch(raw, f"{out}/{RAW_SESSIONS}", batch_id)
-    return raw
+    return raw, checked
 
 
 def ingest_stream(spark: SparkSession, messages_stream: DataFrame, out: str, checkpoint: str,
                   trigger: dict | None = None) -> StreamingQuery:
     """Raw sessions and quarantine under ``out``, one row per distinct message id."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        _ingest_batch(batch, batch_id, out)
-        batch.unpersist()
+        _, checked = _ingest_batch(batch, batch_id, out)
+        checked.unpersist()
 
     return run(_distinct_messages(messages_stream), process, checkpoint, trigger)
 
@@ -133,13 +137,13 @@ def prepare_stream(spark: SparkSession, messages_stream: DataFrame, out: str, ch
                    trigger: dict | None = None) -> StreamingQuery:
     """Ingest, prepare and append every distinct accepted message to the history."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        raw = _ingest_batch(batch, batch_id, out)
+        raw, checked = _ingest_batch(batch, batch_id, out)
         prepared = messages.prepare_sessions(raw, keep=("created_at",))
         prepared.persist()
         sinks.write_batch(prepared.drop("created_at"), f"{out}/{PREPARED}", batch_id)
         _append_history(spark, prepared, batch_id, out)
         prepared.unpersist()
-        batch.unpersist()
+        checked.unpersist()
 
     return run(_distinct_messages(messages_stream), process, checkpoint, trigger)
 
@@ -163,7 +167,7 @@ def predict_stream(spark: SparkSession, messages_stream: DataFrame, model: DataF
     model.select("model_name").write.mode("overwrite").parquet(model_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        raw = _ingest_batch(batch, batch_id, out)
+        raw, checked = _ingest_batch(batch, batch_id, out)
         chosen = spark.read.schema("model_name string").parquet(model_path)
         prepared = messages.prepare_sessions(raw)
         predictions = scoring.attach_model(prepared, chosen).select(
@@ -171,7 +175,7 @@ def predict_stream(spark: SparkSession, messages_stream: DataFrame, model: DataF
             scoring.predicted_overall_score(), scoring.predicted_stars(),
         )
         sinks.write_batch(predictions, f"{out}/{PREDICTIONS}", batch_id)
-        batch.unpersist()
+        checked.unpersist()
 
     return run(_distinct_messages(messages_stream), process, checkpoint, trigger)
 
