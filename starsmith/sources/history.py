@@ -73,3 +73,27 @@ def import_table(df: DataFrame, path: str) -> str:
     """Start a history at ``path`` from existing rows, keeping their ``seq``."""
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+# Clearing a history never deletes rows: it records the greatest seq stored at
+# that moment, and readers of the current window skip everything up to it.
+CLEARED = "_cleared"
+
+
+def clear(spark: SparkSession, path: str, schema: StructType) -> int:
+    """Start a new window of the history at ``path``; returns the seq it starts after.
+
+    The stored rows stay where they are; ``read_window`` no longer returns them.
+    """
+    top = read_history(spark, path, schema).agg(F.coalesce(F.max("seq"), F.lit(-1)).cast("bigint").alias("after"))
+    top.write.mode("append").parquet(f"{path}{CLEARED}")
+    return int(spark.read.parquet(f"{path}{CLEARED}").agg(F.max("after")).first()[0])
+
+
+def read_window(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of the history appended since it was last cleared (all rows if never)."""
+    rows = read_history(spark, path, schema)
+    if not _exists(spark, f"{path}{CLEARED}"):
+        return rows
+    after = spark.read.schema("after bigint").parquet(f"{path}{CLEARED}").agg(F.max("after").alias("_after"))
+    return rows.crossJoin(F.broadcast(after)).where(F.col("seq") > F.col("_after")).drop("_after")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from starsmith.sources.schemas import FEATURE_NAMES
 
@@ -26,6 +26,23 @@ def read_json(spark: SparkSession, path: str, schema: StructType, multiline: boo
     return spark.read.schema(schema).option("mode", "FAILFAST").option("multiLine", multiline).json(path)
 
 
+def read_json_arrays(spark: SparkSession, path: str, element: StructType) -> DataFrame:
+    """Read JSON documents that each hold one array, one row per element, in order.
+
+    Each file is read whole and parsed with the declared element schema; a
+    document that is not an array of such objects fails the job.  ``file`` and
+    ``position`` (0-based within the array) keep the document order, which
+    plain JSON reading would lose.
+    """
+    docs = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.from_json(F.col("value"), ArrayType(element), {"mode": "FAILFAST"}).alias("_items"),
+    )
+    return docs.select("file", F.posexplode("_items").alias("position", "_item")).select(
+        "file", F.col("position").cast("bigint").alias("position"), "_item.*"
+    )
+
+
 def session_documents(history: DataFrame) -> DataFrame:
     """History rows shaped as exported documents: ids and a ``features`` object."""
     return history.select(

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starsmith.operators import evaluation, merge, messages, scoring
 from starsmith.plans import stages
+from starsmith.session import checkpoint_dir
 from starsmith.sources import history as hist
 from starsmith.sources import schemas
 from starsmith.sources.json_io import write_json
@@ -228,6 +229,7 @@ def evaluation_stream(spark: SparkSession, buffer_stream: DataFrame, out: str, c
     a streak spanning batches is joined through the prefix and suffix counts.
     """
     summary_schema = schemas._struct(", ".join(f"{c} bigint" for c in evaluation.SUMMARY_FIELDS))
+    checkpoint_dir(spark)  # the running summary is checkpointed each batch
 
     def process(batch: DataFrame, batch_id: int) -> None:
         earlier = sinks.latest_row(

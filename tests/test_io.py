@@ -67,3 +67,31 @@ def test_json_lines_write_nulls_and_replace(spark, scratch):
     assert lines[0] == {"seq": 1, "session_id": "a", "player_id": 7,
                         "features": {"skill_overall": 1.5, "social_influence_score": None,
                                      "injuries_impact_score": 2.0}}
+
+
+def test_json_array_documents_keep_element_order(spark, scratch):
+    from starsmith.sources import schemas
+    # Made-up stored sessions as one indented array document.
+    docs = [{"seq": i, "session_id": f"raw-session-{i}-20240101000000", "player_id": i, "skill_overall": None,
+             "social_influence_score": 1.0, "injuries_impact_score": 2.0, "stored_at": None} for i in (5, 3, 9)]
+    with open(f"{scratch}/store.json", "w", encoding="utf-8") as fh:
+        json.dump(docs, fh, indent=4)
+    got = json_io.read_json_arrays(spark, f"{scratch}/store.json", schemas.SESSION_STORE).orderBy("position").collect()
+    assert [(r["position"], r["seq"]) for r in got] == [(0, 5), (1, 3), (2, 9)]
+    assert got[0]["skill_overall"] is None
+
+
+def test_cleared_buffer_starts_a_new_window(spark, scratch):
+    from pyspark.sql import functions as F
+    from starsmith.sources import history, schemas
+    path = f"{scratch}/buffer"
+    rows = spark.createDataFrame([(1, "a", 3, 3), (2, "b", 4, 5)], "player_id bigint, session_id string, "
+                                 "expert_label int, classifier_label int")
+    history.append(spark, path, schemas.LABEL_BUFFER, rows, F.col("player_id"), [F.col("player_id")], "buffered_at")
+    assert history.clear(spark, path, schemas.LABEL_BUFFER) == 1
+    assert history.read_window(spark, path, schemas.LABEL_BUFFER).count() == 0
+    history.append(spark, path, schemas.LABEL_BUFFER, rows.limit(1), F.col("player_id"), [F.col("player_id")],
+                   "buffered_at")
+    window = history.read_window(spark, path, schemas.LABEL_BUFFER).collect()
+    assert [(r["seq"], r["session_id"]) for r in window] == [(2, "a")]
+    assert history.read_history(spark, path, schemas.LABEL_BUFFER).count() == 3
