@@ -87,3 +87,23 @@ def star_distribution(predictions: DataFrame, spark) -> DataFrame:
     return counts.select(F.expr(f"stack(5, {stack}) as (predicted_stars, players)")).select(
         F.col("predicted_stars").cast("int"), F.col("players").cast("bigint")
     )
+
+
+def league_key(league_name):
+    """League names compared without padding or case: ``upper(trim(name))``."""
+    return F.upper(F.trim(league_name))
+
+
+def league_star_summary(rated: DataFrame) -> DataFrame:
+    """Per league: players, average reported score and players per star class.
+
+    ``rated`` holds one row per player with ``league``, ``predicted_overall_score``
+    and ``predicted_stars``.  Players without a league form the null group.
+    League vocabularies are small, so partial aggregation leaves a handful of
+    rows per task whatever the number of players.
+    """
+    return rated.groupBy("league").agg(
+        F.count(F.lit(1)).alias("players"),
+        F.avg("predicted_overall_score").alias("avg_predicted_score"),
+        *[F.count_if(F.col("predicted_stars") == i).alias(f"star_{i}") for i in range(1, 6)],
+    )

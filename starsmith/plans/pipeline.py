@@ -23,19 +23,25 @@ from starsmith.sources import schemas
 DEFAULT_SESSION_TIME = dt.datetime(2024, 1, 1, 0, 0, 0)
 
 
-def player_sessions(merged: DataFrame, session_time: dt.datetime = DEFAULT_SESSION_TIME) -> DataFrame:
-    """One prepared session per merged player, created at ``session_time``."""
+def player_sessions(merged: DataFrame, session_time: dt.datetime = DEFAULT_SESSION_TIME,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """One prepared session per merged player, created at ``session_time``.
+
+    Columns named in ``keep`` are carried along after the features.
+    """
     at = F.lit(session_time).cast("timestamp_ntz")
     return merged.select(
         "player_id",
         messages.session_id(F.col("player_id"), at).alias("session_id"),
         *features.feature_columns(F.col("football"), F.col("medical"), F.col("social")),
+        *keep,
     )
 
 
-def rate_players(merged: DataFrame, session_time: dt.datetime = DEFAULT_SESSION_TIME) -> DataFrame:
+def rate_players(merged: DataFrame, session_time: dt.datetime = DEFAULT_SESSION_TIME,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Every merged player's session, features, reported score and stars."""
-    return player_sessions(merged, session_time).select(
+    return player_sessions(merged, session_time, keep).select(
         "*", scoring.predicted_overall_score(), scoring.predicted_stars()
     )
 

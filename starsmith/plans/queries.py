@@ -128,6 +128,14 @@ def predicted_star_distribution(spark: SparkSession, d: str) -> DataFrame:
     return scoring.star_distribution(pipeline.rate_players(_merged_inputs(spark, d)), spark)
 
 
+def league_star_summary(spark: SparkSession, d: str) -> DataFrame:
+    fields = {**features.FEATURE_FIELDS, "football": (*features.SKILL_INPUTS, "league_name")}
+    merged = _merged(spark, d, fields)
+    rated = pipeline.rate_players(merged.withColumn("league", scoring.league_key(F.col("football.league_name"))),
+                                  keep=("league",))
+    return scoring.league_star_summary(rated)
+
+
 # Messages and ingestion.
 
 def validate_messages(spark: SparkSession, d: str) -> DataFrame:

@@ -186,6 +186,16 @@ stars AS (SELECT {_band(_clamped())} AS s FROM merged)
 SELECT g.s::INTEGER AS predicted_stars, count(stars.s) AS players
 FROM range(1, 6) g(s) LEFT JOIN stars ON stars.s = g.s GROUP BY g.s"""
 
+LEAGUE_STAR_SUMMARY = f"""WITH {_MERGED},
+lg AS (SELECT player_id, upper(trim(league_name)) AS league FROM {_latest('football_players')}),
+rated AS (SELECT lg.league, {_r2(_clamped())} AS score, {_band(_clamped())} AS stars
+          FROM merged LEFT JOIN lg ON lg.player_id = merged.player_id)
+SELECT league, count(*) AS players, avg(score) AS avg_predicted_score,
+       count(*) FILTER (WHERE stars = 1) AS star_1, count(*) FILTER (WHERE stars = 2) AS star_2,
+       count(*) FILTER (WHERE stars = 3) AS star_3, count(*) FILTER (WHERE stars = 4) AS star_4,
+       count(*) FILTER (WHERE stars = 5) AS star_5
+FROM rated GROUP BY league"""
+
 SAMPLE_PLAYERS = """WITH pop AS (
   SELECT player_id FROM football_players UNION SELECT player_id FROM medical_records UNION SELECT player_id FROM social_stats)
 SELECT player_id, row_number() OVER (ORDER BY md5('0:' || player_id::VARCHAR), player_id)::INTEGER AS sample_rank

@@ -52,3 +52,31 @@ def diff(spark_rows: Counter, duck_rows: Counter, limit: int = 5) -> str:
     only_s = list((spark_rows - duck_rows).elements())[:limit]
     only_d = list((duck_rows - spark_rows).elements())[:limit]
     return f"spark-only {only_s}\nduckdb-only {only_d}"
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(spark_rows: Counter, duck_rows: Counter) -> bool:
+    """Equal multisets, pairing rows left over from exact matching by closeness.
+
+    Rows are first compared after rounding to six places; averages that sit on
+    a rounding boundary then differ only in the last place and still pair up.
+    """
+    if spark_rows == duck_rows:
+        return True
+    left = list((spark_rows - duck_rows).elements())
+    right = list((duck_rows - spark_rows).elements())
+    if len(left) != len(right) or len(left) > 1000:
+        return False
+    for row in left:
+        match = next((i for i, other in enumerate(right) if _close(row, other)), None)
+        if match is None:
+            return False
+        right.pop(match)
+    return True

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from compare import diff, duck, rows_of_duck, rows_of_spark
+from compare import diff, duck, rows_of_duck, rows_of_spark, same_rows
 from starsmith.plans import queries as q
 from starsmith.plans import reference_sql as sql
 
@@ -30,6 +30,7 @@ CASES = {
     "player_features": sql.PLAYER_FEATURES,
     "rate_all_players": sql.RATE_ALL_PLAYERS,
     "predicted_star_distribution": sql.PREDICTED_STAR_DISTRIBUTION,
+    "league_star_summary": sql.LEAGUE_STAR_SUMMARY,
     "validate_messages": sql.VALIDATE_MESSAGES,
     "dedupe_messages": sql.DEDUPE_MESSAGES,
     "quarantine_messages": sql.QUARANTINE_MESSAGES,
@@ -91,4 +92,4 @@ def test_matches_reference_sql(spark, folder, name):
     path, con = folder
     got = rows_of_spark(getattr(q, name)(spark, path))
     want = rows_of_duck(con, CASES[name])
-    assert got == want, diff(got, want)
+    assert same_rows(got, want), diff(got, want)
