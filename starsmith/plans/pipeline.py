@@ -56,7 +56,7 @@ def run_all_stages(spark: SparkSession, football: DataFrame, medical: DataFrame,
     appended under ``out`` with ``seq`` values above the stored ones.
     """
     merged = merge.merge_players(football, medical, social, fields=features.FEATURE_FIELDS)
-    sessions = stages._write_table(player_sessions(merged, session_time), f"{out}/prepared_sessions")
+    sessions = stages.write_table(player_sessions(merged, session_time), f"{out}/prepared_sessions")
     history_path, buffer_path = f"{out}/history", f"{out}/evaluation_buffer"
     # New sessions join the history in player order.
     history = hist.append(
@@ -72,4 +72,4 @@ def run_all_stages(spark: SparkSession, football: DataFrame, medical: DataFrame,
     predictions = scoring.attach_model(sessions, model).select(
         "player_id", "session_id", "model_name", scoring.predicted_overall_score(), scoring.predicted_stars()
     )
-    return stages._write_table(predictions, f"{out}/production/predictions")
+    return stages.write_table(predictions, f"{out}/production/predictions")

@@ -245,13 +245,14 @@ def segregate_sessions(spark: SparkSession, d: str) -> DataFrame:
 
 # Development.
 
-def _learning_sets(spark: SparkSession, d: str, job: str) -> DataFrame:
-    return stages._write_table(splits.labeled_learning_sets(_history(spark, d)), f"{run_folder(spark, job)}/learning_sets")
+def _learning_sets(spark: SparkSession, d: str, folder: str) -> DataFrame:
+    """The labelled learning sets of the history, written under ``folder`` and read back."""
+    return stages.write_learning_sets(splits.labeled_learning_sets(_history(spark, d)), f"{folder}/learning_sets")
 
 
 def train_classifier(spark: SparkSession, d: str) -> DataFrame:
     folder = run_folder(spark, "train_classifier")
-    sets = stages._write_table(splits.labeled_learning_sets(_history(spark, d)), f"{folder}/learning_sets")
+    sets = _learning_sets(spark, d, folder)
     report, model = training.train_classifier(spark, sets)
     training.save_model(model, f"{folder}/model")
     return report
@@ -259,7 +260,7 @@ def train_classifier(spark: SparkSession, d: str) -> DataFrame:
 
 def validate_candidates(spark: SparkSession, d: str) -> DataFrame:
     folder = run_folder(spark, "validate_candidates")
-    sets = stages._write_table(splits.labeled_learning_sets(_history(spark, d)), f"{folder}/learning_sets")
+    sets = _learning_sets(spark, d, folder)
     report, _ = training.validate_candidates(spark, sets)
     json_io.write_json(report, f"{folder}/validation_report")
     return report.drop("candidate_ord")
@@ -271,11 +272,11 @@ def select_best_model(spark: SparkSession, d: str) -> DataFrame:
 
 def test_model(spark: SparkSession, d: str) -> DataFrame:
     folder = run_folder(spark, "test_model")
-    sets = stages._write_table(splits.labeled_learning_sets(_history(spark, d)), f"{folder}/learning_sets")
+    sets = _learning_sets(spark, d, folder)
     candidates, models = training.validate_candidates(spark, sets)
     best = training.best_candidate(candidates)
     report = training.test_model(spark, sets, models[best.first()["model_name"]], best)
-    return stages._write_table(report, f"{folder}/testing_report")
+    return stages.write_table(report, f"{folder}/testing_report")
 
 
 def develop_models(spark: SparkSession, d: str) -> DataFrame:

@@ -20,9 +20,22 @@ from starsmith.sources import schemas
 from starsmith.sources.json_io import write_json
 
 
-def _write_table(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as Parquet at ``path``, replacing earlier output, and read it back.
+
+    The result starts its lineage at the written files.  Columns keep their
+    order even when the table is partitioned.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+def write_learning_sets(learning_sets: DataFrame, path: str) -> DataFrame:
+    """Learning sets partitioned by ``split``, so a stage reading one set reads only its files."""
+    return write_table(learning_sets, path, ("split",))
 
 
 def ingest(spark: SparkSession, player_messages: DataFrame, out: str) -> DataFrame:
@@ -35,8 +48,8 @@ def ingest(spark: SparkSession, player_messages: DataFrame, out: str) -> DataFra
     # One de-duplication and one check feed both outputs.
     checked = messages.checked(unique).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _write_table(messages.quarantine(checked), f"{out}/quarantine")
-        return _write_table(messages.raw_sessions(checked), f"{out}/raw_sessions")
+        write_table(messages.quarantine(checked), f"{out}/quarantine")
+        return write_table(messages.raw_sessions(checked), f"{out}/raw_sessions")
     finally:
         checked.unpersist()
 
@@ -50,7 +63,7 @@ def segregate(spark: SparkSession, history: DataFrame, out: str,
     """
     write_json(quality.class_balance(history, tolerance), f"{out}/balancing_report")
     write_json(quality.coverage_report(history), f"{out}/coverage_report")
-    return _write_table(splits.labeled_learning_sets(history), f"{out}/learning_sets")
+    return write_learning_sets(splits.labeled_learning_sets(history), f"{out}/learning_sets")
 
 
 @dataclass
@@ -100,7 +113,7 @@ def develop(spark: SparkSession, learning_sets: DataFrame, out: str,
 
 def score(spark: SparkSession, sessions: DataFrame, model: DataFrame, out: str) -> DataFrame:
     """Production: predictions of every session with the selected model's name."""
-    return _write_table(scoring.score_sessions(sessions, model), f"{out}/predictions")
+    return write_table(scoring.score_sessions(sessions, model), f"{out}/predictions")
 
 
 def evaluate(spark: SparkSession, buffer_path: str, sessions: DataFrame, expert_labels: DataFrame, out: str,
