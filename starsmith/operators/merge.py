@@ -151,10 +151,6 @@ def build_messages(merged: DataFrame) -> DataFrame:
     )
 
 
-def record_field(record: str, field: str) -> Column:
-    """A field of a merged record; null when the record itself is null."""
-    return F.col(record).getField(field)
-
 
 def _record_type(source: str, fields: Sequence[str]) -> StructType:
     by_name = {f.name: f for f in RECORD_TYPES[source].fields}

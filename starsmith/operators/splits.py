@@ -58,8 +58,3 @@ def learning_set_sizes(learning_sets: DataFrame) -> DataFrame:
     return learning_sets.agg(
         *[F.count_if(F.col("split") == F.lit(s)).alias(s) for s in SPLITS]
     )
-
-
-def split_frame(spark) -> DataFrame:
-    """The three set names, so reports per set keep a row for an empty set."""
-    return spark.createDataFrame([(s, i) for i, s in enumerate(SPLITS)], "split string, split_ord int")

@@ -95,3 +95,34 @@ def test_cleared_buffer_starts_a_new_window(spark, scratch):
     window = history.read_window(spark, path, schemas.LABEL_BUFFER).collect()
     assert [(r["seq"], r["session_id"]) for r in window] == [(2, "a")]
     assert history.read_history(spark, path, schemas.LABEL_BUFFER).count() == 3
+
+
+def test_football_and_medical_csv(spark, scratch):
+    # Made-up rows; the medical file carries date_of_death in sixth place, which is not read.
+    _write(f"{scratch}/football.csv",
+           "player_id,short_name,long_name,age,height_cm,weight_kg,club_name,league_name,nationality_name,"
+           "preferred_foot,overall,potential,shooting,passing,dribbling,defending,physic,extra\n"
+           "7,A. B, Ana Bé ,28.0,180,,Club,Liga,X,right,70,75,60,NA,65,40,\n")
+    row = csv.read_football_csv(spark, f"{scratch}/football.csv").first()
+    assert (row["player_id"], row["src_ord"], row["age"], row["long_name"]) == (7, 0, 28, " Ana Bé ")
+    assert row["weight_kg"] is None and row["passing"] is None and row["shooting"] == 60.0
+    _write(f"{scratch}/medical.csv",
+           "player_id,player_name,position,main_position,current_club_name,date_of_death,days_missed,"
+           "games_missed,injury_reason,season_name\n"
+           "9,P,Attack,Centre-Forward,Club,2020-01-01,120.0,14,knee|ankle,20/21|21/22\n")
+    med = csv.read_medical_csv(spark, f"{scratch}/medical.csv")
+    assert "date_of_death" not in med.columns
+    row = med.first()
+    assert (row["days_missed"], row["games_missed"], row["injury_reason"]) == (120.0, 14.0, "knee|ankle")
+
+
+def test_json_lines_read_back_with_declared_schema(spark, scratch):
+    from starsmith.sources import schemas
+    rows = [(1, "a", 7, None, 2.5, 3.0, None)]
+    df = spark.createDataFrame(rows, schemas.SESSION_STORE)
+    json_io.write_json(df, f"{scratch}/docs")
+    back = json_io.read_json(spark, f"{scratch}/docs", schemas.SESSION_STORE).collect()
+    assert [tuple(r) for r in back] == rows
+    _write(f"{scratch}/docs/bad.json", '{"seq": 1, "session_id": \n')
+    with pytest.raises(Exception):
+        json_io.read_json(spark, f"{scratch}/docs", schemas.SESSION_STORE).collect()
