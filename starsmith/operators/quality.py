@@ -55,7 +55,16 @@ def class_distribution(history: DataFrame) -> DataFrame:
 
 def class_balance(history: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
     """One-row balance report: verdict, tolerance, distribution, average and details."""
-    wide = history.agg(*_class_counts(F.col("skill_overall")))
+    return balance_from_counts(history.agg(*_class_counts(F.col("skill_overall"))), tolerance)
+
+
+def class_counts(history: DataFrame) -> DataFrame:
+    """One row of the five class counts, ``star_1`` to ``star_5``."""
+    return history.agg(*_class_counts(F.col("skill_overall")))
+
+
+def balance_from_counts(wide: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
+    """The balance report of a one-row frame of class counts ``star_1`` to ``star_5``."""
     counts = [F.col(f"star_{i}") for i in range(1, 6)]
     total, average, balanced = _balance(counts, tolerance)
     distribution = F.create_map(*[x for label, c in zip(LABELS, counts) for x in (F.lit(label), c)])
@@ -101,11 +110,16 @@ def feature_coverage(history: DataFrame, feature: str = "skill_overall") -> Data
 def coverage_report(history: DataFrame, features: Sequence[str] = FEATURE_NAMES) -> DataFrame:
     """One row: whether every feature is covered, and the statistics per feature."""
     aggs = [a for f in features for a in _coverage_aggs(f)]
+    return coverage_from_stats(history.agg(*aggs), features)
+
+
+def coverage_from_stats(stats: DataFrame, features: Sequence[str] = FEATURE_NAMES) -> DataFrame:
+    """The coverage report of a one-row frame of ``<feature>__min``, ``__max`` and ``__unique``."""
     structs = [_coverage_struct(f) for f in features]
     every = F.lit(True)
     for s in structs:
         every = every & s["covered"]
-    return history.agg(*aggs).select(
+    return stats.select(
         every.alias("all_features_covered"),
         F.create_map(*[x for f, s in zip(features, structs) for x in (F.lit(f), s)]).alias("features"),
     )

@@ -16,6 +16,9 @@ from starsmith.functions.numeric import band
 from starsmith.operators.ordering import with_running_counts
 
 SPLITS = ("training", "validation", "test")
+# Columns of the labelled learning sets, in order.
+LEARNING_SET_COLUMNS = ("seq", "split", "player_id", "skill_overall", "social_influence_score",
+                        "injuries_impact_score", "stars")
 TRAINING_FRACTION = 0.7
 VALIDATION_END_FRACTION = 0.85
 
@@ -40,6 +43,11 @@ def with_split(history: DataFrame, order_key: str = "seq", training: float = TRA
     ).drop("_n", "_bucket")
 
 
+def with_positions(history: DataFrame, order_key: str = "seq") -> DataFrame:
+    """The history with ``position``, each row's 0-based rank in ``order_key`` order."""
+    return with_running_counts(history, F.col(order_key), [F.col(order_key)]).drop("_n", "_bucket")
+
+
 def split_learning_sets(history: DataFrame) -> DataFrame:
     """``seq``, learning set and position of every history row."""
     return with_split(history).select("seq", "split", "position")
@@ -47,10 +55,7 @@ def split_learning_sets(history: DataFrame) -> DataFrame:
 
 def labeled_learning_sets(history: DataFrame) -> DataFrame:
     """Every history row with its learning set, features and star class."""
-    return with_split(history).select(
-        "seq", "split", "player_id", "skill_overall", "social_influence_score", "injuries_impact_score",
-        band("skill_overall").alias("stars"),
-    )
+    return with_split(history).withColumn("stars", band("skill_overall")).select(*LEARNING_SET_COLUMNS)
 
 
 def learning_set_sizes(learning_sets: DataFrame) -> DataFrame:

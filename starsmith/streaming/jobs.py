@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starsmith.operators import evaluation, merge, messages, scoring
+from starsmith.functions.numeric import band
+from starsmith.operators import evaluation, merge, messages, quality, scoring, splits
 from starsmith.plans import stages
 from starsmith.session import checkpoint_dir
 from starsmith.sources import history as hist
@@ -189,24 +190,112 @@ def read_predictions(spark: SparkSession, out: str) -> DataFrame:
 # Segregation over a growing history.
 
 LEARNING_SETS = "segregation/learning_sets"
+SEG_STATE = "segregation_state"
+SEEN_VALUES = "seen_feature_values"
+POSITIONED = "positioned_history"
+
+
+def _state_schema():
+    fields = ["n bigint", "top_seq bigint", "in_order boolean", *[f"star_{i} bigint" for i in range(1, 6)]]
+    for f in schemas.FEATURE_NAMES:
+        fields += [f"{f}__min double", f"{f}__max double", f"{f}__unique bigint"]
+    return schemas._struct(", ".join(fields))
+
+
+def _state_defaults() -> dict:
+    out = {"n": F.lit(0).cast("bigint"), "top_seq": F.lit(None).cast("bigint"), "in_order": F.lit(True)}
+    out.update({f"star_{i}": F.lit(0).cast("bigint") for i in range(1, 6)})
+    for f in schemas.FEATURE_NAMES:
+        out.update({f"{f}__min": F.lit(None).cast("double"), f"{f}__max": F.lit(None).cast("double"),
+                    f"{f}__unique": F.lit(0).cast("bigint")})
+    return out
 
 
 def segregation_stream(spark: SparkSession, history_stream: DataFrame, out: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       tolerance: float = quality.DEFAULT_TOLERANCE, trigger: dict | None = None) -> StreamingQuery:
     """Append arriving history rows, then rewrite both reports and the split over all rows.
 
-    The cut points move as the history grows, so the split is recomputed over
-    the whole history each batch; the reports are global aggregates.
+    While batches arrive in ``seq`` order (every batch after the rows before
+    it), nothing already stored changes place: a new row's position is the
+    earlier row count plus its place in the batch, and only the cut points
+    move as the history grows.  The split is then a projection of the stored
+    positions, the class counts and feature ranges are folded into one state
+    row per batch, and exact distinct counts grow by the batch's values not
+    seen before.  A batch that arrives out of order switches the job to
+    recomputing everything over the whole history, for that batch and all
+    later ones, so the results stay exact either way.
     """
+    state_path, seen_path = f"{out}/{SEG_STATE}", f"{out}/{SEEN_VALUES}"
+    positioned_schema = schemas._struct(
+        "seq bigint, session_id string, player_id bigint, skill_overall double, social_influence_score double, "
+        "injuries_impact_score double, stored_at timestamp_ntz, position bigint")
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch.select(*schemas.SESSION_STORE.fieldNames()), f"{out}/{HISTORY}", batch_id)
-        stages.segregate(spark, read_history(spark, out), f"{out}/segregation")
+        rows = batch.select(*schemas.SESSION_STORE.fieldNames()).persist()
+        before = sinks.latest_row(sinks.read_batches(spark, state_path, _state_schema(), before=batch_id),
+                                  _state_defaults())
+        # One row each: the earlier state and this batch's size and seq range.
+        prev = before.first()
+        size = rows.agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+        in_order = prev["in_order"] and (size["n"] == 0 or prev["top_seq"] is None or size["lo"] > prev["top_seq"])
+        n = prev["n"] + size["n"]
+        top = size["hi"] if size["hi"] is not None else prev["top_seq"]
+        if in_order:
+            ranked = splits.with_positions(rows)
+            positioned = ranked.withColumn("position", F.col("position") + F.lit(prev["n"]))
+        else:
+            positioned = rows.withColumn("position", F.lit(None).cast("bigint"))
+        sinks.write_batch(positioned, f"{out}/{POSITIONED}", batch_id)
+        history = sinks.read_batches(spark, f"{out}/{POSITIONED}", positioned_schema).drop(sinks.BATCH)
+        if not in_order:
+            state = before.select(F.lit(n).cast("bigint").alias("n"), F.lit(top).cast("bigint").alias("top_seq"),
+                                  F.lit(False).alias("in_order"),
+                                  *[c for c in _state_schema().fieldNames() if c not in ("n", "top_seq", "in_order")])
+            sinks.write_batch(state, state_path, batch_id)
+            stages.segregate(spark, history.drop("position"), f"{out}/segregation", tolerance)
+            rows.unpersist()
+            return
+        # Values of each feature this batch adds to the distinct sets.
+        values = None
+        for f in schemas.FEATURE_NAMES:
+            part = rows.select(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
+            values = part if values is None else values.unionByName(part)
+        values = values.where(F.col("value").isNotNull()).distinct()
+        seen = sinks.read_batches(spark, seen_path, schemas._struct("feature string, value double"),
+                                  before=batch_id).drop(sinks.BATCH)
+        sinks.write_batch(values.join(seen, ["feature", "value"], "left_anti"), seen_path, batch_id)
+        fresh = sinks.read_batches(spark, seen_path, schemas._struct("feature string, value double")).where(
+            F.col(sinks.BATCH) == F.lit(batch_id))
+        fresh_counts = fresh.agg(*[F.count_if(F.col("feature") == F.lit(f)).alias(f"{f}__new")
+                                   for f in schemas.FEATURE_NAMES])
+        counts = quality.class_counts(rows).select(*[F.col(f"star_{i}").alias(f"b_star_{i}") for i in range(1, 6)])
+        ranges = rows.agg(*[a for f in schemas.FEATURE_NAMES
+                            for a in (F.min(f).alias(f"b_{f}__min"), F.max(f).alias(f"b_{f}__max"))])
+        batch_stats = counts.crossJoin(ranges)
+        cols = [F.lit(n).cast("bigint").alias("n"), F.lit(top).cast("bigint").alias("top_seq"),
+                F.lit(True).alias("in_order")]
+        cols += [(F.col(f"star_{i}") + F.col(f"b_star_{i}")).alias(f"star_{i}") for i in range(1, 6)]
+        for f in schemas.FEATURE_NAMES:
+            cols += [F.least(F.col(f"{f}__min"), F.col(f"b_{f}__min")).alias(f"{f}__min"),
+                     F.greatest(F.col(f"{f}__max"), F.col(f"b_{f}__max")).alias(f"{f}__max"),
+                     (F.col(f"{f}__unique") + F.col(f"{f}__new")).alias(f"{f}__unique")]
+        state = before.crossJoin(batch_stats).crossJoin(fresh_counts).select(*cols)
+        sinks.write_batch(state, state_path, batch_id)
+        current = sinks.read_batches(spark, state_path, _state_schema()).where(F.col(sinks.BATCH) == F.lit(batch_id))
+        write_json(quality.balance_from_counts(current, tolerance), f"{out}/segregation/balancing_report")
+        write_json(quality.coverage_from_stats(current), f"{out}/segregation/coverage_report")
+        learning_sets = history.select(
+            "seq", splits.split_of(F.col("position"), F.lit(n)).alias("split"), "player_id",
+            *schemas.FEATURE_NAMES, band("skill_overall").alias("stars"),
+        )
+        stages.write_learning_sets(learning_sets, f"{out}/{LEARNING_SETS}")
+        rows.unpersist()
 
     return run(history_stream, process, checkpoint, trigger)
 
 
 def read_learning_sets(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/{LEARNING_SETS}")
+    return spark.read.parquet(f"{out}/{LEARNING_SETS}").select(*splits.LEARNING_SET_COLUMNS)
 
 
 # Evaluation over a growing buffer.

@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark
-from starsmith.operators import evaluation, merge, messages, splits
+from starsmith.operators import evaluation, merge, messages, quality, splits
 from starsmith.sources import streams, tables
 from starsmith.streaming import jobs as sj
 
@@ -67,16 +67,37 @@ def test_ingest_and_prepare_with_restart(spark, data_dir, scratch):
     assert len(seqs) == len(set(seqs)) == raw.count()
 
 
+BALANCE_SCHEMA = "balanced boolean, tolerance double, distribution map<string,bigint>, average double, details string"
+COVERAGE_SCHEMA = ("all_features_covered boolean, features map<string,struct<covered:boolean,min:double,max:double,"
+                   "unique_values:bigint>>")
+
+
+def _check_segregation(spark, data_dir, out):
+    history = tables.load(spark, f"{data_dir}/sf0.001", "session_store")
+    want = splits.labeled_learning_sets(history)
+    assert rows_of_spark(sj.read_learning_sets(spark, out)) == rows_of_spark(want)
+    balance = spark.read.schema(BALANCE_SCHEMA).json(f"{out}/segregation/balancing_report")
+    assert rows_of_spark(balance) == rows_of_spark(quality.class_balance(history))
+    coverage = spark.read.schema(COVERAGE_SCHEMA).json(f"{out}/segregation/coverage_report")
+    assert rows_of_spark(coverage) == rows_of_spark(quality.coverage_report(history))
+
+
 def test_segregation_with_restart(spark, data_dir, scratch):
     chunks = _cut(_source(data_dir, "session_store", "seq"), f"{scratch}/in")
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
     _two_runs(spark, chunks, f"{scratch}/in", "session_store",
               lambda s: sj.segregation_stream(spark, s, out, ckpt))
-    want = splits.split_learning_sets(tables.load(spark, f"{data_dir}/sf0.001", "session_store"))
-    assert rows_of_spark(sj.read_learning_sets(spark, out).select("seq", "split")) == rows_of_spark(
-        want.select("seq", "split"))
-    assert os.path.isdir(f"{out}/segregation/balancing_report")
-    assert os.path.isdir(f"{out}/segregation/coverage_report")
+    _check_segregation(spark, data_dir, out)
+
+
+def test_segregation_with_batches_out_of_order(spark, data_dir, scratch):
+    chunks = _cut(_source(data_dir, "session_store", "seq"), f"{scratch}/in")
+    # The second quarter of the history arrives after the third.
+    chunks[1], chunks[2] = chunks[2], chunks[1]
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    _two_runs(spark, chunks, f"{scratch}/in", "session_store",
+              lambda s: sj.segregation_stream(spark, s, out, ckpt))
+    _check_segregation(spark, data_dir, out)
 
 
 def test_evaluation_streaks_span_batches(spark, data_dir, scratch):
