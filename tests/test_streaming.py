@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark
-from starsmith.operators import evaluation, merge, messages, quality, splits
+from starsmith.operators import evaluation, merge, messages, quality, scoring, splits
 from starsmith.sources import streams, tables
 from starsmith.streaming import jobs as sj
 
@@ -168,3 +168,18 @@ def test_upserts_in_any_batch_order_and_replayed(spark, data_dir, scratch):
     merged = merge.merge_players(*[tables.load(spark, d, n) for n in names])
     cols = ["player_id", "football_src_ord", "medical_src_ord", "social_src_ord", "football", "medical", "social"]
     assert rows_of_spark(got.select(*cols)) == rows_of_spark(merged.select(*cols))
+
+
+def test_predictions_with_restart(spark, data_dir, scratch):
+    d = f"{data_dir}/sf0.001"
+    chunks = _cut(_source(data_dir, "player_messages"), f"{scratch}/in")
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    model = spark.createDataFrame([("model_2",)], "model_name string")
+    _two_runs(spark, chunks, f"{scratch}/in", "player_messages",
+              lambda s: sj.predict_stream(spark, s, model, out, ckpt))
+    prepared = messages.prepare_sessions(messages.ingest_messages(tables.load(spark, d, "player_messages")))
+    want = prepared.select(
+        "msg_id", "player_id", "session_id", F.lit("model_2").alias("model_name"),
+        scoring.predicted_overall_score(), scoring.predicted_stars(),
+    )
+    assert rows_of_spark(sj.read_predictions(spark, out)) == rows_of_spark(want)
