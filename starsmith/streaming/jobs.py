@@ -59,8 +59,26 @@ def run(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint
     return query
 
 
-def _distinct_messages(messages_stream: DataFrame) -> DataFrame:
-    return messages_stream.dropDuplicates(["msg_id"])
+def _distinct_messages(messages_stream: DataFrame, redelivery_window: str | None = None) -> DataFrame:
+    """One row per ``msg_id`` over the whole stream.
+
+    Without ``redelivery_window`` every seen id stays in the state store, so a
+    re-delivery however late is dropped.  With a window such as ``"7 days"``,
+    ids are kept only that long past the latest ``received_at`` seen, which
+    bounds the state; a re-delivery later than that would be processed again.
+    Spark also drops rows whose ``received_at`` is more than the window behind
+    the latest one seen, so the window must cover how far the receive times
+    of one micro-batch can lag the stream.
+    """
+    if redelivery_window is None:
+        return messages_stream.dropDuplicates(["msg_id"])
+    # Watermarks need a session-zone timestamp; the receive time is zone-less.
+    timed = messages_stream.withColumn("_event_time", F.col("received_at").cast("timestamp"))
+    return (
+        timed.withWatermark("_event_time", redelivery_window)
+        .dropDuplicatesWithinWatermark(["msg_id"])
+        .drop("_event_time")
+    )
 
 
 # Ingestion, preparation and scoring of messages.
@@ -93,13 +111,13 @@ def _ingest_batch(batch: DataFrame, batch_id: int, out: str) -> tuple[DataFrame,
 
 
 def ingest_stream(spark: SparkSession, messages_stream: DataFrame, out: str, checkpoint: str,
-                  trigger: dict | None = None) -> StreamingQuery:
+                  trigger: dict | None = None, redelivery_window: str | None = None) -> StreamingQuery:
     """Raw sessions and quarantine under ``out``, one row per distinct message id."""
     def process(batch: DataFrame, batch_id: int) -> None:
         _, checked = _ingest_batch(batch, batch_id, out)
         checked.unpersist()
 
-    return run(_distinct_messages(messages_stream), process, checkpoint, trigger)
+    return run(_distinct_messages(messages_stream, redelivery_window), process, checkpoint, trigger)
 
 
 def read_raw_sessions(spark: SparkSession, out: str) -> DataFrame:
@@ -136,7 +154,7 @@ def _append_history(spark: SparkSession, prepared: DataFrame, batch_id: int, out
 
 
 def prepare_stream(spark: SparkSession, messages_stream: DataFrame, out: str, checkpoint: str,
-                   trigger: dict | None = None) -> StreamingQuery:
+                   trigger: dict | None = None, redelivery_window: str | None = None) -> StreamingQuery:
     """Ingest, prepare and append every distinct accepted message to the history."""
     def process(batch: DataFrame, batch_id: int) -> None:
         raw, checked = _ingest_batch(batch, batch_id, out)
@@ -147,7 +165,7 @@ def prepare_stream(spark: SparkSession, messages_stream: DataFrame, out: str, ch
         prepared.unpersist()
         checked.unpersist()
 
-    return run(_distinct_messages(messages_stream), process, checkpoint, trigger)
+    return run(_distinct_messages(messages_stream, redelivery_window), process, checkpoint, trigger)
 
 
 def read_prepared(spark: SparkSession, out: str) -> DataFrame:
@@ -159,7 +177,7 @@ def read_history(spark: SparkSession, out: str) -> DataFrame:
 
 
 def predict_stream(spark: SparkSession, messages_stream: DataFrame, model: DataFrame, out: str, checkpoint: str,
-                   trigger: dict | None = None) -> StreamingQuery:
+                   trigger: dict | None = None, redelivery_window: str | None = None) -> StreamingQuery:
     """Score every distinct accepted message; ``model`` is a one-row ``model_name`` frame.
 
     The model row is written once under ``out`` before the stream starts, so
@@ -179,7 +197,7 @@ def predict_stream(spark: SparkSession, messages_stream: DataFrame, model: DataF
         sinks.write_batch(predictions, f"{out}/{PREDICTIONS}", batch_id)
         checked.unpersist()
 
-    return run(_distinct_messages(messages_stream), process, checkpoint, trigger)
+    return run(_distinct_messages(messages_stream, redelivery_window), process, checkpoint, trigger)
 
 
 def read_predictions(spark: SparkSession, out: str) -> DataFrame:

@@ -183,3 +183,14 @@ def test_predictions_with_restart(spark, data_dir, scratch):
         scoring.predicted_overall_score(), scoring.predicted_stars(),
     )
     assert rows_of_spark(sj.read_predictions(spark, out)) == rows_of_spark(want)
+
+
+def test_ingest_with_a_bounded_redelivery_window(spark, data_dir, scratch):
+    # Re-deliveries in the data arrive well within a week of the first delivery.
+    table = _source(data_dir, "player_messages", "received_at")
+    chunks = _cut(table, f"{scratch}/in")
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    _two_runs(spark, chunks, f"{scratch}/in", "player_messages",
+              lambda s: sj.ingest_stream(spark, s, out, ckpt, redelivery_window="7 days"))
+    raw = messages.ingest_messages(tables.load(spark, f"{data_dir}/sf0.001", "player_messages"))
+    assert rows_of_spark(sj.read_raw_sessions(spark, out).drop("records")) == rows_of_spark(raw.drop("records"))
