@@ -164,6 +164,39 @@ def raw_sessions(messages: DataFrame) -> DataFrame:
     )
 
 
+ACCEPTED, REJECTED = "accepted", "rejected"
+
+
+def ingestion_outcomes(messages: DataFrame) -> DataFrame:
+    """Every message with its ``outcome``, in one pass: a raw session or a quarantine row.
+
+    Accepted rows fill the raw session columns (``session_id``, ``player_id``,
+    ``created_at``, ``records``); rejected rows fill ``reason``, ``body`` and
+    ``received_at``.  Writing this frame partitioned by ``outcome`` gives both
+    tables from one check of each message.  The input should hold one row per
+    ``msg_id``.
+    """
+    c = checked(messages).drop("_task")
+    ok = F.col("reason").isNull()
+    staged = c.select("*", F.when(ok, wire_message(F.col("body"))).alias("_wire"))
+    pid = F.col("body_player_id")
+    return staged.select(
+        "msg_id",
+        F.when(ok, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("outcome"),
+        F.when(ok, session_id(pid, F.col("received_at"))).alias("session_id"),
+        F.when(ok, pid).alias("player_id"),
+        F.when(ok, F.col("received_at")).alias("created_at"),
+        F.when(ok, F.array(parse_message(F.col("_wire"), pid))).alias("records"),
+        "reason",
+        F.when(~ok, F.col("body")).alias("body"),
+        F.when(~ok, F.col("received_at")).alias("received_at"),
+    )
+
+
+RAW_SESSION_COLUMNS = ("msg_id", "session_id", "player_id", "created_at", "records")
+QUARANTINE_COLUMNS = ("msg_id", "reason", "body", "received_at")
+
+
 def ingest_messages(messages: DataFrame) -> DataFrame:
     """Raw sessions of all distinct accepted messages of a message table."""
     return raw_sessions(dedupe_messages(messages).drop("deliveries"))

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from starsmith.operators import evaluation, messages, quality, scoring, splits, training
 from starsmith.sources import history as hist
@@ -41,17 +40,29 @@ def write_learning_sets(learning_sets: DataFrame, path: str) -> DataFrame:
 def ingest(spark: SparkSession, player_messages: DataFrame, out: str) -> DataFrame:
     """Ingestion: raw sessions and the quarantine, each message id written once.
 
-    Outputs are replaced as a whole, so running the job again after a stop
-    neither loses nor repeats a message.
+    Both come from one pass: every distinct message is checked once and
+    written to ``out/ingested``, partitioned by ``outcome``.  The raw sessions
+    are the ``accepted`` partition and the quarantine the ``rejected`` one, so
+    nothing is cached or checked twice however large the table.  The output is
+    replaced as a whole, so running the job again after a stop neither loses
+    nor repeats a message.
     """
     unique = messages.dedupe_messages(player_messages).drop("deliveries")
-    # One de-duplication and one check feed both outputs.
-    checked = messages.checked(unique).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(messages.quarantine(checked), f"{out}/quarantine")
-        return write_table(messages.raw_sessions(checked), f"{out}/raw_sessions")
-    finally:
-        checked.unpersist()
+    path = f"{out}/ingested"
+    messages.ingestion_outcomes(unique).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    return read_raw_sessions(spark, out)
+
+
+def read_raw_sessions(spark: SparkSession, out: str) -> DataFrame:
+    """The raw sessions written by ``ingest`` under ``out``."""
+    table = spark.read.parquet(f"{out}/ingested")
+    return table.where(F.col("outcome") == F.lit(messages.ACCEPTED)).select(*messages.RAW_SESSION_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """The rejected messages written by ``ingest`` under ``out``, with the reason."""
+    table = spark.read.parquet(f"{out}/ingested")
+    return table.where(F.col("outcome") == F.lit(messages.REJECTED)).select(*messages.QUARANTINE_COLUMNS)
 
 
 def segregate(spark: SparkSession, history: DataFrame, out: str,

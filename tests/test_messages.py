@@ -81,3 +81,11 @@ def test_raw_sessions_and_features(table):
     # A bare NaN rating counts as 0.
     assert prepared[16]["skill_overall"] == 2.0
     assert got[16]["records"][0]["football"]["long_name"] == "a:NaN,"
+
+
+def test_ingest_stage_writes_both_outcomes_once(spark, table, scratch):
+    from compare import rows_of_spark
+    from starsmith.plans import stages
+    raw = stages.ingest(spark, table, scratch)
+    assert rows_of_spark(raw.drop("records")) == rows_of_spark(messages.ingest_messages(table).drop("records"))
+    assert rows_of_spark(stages.read_quarantine(spark, scratch)) == rows_of_spark(messages.quarantine_messages(table))
