@@ -63,6 +63,15 @@ def class_counts(history: DataFrame) -> DataFrame:
     return history.agg(*_class_counts(F.col("skill_overall")))
 
 
+def history_stats(history: DataFrame, features: Sequence[str] = FEATURE_NAMES) -> DataFrame:
+    """One row with the class counts and the coverage statistics of the history.
+
+    Both reports of the segregation stage come from this one aggregate, so
+    the history is scanned once for them.
+    """
+    return history.agg(*_class_counts(F.col("skill_overall")), *[a for f in features for a in _coverage_aggs(f)])
+
+
 def balance_from_counts(wide: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
     """The balance report of a one-row frame of class counts ``star_1`` to ``star_5``."""
     counts = [F.col(f"star_{i}") for i in range(1, 6)]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starsmith.operators import evaluation, messages, quality, scoring, splits, training
 from starsmith.sources import history as hist
 from starsmith.sources import schemas
+from starsmith.session import checkpoint_dir
 from starsmith.sources.json_io import write_json
 
 
@@ -72,8 +73,11 @@ def segregate(spark: SparkSession, history: DataFrame, out: str,
     Failed checks do not stop the split.  Returns the learning sets, with the
     features and star class of every history row.
     """
-    write_json(quality.class_balance(history, tolerance), f"{out}/balancing_report")
-    write_json(quality.coverage_report(history), f"{out}/coverage_report")
+    checkpoint_dir(spark)
+    # One scan of the history for both reports; the one-row result is checkpointed.
+    stats = quality.history_stats(history).checkpoint()
+    write_json(quality.balance_from_counts(stats, tolerance), f"{out}/balancing_report")
+    write_json(quality.coverage_from_stats(stats), f"{out}/coverage_report")
     return write_learning_sets(splits.labeled_learning_sets(history), f"{out}/learning_sets")
 
 

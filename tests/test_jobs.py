@@ -97,3 +97,18 @@ def test_run_all_stages_writes_every_stage(spark, small):
     new = spark.read.parquet(f"{out}/history")
     assert new.count() == got.count()
     assert new.agg(F.min("seq")).first()[0] > stored.agg(F.max("seq")).first()[0]
+
+
+def test_segregation_stage_writes_both_reports(spark, sf, scratch):
+    from starsmith.operators import quality
+    from starsmith.plans import stages
+    from starsmith.sources import tables
+    history = tables.load(spark, sf, "session_store")
+    sets = stages.segregate(spark, history, scratch)
+    assert sets.count() == history.count()
+    balance = spark.read.schema("balanced boolean, tolerance double, distribution map<string,bigint>, "
+                                "average double, details string").json(f"{scratch}/balancing_report")
+    assert rows_of_spark(balance) == rows_of_spark(quality.class_balance(history))
+    coverage = spark.read.schema("all_features_covered boolean, features map<string,struct<covered:boolean,"
+                                 "min:double,max:double,unique_values:bigint>>").json(f"{scratch}/coverage_report")
+    assert rows_of_spark(coverage) == rows_of_spark(quality.coverage_report(history))
