@@ -166,8 +166,9 @@ def prepare_sessions(spark: SparkSession, d: str) -> DataFrame:
 def append_sessions(spark: SparkSession, d: str) -> DataFrame:
     raw = messages.ingest_messages(_messages(spark, d))
     prepared = messages.prepare_sessions(raw, keep=("created_at",)).withColumnRenamed("created_at", "received_at")
-    path = f"{run_folder(spark, 'append_sessions')}/history"
-    return stages.append_sessions(spark, path, prepared, base_history=_history(spark, d))
+    folder = run_folder(spark, "append_sessions")
+    return stages.append_sessions(spark, f"{folder}/history", prepared, base_history=_history(spark, d),
+                                  staging=f"{folder}/prepared_sessions")
 
 
 # History reports.
@@ -331,8 +332,10 @@ def build_label_pairs(spark: SparkSession, d: str) -> DataFrame:
 
 
 def append_label_pairs(spark: SparkSession, d: str) -> DataFrame:
-    path = f"{run_folder(spark, 'append_label_pairs')}/buffer"
-    pairs = evaluation.build_label_pairs(_history(spark, d), _labels(spark, d)).withColumnRenamed("seq", "_history_seq")
+    folder = run_folder(spark, "append_label_pairs")
+    path = f"{folder}/buffer"
+    pairs = stages.write_table(evaluation.build_label_pairs(_history(spark, d), _labels(spark, d)),
+                               f"{folder}/new_pairs").withColumnRenamed("seq", "_history_seq")
     return hist.append(spark, path, schemas.LABEL_BUFFER, pairs, F.col("_history_seq"), [F.col("_history_seq")],
                        stamp_column="buffered_at", base=_buffer(spark, d))
 

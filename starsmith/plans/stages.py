@@ -139,7 +139,8 @@ def evaluate(spark: SparkSession, buffer_path: str, sessions: DataFrame, expert_
 
     ``base_buffer`` is an earlier, read-only part of the buffer kept elsewhere.
     """
-    pairs = evaluation.build_label_pairs(sessions, expert_labels)
+    # The new pairs are read by several passes of the numbering; write them once.
+    pairs = write_table(evaluation.build_label_pairs(sessions, expert_labels), f"{out}/new_pairs")
     buffer = hist.append(
         spark, buffer_path, schemas.LABEL_BUFFER, pairs.withColumnRenamed("seq", "_history_seq"),
         F.col("_history_seq"), [F.col("_history_seq")], stamp_column="buffered_at", base=base_buffer,
@@ -153,11 +154,17 @@ def evaluate(spark: SparkSession, buffer_path: str, sessions: DataFrame, expert_
 
 
 def append_sessions(spark: SparkSession, history_path: str, prepared: DataFrame,
-                    received_at: str = "received_at", base_history: DataFrame | None = None) -> DataFrame:
+                    received_at: str = "received_at", base_history: DataFrame | None = None,
+                    staging: str | None = None) -> DataFrame:
     """Append prepared sessions to the history in receive-time, then message-id order.
 
     ``base_history`` is an earlier, read-only part of the history kept elsewhere.
+    Numbering the new rows reads them more than once, so with ``staging`` they
+    are first written there and every later pass reads the written table
+    instead of recomputing them from their sources.
     """
+    if staging is not None:
+        prepared = write_table(prepared, staging)
     order_key = F.unix_micros(F.col(received_at).cast("timestamp"))
     return hist.append(
         spark, history_path, schemas.SESSION_STORE, prepared,
