@@ -58,30 +58,37 @@ def _buffer(spark: SparkSession, d: str) -> DataFrame:
 # Sources and merge.
 
 def scan_football(spark: SparkSession, d: str) -> DataFrame:
+    """Every football row with its declared types and file position; a null player_id fails."""
     return _sources(spark, d)[0]
 
 
 def scan_medical(spark: SparkSession, d: str) -> DataFrame:
+    """Every medical row with its declared types, date_of_death dropped; a null player_id fails."""
     return _sources(spark, d)[1]
 
 
 def scan_social(spark: SparkSession, d: str) -> DataFrame:
+    """Every social row with its declared types and file position; a null player_id fails."""
     return _sources(spark, d)[2]
 
 
 def latest_per_player(spark: SparkSession, d: str) -> DataFrame:
+    """Per source and player: the winning (greatest) src_ord and the rows seen."""
     return merge.latest_per_player(*_keys(spark, d))
 
 
 def player_key_union(spark: SparkSession, d: str) -> DataFrame:
+    """Every player known to any source, with a flag per source that knows it."""
     return merge.player_key_union(*_keys(spark, d))
 
 
 def source_overlap_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Players per combination of the sources that know them."""
     return merge.source_overlap_summary(*_keys(spark, d))
 
 
 def sample_players(spark: SparkSession, d: str, n: int = 1, seed: str = "0") -> DataFrame:
+    """The n players with the smallest MD5 of seed:player_id, ranked from 1."""
     keys = _keys(spark, d)
     population = keys[0].select("player_id").unionByName(keys[1].select("player_id")).unionByName(
         keys[2].select("player_id"))
@@ -89,6 +96,7 @@ def sample_players(spark: SparkSession, d: str, n: int = 1, seed: str = "0") ->
 
 
 def build_messages(spark: SparkSession, d: str) -> DataFrame:
+    """Each merged player as the JSON message ingestion receives, nulls written."""
     return merge.build_messages(_merged(spark, d))
 
 
@@ -98,11 +106,13 @@ def _latest_record(df: DataFrame, fields) -> DataFrame:
 
 
 def skill_overall(spark: SparkSession, d: str) -> DataFrame:
+    """Each player's unrounded skill from the latest football row."""
     rows = _latest_record(tables.load(spark, d, "football_players", FOOTBALL_INPUTS), features.SKILL_INPUTS)
     return rows.select("player_id", features.skill_overall(*[F.col(c) for c in features.SKILL_INPUTS]).alias("skill_overall"))
 
 
 def social_influence_score(spark: SparkSession, d: str) -> DataFrame:
+    """Each player's unrounded social influence from the latest social row."""
     rows = _latest_record(
         tables.load(spark, d, "social_stats", ["player_id", "src_ord", *features.SOCIAL_INPUTS]), features.SOCIAL_INPUTS)
     return rows.select("player_id", features.social_influence_score(
@@ -110,6 +120,7 @@ def social_influence_score(spark: SparkSession, d: str) -> DataFrame:
 
 
 def injuries_impact_score(spark: SparkSession, d: str) -> DataFrame:
+    """Each player's unrounded injury impact from the latest medical row."""
     rows = _latest_record(
         tables.load(spark, d, "medical_records", ["player_id", "src_ord", *features.INJURY_INPUTS]), features.INJURY_INPUTS)
     return rows.select("player_id", features.injuries_impact_score(
@@ -117,18 +128,22 @@ def injuries_impact_score(spark: SparkSession, d: str) -> DataFrame:
 
 
 def player_features(spark: SparkSession, d: str) -> DataFrame:
+    """The three rounded features of every merged player."""
     return features.player_features(_merged_inputs(spark, d))
 
 
 def rate_all_players(spark: SparkSession, d: str) -> DataFrame:
+    """Session id, rounded features, reported score and stars of every merged player."""
     return pipeline.rate_players(_merged_inputs(spark, d))
 
 
 def predicted_star_distribution(spark: SparkSession, d: str) -> DataFrame:
+    """Merged players per predicted star class, all five classes shown."""
     return scoring.star_distribution(pipeline.rate_players(_merged_inputs(spark, d)), spark)
 
 
 def league_star_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Per league: players, average reported score and players per star class."""
     fields = {**features.FEATURE_FIELDS, "football": (*features.SKILL_INPUTS, "league_name")}
     merged = _merged(spark, d, fields)
     rated = pipeline.rate_players(merged.withColumn("league", scoring.league_key(F.col("football.league_name"))),
@@ -139,31 +154,38 @@ def league_star_summary(spark: SparkSession, d: str) -> DataFrame:
 # Messages and ingestion.
 
 def validate_messages(spark: SparkSession, d: str) -> DataFrame:
+    """Per delivered message: whether the body has the four required keys, and why not."""
     return messages.validate_messages(_messages(spark, d).select("msg_id", "body"))
 
 
 def dedupe_messages(spark: SparkSession, d: str) -> DataFrame:
+    """One row per message id with its columns and the number of deliveries."""
     return messages.dedupe_messages(_messages(spark, d))
 
 
 def quarantine_messages(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct messages ingestion rejects, with the reason and the body as received."""
     return messages.quarantine_messages(_messages(spark, d))
 
 
 def ingest_messages(spark: SparkSession, d: str) -> DataFrame:
+    """Ingests the messages (raw sessions and quarantine written); returns the raw session ids."""
     raw = stages.ingest(spark, _messages(spark, d), run_folder(spark, "ingest_messages"))
     return raw.select("msg_id", "session_id", "player_id", "created_at")
 
 
 def extract_inputs(spark: SparkSession, d: str) -> DataFrame:
+    """The nine zero-filled numeric inputs of each accepted message."""
     return messages.extract_inputs(messages.ingest_messages(_messages(spark, d)))
 
 
 def prepare_sessions(spark: SparkSession, d: str) -> DataFrame:
+    """The prepared session (ids and rounded features) of each accepted message."""
     return messages.prepare_sessions(messages.ingest_messages(_messages(spark, d)))
 
 
 def append_sessions(spark: SparkSession, d: str) -> DataFrame:
+    """The history after appending the prepared sessions of all accepted messages."""
     raw = messages.ingest_messages(_messages(spark, d))
     prepared = messages.prepare_sessions(raw, keep=("created_at",)).withColumnRenamed("created_at", "received_at")
     folder = run_folder(spark, "append_sessions")
@@ -174,18 +196,22 @@ def append_sessions(spark: SparkSession, d: str) -> DataFrame:
 # History reports.
 
 def latest_session_per_player(spark: SparkSession, d: str) -> DataFrame:
+    """Each player's most recently stored session."""
     return history.latest_session_per_player(_history(spark, d))
 
 
 def history_duplicates(spark: SparkSession, d: str) -> DataFrame:
+    """Sessions stored more than once, with copies and first and last seq."""
     return history.history_duplicates(_history(spark, d))
 
 
 def session_id_collisions(spark: SparkSession, d: str) -> DataFrame:
+    """Session ids that name more than one different session."""
     return history.session_id_collisions(_history(spark, d))
 
 
 def write_json(spark: SparkSession, d: str) -> DataFrame:
+    """Exports the history as JSON Lines documents and returns them read back."""
     path = f"{run_folder(spark, 'write_json')}/sessions"
     json_io.write_json(json_io.session_documents(_history(spark, d)), path)
     schema = "seq bigint, session_id string, player_id bigint, features struct<skill_overall:double," \
@@ -196,50 +222,62 @@ def write_json(spark: SparkSession, d: str) -> DataFrame:
 # Segregation.
 
 def assign_label(spark: SparkSession, d: str) -> DataFrame:
+    """The star class label of every stored session."""
     return quality.assign_label(_history(spark, d))
 
 
 def class_distribution(spark: SparkSession, d: str) -> DataFrame:
+    """Stored sessions per star label, all five labels shown."""
     return quality.class_distribution(_history(spark, d))
 
 
 def class_balance(spark: SparkSession, d: str) -> DataFrame:
+    """The balance report of the history's star classes."""
     return quality.class_balance(_history(spark, d))
 
 
 def feature_coverage(spark: SparkSession, d: str) -> DataFrame:
+    """Range, exact distinct count and coverage verdict of one feature."""
     return quality.feature_coverage(_history(spark, d))
 
 
 def coverage_report(spark: SparkSession, d: str) -> DataFrame:
+    """Coverage of the three features in one report."""
     return quality.coverage_report(_history(spark, d))
 
 
 def approx_feature_coverage(spark: SparkSession, d: str) -> DataFrame:
+    """Coverage of the three features with an approximate distinct count."""
     return quality.approx_feature_coverage(_history(spark, d))
 
 
 def split_learning_sets(spark: SparkSession, d: str) -> DataFrame:
+    """Learning set and position of every history row, cut 70/15/15 in seq order."""
     return splits.split_learning_sets(_history(spark, d))
 
 
 def labeled_learning_sets(spark: SparkSession, d: str) -> DataFrame:
+    """Every history row with its learning set, features and star class."""
     return splits.labeled_learning_sets(_history(spark, d))
 
 
 def learning_set_sizes(spark: SparkSession, d: str) -> DataFrame:
+    """Row counts of the training, validation and test sets."""
     return splits.learning_set_sizes(splits.split_learning_sets(_history(spark, d)))
 
 
 def class_balance_by_split(spark: SparkSession, d: str) -> DataFrame:
+    """Star-class balance inside each learning set."""
     return quality.class_balance_by_split(spark, splits.labeled_learning_sets(_history(spark, d)))
 
 
 def coverage_by_split(spark: SparkSession, d: str) -> DataFrame:
+    """Feature coverage inside each learning set."""
     return quality.coverage_by_split(spark, splits.labeled_learning_sets(_history(spark, d)))
 
 
 def segregate_sessions(spark: SparkSession, d: str) -> DataFrame:
+    """Runs the segregation stage (reports and learning sets written); returns the split."""
     sets = stages.segregate(spark, _history(spark, d), run_folder(spark, "segregate_sessions"))
     return sets.select("seq", "split")
 
@@ -252,6 +290,7 @@ def _learning_sets(spark: SparkSession, d: str, folder: str) -> DataFrame:
 
 
 def train_classifier(spark: SparkSession, d: str) -> DataFrame:
+    """Fits a classifier on the training set (model saved); returns the training report."""
     folder = run_folder(spark, "train_classifier")
     sets = _learning_sets(spark, d, folder)
     report, model = training.train_classifier(spark, sets)
@@ -260,6 +299,7 @@ def train_classifier(spark: SparkSession, d: str) -> DataFrame:
 
 
 def validate_candidates(spark: SparkSession, d: str) -> DataFrame:
+    """Fits and measures both candidates (report written); returns one row per candidate."""
     folder = run_folder(spark, "validate_candidates")
     sets = _learning_sets(spark, d, folder)
     report, _ = training.validate_candidates(spark, sets)
@@ -268,10 +308,12 @@ def validate_candidates(spark: SparkSession, d: str) -> DataFrame:
 
 
 def select_best_model(spark: SparkSession, d: str) -> DataFrame:
+    """Per recorded validation run, the candidate with the lowest validation error."""
     return scoring.select_best_model(tables.load(spark, d, "candidate_runs"))
 
 
 def test_model(spark: SparkSession, d: str) -> DataFrame:
+    """Measures the selected candidate on the test set (report written)."""
     folder = run_folder(spark, "test_model")
     sets = _learning_sets(spark, d, folder)
     candidates, models = training.validate_candidates(spark, sets)
@@ -281,12 +323,14 @@ def test_model(spark: SparkSession, d: str) -> DataFrame:
 
 
 def develop_models(spark: SparkSession, d: str) -> DataFrame:
+    """Runs the development stage (three reports and the model written); returns its summary."""
     folder = run_folder(spark, "develop_models")
     sets = stages.segregate(spark, _history(spark, d), f"{folder}/segregation")
     return stages.develop(spark, sets, f"{folder}/development").summary
 
 
 def classify_with_model(spark: SparkSession, d: str) -> DataFrame:
+    """The class the selected fitted model predicts for every stored session."""
     folder = run_folder(spark, "classify_with_model")
     sets = stages.segregate(spark, _history(spark, d), f"{folder}/segregation")
     dev = stages.develop(spark, sets, f"{folder}/development")
@@ -302,22 +346,27 @@ def _model(spark: SparkSession, d: str) -> DataFrame:
 
 
 def attach_model(spark: SparkSession, d: str) -> DataFrame:
+    """Every stored session with the selected model's name."""
     return scoring.attach_model(_history(spark, d).select("seq"), _model(spark, d))
 
 
 def predict_score(spark: SparkSession, d: str) -> DataFrame:
+    """The reported score of every stored session."""
     return scoring.predict_score(_history(spark, d))
 
 
 def predict_stars(spark: SparkSession, d: str) -> DataFrame:
+    """The reported score and stars of every stored session."""
     return scoring.predict_stars(_history(spark, d))
 
 
 def score_sessions(spark: SparkSession, d: str) -> DataFrame:
+    """Runs the production stage (predictions written); returns the predictions."""
     return stages.score(spark, _history(spark, d), _model(spark, d), run_folder(spark, "score_sessions"))
 
 
 def label_vs_prediction(spark: SparkSession, d: str) -> DataFrame:
+    """Stored sessions per pair of skill label and predicted stars."""
     return scoring.label_vs_prediction(_history(spark, d))
 
 
@@ -328,10 +377,12 @@ def _labels(spark: SparkSession, d: str) -> DataFrame:
 
 
 def build_label_pairs(spark: SparkSession, d: str) -> DataFrame:
+    """Each stored session with an expert label, paired with its predicted stars."""
     return evaluation.build_label_pairs(_history(spark, d), _labels(spark, d))
 
 
 def append_label_pairs(spark: SparkSession, d: str) -> DataFrame:
+    """The evaluation buffer after appending the new label pairs."""
     folder = run_folder(spark, "append_label_pairs")
     path = f"{folder}/buffer"
     pairs = stages.write_table(evaluation.build_label_pairs(_history(spark, d), _labels(spark, d)),
@@ -341,44 +392,54 @@ def append_label_pairs(spark: SparkSession, d: str) -> DataFrame:
 
 
 def expert_label_conflicts(spark: SparkSession, d: str) -> DataFrame:
+    """Sessions that experts labelled with more than one star value."""
     return evaluation.expert_label_conflicts(_labels(spark, d))
 
 
 def error_totals(spark: SparkSession, d: str) -> DataFrame:
+    """Label pairs and errors in the evaluation buffer."""
     return evaluation.error_totals(_buffer(spark, d))
 
 
 def max_consecutive_errors(spark: SparkSession, d: str) -> DataFrame:
+    """The longest run of consecutive errors in arrival order."""
     return evaluation.max_consecutive_errors(_buffer(spark, d))
 
 
 def error_runs(spark: SparkSession, d: str) -> DataFrame:
+    """Every maximal run of consecutive errors in arrival order."""
     return evaluation.error_runs(_buffer(spark, d))
 
 
 def acceptance_report(spark: SparkSession, d: str) -> DataFrame:
+    """The acceptance report over the whole evaluation buffer."""
     return evaluation.acceptance_report(_buffer(spark, d))
 
 
 def evaluation_trajectory(spark: SparkSession, d: str) -> DataFrame:
+    """The report as it stood after each arriving label pair."""
     return evaluation.evaluation_trajectory(_buffer(spark, d))
 
 
 def confusion_matrix(spark: SparkSession, d: str) -> DataFrame:
+    """Label pairs per expert label and classifier label."""
     return evaluation.confusion_matrix(_buffer(spark, d))
 
 
 def errors_by_player(spark: SparkSession, d: str) -> DataFrame:
+    """Label pairs, errors and error rate of each player."""
     return evaluation.errors_by_player(_buffer(spark, d))
 
 
 def evaluate_predictions(spark: SparkSession, d: str) -> DataFrame:
+    """Runs the evaluation stage (pairs appended, report written); returns the report."""
     folder = run_folder(spark, "evaluate_predictions")
     return stages.evaluate(spark, f"{folder}/buffer", _history(spark, d), _labels(spark, d), folder,
                            base_buffer=_buffer(spark, d))
 
 
 def run_all_stages(spark: SparkSession, d: str) -> DataFrame:
+    """Runs all seven stages over all players as one batch job; returns the predictions."""
     return pipeline.run_all_stages(
         spark, *_sources(spark, d), _history(spark, d), _labels(spark, d), _buffer(spark, d),
         run_folder(spark, "run_all_stages"),
@@ -394,42 +455,49 @@ def _stream_run(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def stream_ingest_messages(spark: SparkSession, d: str) -> DataFrame:
+    """Ingests the message table as a stream; returns the raw session ids written."""
     out, ckpt = _stream_run(spark, "stream_ingest_messages")
     sj.ingest_stream(spark, streams.stream_table(spark, d, "player_messages"), out, ckpt)
     return sj.read_raw_sessions(spark, out).select("msg_id", "session_id", "player_id", "created_at")
 
 
 def stream_prepare_sessions(spark: SparkSession, d: str) -> DataFrame:
+    """Prepares sessions from the message stream and appends them to a history."""
     out, ckpt = _stream_run(spark, "stream_prepare_sessions")
     sj.prepare_stream(spark, streams.stream_table(spark, d, "player_messages"), out, ckpt)
     return sj.read_prepared(spark, out)
 
 
 def stream_predictions(spark: SparkSession, d: str) -> DataFrame:
+    """Scores every accepted message of the message stream."""
     out, ckpt = _stream_run(spark, "stream_predictions")
     sj.predict_stream(spark, streams.stream_table(spark, d, "player_messages"), _model(spark, d), out, ckpt)
     return sj.read_predictions(spark, out)
 
 
 def stream_segregation(spark: SparkSession, d: str) -> DataFrame:
+    """Segregates the history read as a stream; returns the final split."""
     out, ckpt = _stream_run(spark, "stream_segregation")
     sj.segregation_stream(spark, streams.stream_table(spark, d, "session_store"), out, ckpt)
     return sj.read_learning_sets(spark, out).select("seq", "split")
 
 
 def stream_evaluation(spark: SparkSession, d: str) -> DataFrame:
+    """Evaluates the buffer read as a stream; returns the final report."""
     out, ckpt = _stream_run(spark, "stream_evaluation")
     sj.evaluation_stream(spark, streams.stream_table(spark, d, "label_buffer"), out, ckpt)
     return sj.read_evaluation_report(spark, out)
 
 
 def stream_label_pairs(spark: SparkSession, d: str) -> DataFrame:
+    """Pairs the history read as a stream with expert labels."""
     out, ckpt = _stream_run(spark, "stream_label_pairs")
     sj.label_pairs_stream(spark, streams.stream_table(spark, d, "session_store"), _labels(spark, d), out, ckpt)
     return sj.read_label_pairs(spark, out)
 
 
 def upsert_player_records(spark: SparkSession, d: str) -> DataFrame:
+    """Upserts the three sources into the player table as a stream; returns its src_ords."""
     out, ckpt = _stream_run(spark, "upsert_player_records")
     sj.upsert_stream(
         spark, *[streams.stream_table(spark, d, t) for t in ("football_players", "medical_records", "social_stats")],
