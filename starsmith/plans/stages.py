@@ -138,6 +138,8 @@ def evaluate(spark: SparkSession, buffer_path: str, sessions: DataFrame, expert_
     """Evaluation: append new label pairs to the buffer and report over the whole buffer.
 
     ``base_buffer`` is an earlier, read-only part of the buffer kept elsewhere.
+    After ``history.clear`` on the buffer, the report covers only the pairs
+    appended since.
     """
     # The new pairs are read by several passes of the numbering; write them once.
     pairs = write_table(evaluation.build_label_pairs(sessions, expert_labels), f"{out}/new_pairs")
@@ -145,6 +147,7 @@ def evaluate(spark: SparkSession, buffer_path: str, sessions: DataFrame, expert_
         spark, buffer_path, schemas.LABEL_BUFFER, pairs.withColumnRenamed("seq", "_history_seq"),
         F.col("_history_seq"), [F.col("_history_seq")], stamp_column="buffered_at", base=base_buffer,
     )
+    buffer = hist.in_window(spark, buffer_path, buffer)
     report = evaluation.acceptance_report(buffer, max_total_errors_threshold, max_consecutive_errors_threshold)
     write_json(report, f"{out}/evaluation_report")
     return spark.read.schema(

@@ -92,7 +92,11 @@ def clear(spark: SparkSession, path: str, schema: StructType) -> int:
 
 def read_window(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of the history appended since it was last cleared (all rows if never)."""
-    rows = read_history(spark, path, schema)
+    return in_window(spark, path, read_history(spark, path, schema))
+
+
+def in_window(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """``rows`` of the history at ``path`` that lie after its last clear (all of them if never)."""
     if not _exists(spark, f"{path}{CLEARED}"):
         return rows
     after = spark.read.schema("after bigint").parquet(f"{path}{CLEARED}").agg(F.max("after").alias("_after"))

@@ -112,3 +112,21 @@ def test_segregation_stage_writes_both_reports(spark, sf, scratch):
     coverage = spark.read.schema("all_features_covered boolean, features map<string,struct<covered:boolean,"
                                  "min:double,max:double,unique_values:bigint>>").json(f"{scratch}/coverage_report")
     assert rows_of_spark(coverage) == rows_of_spark(quality.coverage_report(history))
+
+
+def test_evaluation_after_a_clear_covers_only_new_pairs(spark, small, scratch):
+    from starsmith.plans import stages
+    from starsmith.sources import history as hist
+    from starsmith.sources import schemas, tables
+    sessions = tables.load(spark, small, "session_store")
+    labels = tables.load(spark, small, "expert_labels")
+    buffer_path = f"{scratch}/buffer"
+    first = stages.evaluate(spark, buffer_path, sessions, labels, f"{scratch}/e1").first()
+    hist.clear(spark, buffer_path, schemas.LABEL_BUFFER)
+    fresh = sessions.where(F.col("seq") % 2 == 0)
+    second = stages.evaluate(spark, buffer_path, fresh, labels, f"{scratch}/e2").first()
+    from starsmith.operators import evaluation
+    want = evaluation.acceptance_report(evaluation.build_label_pairs(fresh, labels)).first()
+    assert first["num_sessions"] > second["num_sessions"]
+    assert (second["num_sessions"], second["total_errors"], second["max_consecutive_errors"]) == (
+        want["num_sessions"], want["total_errors"], want["max_consecutive_errors"])
