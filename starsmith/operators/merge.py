@@ -82,7 +82,11 @@ def merge_players(football: DataFrame, medical: DataFrame, social: DataFrame,
     one shuffle in all, with partial aggregation before it, where reducing
     each side and joining the sides would shuffle twice more.
     """
-    merged = latest_by_source(player_rows(football, medical, social, fields))
+    rows = player_rows(football, medical, social, fields)
+    if fields is not None and all(_fixed_width(s, fields.get(s, RECORD_FIELDS[s])) for s in SOURCES):
+        merged = latest_fields_by_source(rows, fields)
+    else:
+        merged = latest_by_source(rows)
     return merged.select("player_id", *SOURCES, *[f"{name}_src_ord" for name in SOURCES])
 
 
@@ -191,6 +195,31 @@ def latest_by_source(rows: DataFrame) -> DataFrame:
     return rows.groupBy("player_id").agg(*held).select(*out)
 
 
+def _fixed_width(source: str, fields: Sequence[str]) -> bool:
+    kinds = {f.name: f.dataType.typeName() for f in RECORD_TYPES[source].fields}
+    return all(kinds[f] in ("long", "integer", "double") for f in fields)
+
+
+def latest_fields_by_source(rows: DataFrame, fields: dict[str, Sequence[str]]) -> DataFrame:
+    """``latest_by_source`` for numeric fields, taken field by field.
+
+    Rows equal in ``src_ord`` are copies, so each field's value at the greatest
+    ``src_ord`` is the winning row's value.  Every aggregation buffer is then a
+    fixed-width number, which lets Spark aggregate in hash maps instead of
+    sorting every row, as it must for a struct-valued ``max_by``.
+    """
+    aggs = []
+    for s in SOURCES:
+        order = F.col(f"{s}_src_ord")
+        aggs.append(F.max(order).alias(f"{s}_src_ord"))
+        aggs += [F.max_by(F.col(s).getField(f), order).alias(f"_{s}__{f}") for f in fields.get(s, RECORD_FIELDS[s])]
+    out = [F.col("player_id")]
+    for s in SOURCES:
+        record = F.struct(*[F.col(f"_{s}__{f}").alias(f) for f in fields.get(s, RECORD_FIELDS[s])])
+        out += [F.col(f"{s}_src_ord"), F.when(F.col(f"{s}_src_ord").isNotNull(), record).alias(s)]
+    return rows.groupBy("player_id").agg(*aggs).select(*out)
+
+
 def upsert_players(current: DataFrame, rows: DataFrame) -> DataFrame:
     """The player table after upserting ``rows`` (same shape) into ``current``.
 

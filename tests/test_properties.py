@@ -38,3 +38,18 @@ def test_replayed_batch_replaces_its_own_output(spark, scratch):
     got = sorted(tuple(r) for r in sinks.read_batches(spark, path, schema).collect())
     assert got == [(1, "a", 0), (2, "b", 0), (3, "c", 1)]
     assert sinks.read_batches(spark, path, schema, before=1).count() == 2
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_field_by_field_merge_equals_the_row_merge(spark, data_dir, folder):
+    import os
+    from starsmith.operators import features, merge
+    from starsmith.sources import tables
+    d = f"{data_dir}/{folder}"
+    if not os.path.isdir(d):
+        pytest.skip(f"no {folder} tables")
+    srcs = [tables.load(spark, d, t) for t in ("football_players", "medical_records", "social_stats")]
+    rows = merge.player_rows(*srcs, fields=features.FEATURE_FIELDS)
+    by_field = merge.latest_fields_by_source(rows, features.FEATURE_FIELDS)
+    by_row = merge.latest_by_source(rows)
+    assert rows_of_spark(by_field.select(*by_row.columns)) == rows_of_spark(by_row)
