@@ -48,6 +48,16 @@ def latest_rows(source: DataFrame, fields: Sequence[str], record: str = "record"
     exact repeats included) and ``record``, a struct of ``fields`` taken from the
     winning row.  Rows equal in ``src_ord`` are copies, so the winner is unique.
     """
+    kinds = {f.name: f.dataType.typeName() for f in source.schema.fields}
+    if all(kinds.get(f) in ("long", "integer", "double") for f in fields):
+        # Numbers only: field by field, with fixed-width buffers and hash aggregation.
+        order = F.col("src_ord")
+        agg = source.groupBy("player_id").agg(
+            F.max(order).alias("src_ord"), F.count(F.lit(1)).alias("rows_seen"),
+            *[F.max_by(F.col(f), order).alias(f"_{f}") for f in fields],
+        )
+        return agg.select("player_id", "src_ord", "rows_seen",
+                          F.struct(*[F.col(f"_{f}").alias(f) for f in fields]).alias(record))
     packed = F.struct(*[F.col(f) for f in fields])
     return source.groupBy("player_id").agg(
         F.max_by(F.struct(F.col("src_ord").alias("src_ord"), packed.alias(record)), F.col("src_ord")).alias("_w"),
