@@ -26,7 +26,8 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     The result starts its lineage at the written files.  Columns keep their
     order even when the table is partitioned.
     """
-    writer = df.write.mode("overwrite")
+    # Static overwrite replaces the whole table whatever the session's default.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -50,7 +51,10 @@ def ingest(spark: SparkSession, player_messages: DataFrame, out: str) -> DataFra
     """
     unique = messages.dedupe_messages(player_messages).drop("deliveries")
     path = f"{out}/ingested"
-    messages.ingestion_outcomes(unique).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    (
+        messages.ingestion_outcomes(unique).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        .partitionBy("outcome").parquet(path)
+    )
     return read_raw_sessions(spark, out)
 
 

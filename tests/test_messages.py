@@ -89,3 +89,16 @@ def test_ingest_stage_writes_both_outcomes_once(spark, table, scratch):
     raw = stages.ingest(spark, table, scratch)
     assert rows_of_spark(raw.drop("records")) == rows_of_spark(messages.ingest_messages(table).drop("records"))
     assert rows_of_spark(stages.read_quarantine(spark, scratch)) == rows_of_spark(messages.quarantine_messages(table))
+
+
+def test_ingest_rerun_replaces_both_outcomes(spark, table, scratch):
+    from starsmith.plans import stages
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        stages.ingest(spark, table, scratch)
+        # A second run over accepted messages only must not keep the first run's rejects.
+        accepted_only = table.where("msg_id in (1, 12, 14, 16)")
+        stages.ingest(spark, accepted_only, scratch)
+        assert stages.read_quarantine(spark, scratch).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
