@@ -257,6 +257,32 @@ FEATURE_COVERAGE = """SELECT 'skill_overall' AS feature,
        min(skill_overall) AS min, max(skill_overall) AS max, count(DISTINCT skill_overall) AS unique_values
 FROM session_store"""
 
+_STARS = ", ".join(f"count(*) FILTER (WHERE b = {i}) AS s{i}" for i in range(1, 6))
+_WITHIN = " AND ".join(f"abs(s{i} - avg) <= avg * 0.05::DOUBLE" for i in range(1, 6))
+
+CLASS_BALANCE = f"""WITH c AS (SELECT {_STARS} FROM (SELECT {_band('skill_overall')} AS b FROM session_store)),
+t AS (SELECT *, s1 + s2 + s3 + s4 + s5 AS total, (s1 + s2 + s3 + s4 + s5) / 5.0::DOUBLE AS avg FROM c)
+SELECT (total > 0 AND {_WITHIN}) AS balanced, 0.05::DOUBLE AS tolerance,
+       MAP(['1_star', '2_star', '3_star', '4_star', '5_star'], [s1, s2, s3, s4, s5]) AS distribution,
+       CASE WHEN total > 0 THEN avg ELSE 0.0::DOUBLE END AS average,
+       CASE WHEN total = 0 THEN 'No data available' END AS details
+FROM t"""
+
+_FEATURES = ("skill_overall", "social_influence_score", "injuries_impact_score")
+_STATS = ", ".join(f"min({f}) AS {f}_lo, max({f}) AS {f}_hi, count(DISTINCT {f}) AS {f}_n" for f in _FEATURES)
+
+
+def _covered(f: str) -> str:
+    return f"coalesce({f}_n > 1 AND {f}_lo <> {f}_hi, false)"
+
+
+COVERAGE_REPORT = f"""WITH s AS (SELECT {_STATS} FROM session_store)
+SELECT ({' AND '.join(_covered(f) for f in _FEATURES)}) AS all_features_covered,
+       MAP([{', '.join(f"'{f}'" for f in _FEATURES)}],
+           [{', '.join(f"{{'covered': {_covered(f)}, 'min': {f}_lo, 'max': {f}_hi, 'unique_values': {f}_n}}" for f in _FEATURES)}])
+           AS features
+FROM s"""
+
 SPLIT_LEARNING_SETS = f"WITH {_SPLIT}\nSELECT seq, split, position FROM split"
 
 LABELED_LEARNING_SETS = f"""WITH {_SPLIT}

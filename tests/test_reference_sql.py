@@ -45,7 +45,9 @@ CASES = {
     "write_json": sql.WRITE_JSON,
     "assign_label": sql.ASSIGN_LABEL,
     "class_distribution": sql.CLASS_DISTRIBUTION,
+    "class_balance": sql.CLASS_BALANCE,
     "feature_coverage": sql.FEATURE_COVERAGE,
+    "coverage_report": sql.COVERAGE_REPORT,
     "split_learning_sets": sql.SPLIT_LEARNING_SETS,
     "labeled_learning_sets": sql.LABELED_LEARNING_SETS,
     "learning_set_sizes": sql.LEARNING_SET_SIZES,
