@@ -59,3 +59,13 @@ def test_empty_training_set_fails(spark):
     empty = splits.labeled_learning_sets(spark.createDataFrame([], SCHEMA))
     with pytest.raises(ValueError, match="training set is empty"):
         training.train_classifier(spark, empty)
+
+
+def test_scaler_sees_only_training_rows(spark, learning_sets):
+    import numpy as np
+    _, model = training.train_classifier(spark, learning_sets, epochs=2, seed=3)
+    scaler = model.stages[1]
+    rows = training.model_input(learning_sets).where(F.col("split") == "training").select(
+        "skill_overall", "social_influence_score", "injuries_impact_score").collect()
+    want = np.mean(np.array([tuple(r) for r in rows], dtype=float), axis=0)
+    assert np.allclose(scaler.mean.toArray(), want)
