@@ -319,6 +319,7 @@ def read_learning_sets(spark: SparkSession, out: str) -> DataFrame:
 # Evaluation over a growing buffer.
 
 STREAKS = "streaks"
+BUFFER = "buffer"
 REPORT = "evaluation_report"
 REPORT_SCHEMA = ("num_sessions bigint, total_errors bigint, max_consecutive_errors bigint, "
                  "max_total_errors_threshold int, max_consecutive_errors_threshold int, accepted boolean")
@@ -328,25 +329,45 @@ def evaluation_stream(spark: SparkSession, buffer_stream: DataFrame, out: str, c
                       max_total_errors_threshold: int = evaluation.MAX_TOTAL_ERRORS,
                       max_consecutive_errors_threshold: int = evaluation.MAX_CONSECUTIVE_ERRORS,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Fold each batch of label pairs into the running streak summary and rewrite the report.
-
-    Batches must arrive in ``seq`` order (each batch after the previous one).
-    Each batch is summarised with distributed aggregates; the running summary
-    is one row per batch, so the state carried between batches stays tiny and
-    a streak spanning batches is joined through the prefix and suffix counts.
+    """Append arriving label pairs to the buffer, fold them into the streak summary, rewrite the report.
+
+    While batches arrive in ``seq`` order (every batch after the pairs before
+    it), each batch is summarised with distributed aggregates and folded into
+    the running summary, one row per batch, so a streak spanning batches is
+    joined through the prefix and suffix counts and no batch rescans the
+    buffer.  A batch that arrives out of order switches the job to computing
+    the report over the whole stored buffer, for that batch and all later
+    ones, so the report stays exact either way.
     """
-    summary_schema = schemas._struct(", ".join(f"{c} bigint" for c in evaluation.SUMMARY_FIELDS))
+    summary_schema = schemas._struct(
+        ", ".join(f"{c} bigint" for c in evaluation.SUMMARY_FIELDS) + ", top_seq bigint, in_order boolean")
     checkpoint_dir(spark)  # the running summary is checkpointed each batch
+    buffer_path = f"{out}/{BUFFER}"
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        pairs = batch.select(*schemas.LABEL_BUFFER.fieldNames()).persist()
+        sinks.write_batch(pairs, buffer_path, batch_id)
+        defaults = {c: F.lit(0).cast("bigint") for c in evaluation.SUMMARY_FIELDS}
+        defaults.update({"top_seq": F.lit(None).cast("bigint"), "in_order": F.lit(True)})
         earlier = sinks.latest_row(
-            sinks.read_batches(spark, f"{out}/{STREAKS}", summary_schema, before=batch_id),
-            {c: F.lit(0).cast("bigint") for c in evaluation.SUMMARY_FIELDS},
-        )
-        combined = evaluation.combine_summaries(earlier, evaluation.streak_summary(batch)).checkpoint()
+            sinks.read_batches(spark, f"{out}/{STREAKS}", summary_schema, before=batch_id), defaults)
+        # One row each: the earlier state and this batch's seq range.
+        prev = earlier.first()
+        size = pairs.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+        in_order = prev["in_order"] and (size["lo"] is None or prev["top_seq"] is None or size["lo"] > prev["top_seq"])
+        top = size["hi"] if size["hi"] is not None else prev["top_seq"]
+        if in_order:
+            summary = evaluation.combine_summaries(earlier, evaluation.streak_summary(pairs))
+        else:
+            everything = sinks.read_batches(spark, buffer_path, schemas.LABEL_BUFFER).drop(sinks.BATCH)
+            summary = evaluation.streak_summary(everything)
+        combined = summary.select(
+            *evaluation.SUMMARY_FIELDS, F.lit(top).cast("bigint").alias("top_seq"), F.lit(in_order).alias("in_order")
+        ).checkpoint()
         sinks.write_batch(combined, f"{out}/{STREAKS}", batch_id)
         report = evaluation.report_from_streaks(combined, max_total_errors_threshold, max_consecutive_errors_threshold)
         write_json(report, f"{out}/{REPORT}")
+        pairs.unpersist()
 
     return run(buffer_stream, process, checkpoint, trigger)
 

@@ -194,3 +194,17 @@ def test_ingest_with_a_bounded_redelivery_window(spark, data_dir, scratch):
               lambda s: sj.ingest_stream(spark, s, out, ckpt, redelivery_window="7 days"))
     raw = messages.ingest_messages(tables.load(spark, f"{data_dir}/sf0.001", "player_messages"))
     assert rows_of_spark(sj.read_raw_sessions(spark, out).drop("records")) == rows_of_spark(raw.drop("records"))
+
+
+def test_evaluation_with_batches_out_of_order(spark, data_dir, scratch):
+    chunks = _cut(_source(data_dir, "label_buffer", "seq"), f"{scratch}/in", parts=5)
+    # The last part of the buffer arrives second.
+    chunks = [chunks[0], chunks[4], chunks[1], chunks[2], chunks[3]]
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    _two_runs(spark, chunks[:4], f"{scratch}/in", "label_buffer",
+              lambda s: sj.evaluation_stream(spark, s, out, ckpt))
+    _drop(chunks, f"{scratch}/in", 4, 5)
+    sj.evaluation_stream(spark, streams.stream_folder(spark, f"{scratch}/in", "label_buffer", max_files_per_trigger=1),
+                         out, ckpt)
+    want = evaluation.acceptance_report(tables.load(spark, f"{data_dir}/sf0.001", "label_buffer"))
+    assert rows_of_spark(sj.read_evaluation_report(spark, out)) == rows_of_spark(want)
