@@ -5,7 +5,7 @@ null on one side only is an error and two nulls match.  Error streaks are runs
 of consecutive errors in arrival order (ascending ``seq``) over all players.
 
 Streaks need every row's place in the whole buffer.  They come from running
-counts computed in value-range buckets of ``seq`` (see ``ordering``): the
+counts computed in quantile buckets of ``seq`` (see ``ordering``): the
 number of correct rows up to a row names the run it belongs to, so each run is
 then one group of a distributed aggregation.
 """
