@@ -130,3 +130,26 @@ def test_evaluation_after_a_clear_covers_only_new_pairs(spark, small, scratch):
     assert first["num_sessions"] > second["num_sessions"]
     assert (second["num_sessions"], second["total_errors"], second["max_consecutive_errors"]) == (
         want["num_sessions"], want["total_errors"], want["max_consecutive_errors"])
+
+
+@pytest.mark.parametrize("seed, n", [("0", 7), ("spring-2024", 3), ("x", 100000)])
+def test_sample_players_against_brute_force(spark, small, seed, n):
+    import hashlib
+    import pyarrow.parquet as pq
+    ids = set()
+    for t in ("football_players", "medical_records", "social_stats"):
+        ids |= set(pq.read_table(f"{small}/{t}.parquet", columns=["player_id"]).column(0).to_pylist())
+    ranked = sorted(ids, key=lambda p: (hashlib.md5(f"{seed}:{p}".encode()).hexdigest(), p))[:n]
+    got = q.sample_players(spark, small, n=n, seed=seed).orderBy("sample_rank").collect()
+    assert [(r["player_id"], r["sample_rank"]) for r in got] == [(p, i + 1) for i, p in enumerate(ranked)]
+
+
+@pytest.mark.parametrize("feature", ["social_influence_score", "injuries_impact_score"])
+def test_feature_coverage_of_each_feature(spark, sf, feature):
+    from starsmith.operators import quality
+    from starsmith.sources import tables
+    con = duck(sf)
+    lo, hi, n = con.execute(f"SELECT min({feature}), max({feature}), count(DISTINCT {feature}) FROM session_store").fetchone()
+    row = quality.feature_coverage(tables.load(spark, sf, "session_store"), feature).first()
+    assert (row["feature"], row["min"], row["max"], row["unique_values"]) == (feature, lo, hi, n)
+    assert row["covered"] == (n > 1 and lo != hi)
