@@ -208,3 +208,18 @@ def test_evaluation_with_batches_out_of_order(spark, data_dir, scratch):
                          out, ckpt)
     want = evaluation.acceptance_report(tables.load(spark, f"{data_dir}/sf0.001", "label_buffer"))
     assert rows_of_spark(sj.read_evaluation_report(spark, out)) == rows_of_spark(want)
+
+
+def test_upserts_resume_after_a_stop(spark, data_dir, scratch):
+    d = f"{data_dir}/sf0.001"
+    names = ("football_players", "medical_records", "social_stats")
+    chunks = {n: _cut(_source(data_dir, n), f"{scratch}/{n}", parts=4) for n in names}
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    for start, stop in ((0, 2), (2, 4)):
+        for n in names:
+            _drop(chunks[n], f"{scratch}/{n}", start, stop)
+        srcs = [streams.stream_folder(spark, f"{scratch}/{n}", n, max_files_per_trigger=1) for n in names]
+        sj.upsert_stream(spark, *srcs, out, ckpt, buckets=4)
+    merged = merge.merge_players(*[tables.load(spark, d, n) for n in names])
+    cols = ["player_id", "football_src_ord", "medical_src_ord", "social_src_ord"]
+    assert rows_of_spark(sj.read_players(spark, out).select(*cols)) == rows_of_spark(merged.select(*cols))
