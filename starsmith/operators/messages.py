@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from starsmith.functions.json import with_message_checks
+from starsmith.functions.time import wall_clock_digits
 from starsmith.operators.features import feature_columns, input_columns
 from starsmith.sources import schemas
 
 MESSAGE_COLUMNS = ("msg_id", "player_key", "body", "sent_at", "received_at")
 SESSION_PREFIX = "raw-session-"
-SESSION_TIME_FORMAT = "yyyyMMddHHmmss"
 
 
 def _wire(struct: StructType) -> StructType:
@@ -143,7 +143,7 @@ def quarantine_messages(messages: DataFrame) -> DataFrame:
 
 def session_id(player_id: Column, at: Column) -> Column:
     """``raw-session-<player_id>-<yyyyMMddHHmmss>``: one-second resolution, may repeat."""
-    return F.concat(F.lit(SESSION_PREFIX), player_id.cast("string"), F.lit("-"), F.date_format(at, SESSION_TIME_FORMAT))
+    return F.concat(F.lit(SESSION_PREFIX), player_id.cast("string"), F.lit("-"), wall_clock_digits(at))
 
 
 def raw_sessions(messages: DataFrame) -> DataFrame:

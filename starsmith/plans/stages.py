@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starsmith.operators import evaluation, messages, quality, scoring, splits, training
 from starsmith.sources import history as hist
 from starsmith.sources import schemas
+from starsmith.functions.time import wall_clock_micros
 from starsmith.session import checkpoint_dir
 from starsmith.sources.json_io import write_json
 
@@ -172,7 +173,7 @@ def append_sessions(spark: SparkSession, history_path: str, prepared: DataFrame,
     """
     if staging is not None:
         prepared = write_table(prepared, staging)
-    order_key = F.unix_micros(F.col(received_at).cast("timestamp"))
+    order_key = wall_clock_micros(F.col(received_at))
     return hist.append(
         spark, history_path, schemas.SESSION_STORE, prepared,
         order_key, [order_key, F.col("msg_id")], stamp_column="stored_at", base=base_history,

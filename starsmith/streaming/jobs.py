@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsmith.functions.numeric import band
+from starsmith.functions.time import as_event_time, wall_clock_micros
 from starsmith.operators import evaluation, merge, messages, quality, scoring, splits
 from starsmith.plans import stages
 from starsmith.session import checkpoint_dir
@@ -72,8 +73,8 @@ def _distinct_messages(messages_stream: DataFrame, redelivery_window: str | None
     """
     if redelivery_window is None:
         return messages_stream.dropDuplicates(["msg_id"])
-    # Watermarks need a session-zone timestamp; the receive time is zone-less.
-    timed = messages_stream.withColumn("_event_time", F.col("received_at").cast("timestamp"))
+    # Watermarks need a zoned timestamp; the receive time is zone-less.
+    timed = messages_stream.withColumn("_event_time", as_event_time(F.col("received_at")))
     return (
         timed.withWatermark("_event_time", redelivery_window)
         .dropDuplicatesWithinWatermark(["msg_id"])
@@ -140,7 +141,7 @@ def _append_history(spark: SparkSession, prepared: DataFrame, batch_id: int, out
         sinks.read_batches(spark, f"{out}/{HISTORY_TOP}", top_schema, before=batch_id),
         {"top": F.lit(-1).cast("bigint")},
     )
-    order_key = F.unix_micros(F.col("created_at").cast("timestamp"))
+    order_key = wall_clock_micros(F.col("created_at"))
     numbered = hist.number_rows(
         prepared.crossJoin(F.broadcast(before.select(F.col("top").alias("_after")))),
         F.col("_after"), order_key, [order_key, F.col("msg_id")],

@@ -68,3 +68,23 @@ def test_raw_score_matches_the_formula_bit_for_bit(spark):
     got = [r["y"] for r in df.select(raw_score("s", "so", "i").alias("y")).collect()]
     want = [0.6 * (s or 0.0) + 0.3 * (so or 0.0) / 1000 - 0.1 * (i or 0.0) / 100 for s, so, i in rows]
     assert got == want
+
+
+def test_wall_clock_times_ignore_the_session_time_zone(spark):
+    import datetime as dt
+    from starsmith.functions.time import wall_clock_digits, wall_clock_micros
+    from starsmith.operators.messages import session_id
+    # 02:30 does not exist in Los Angeles on 2024-03-10; 01:30 happens twice on 2024-11-03.
+    times = [dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 3, 10, 3, 15), dt.datetime(2024, 11, 3, 1, 30),
+             dt.datetime(2024, 11, 3, 1, 45, 59, 999999)]
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz")
+        rows = df.select(session_id(F.lit(7), F.col("t")).alias("sid"), wall_clock_digits(F.col("t")).alias("d"),
+                         wall_clock_micros(F.col("t")).alias("m")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r["d"] for r in rows] == [t.strftime("%Y%m%d%H%M%S") for t in times]
+    assert rows[0]["sid"] == "raw-session-7-20240310023000"
+    epoch = dt.datetime(1970, 1, 1)
+    assert [r["m"] for r in rows] == [(t - epoch) // dt.timedelta(microseconds=1) for t in times]
