@@ -29,7 +29,8 @@ def player_sessions(merged: DataFrame, session_time: dt.datetime = DEFAULT_SESSI
 
     Columns named in ``keep`` are carried along after the features.
     """
-    at = F.lit(session_time).cast("timestamp_ntz")
+    # From text, so neither the Python nor the session time zone moves the wall-clock time.
+    at = F.lit(session_time.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     return merged.select(
         "player_id",
         messages.session_id(F.col("player_id"), at).alias("session_id"),

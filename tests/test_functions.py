@@ -88,3 +88,13 @@ def test_wall_clock_times_ignore_the_session_time_zone(spark):
     assert rows[0]["sid"] == "raw-session-7-20240310023000"
     epoch = dt.datetime(1970, 1, 1)
     assert [r["m"] for r in rows] == [(t - epoch) // dt.timedelta(microseconds=1) for t in times]
+
+
+def test_session_time_of_rated_players_ignores_time_zones(spark, data_dir):
+    from starsmith.plans import queries as q
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        ids = [r["session_id"] for r in q.rate_all_players(spark, f"{data_dir}/sf0.001").limit(5).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert ids and all(i.endswith("-20240101000000") for i in ids)
