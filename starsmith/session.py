@@ -38,6 +38,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder; a local session without one gets a new one."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            # Set on the session after the context started: DataFrame.checkpoint needs it too.
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
