@@ -137,10 +137,7 @@ def _append_history(spark: SparkSession, prepared: DataFrame, batch_id: int, out
     table per batch, so a batch never scans the history to find it.
     """
     top_schema = schemas._struct("top bigint")
-    before = sinks.latest_row(
-        sinks.read_batches(spark, f"{out}/{HISTORY_TOP}", top_schema, before=batch_id),
-        {"top": F.lit(-1).cast("bigint")},
-    )
+    before = sinks.previous_row(spark, f"{out}/{HISTORY_TOP}", top_schema, batch_id, {"top": F.lit(-1).cast("bigint")})
     order_key = wall_clock_micros(F.col("created_at"))
     numbered = hist.number_rows(
         prepared.crossJoin(F.broadcast(before.select(F.col("top").alias("_after")))),
@@ -251,8 +248,7 @@ def segregation_stream(spark: SparkSession, history_stream: DataFrame, out: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*schemas.SESSION_STORE.fieldNames()).persist()
-        before = sinks.latest_row(sinks.read_batches(spark, state_path, _state_schema(), before=batch_id),
-                                  _state_defaults())
+        before = sinks.previous_row(spark, state_path, _state_schema(), batch_id, _state_defaults())
         # One row each: the earlier state and this batch's size and seq range.
         prev = before.first()
         size = rows.agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
@@ -350,8 +346,7 @@ def evaluation_stream(spark: SparkSession, buffer_stream: DataFrame, out: str, c
         sinks.write_batch(pairs, buffer_path, batch_id)
         defaults = {c: F.lit(0).cast("bigint") for c in evaluation.SUMMARY_FIELDS}
         defaults.update({"top_seq": F.lit(None).cast("bigint"), "in_order": F.lit(True)})
-        earlier = sinks.latest_row(
-            sinks.read_batches(spark, f"{out}/{STREAKS}", summary_schema, before=batch_id), defaults)
+        earlier = sinks.previous_row(spark, f"{out}/{STREAKS}", summary_schema, batch_id, defaults)
         # One row each: the earlier state and this batch's seq range.
         prev = earlier.first()
         size = pairs.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()

@@ -56,3 +56,19 @@ def latest_row(df: DataFrame, default: dict[str, Column]) -> DataFrame:
     seed = df.sparkSession.range(1).select(F.lit(-1).cast("long").alias(BATCH), *[c.alias(n) for n, c in default.items()])
     rows = df.select(BATCH, *names).unionByName(seed)
     return rows.agg(F.max_by(F.struct(*names), F.col(BATCH)).alias("_s")).select("_s.*")
+
+
+def previous_row(spark: SparkSession, path: str, schema: StructType, batch_id: int,
+                 default: dict[str, Column]) -> DataFrame:
+    """The state row the batch before ``batch_id`` wrote, or ``default`` for the first batch.
+
+    Jobs write one state row per batch, so the previous state sits in the
+    ``batch_id - 1`` partition; reading that folder alone keeps the cost per
+    batch constant however long the stream runs.  When it is missing (the
+    first batch, or a state written by an older run), all earlier batches are
+    scanned instead.
+    """
+    folder = f"{path}/{BATCH}={int(batch_id) - 1}"
+    if batch_id > 0 and _exists(spark, folder):
+        return spark.read.schema(schema).parquet(folder).select(*default)
+    return latest_row(read_batches(spark, path, schema, before=batch_id), default)
