@@ -279,8 +279,7 @@ def segregation_stream(spark: SparkSession, history_stream: DataFrame, out: str,
         seen = sinks.read_batches(spark, seen_path, schemas._struct("feature string, value double"),
                                   before=batch_id).drop(sinks.BATCH)
         sinks.write_batch(values.join(seen, ["feature", "value"], "left_anti"), seen_path, batch_id)
-        fresh = sinks.read_batches(spark, seen_path, schemas._struct("feature string, value double")).where(
-            F.col(sinks.BATCH) == F.lit(batch_id))
+        fresh = sinks.read_batch(spark, seen_path, schemas._struct("feature string, value double"), batch_id)
         fresh_counts = fresh.agg(*[F.count_if(F.col("feature") == F.lit(f)).alias(f"{f}__new")
                                    for f in schemas.FEATURE_NAMES])
         counts = quality.class_counts(rows).select(*[F.col(f"star_{i}").alias(f"b_star_{i}") for i in range(1, 6)])
@@ -296,7 +295,7 @@ def segregation_stream(spark: SparkSession, history_stream: DataFrame, out: str,
                      (F.col(f"{f}__unique") + F.col(f"{f}__new")).alias(f"{f}__unique")]
         state = before.crossJoin(batch_stats).crossJoin(fresh_counts).select(*cols)
         sinks.write_batch(state, state_path, batch_id)
-        current = sinks.read_batches(spark, state_path, _state_schema()).where(F.col(sinks.BATCH) == F.lit(batch_id))
+        current = sinks.read_batch(spark, state_path, _state_schema(), batch_id)
         write_json(quality.balance_from_counts(current, tolerance), f"{out}/segregation/balancing_report")
         write_json(quality.coverage_from_stats(current), f"{out}/segregation/coverage_report")
         learning_sets = history.select(

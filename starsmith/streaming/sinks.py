@@ -46,6 +46,14 @@ def read_batches(spark: SparkSession, path: str, schema: StructType, before: int
     return df if before is None else df.where(F.col(BATCH) < F.lit(int(before)))
 
 
+def read_batch(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame:
+    """The rows one batch wrote, read from its own partition folder (empty if none)."""
+    folder = f"{path}/{BATCH}={int(batch_id)}"
+    if not _exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)
+
+
 def latest_row(df: DataFrame, default: dict[str, Column]) -> DataFrame:
     """The one row of ``df`` with the greatest ``batch_id``, or ``default`` when empty.
 
