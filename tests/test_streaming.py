@@ -223,3 +223,17 @@ def test_upserts_resume_after_a_stop(spark, data_dir, scratch):
     merged = merge.merge_players(*[tables.load(spark, d, n) for n in names])
     cols = ["player_id", "football_src_ord", "medical_src_ord", "social_src_ord"]
     assert rows_of_spark(sj.read_players(spark, out).select(*cols)) == rows_of_spark(merged.select(*cols))
+
+
+def test_tables_stored_as_folders_stream_too(spark, data_dir, scratch):
+    table = _source(data_dir, "label_buffer", "seq")
+    folder = f"{scratch}/tables/label_buffer.parquet"
+    os.makedirs(folder)
+    _drop(_cut(table, folder, parts=3), folder, 0, 3)
+    out = f"{scratch}/out"
+    sj.evaluation_stream(spark, streams.stream_table(spark, f"{scratch}/tables", "label_buffer", max_files_per_trigger=1),
+                         out, f"{scratch}/ckpt")
+    want = evaluation.acceptance_report(tables.load(spark, f"{scratch}/tables", "label_buffer"))
+    assert rows_of_spark(sj.read_evaluation_report(spark, out)) == rows_of_spark(want)
+    assert rows_of_spark(want) == rows_of_spark(
+        evaluation.acceptance_report(tables.load(spark, f"{data_dir}/sf0.001", "label_buffer")))
