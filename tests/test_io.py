@@ -126,3 +126,25 @@ def test_json_lines_read_back_with_declared_schema(spark, scratch):
     _write(f"{scratch}/docs/bad.json", '{"seq": 1, "session_id": \n')
     with pytest.raises(Exception):
         json_io.read_json(spark, f"{scratch}/docs", schemas.SESSION_STORE).collect()
+
+
+def test_scans_bind_by_name_and_reject_gaps(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from starsmith.sources import tables
+    # Made-up social rows: columns reordered, one extra column, one null player_id.
+    folder = f"{scratch}/tables"
+    os.makedirs(folder)
+    good = pa.table({"number_of_followers": pa.array([5, 6], pa.int64()), "extra": ["x", "y"],
+                     "short_name": [" A ", "B"], "src_ord": pa.array([0, 1], pa.int64()),
+                     "number_of_likes": pa.array([1, None], pa.int64()), "player_id": pa.array([7, 8], pa.int64())})
+    pq.write_table(good, f"{folder}/social_stats.parquet")
+    rows = tables.scan_social(spark, f"{folder}/social_stats.parquet").orderBy("src_ord").collect()
+    assert [tuple(r) for r in rows] == [(7, 0, " A ", 1, 5), (8, 1, "B", None, 6)]
+    pq.write_table(good.drop(["number_of_likes"]), f"{folder}/missing.parquet")
+    with pytest.raises(ValueError, match="number_of_likes"):
+        tables.scan_social(spark, f"{folder}/missing.parquet")
+    bad = good.set_column(5, "player_id", pa.array([7, None], pa.int64()))
+    pq.write_table(bad, f"{folder}/null_key.parquet")
+    with pytest.raises(Exception, match="player_id is null"):
+        tables.scan_social(spark, f"{folder}/null_key.parquet").collect()
