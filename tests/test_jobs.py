@@ -153,3 +153,19 @@ def test_feature_coverage_of_each_feature(spark, sf, feature):
     row = quality.feature_coverage(tables.load(spark, sf, "session_store"), feature).first()
     assert (row["feature"], row["min"], row["max"], row["unique_values"]) == (feature, lo, hi, n)
     assert row["covered"] == (n > 1 and lo != hi)
+
+
+def test_jobs_without_sql_on_the_odd_tables(spark, data_dir):
+    d = f"{data_dir}/odd"
+    if not os.path.isdir(d):
+        pytest.skip("no odd tables")
+    players = q.player_key_union(spark, d).count()
+    history = spark.read.parquet(f"{d}/session_store.parquet").count()
+    buffer = spark.read.parquet(f"{d}/label_buffer.parquet").count()
+    assert q.build_messages(spark, d).count() == players
+    assert q.run_all_stages(spark, d).count() == players
+    assert q.append_sessions(spark, d).count() == history + q.prepare_sessions(spark, d).count()
+    assert q.append_label_pairs(spark, d).count() == buffer + q.build_label_pairs(spark, d).count()
+    assert q.classify_with_model(spark, d).count() == history
+    assert q.approx_feature_coverage(spark, d).count() == 3
+    assert q.validate_candidates(spark, d).count() == 2
