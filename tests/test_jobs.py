@@ -169,3 +169,10 @@ def test_jobs_without_sql_on_the_odd_tables(spark, data_dir):
     assert q.classify_with_model(spark, d).count() == history
     assert q.approx_feature_coverage(spark, d).count() == 3
     assert q.validate_candidates(spark, d).count() == 2
+
+
+def test_sample_of_an_empty_population_or_of_none(spark, small):
+    from starsmith.operators import merge
+    empty = spark.createDataFrame([], "player_id bigint")
+    assert merge.sample_players(empty, n=3).count() == 0
+    assert q.sample_players(spark, small, n=0).count() == 0
