@@ -59,3 +59,21 @@ def test_approx_coverage_is_close(spark):
     assert got["social_influence_score"]["unique_values"] == 1
     assert got["social_influence_score"]["covered"] is False
     assert got["injuries_impact_score"]["unique_values"] == 2
+
+
+def test_reports_per_split_keep_empty_sets(spark):
+    # Two rows: one training row, an empty validation set and one test row.
+    rows = [(1, "s", 1, 10.0, 5.0, 1.0), (2, "s", 1, 90.0, 5.0, 2.0)]
+    sets = splits.labeled_learning_sets(spark.createDataFrame(rows, SCHEMA))
+    balance = {r["split"]: r for r in quality.class_balance_by_split(spark, sets).collect()}
+    assert set(balance) == {"training", "validation", "test"}
+    empty = balance["validation"]
+    assert [empty[f"star_{i}"] for i in range(1, 6)] == [0] * 5
+    assert (empty["average"], empty["balanced"]) == (0.0, False)
+    assert balance["training"]["star_1"] == 1 and balance["test"]["star_5"] == 1
+    coverage = {(r["split"], r["feature"]): r for r in quality.coverage_by_split(spark, sets).collect()}
+    assert len(coverage) == 9
+    for feature in ("skill_overall", "social_influence_score", "injuries_impact_score"):
+        row = coverage[("validation", feature)]
+        assert (row["covered"], row["min"], row["max"], row["unique_values"]) == (False, None, None, 0)
+    assert coverage[("training", "skill_overall")]["unique_values"] == 1
