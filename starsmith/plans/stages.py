@@ -32,7 +32,8 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    # The declared schema also reads a table without rows, of which no file may be left.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_learning_sets(learning_sets: DataFrame, path: str) -> DataFrame:
