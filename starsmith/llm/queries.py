@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsmith.llm import decontamination, licenses, secrets
+from starsmith.llm import decontamination, language, lengths, licenses, minhash, packing, ppm, secrets, simhash
 from starsmith.sources.tables import table_path
 
 
@@ -22,6 +22,11 @@ def _sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def _remainder(n: int) -> Column:
+    """The checksum of the document id's text, modulo ``n``; a null id counts as an empty text."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % n
+
+
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document: counts of the three base kinds, and all spans as ``kind:start:end``."""
     found = secrets.find_secrets(_table(spark, tables_dir, "documents", "doc_id", "text"))
@@ -50,3 +55,41 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                _table(spark, tables_dir, "benchmark", "item_id", "text"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                         _sha256(F.array_join("items", ",")).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the smallest id among its near duplicates."""
+    found = simhash.near_duplicates(_table(spark, tables_dir, "documents", "doc_id", "text"))
+    return found.select("doc_id", "fingerprint", "component_id")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MinHash fingerprints of every document and of an edited copy, with their likeness."""
+    return minhash.edited_likeness(_table(spark, tables_dir, "documents", "doc_id", "text"))
+
+
+def corpus_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probabilities of every document under models trained on six sevenths of the documents."""
+    docs = _table(spark, tables_dir, "documents", "doc_id", "text")
+    held_out = _remainder(7) == 2
+    scores = ppm.score_documents(docs, in_training=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per piece of a document, with its place in a sequence of at most 2048 tokens."""
+    return packing.pack_documents(_table(spark, tables_dir, "documents", "doc_id", "text"))
+
+
+def token_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per document length in tokens, with the corpus totals for that context length."""
+    return lengths.length_histogram(_table(spark, tables_dir, "documents", "text"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of four fifths of the documents."""
+    docs = _table(spark, tables_dir, "documents", "doc_id", "text", "lang")
+    held_out = _remainder(5) == 0
+    model = language.fit_model(docs.where(~held_out))
+    found = language.predict_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
