@@ -76,7 +76,7 @@ class Chains:
         index: dict[bytes, int] = {}
         found = [t.lower().encode("utf-8", "replace").split() for t in texts]
         ids = np.fromiter((index.setdefault(w, len(index)) for words in found for w in words), np.int64)
-        sizes = np.array([len(words) for words in found])
+        sizes = np.array([len(words) for words in found], np.int64)
         place = np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         chains = -(-sizes // CHAIN_WORDS)
         chain = np.repeat(np.cumsum(chains) - chains, sizes) + place // CHAIN_WORDS
