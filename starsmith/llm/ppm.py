@@ -20,13 +20,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsmith.llm.common import ascii_lower, staged
+from starsmith.llm.common import staged
 
 DEPTH = 5
 # A byte that follows a context in less than this share of all bytes is predicted by a shorter context.
 # At most 1 / RAREST entries of each length remain, so the trie fits every executor for any corpus.
 RAREST = 2.0 ** -21
-WHITE_SPACE = r"[\x09-\x0D\x20]+"
 # The token that ends every text.
 END = ""
 ORDER_BITS = 8 * (DEPTH + 1)
@@ -79,6 +78,7 @@ class Trie:
         self.pairs, self.counts = self.pairs[order], self.counts[order].astype(float)
         self.contexts, first = np.unique(self.pairs >> 8, return_index=True)
         if not len(first):
+            self.total = self.distinct = self.new = self.new_below = self.left_below = np.zeros(0)
             return
         self.total = self.totals[order][first].astype(float)
         self.distinct = np.diff(np.append(first, len(self.pairs))).astype(float)
@@ -129,6 +129,20 @@ def train(vocabulary: DataFrame) -> Trie:
     return Trie(*(kept[c].to_numpy() for c in kept.column_names))
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct word of a batch of texts, with its occurrences in the texts to learn from."""
+    for batch in batches:
+        counts: Counter[bytes] = Counter()
+        for learned, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary()).to_pylist()):
+            words = (text or b"").lower().split() + [END.encode()]
+            if learned:
+                counts.update(words)
+            else:
+                counts.update(dict.fromkeys(words, 0))
+        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()).cast(pa.string()),
+                                          pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+
 def word_counts():
     """A column function: the hash of each distinct word of a text and of its end, with their counts."""
     @F.arrow_udf("struct<words:array<bigint>,counts:array<int>>")
@@ -155,11 +169,9 @@ def score_documents(docs: DataFrame, in_training: Column) -> DataFrame:
     ``score`` (PPM).  A null text is empty.  Rows that share an id, or have none, are
     scored together as one document, each text with its own end.
     """
-    text = F.coalesce("text", F.lit(""))
-    tokens = F.array_append(F.array_remove(F.split(ascii_lower(text), WHITE_SPACE, -1), ""), F.lit(END))
-    learned = F.coalesce(in_training, F.lit(False)).cast("bigint")
-    vocabulary = staged(docs.select(learned.alias("learned"), F.explode_outer(tokens).alias("word")).groupBy("word").agg(
-        F.sum("learned").alias("n")), "vocabulary")
+    learned = F.coalesce(in_training, F.lit(False)).alias("learned")
+    vocabulary = staged(docs.select(learned, "text").mapInArrow(_count_words, "word string, n bigint").groupBy("word").agg(
+        F.sum("n").alias("n")), "vocabulary")
     totals = vocabulary.agg(F.sum("n").alias("tokens"), F.count_if(F.col("n") > 0).alias("distinct"),
                             F.sum(F.when(F.col("word") == END, F.col("n"))).alias("ends")).first()
     tokens_seen, distinct, ends = totals["tokens"] or 0, totals["distinct"], totals["ends"] or 0
