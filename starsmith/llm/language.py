@@ -136,8 +136,6 @@ def fit(texts: list[str], languages: list[str]) -> Model:
         return model
     chains = Chains.of(texts)
     truth = np.array([names.index(language) for language in languages], int)[chains.text]
-    slots, first = _features(chains.distinct) if chains.distinct else (np.zeros(0, int), np.zeros(0, int))
-    ends = np.append(first[1:], len(slots))
     squares, random = np.full(model.weights.shape, 1e-2, np.float32), np.random.default_rng(0)
     for _ in range(EPOCHS):
         order = random.permutation(chains.word.shape[1])
@@ -145,17 +143,15 @@ def fit(texts: list[str], languages: list[str]) -> Model:
             some = order[start:start + CHAINS_PER_STEP]
             used, word = np.unique(chains.word[:, some], return_inverse=True)
             word, inside = word.reshape(CHAIN_WORDS, -1), chains.word[:, some] >= 0
-            used = np.maximum(used, 0)
-            sizes = ends[used] - first[used]
-            own = slots[np.repeat(first[used] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
-            emissions = np.add.reduceat(model.weights[own], np.cumsum(sizes) - sizes)
+            slots, first = _features([chains.distinct[i] for i in used])
+            emissions = np.add.reduceat(model.weights[slots], first)
             chance, pairs = model.marginals(emissions[word], inside)
             gold = np.eye(len(names))[truth[some]] * inside[..., None]
             per_word = np.zeros((len(used), len(names)))
             np.add.at(per_word, word, gold - chance)
-            gradient, each = np.zeros_like(model.weights), np.repeat(per_word, sizes, axis=0)
+            gradient, each = np.zeros_like(model.weights), np.repeat(per_word, np.diff(np.append(first, len(slots))), axis=0)
             for k in range(len(names)):
-                gradient[:, k] = np.bincount(own, each[:, k], minlength=SLOTS)
+                gradient[:, k] = np.bincount(slots, each[:, k], minlength=SLOTS)
             squares += gradient ** 2
             model.weights += RATE * gradient / np.sqrt(squares)
             stays = np.diag(np.bincount(truth[some], inside[1:].sum(0), minlength=len(names)))
