@@ -36,16 +36,20 @@ def checkable(body: Column) -> Column:
     return F.when(has_token, F.regexp_replace(body, F.lit(_NON_FINITE_TOKEN), F.lit("$1null"))).otherwise(body)
 
 
-def json_player_id(parsed: Column) -> Column:
-    """The body's ``player_id`` as a bigint when it is an integer number, else null.
+# Read strictly, a body with single quotes or raw line breaks inside text is corrupt.  Of a
+# repeated key the last value counts, as JSON readers commonly have it.
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
+
+
+def json_player_id(value: Column) -> Column:
+    """A JSON value as a bigint when it is an integer number, else null.
 
     Integer literals count, and so do other numbers with a zero fraction (28.0
     is 28).  Text, booleans, objects and fractional numbers give null.
     """
-    value = F.call_function("variant_get", parsed, F.lit("$.player_id"))
     kind = F.call_function("schema_of_variant", value)
-    as_long = F.call_function("try_variant_get", parsed, F.lit("$.player_id"), F.lit("bigint"))
-    as_double = F.call_function("try_variant_get", parsed, F.lit("$.player_id"), F.lit("double"))
+    as_long = F.call_function("try_variant_get", value, F.lit("$"), F.lit("bigint"))
+    as_double = F.call_function("try_variant_get", value, F.lit("$"), F.lit("double"))
     numeric = kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
     whole = (
         numeric
@@ -81,22 +85,23 @@ def with_message_checks(df: DataFrame, body: str = "body") -> DataFrame:
         F.regexp_like(cb, F.lit(r"^[ \t\n\r]*\{")).alias("_starts"),
         (F.call_function("json_array_length", F.concat(F.lit("["), cb, F.lit("]"))) == 1).alias("_one"),
         F.call_function("json_object_keys", F.concat(F.lit('{"v":'), cb, F.lit("}"))).isNotNull().alias("_closed"),
+        F.from_json(cb, "player_id variant, corrupt string", _STRICT).alias("_strict"),
     )
     required = F.array(*[F.lit(k) for k in REQUIRED_KEYS])
     staged = staged.select(
         "*",
-        F.coalesce(F.col("_starts") & F.col("_keys").isNotNull() & F.col("_one") & F.col("_closed"),
+        F.coalesce(F.col("_starts") & F.col("_keys").isNotNull() & F.col("_one") & F.col("_closed")
+                   & F.col("_strict.corrupt").isNull(),
                    F.lit(False)).alias("well_formed"),
     ).select(
         "*",
         (F.col("well_formed") & F.coalesce(F.size(F.array_except(required, F.col("_keys"))) == 0, F.lit(False)))
         .alias("valid"),
     )
-    staged = staged.select("*", F.when(F.col("valid"), F.call_function("try_parse_json", cb)).alias("_parsed"))
-    staged = staged.select("*", F.when(F.col("valid"), json_player_id(F.col("_parsed"))).alias("body_player_id"))
+    staged = staged.select("*", F.when(F.col("valid"), json_player_id(F.col("_strict.player_id"))).alias("body_player_id"))
     reason = (
         F.when(~F.col("well_formed"), F.lit("malformed"))
         .when(~F.col("valid"), F.lit("missing_key"))
         .when(F.col("body_player_id").isNull(), F.lit("null_player_id"))
     )
-    return staged.select("*", reason.alias("reason")).drop("_cb", "_keys", "_starts", "_one", "_closed", "_parsed")
+    return staged.select("*", reason.alias("reason")).drop("_cb", "_keys", "_starts", "_one", "_closed", "_strict")

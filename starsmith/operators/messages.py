@@ -17,11 +17,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from starsmith.functions.json import with_message_checks
 from starsmith.functions.time import wall_clock_digits
-from starsmith.operators.features import feature_columns, input_columns
+from starsmith.operators.features import SOCIAL_INPUTS, feature_columns, input_columns
 from starsmith.sources import schemas
 
 MESSAGE_COLUMNS = ("msg_id", "player_key", "body", "sent_at", "received_at")
@@ -29,15 +29,15 @@ SESSION_PREFIX = "raw-session-"
 
 
 def _wire(struct: StructType) -> StructType:
-    """The struct as read from client JSON: integers may arrive as ``28.0``."""
+    """The struct as read from client JSON: numbers may arrive as ``28.0`` or as text."""
     return StructType(
-        [StructField(f.name, DoubleType() if isinstance(f.dataType, LongType) else f.dataType) for f in struct.fields]
+        [StructField(f.name, StringType() if isinstance(f.dataType, (LongType, DoubleType)) else f.dataType)
+         for f in struct.fields]
     )
 
 
 WIRE_MESSAGE = StructType(
     [
-        StructField("player_id", DoubleType()),
         StructField("football", _wire(schemas.FOOTBALL_RECORD)),
         StructField("medical", _wire(schemas.MEDICAL_RECORD)),
         StructField("social", _wire(schemas.SOCIAL_RECORD)),
@@ -54,7 +54,11 @@ def _typed_record(wire: Column, struct: StructType) -> Column:
     fields = []
     for f in struct.fields:
         v = wire.getField(f.name)
-        fields.append((_whole(v) if isinstance(f.dataType, LongType) else v).alias(f.name))
+        if isinstance(f.dataType, (LongType, DoubleType)):
+            v = v.try_cast("double")
+        # Counts stay doubles, as features take them with their fraction.
+        whole = isinstance(f.dataType, LongType) and f.name not in SOCIAL_INPUTS
+        fields.append((_whole(v) if whole else v).alias(f.name))
     return F.when(wire.isNotNull(), F.struct(*fields))
 
 
@@ -73,7 +77,7 @@ def parse_message(wire: Column, player_id: Column) -> Column:
 
 
 def wire_message(body: Column) -> Column:
-    """The body parsed with the wire schema (integers as doubles)."""
+    """The body parsed with the wire schema (numbers as text)."""
     return F.from_json(body, WIRE_MESSAGE, {"mode": "PERMISSIVE"})
 
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from starsmith.operators import evaluation, messages, quality, scoring, splits, training
 from starsmith.sources import history as hist
@@ -21,6 +22,11 @@ from starsmith.session import checkpoint_dir
 from starsmith.sources.json_io import write_json
 
 
+# What ingestion writes; declared, as a table without messages leaves no file to infer it from.
+INGESTED = StructType([*schemas.RAW_SESSION.fields, StructField("outcome", StringType()), StructField("reason", StringType()),
+                       StructField("body", StringType()), StructField("received_at", TimestampNTZType())])
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing earlier output, and read it back.
 
@@ -62,13 +68,13 @@ def ingest(spark: SparkSession, player_messages: DataFrame, out: str) -> DataFra
 
 def read_raw_sessions(spark: SparkSession, out: str) -> DataFrame:
     """The raw sessions written by ``ingest`` under ``out``."""
-    table = spark.read.parquet(f"{out}/ingested")
+    table = spark.read.schema(INGESTED).parquet(f"{out}/ingested")
     return table.where(F.col("outcome") == F.lit(messages.ACCEPTED)).select(*messages.RAW_SESSION_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """The rejected messages written by ``ingest`` under ``out``, with the reason."""
-    table = spark.read.parquet(f"{out}/ingested")
+    table = spark.read.schema(INGESTED).parquet(f"{out}/ingested")
     return table.where(F.col("outcome") == F.lit(messages.REJECTED)).select(*messages.QUARANTINE_COLUMNS)
 
 

@@ -77,13 +77,17 @@ PLAYER_MESSAGES = _struct(
     "msg_id bigint, player_key bigint, body string, sent_at timestamp_ntz, received_at timestamp_ntz"
 )
 
+# Counts of a parsed message keep a fraction if the client sent one.
+PARSED_SOCIAL = StructType([StructField(f.name, DoubleType()) if f.name.startswith("number_of_") else f for f in SOCIAL_RECORD])
+PARSED_MESSAGE = StructType([StructField("social", PARSED_SOCIAL) if f.name == "social" else f for f in MESSAGE])
+
 RAW_SESSION = StructType(
     [
         StructField("msg_id", LongType()),
         StructField("session_id", StringType()),
         StructField("player_id", LongType()),
         StructField("created_at", TimestampNTZType()),
-        StructField("records", ArrayType(MESSAGE)),
+        StructField("records", ArrayType(PARSED_MESSAGE)),
     ]
 )
 

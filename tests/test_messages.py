@@ -102,3 +102,28 @@ def test_ingest_rerun_replaces_both_outcomes(spark, table, scratch):
         assert stages.read_quarantine(spark, scratch).count() == 0
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_acceptance_and_inputs_of_unusual_json(spark):
+    # Made-up bodies: what strict JSON allows is accepted, the rest is malformed.
+    rest = '"football": {"shooting": "50"}, "medical": null, "social": {"number_of_likes": 10.5}'
+    bodies = {
+        1: ('{"player_id": 5, %s}' % rest, None, 5),
+        2: ("{'player_id': 5, %s}" % rest, "malformed", None),
+        3: ('{"player_id": 5, "note": "a\nb", %s}' % rest, "malformed", None),
+        4: ('{"player_id": 4, "player_id": 7, %s}' % rest, None, 7),
+        5: ('{"player_id": 8, "x": {"a": 1, "a": 2}, %s}' % rest, None, 8),
+        6: ('{"player_id": 9007199254740993, %s}' % rest, None, 9007199254740993),
+        7: ('{"player_id": 5, %s} x' % rest, "malformed", None),
+        8: ('{"player_id": "5", %s}' % rest, "null_player_id", None),
+        9: ('{"player_id": 28.0, %s}' % rest, None, 28),
+        10: ('{"player_id": NaN, %s}' % rest, "null_player_id", None),
+    }
+    rows = [(i, body) for i, (body, _, _) in bodies.items()]
+    messages_df = spark.createDataFrame(rows, "msg_id bigint, body string").selectExpr(
+        "msg_id", "0L AS player_key", "body", "timestamp_ntz'2024-01-01' AS sent_at", "timestamp_ntz'2024-01-01' AS received_at")
+    checked = {r["msg_id"]: (r["reason"], r["body_player_id"]) for r in messages.checked(messages_df).collect()}
+    assert checked == {i: (reason, player) for i, (_, reason, player) in bodies.items()}
+    inputs = messages.extract_inputs(messages.ingest_messages(messages_df)).collect()
+    assert {r["msg_id"] for r in inputs} == {i for i, (_, reason, _) in bodies.items() if reason is None}
+    assert all(r["shooting"] == 50.0 and r["number_of_likes"] == 10.5 and r["days_missed"] == 0 for r in inputs)
