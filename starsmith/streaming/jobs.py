@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsmith.functions.numeric import band
-from starsmith.functions.time import as_event_time, wall_clock_micros
+from starsmith.functions.time import wall_clock_micros
 from starsmith.operators import evaluation, merge, messages, quality, scoring, splits
 from starsmith.plans import stages
 from starsmith.session import checkpoint_dir
@@ -35,8 +35,6 @@ from starsmith.sources.json_io import write_json
 from starsmith.streaming import sinks
 
 AVAILABLE_NOW = {"availableNow": True}
-# Hash buckets of the upserted player table; a batch rewrites only the buckets it touches.
-PLAYER_BUCKETS = 64
 
 
 def start(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
@@ -60,26 +58,12 @@ def run(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint
     return query
 
 
-def _distinct_messages(messages_stream: DataFrame, redelivery_window: str | None = None) -> DataFrame:
+def _distinct_messages(messages_stream: DataFrame) -> DataFrame:
     """One row per ``msg_id`` over the whole stream.
 
-    Without ``redelivery_window`` every seen id stays in the state store, so a
-    re-delivery however late is dropped.  With a window such as ``"7 days"``,
-    ids are kept only that long past the latest ``received_at`` seen, which
-    bounds the state; a re-delivery later than that would be processed again.
-    Spark also drops rows whose ``received_at`` is more than the window behind
-    the latest one seen, so the window must cover how far the receive times
-    of one micro-batch can lag the stream.
+    Every seen id stays in the state store, so a re-delivery is dropped however late it comes.
     """
-    if redelivery_window is None:
-        return messages_stream.dropDuplicates(["msg_id"])
-    # Watermarks need a zoned timestamp; the receive time is zone-less.
-    timed = messages_stream.withColumn("_event_time", as_event_time(F.col("received_at")))
-    return (
-        timed.withWatermark("_event_time", redelivery_window)
-        .dropDuplicatesWithinWatermark(["msg_id"])
-        .drop("_event_time")
-    )
+    return messages_stream.dropDuplicates(["msg_id"])
 
 
 # Ingestion, preparation and scoring of messages.
@@ -112,13 +96,13 @@ def _ingest_batch(batch: DataFrame, batch_id: int, out: str) -> tuple[DataFrame,
 
 
 def ingest_stream(spark: SparkSession, messages_stream: DataFrame, out: str, checkpoint: str,
-                  trigger: dict | None = None, redelivery_window: str | None = None) -> StreamingQuery:
+                  trigger: dict | None = None) -> StreamingQuery:
     """Raw sessions and quarantine under ``out``, one row per distinct message id."""
     def process(batch: DataFrame, batch_id: int) -> None:
         _, checked = _ingest_batch(batch, batch_id, out)
         checked.unpersist()
 
-    return run(_distinct_messages(messages_stream, redelivery_window), process, checkpoint, trigger)
+    return run(_distinct_messages(messages_stream), process, checkpoint, trigger)
 
 
 def read_raw_sessions(spark: SparkSession, out: str) -> DataFrame:
@@ -152,7 +136,7 @@ def _append_history(spark: SparkSession, prepared: DataFrame, batch_id: int, out
 
 
 def prepare_stream(spark: SparkSession, messages_stream: DataFrame, out: str, checkpoint: str,
-                   trigger: dict | None = None, redelivery_window: str | None = None) -> StreamingQuery:
+                   trigger: dict | None = None) -> StreamingQuery:
     """Ingest, prepare and append every distinct accepted message to the history."""
     def process(batch: DataFrame, batch_id: int) -> None:
         raw, checked = _ingest_batch(batch, batch_id, out)
@@ -163,7 +147,7 @@ def prepare_stream(spark: SparkSession, messages_stream: DataFrame, out: str, ch
         prepared.unpersist()
         checked.unpersist()
 
-    return run(_distinct_messages(messages_stream, redelivery_window), process, checkpoint, trigger)
+    return run(_distinct_messages(messages_stream), process, checkpoint, trigger)
 
 
 def read_prepared(spark: SparkSession, out: str) -> DataFrame:
@@ -175,7 +159,7 @@ def read_history(spark: SparkSession, out: str) -> DataFrame:
 
 
 def predict_stream(spark: SparkSession, messages_stream: DataFrame, model: DataFrame, out: str, checkpoint: str,
-                   trigger: dict | None = None, redelivery_window: str | None = None) -> StreamingQuery:
+                   trigger: dict | None = None) -> StreamingQuery:
     """Score every distinct accepted message; ``model`` is a one-row ``model_name`` frame.
 
     The model row is written once under ``out`` before the stream starts, so
@@ -195,7 +179,7 @@ def predict_stream(spark: SparkSession, messages_stream: DataFrame, model: DataF
         sinks.write_batch(predictions, f"{out}/{PREDICTIONS}", batch_id)
         checked.unpersist()
 
-    return run(_distinct_messages(messages_stream, redelivery_window), process, checkpoint, trigger)
+    return run(_distinct_messages(messages_stream), process, checkpoint, trigger)
 
 
 def read_predictions(spark: SparkSession, out: str) -> DataFrame:
@@ -309,7 +293,10 @@ def segregation_stream(spark: SparkSession, history_stream: DataFrame, out: str,
 
 
 def read_learning_sets(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/{LEARNING_SETS}").select(*splits.LEARNING_SET_COLUMNS)
+    none = splits.labeled_learning_sets(spark.createDataFrame([], schemas.SESSION_STORE))
+    path = f"{out}/{LEARNING_SETS}"
+    sets = spark.read.schema(none.schema).parquet(path) if hist._exists(spark, path) else none
+    return sets.select(*splits.LEARNING_SET_COLUMNS)
 
 
 # Evaluation over a growing buffer.
@@ -401,47 +388,25 @@ def read_label_pairs(spark: SparkSession, out: str) -> DataFrame:
 # Upserts into the merged player table.
 
 PLAYERS = "players"
-PLAYERS_STAGING = "players_staging"
-
-
-def _player_bucket(buckets: int):
-    return F.pmod(F.xxhash64("player_id"), F.lit(buckets)).cast("int")
 
 
 def upsert_stream(spark: SparkSession, football: DataFrame, medical: DataFrame, social: DataFrame, out: str,
-                  checkpoint: str, buckets: int = PLAYER_BUCKETS, trigger: dict | None = None) -> StreamingQuery:
+                  checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Upsert arriving source rows into the player table under ``out``.
 
-    The table is partitioned into hash buckets of ``player_id``.  Each batch
-    reads only the buckets its rows fall in, merges them with the batch (the
-    greatest ``src_ord`` per player and source wins), stages the result and
-    replaces those buckets.  Because the merge is idempotent, a batch replayed
-    after a failure at any point leaves the same table.
+    Each batch adds only its own latest row per player and source (the greatest
+    ``src_ord``), in a partition of its own; ``read_players`` picks the winners.
+    No earlier row is ever rewritten, so a stop at any point loses nothing, and a
+    replayed batch replaces its own partition.
     """
-    rows = merge.player_rows(football, medical, social)
-    table, staging = f"{out}/{PLAYERS}", f"{out}/{PLAYERS_STAGING}"
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("bucket", _player_bucket(buckets)).persist()
-        # At most ``buckets`` small integers reach the driver.
-        touched = [r["bucket"] for r in keyed.select("bucket").distinct().collect()]
-        if not touched:
-            keyed.unpersist()
-            return
-        if hist._exists(spark, table):
-            current = spark.read.parquet(table).where(F.col("bucket").isin(touched))
-        else:
-            current = spark.createDataFrame([], keyed.schema)
-        merged = merge.upsert_players(current.drop("bucket"), keyed.drop("bucket"))
-        merged.withColumn("bucket", _player_bucket(buckets)).write.mode("overwrite").parquet(staging)
-        (
-            spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket").parquet(table)
-        )
-        keyed.unpersist()
+        sinks.write_batch(merge.latest_by_source(batch), f"{out}/{PLAYERS}", batch_id)
 
-    return run(rows, process, checkpoint, trigger)
+    return run(merge.player_rows(football, medical, social), process, checkpoint, trigger)
 
 
 def read_players(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/{PLAYERS}").drop("bucket")
+    """The player table: per player and source, the latest row of all batches."""
+    sources = [spark.createDataFrame([], s) for s in (schemas.FOOTBALL, schemas.MEDICAL, schemas.SOCIAL)]
+    rows = merge.latest_by_source(merge.player_rows(*sources))
+    return merge.latest_by_source(sinks.read_batches(spark, f"{out}/{PLAYERS}", rows.schema).drop(sinks.BATCH))

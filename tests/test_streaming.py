@@ -163,7 +163,7 @@ def test_upserts_in_any_batch_order_and_replayed(spark, data_dir, scratch):
         folders[name] = folder
     srcs = [streams.stream_folder(spark, folders[n], n, max_files_per_trigger=1) for n in names]
     out = f"{scratch}/out"
-    sj.upsert_stream(spark, *srcs, out, f"{scratch}/ckpt", buckets=8)
+    sj.upsert_stream(spark, *srcs, out, f"{scratch}/ckpt")
     got = sj.read_players(spark, out)
     merged = merge.merge_players(*[tables.load(spark, d, n) for n in names])
     cols = ["player_id", "football_src_ord", "medical_src_ord", "social_src_ord", "football", "medical", "social"]
@@ -185,17 +185,6 @@ def test_predictions_with_restart(spark, data_dir, scratch):
     assert rows_of_spark(sj.read_predictions(spark, out)) == rows_of_spark(want)
 
 
-def test_ingest_with_a_bounded_redelivery_window(spark, data_dir, scratch):
-    # Re-deliveries in the data arrive well within a week of the first delivery.
-    table = _source(data_dir, "player_messages", "received_at")
-    chunks = _cut(table, f"{scratch}/in")
-    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    _two_runs(spark, chunks, f"{scratch}/in", "player_messages",
-              lambda s: sj.ingest_stream(spark, s, out, ckpt, redelivery_window="7 days"))
-    raw = messages.ingest_messages(tables.load(spark, f"{data_dir}/sf0.001", "player_messages"))
-    assert rows_of_spark(sj.read_raw_sessions(spark, out).drop("records")) == rows_of_spark(raw.drop("records"))
-
-
 def test_evaluation_with_batches_out_of_order(spark, data_dir, scratch):
     chunks = _cut(_source(data_dir, "label_buffer", "seq"), f"{scratch}/in", parts=5)
     # The last part of the buffer arrives second.
@@ -219,7 +208,7 @@ def test_upserts_resume_after_a_stop(spark, data_dir, scratch):
         for n in names:
             _drop(chunks[n], f"{scratch}/{n}", start, stop)
         srcs = [streams.stream_folder(spark, f"{scratch}/{n}", n, max_files_per_trigger=1) for n in names]
-        sj.upsert_stream(spark, *srcs, out, ckpt, buckets=4)
+        sj.upsert_stream(spark, *srcs, out, ckpt)
     merged = merge.merge_players(*[tables.load(spark, d, n) for n in names])
     cols = ["player_id", "football_src_ord", "medical_src_ord", "social_src_ord"]
     assert rows_of_spark(sj.read_players(spark, out).select(*cols)) == rows_of_spark(merged.select(*cols))
