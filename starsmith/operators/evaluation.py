@@ -152,6 +152,18 @@ def errors_by_player(pairs: DataFrame) -> DataFrame:
     ).withColumn("error_rate", F.col("errors").cast("double") / F.col("pairs").cast("double"))
 
 
+def errors_by_expert(sessions: DataFrame, expert_labels: DataFrame) -> DataFrame:
+    """Pairs, errors and error rate per expert, over sessions whose latest label is theirs."""
+    deciding = expert_labels.where(F.col("expert_label").isNotNull()).groupBy("session_id").agg(
+        F.max_by(F.struct("expert_label", "expert_id"), F.struct("labeled_at", "label_id")).alias("deciding")
+    ).select("session_id", "deciding.*")
+    pairs = sessions.join(deciding, "session_id").select(
+        "expert_id", "expert_label", predicted_stars().alias("classifier_label"))
+    return pairs.groupBy("expert_id").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_if(is_error()).alias("errors")
+    ).withColumn("error_rate", F.col("errors").cast("double") / F.col("pairs").cast("double"))
+
+
 # Summaries of consecutive slices of the buffer.  A slice is summarised as
 # (n, errors, prefix, suffix, best): its row and error counts, the errors before
 # its first correct row, the errors after its last correct row, and its longest

@@ -21,7 +21,7 @@ LABELS = tuple(f"{i}_star" for i in range(1, 6))
 DEFAULT_TOLERANCE = 0.05
 NO_DATA = "No data available"
 # Relative standard deviation of the approximate distinct count (HyperLogLog++).
-APPROX_RSD = 0.01
+APPROX_LOG_BUCKETS = 14
 
 
 def assign_label(history: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def balance_from_counts(wide: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -
 
 def _coverage_aggs(feature: str, exact: bool = True) -> list[Column]:
     v = F.col(feature)
-    distinct = F.count_distinct(v) if exact else F.approx_count_distinct(v, APPROX_RSD)
+    distinct = F.count_distinct(v) if exact else F.hll_sketch_estimate(F.hll_sketch_agg(F.when(v.isNotNull(), F.xxhash64(v)), APPROX_LOG_BUCKETS))
     return [
         F.min(v).alias(f"{feature}__min"),
         F.max(v).alias(f"{feature}__max"),
@@ -135,10 +135,10 @@ def coverage_from_stats(stats: DataFrame, features: Sequence[str] = FEATURE_NAME
 
 
 def approx_feature_coverage(history: DataFrame, features: Sequence[str] = FEATURE_NAMES) -> DataFrame:
-    """Coverage of each feature with a HyperLogLog++ distinct count, one row per feature.
+    """Coverage of each feature with a HyperLogLog distinct count, one row per feature.
 
-    Min and max are exact; the distinct count is an estimate with a relative
-    standard deviation of ``APPROX_RSD``, exact for zero or one value.
+    Min and max are exact; the distinct count is an estimate from ``2 ** APPROX_LOG_BUCKETS``
+    buckets, within about 1%, and exact for zero or one value.
     """
     aggs = [a for f in features for a in _coverage_aggs(f, exact=False)]
     rows = [F.struct(F.lit(f).alias("feature"), *[_coverage_struct(f, exact=False)[k].alias(k)

@@ -263,7 +263,7 @@ def labeled_learning_sets(spark: SparkSession, d: str) -> DataFrame:
 
 def learning_set_sizes(spark: SparkSession, d: str) -> DataFrame:
     """Row counts of the training, validation and test sets."""
-    return splits.learning_set_sizes(splits.split_learning_sets(_history(spark, d)))
+    return splits.sizes_of(_history(spark, d))
 
 
 def class_balance_by_split(spark: SparkSession, d: str) -> DataFrame:
@@ -431,6 +431,11 @@ def errors_by_player(spark: SparkSession, d: str) -> DataFrame:
     return evaluation.errors_by_player(_buffer(spark, d))
 
 
+def errors_by_expert(spark: SparkSession, d: str) -> DataFrame:
+    """Label pairs, errors and error rate of each expert who gave a session's deciding label."""
+    return evaluation.errors_by_expert(_history(spark, d), _labels(spark, d))
+
+
 def evaluate_predictions(spark: SparkSession, d: str) -> DataFrame:
     """Runs the evaluation stage (pairs appended, report written); returns the report."""
     folder = run_folder(spark, "evaluate_predictions")

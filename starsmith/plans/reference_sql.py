@@ -374,6 +374,16 @@ ERRORS_BY_PLAYER = f"""SELECT player_id, count(*) AS pairs, count(*) FILTER (WHE
        (count(*) FILTER (WHERE {_ERR}))::DOUBLE / count(*)::DOUBLE AS error_rate
 FROM label_buffer GROUP BY player_id"""
 
+ERRORS_BY_EXPERT = f"""WITH labels AS (
+  SELECT session_id, expert_label, expert_id FROM expert_labels WHERE expert_label IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY labeled_at DESC, label_id DESC) = 1),
+pairs AS (
+  SELECT l.expert_id, l.expert_label <> {_band(_clamped('h.skill_overall', 'h.social_influence_score', 'h.injuries_impact_score'))} AS err
+  FROM session_store h JOIN labels l ON h.session_id = l.session_id)
+SELECT expert_id, count(*) AS pairs, count(*) FILTER (WHERE err) AS errors,
+       (count(*) FILTER (WHERE err))::DOUBLE / count(*)::DOUBLE AS error_rate
+FROM pairs GROUP BY expert_id"""
+
 # New pairs follow every buffer row, in history order.
 EVALUATE_PREDICTIONS = _report("buffer", "part, ord", ctes=f"""{_LABELS}, {_PAIRS},
 buffer AS (

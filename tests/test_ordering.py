@@ -133,3 +133,13 @@ def test_buckets_stay_even_when_keys_cluster(spark):
     got = [r["position"] for r in ordering.with_running_counts(df, F.col("seq"), [F.col("seq")], {}, 500, 64)
            .orderBy("seq").collect()]
     assert got == list(range(10000))
+
+
+def test_cut_keys_are_found_by_narrowing(spark):
+    import random
+
+    # Most keys lie close together and a few far away.
+    keys = sorted({random.Random(4).randrange(10 ** 6) for _ in range(20_000)} | {10 ** 15 + i for i in range(50)})
+    frame = spark.createDataFrame([(k,) for k in keys], "seq bigint").repartition(4)
+    for position in (0, 1, len(keys) * 7 // 10, len(keys) - 1):
+        assert splits.key_at(frame, position, len(keys), rows=200) == keys[position]

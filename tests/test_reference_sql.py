@@ -72,6 +72,7 @@ CASES = {
     "evaluation_trajectory": sql.EVALUATION_TRAJECTORY,
     "confusion_matrix": sql.CONFUSION_MATRIX,
     "errors_by_player": sql.ERRORS_BY_PLAYER,
+    "errors_by_expert": sql.ERRORS_BY_EXPERT,
     "evaluate_predictions": sql.EVALUATE_PREDICTIONS,
     "stream_evaluation": sql.ACCEPTANCE_REPORT,
 }
