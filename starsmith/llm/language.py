@@ -10,12 +10,13 @@ language with the most expected words.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsmith.llm.hashing import mixed
@@ -58,8 +59,6 @@ def _features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_word(word: bytes) -> int:
     """A number for a whole word, the same in every process."""
-    import zlib
-
     return zlib.crc32(word) << 8 | len(word) & 255
 
 
