@@ -4,23 +4,23 @@ A label pair is an *error* when the expert and classifier labels differ; a
 null on one side only is an error and two nulls match.  Error streaks are runs
 of consecutive errors in arrival order (ascending ``seq``) over all players.
 
-Streaks need every row's place in the whole buffer.  They come from running
-counts computed in quantile buckets of ``seq`` (see ``ordering``): the
-number of correct rows up to a row names the run it belongs to, so each run is
-then one group of a distributed aggregation.
+Totals and streaks are computed in slices, ranges of ``SLICE`` consecutive
+``seq`` values.  As ``seq`` is unique, no slice holds more rows than that.  A
+small table with one row per slice then joins the streaks that cross slices.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsmith.functions.errors import is_error
-from starsmith.operators.ordering import with_running_counts, with_running_max
 from starsmith.operators.scoring import predicted_stars
 
 MAX_TOTAL_ERRORS = 5
 MAX_CONSECUTIVE_ERRORS = 3
+# Values of seq in one slice of the buffer.
+SLICE = 1 << 20
 
 
 def expert_label_per_session(expert_labels: DataFrame) -> DataFrame:
@@ -43,6 +43,14 @@ def pair_with_labels(sessions: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def rate_against_experts(rated: DataFrame, expert_labels: DataFrame) -> DataFrame:
+    """Each rated player with an expert label: the latest one for any session, the predicted stars and whether they differ."""
+    latest = expert_labels.where(F.col("expert_label").isNotNull()).groupBy("player_id").agg(
+        F.max_by("expert_label", F.struct("labeled_at", "label_id")).alias("expert_label"))
+    return rated.select("player_id", F.col("predicted_stars").alias("classifier_label")).join(latest, "player_id").select(
+        "player_id", F.col("expert_label").cast("int"), "classifier_label", is_error().alias("is_error"))
+
+
 def expert_label_conflicts(expert_labels: DataFrame) -> DataFrame:
     """Sessions given at least two different star labels, with all label rows counted.
 
@@ -65,30 +73,72 @@ def error_totals(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _with_runs(pairs: DataFrame) -> DataFrame:
-    """Pairs with ``position``, ``_err`` and ``_run`` (number of correct rows up to the row)."""
-    flagged = pairs.withColumn("_err", is_error())
-    return with_running_counts(
-        flagged, F.col("seq"), [F.col("seq")], {"correct": ~F.col("_err")}
-    ).withColumnRenamed("correct_upto", "_run")
+def slice_start(width: int = SLICE) -> Column:
+    """The first ``seq`` value of the row's slice, which names the slice."""
+    return F.col("seq") - F.pmod(F.col("seq"), F.lit(width))
 
 
-def error_runs(pairs: DataFrame) -> DataFrame:
-    """Every maximal run of consecutive errors: first and last ``seq`` and its length."""
+def _within_slices(pairs: DataFrame, width: int) -> DataFrame:
+    """Per pair, what its slice holds up to it.
+
+    ``n`` and ``errors`` count pairs and errors, ``prefix`` the errors before the first
+    correct pair, ``suffix`` those after the last one, and ``best`` is the longest streak.
+    """
+    upto = Window.partitionBy("slice").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    correct = F.when(~F.col("error"), F.col("n"))
+    return (
+        pairs.select("seq", slice_start(width).alias("slice"), is_error().alias("error"))
+        .withColumn("n", F.count(F.lit(1)).over(upto))
+        .withColumns({
+            "errors": F.count_if("error").over(upto),
+            "prefix": F.coalesce(F.min(correct).over(upto) - 1, F.col("n")),
+            "suffix": F.col("n") - F.coalesce(F.max(correct).over(upto), F.lit(0)),
+        })
+        .withColumn("best", F.max("suffix").over(upto))
+    )
+
+
+def slice_summaries(pairs: DataFrame, width: int = SLICE) -> DataFrame:
+    """One row per slice: ``slice``, ``n``, ``errors``, ``prefix``, ``suffix`` and ``best`` at its end."""
+    return _within_slices(pairs, width).groupBy("slice").agg(
+        F.max("n").alias("n"), F.max("errors").alias("errors"), F.max("prefix").alias("prefix"),
+        F.max_by("suffix", "n").alias("suffix"), F.max("best").alias("best"),
+    )
+
+
+def _before_slices(summaries: DataFrame) -> DataFrame:
+    """The summaries with the counts, the open streak and the longest streak before each slice."""
+    order = Window.orderBy("slice")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    # A streak runs on through slices that hold errors only.
+    since_correct = Window.partitionBy("_stretch").orderBy("slice")
+    only_errors = F.col("errors") == F.col("n")
     return (
-        _with_runs(pairs)
-        .where(F.col("_err"))
-        .groupBy("_run")
-        .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("run_length"))
-        .drop("_run")
+        summaries.withColumn("_stretch", F.count_if(~only_errors).over(order))
+        .withColumn("_open", F.sum("suffix").over(since_correct))
+        .withColumn("open_before", F.lag("_open", 1, 0).over(order))
+        .withColumn("longest", F.greatest("best", F.col("open_before") + F.col("prefix")))
+        .withColumns({
+            "n_before": F.coalesce(F.sum("n").over(earlier), F.lit(0)),
+            "errors_before": F.coalesce(F.sum("errors").over(earlier), F.lit(0)),
+            "longest_before": F.coalesce(F.max("longest").over(earlier), F.lit(0)),
+        })
+        .drop("_stretch", "_open")
     )
 
 
+def summary_of(summaries: DataFrame) -> DataFrame:
+    """One row from the slices' summaries: ``num_sessions``, ``total_errors`` and ``max_consecutive_errors``."""
+    return _before_slices(summaries).agg(*[
+        F.coalesce(value, F.lit(0)).cast("bigint").alias(name)
+        for name, value in (("num_sessions", F.sum("n")), ("total_errors", F.sum("errors")),
+                            ("max_consecutive_errors", F.max("longest")))
+    ])
+
+
 def max_consecutive_errors(pairs: DataFrame) -> DataFrame:
     """One row: the longest run of consecutive errors, 0 when there is none."""
-    return error_runs(pairs).agg(
-        F.coalesce(F.max("run_length"), F.lit(0)).cast("bigint").alias("max_consecutive_errors")
-    )
+    return summary_of(slice_summaries(pairs)).select("max_consecutive_errors")
 
 
 def verdict(total: Column, streak: Column, max_total: int, max_streak: int) -> Column:
@@ -98,8 +148,8 @@ def verdict(total: Column, streak: Column, max_total: int, max_streak: int) -> C
 def acceptance_report(pairs: DataFrame, max_total_errors_threshold: int = MAX_TOTAL_ERRORS,
                       max_consecutive_errors_threshold: int = MAX_CONSECUTIVE_ERRORS) -> DataFrame:
     """One row: totals, longest streak, both thresholds and whether the classifier is accepted."""
-    totals = error_totals(pairs).crossJoin(max_consecutive_errors(pairs))
-    return report_from_summary(totals, max_total_errors_threshold, max_consecutive_errors_threshold)
+    return report_from_summary(summary_of(slice_summaries(pairs)), max_total_errors_threshold,
+                               max_consecutive_errors_threshold)
 
 
 def report_from_summary(summary: DataFrame, max_total_errors_threshold: int = MAX_TOTAL_ERRORS,
@@ -116,27 +166,35 @@ def report_from_summary(summary: DataFrame, max_total_errors_threshold: int = MA
     )
 
 
+def _with_earlier(pairs: DataFrame, width: int) -> DataFrame:
+    """Per pair, what its slice holds up to it and what all earlier slices hold."""
+    before = _before_slices(slice_summaries(pairs, width)).select(
+        F.col("slice").alias("_slice"), "n_before", "errors_before", "open_before", "longest_before")
+    return _within_slices(pairs, width).join(before, F.col("slice") == F.col("_slice"))
+
+
+def error_runs(pairs: DataFrame, width: int = SLICE) -> DataFrame:
+    """Every maximal run of consecutive errors: first and last ``seq`` and its length."""
+    # Errors of one run have the same number of correct pairs before them.
+    correct = F.col("n_before") - F.col("errors_before") + F.col("n") - F.col("errors")
+    return _with_earlier(pairs, width).where("error").groupBy(correct.alias("_run")).agg(
+        F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("run_length")
+    ).drop("_run")
+
+
 def evaluation_trajectory(pairs: DataFrame, max_total_errors_threshold: int = MAX_TOTAL_ERRORS,
-                          max_consecutive_errors_threshold: int = MAX_CONSECUTIVE_ERRORS) -> DataFrame:
+                          max_consecutive_errors_threshold: int = MAX_CONSECUTIVE_ERRORS, width: int = SLICE) -> DataFrame:
     """The report as it stood after each arriving pair, one row per buffer row."""
-    flagged = pairs.withColumn("_err", is_error())
-    counted = with_running_counts(flagged, F.col("seq"), [F.col("seq")], {"error": F.col("_err")})
-    # Position of the latest correct row up to this one (-1 before the first).
-    last_ok = with_running_max(
-        counted, F.when(~F.col("_err"), F.col("position")), [F.col("seq")], "_last_ok", default=-1
-    )
-    streak = F.when(F.col("_err"), F.col("position") - F.col("_last_ok")).otherwise(F.lit(0)).cast("bigint")
-    with_streak = last_ok.withColumn("current_streak", streak)
-    best = with_running_max(with_streak, F.col("current_streak"), [F.col("seq")], "max_consecutive_errors", default=0)
-    total = F.col("error_upto").cast("bigint")
-    return best.select(
+    only_errors = F.col("errors") == F.col("n")
+    total = F.col("errors_before") + F.col("errors")
+    longest = F.greatest("longest_before", "best", F.col("open_before") + F.col("prefix"))
+    return _with_earlier(pairs, width).select(
         "seq",
-        (F.col("position") + 1).cast("bigint").alias("num_sessions"),
+        (F.col("n_before") + F.col("n")).alias("num_sessions"),
         total.alias("total_errors"),
-        "current_streak",
-        F.col("max_consecutive_errors").cast("bigint"),
-        verdict(total, F.col("max_consecutive_errors"), max_total_errors_threshold,
-                max_consecutive_errors_threshold).alias("accepted"),
+        (F.col("suffix") + F.when(only_errors, F.col("open_before")).otherwise(0)).alias("current_streak"),
+        longest.alias("max_consecutive_errors"),
+        verdict(total, longest, max_total_errors_threshold, max_consecutive_errors_threshold).alias("accepted"),
     )
 
 
@@ -162,59 +220,3 @@ def errors_by_expert(sessions: DataFrame, expert_labels: DataFrame) -> DataFrame
     return pairs.groupBy("expert_id").agg(
         F.count(F.lit(1)).alias("pairs"), F.count_if(is_error()).alias("errors")
     ).withColumn("error_rate", F.col("errors").cast("double") / F.col("pairs").cast("double"))
-
-
-# Summaries of consecutive slices of the buffer.  A slice is summarised as
-# (n, errors, prefix, suffix, best): its row and error counts, the errors before
-# its first correct row, the errors after its last correct row, and its longest
-# run.  Summaries of adjacent slices combine associatively, so a stream can keep
-# one summary row for everything seen so far and fold in each new batch.
-SUMMARY_FIELDS = ("n", "errors", "prefix", "suffix", "best")
-
-
-def streak_summary(pairs: DataFrame) -> DataFrame:
-    """One summary row of ``pairs`` (a whole slice of the buffer); zeros when empty."""
-    flagged = pairs.select("seq", is_error().alias("_err"))
-    bounds = flagged.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if("_err").alias("errors"),
-        F.min(F.when(~F.col("_err"), F.col("seq"))).alias("_first_ok"),
-        F.max(F.when(~F.col("_err"), F.col("seq"))).alias("_last_ok"),
-    )
-    edges = flagged.crossJoin(F.broadcast(bounds.select("_first_ok", "_last_ok"))).agg(
-        F.count_if(F.coalesce(F.col("seq") < F.col("_first_ok"), F.lit(True))).alias("prefix"),
-        F.count_if(F.coalesce(F.col("seq") > F.col("_last_ok"), F.lit(True))).alias("suffix"),
-    )
-    return bounds.select("n", "errors").crossJoin(edges).crossJoin(max_consecutive_errors(pairs)).select(
-        F.col("n").cast("bigint").alias("n"),
-        F.col("errors").cast("bigint").alias("errors"),
-        F.col("prefix").cast("bigint").alias("prefix"),
-        F.col("suffix").cast("bigint").alias("suffix"),
-        F.col("max_consecutive_errors").cast("bigint").alias("best"),
-    )
-
-
-def combine_summaries(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """The summary of two adjacent slices from their one-row summaries, earlier first."""
-    a = earlier.select(*[F.col(c).alias(f"a_{c}") for c in SUMMARY_FIELDS])
-    b = later.select(*[F.col(c).alias(f"b_{c}") for c in SUMMARY_FIELDS])
-    col = F.col
-    return a.crossJoin(b).select(
-        (col("a_n") + col("b_n")).alias("n"),
-        (col("a_errors") + col("b_errors")).alias("errors"),
-        F.when(col("a_errors") == col("a_n"), col("a_n") + col("b_prefix")).otherwise(col("a_prefix")).alias("prefix"),
-        F.when(col("b_errors") == col("b_n"), col("b_n") + col("a_suffix")).otherwise(col("b_suffix")).alias("suffix"),
-        F.greatest(col("a_best"), col("b_best"), col("a_suffix") + col("b_prefix")).alias("best"),
-    )
-
-
-def report_from_streaks(summary: DataFrame, max_total_errors_threshold: int = MAX_TOTAL_ERRORS,
-                        max_consecutive_errors_threshold: int = MAX_CONSECUTIVE_ERRORS) -> DataFrame:
-    """The acceptance report of a streak summary row."""
-    return report_from_summary(
-        summary.select(
-            F.col("n").alias("num_sessions"), F.col("errors").alias("total_errors"),
-            F.col("best").alias("max_consecutive_errors"),
-        ),
-        max_total_errors_threshold, max_consecutive_errors_threshold,
-    )

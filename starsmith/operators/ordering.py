@@ -1,144 +1,43 @@
-"""Global order without a single task.
+"""Positions in a global order without a single task.
 
-Positions in a table's order (for the 70/15/15 split, the seq of appended rows)
-and running totals in arrival order (error streaks) need every row's place in
-the whole table.  An unpartitioned window would run in one task.  Instead rows
-are put into quantile buckets of the leading order key, each bucket is
-ranked by a window partitioned by bucket, and the per-bucket totals are turned
-into offsets with a prefix sum over the bucket table.  The bucket table holds
-at most ``max_buckets`` rows, so broadcasting it back is safe at any scale.
-
-Bucket ranges are cut at approximate quantiles of the key, so every bucket
-holds about the same number of rows however the key values cluster.
+The rows are range-partitioned on the whole order, so rows with equal leading
+keys are spread as well, and sorted inside each partition.  They are written
+once with their place in the partition; the partitions' row counts then give
+each partition its offset.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Rows a bucket should hold, and the cap on the number of buckets.
-ROWS_PER_BUCKET = 1 << 18
-MAX_BUCKETS = 1 << 15
-
-BUCKET = "_bucket"
-
-
-def bucket_edges(df: DataFrame, key: Column, rows_per_bucket: int = ROWS_PER_BUCKET,
-                 max_buckets: int = MAX_BUCKETS) -> tuple[int, list[float]]:
-    """Row count and the inner bucket edges of ``key`` (approximate quantiles).
-
-    Buckets hold about equally many rows whatever the distribution of the key,
-    so a cluster of keys cannot crowd one task.  Both passes read only the key
-    column.  At most ``max_buckets - 1`` edges reach the driver.
-    """
-    keys = df.select(key.cast("long").alias("_key"))
-    n = keys.count()
-    buckets = min(max_buckets, max(1, math.ceil(n / rows_per_bucket)))
-    if buckets == 1:
-        return n, []
-    probs = [i / buckets for i in range(1, buckets)]
-    accuracy = max(10000, 4 * buckets)
-    edges = keys.agg(F.percentile_approx("_key", probs, accuracy).alias("_e")).first()["_e"]
-    return n, sorted({float(e) for e in edges if e is not None})
-
-
-def add_bucket(
-    df: DataFrame,
-    key: Column,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
-) -> DataFrame:
-    """``df`` with ``_bucket`` (a range of ``key``) and the row count ``_n``.
-
-    ``key`` must be numeric and must not decrease along the order, so that
-    buckets follow the order.  Bucket ranges are cut at approximate quantiles
-    of the key (``bucket_edges``), and each row is placed by a binary search
-    over the edges.  Equal keys always share a bucket.
-    """
-    n, edges = bucket_edges(df, key, rows_per_bucket, max_buckets)
-    keyed = df.withColumn("_key", key.cast("double"))
-    if edges:
-        splits = [float("-inf"), *edges, float("inf")]
-        keyed = Bucketizer(splits=splits, inputCol="_key", outputCol="_bucket_d", handleInvalid="keep").transform(keyed)
-        keyed = keyed.withColumn(BUCKET, F.col("_bucket_d").cast("long")).drop("_bucket_d")
-    else:
-        keyed = keyed.withColumn(BUCKET, F.lit(0).cast("long"))
-    return keyed.withColumn("_n", F.lit(n).cast("long")).drop("_key")
-
-
-def _prefix(bucket_table: DataFrame, sums: Sequence[str]) -> DataFrame:
-    """Per bucket, the totals of all earlier buckets (``<name>_before``)."""
-    earlier = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    return bucket_table.select(
-        BUCKET,
-        *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).cast("long").alias(f"{c}_before") for c in sums],
-    )
-
+from starsmith.session import run_folder
 
-def with_running_counts(
-    df: DataFrame,
-    key: Column,
-    order: Sequence[Column | str],
-    flags: dict[str, Column] | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
-) -> DataFrame:
-    """Add ``position`` (0-based rank in ``order``), ``_n`` and running flag counts.
-
-    ``order`` must give a total order whose leading column is ``key``.  For each
-    name in ``flags`` the output has ``<name>_upto``, the number of rows up to
-    and including this one where the flag is true.
-    """
-    flags = flags or {}
-    b = add_bucket(df, key, rows_per_bucket, max_buckets)
-    for name, flag in flags.items():
-        b = b.withColumn(f"_f_{name}", F.when(flag, 1).otherwise(0))
-    in_bucket = Window.partitionBy(BUCKET).orderBy(*order)
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = b.withColumn("_local_pos", F.row_number().over(in_bucket) - 1)
-    for name in flags:
-        local = local.withColumn(f"_local_{name}", F.sum(f"_f_{name}").over(running))
-    per_bucket = b.groupBy(BUCKET).agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.sum(f"_f_{name}").alias(f"_cnt_{name}") for name in flags]
-    )
-    offsets = _prefix(per_bucket, ["_rows", *[f"_cnt_{n}" for n in flags]])
-    out = local.join(F.broadcast(offsets), BUCKET).withColumn(
-        "position", F.col("_rows_before") + F.col("_local_pos")
-    )
-    for name in flags:
-        out = out.withColumn(f"{name}_upto", F.col(f"_cnt_{name}_before") + F.col(f"_local_{name}"))
-    drop = ["_local_pos", "_rows_before", *[c for n in flags for c in (f"_f_{n}", f"_local_{n}", f"_cnt_{n}_before")]]
-    return out.drop(*drop)
+# monotonically_increasing_id keeps a row's place in its partition in the low bits.
+PLACE_BITS = 33
 
 
-def with_running_max(
-    df: DataFrame,
-    value: Column,
-    order: Sequence[Column | str],
-    name: str,
-    default: int | float | None = None,
-) -> DataFrame:
-    """Add ``name``: the greatest ``value`` over this row and all earlier rows.
+def with_positions(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """``df`` with ``position``, each row's 0-based rank in ``order``, and ``total``, the number of rows.
 
-    ``df`` must carry the ``_bucket`` column of ``with_running_counts`` (or
-    ``add_bucket``); nulls are skipped and ``default`` fills a row with no
-    earlier value.
+    Rows that are equal in ``order`` get different positions in any order.
     """
-    staged = df.withColumn("_v", value)
-    running = Window.partitionBy(BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = staged.withColumn("_local_max", F.max("_v").over(running))
-    per_bucket = staged.groupBy(BUCKET).agg(F.max("_v").alias("_bucket_max"))
-    earlier = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    before = per_bucket.select(BUCKET, F.max("_bucket_max").over(earlier).alias("_max_before"))
-    out = local.join(F.broadcast(before), BUCKET).withColumn(
-        name, F.greatest(F.col("_local_max"), F.col("_max_before"))
+    spark = df.sparkSession
+    path = run_folder(spark, "ordered")
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
+    ordered.write.parquet(path)
+    part = F.shiftright("_id", PLACE_BITS)
+    rows = spark.read.schema(ordered.schema).parquet(path).withColumn("_part", part)
+    # One row for each written partition.
+    sizes = rows.groupBy("_part").count()
+    offsets = sizes.select(
+        F.col("_part").alias("_sized"),
+        (F.sum("count").over(Window.orderBy("_part")) - F.col("count")).alias("_before"),
+        F.sum("count").over(Window.partitionBy()).alias("total"),
     )
-    if default is not None:
-        out = out.withColumn(name, F.coalesce(F.col(name), F.lit(default)))
-    return out.drop("_v", "_local_max", "_max_before")
+    place = F.col("_id") - F.shiftleft("_part", PLACE_BITS)
+    return rows.join(F.broadcast(offsets), F.col("_part") == F.col("_sized")).select(
+        *df.columns, (F.col("_before") + place).alias("position"), "total")

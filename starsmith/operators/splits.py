@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsmith.functions.numeric import band
-from starsmith.operators.ordering import with_running_counts
+from starsmith.operators.ordering import with_positions
 
 SPLITS = ("training", "validation", "test")
 # Columns of the labelled learning sets, in order.
@@ -38,23 +38,10 @@ def split_of(position: Column, n: Column, training: float = TRAINING_FRACTION,
     )
 
 
-def with_split(history: DataFrame, order_key: str = "seq", training: float = TRAINING_FRACTION,
-               validation_end: float = VALIDATION_END_FRACTION) -> DataFrame:
-    """The history with ``position`` (0-based rank in ``order_key``) and ``split``."""
-    ranked = with_running_counts(history, F.col(order_key), [F.col(order_key)])
-    return ranked.withColumn(
-        "split", split_of(F.col("position"), F.col("_n"), training, validation_end)
-    ).drop("_n", "_bucket")
-
-
-def with_positions(history: DataFrame, order_key: str = "seq") -> DataFrame:
-    """The history with ``position``, each row's 0-based rank in ``order_key`` order."""
-    return with_running_counts(history, F.col(order_key), [F.col(order_key)]).drop("_n", "_bucket")
-
-
 def split_learning_sets(history: DataFrame) -> DataFrame:
     """``seq``, learning set and position of every history row."""
-    return with_split(history).select("seq", "split", "position")
+    ranked = with_positions(history.select("seq"), ["seq"])
+    return ranked.select("seq", split_of(F.col("position"), F.col("total")).alias("split"), "position")
 
 
 def key_at(history: DataFrame, position: int, n: int, key: str = "seq", rows: int = SORTED_ROWS) -> int:
@@ -74,8 +61,8 @@ def key_at(history: DataFrame, position: int, n: int, key: str = "seq", rows: in
     return keys.orderBy("key").offset(position).limit(1).first()["key"]
 
 
-def labeled_learning_sets(history: DataFrame) -> DataFrame:
-    """Every history row with its learning set, features and star class.
+def with_split(history: DataFrame) -> DataFrame:
+    """The history with each row's learning set in ``split``.
 
     Only the two keys where the sets are cut are looked up, so the rows are
     labelled where they are read and never shuffled.
@@ -85,7 +72,12 @@ def labeled_learning_sets(history: DataFrame) -> DataFrame:
     for name, fraction in (("validation", VALIDATION_END_FRACTION), ("training", TRAINING_FRACTION)):
         if n:
             split = F.when(F.col("seq") < key_at(history, math.floor(n * fraction), n), name).otherwise(split)
-    return history.withColumn("split", split).withColumn("stars", band("skill_overall")).select(*LEARNING_SET_COLUMNS)
+    return history.withColumn("split", split)
+
+
+def labeled_learning_sets(history: DataFrame) -> DataFrame:
+    """Every history row with its learning set, features and star class."""
+    return with_split(history).withColumn("stars", band("skill_overall")).select(*LEARNING_SET_COLUMNS)
 
 
 def sizes_of(history: DataFrame) -> DataFrame:

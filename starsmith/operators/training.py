@@ -16,12 +16,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsmith.functions.numeric import zero_fill
+from starsmith.operators.splits import SPLITS
 from starsmith.sources.schemas import FEATURE_NAMES
 
 DEFAULT_EPOCHS = 10
@@ -168,6 +169,42 @@ def test_model(spark: SparkSession, learning_sets: DataFrame, model: PipelineMod
     )
 
 
+# Tree depths compared when learning the experts' labels.
+DEPTHS = (4, 8)
+
+
+def learn_expert_labels(examples: DataFrame, seed: int = DEFAULT_SEED) -> tuple[DataFrame, PipelineModel]:
+    """Fit a forest that predicts ``expert_label`` from the features; returns a one-row report and the model.
+
+    ``examples`` has ``split``, the features, ``expert_label`` and ``classifier_label``.
+    The depth with the lowest validation error wins.  The report compares the test
+    errors of the rating formula, of always giving the most frequent training label,
+    and of the model.
+    """
+    rows = examples.select("split", "expert_label", "classifier_label", *[zero_fill(c).alias(c) for c in FEATURE_NAMES])
+    training, validation, test = (rows.where(F.col("split") == s) for s in SPLITS)
+    _require_rows(training, "training")
+    _require_rows(test, "test")
+
+    def error(label: Column) -> Column:
+        return F.coalesce(F.avg((label != F.col("expert_label")).cast("double")), F.lit(0.0))
+
+    tried = []
+    for depth in DEPTHS:
+        model = Pipeline(stages=[
+            VectorAssembler(inputCols=list(FEATURE_NAMES), outputCol="_features"),
+            RandomForestClassifier(featuresCol="_features", labelCol="expert_label", maxDepth=depth, seed=seed),
+        ]).fit(training)
+        tried.append((model.transform(validation).agg(error(F.col("prediction"))).first()[0], depth, model))
+    model = min(tried, key=lambda t: t[:2])[2]
+    most = training.groupBy("expert_label").count().orderBy(F.desc("count"), "expert_label").first()["expert_label"]
+    sizes = rows.agg(*[F.count_if(F.col("split") == s).alias(f"num_{s}_samples") for s in SPLITS])
+    errors_of = model.transform(test).agg(
+        error(F.col("classifier_label")).alias("formula_error"), error(F.lit(most)).alias("majority_error"),
+        error(F.col("prediction")).alias("model_error"))
+    return sizes.crossJoin(errors_of), model
+
+
 def save_model(model: PipelineModel, path: str) -> str:
     model.write().overwrite().save(path)
     return path

@@ -61,8 +61,7 @@ def run_all_stages(spark: SparkSession, football: DataFrame, medical: DataFrame,
     history_path, buffer_path = f"{out}/history", f"{out}/evaluation_buffer"
     # New sessions join the history in player order.
     history = hist.append(
-        spark, history_path, schemas.SESSION_STORE, sessions,
-        F.col("player_id"), [F.col("player_id")], stamp_column="stored_at", base=session_store,
+        spark, history_path, schemas.SESSION_STORE, sessions, ["player_id"], stamp_column="stored_at", base=session_store,
     )
     learning_sets = stages.segregate(spark, history, f"{out}/segregation")
     dev = stages.develop(spark, learning_sets, f"{out}/development")

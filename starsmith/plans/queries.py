@@ -15,7 +15,7 @@ from starsmith.operators import evaluation, features, history, merge, messages,
 from starsmith.plans import pipeline, stages
 from starsmith.session import run_folder
 from starsmith.sources import history as hist
-from starsmith.sources import json_io, schemas, streams, tables
+from starsmith.sources import csv, json_io, schemas, streams, tables
 from starsmith.streaming import jobs as sj
 
 FOOTBALL_INPUTS = ("player_id", "src_ord", *features.SKILL_INPUTS)
@@ -72,6 +72,11 @@ def scan_social(spark: SparkSession, d: str) -> DataFrame:
     return _sources(spark, d)[2]
 
 
+def scan_football_csv(spark: SparkSession, d: str) -> DataFrame:
+    """Every football record of the delivered CSV files, in file order."""
+    return csv.parse_sources(tables.load(spark, d, "source_files"))[0]
+
+
 def latest_per_player(spark: SparkSession, d: str) -> DataFrame:
     """Per source and player: the winning (greatest) src_ord and the rows seen."""
     return merge.latest_per_player(*_keys(spark, d))
@@ -189,8 +194,7 @@ def append_sessions(spark: SparkSession, d: str) -> DataFrame:
     raw = messages.ingest_messages(_messages(spark, d))
     prepared = messages.prepare_sessions(raw, keep=("created_at",)).withColumnRenamed("created_at", "received_at")
     folder = run_folder(spark, "append_sessions")
-    return stages.append_sessions(spark, f"{folder}/history", prepared, base_history=_history(spark, d),
-                                  staging=f"{folder}/prepared_sessions")
+    return stages.append_sessions(spark, f"{folder}/history", prepared, base_history=_history(spark, d))
 
 
 # History reports.
@@ -383,12 +387,10 @@ def build_label_pairs(spark: SparkSession, d: str) -> DataFrame:
 
 def append_label_pairs(spark: SparkSession, d: str) -> DataFrame:
     """The evaluation buffer after appending the new label pairs."""
-    folder = run_folder(spark, "append_label_pairs")
-    path = f"{folder}/buffer"
-    pairs = stages.write_table(evaluation.build_label_pairs(_history(spark, d), _labels(spark, d)),
-                               f"{folder}/new_pairs").withColumnRenamed("seq", "_history_seq")
-    return hist.append(spark, path, schemas.LABEL_BUFFER, pairs, F.col("_history_seq"), [F.col("_history_seq")],
-                       stamp_column="buffered_at", base=_buffer(spark, d))
+    path = f"{run_folder(spark, 'append_label_pairs')}/buffer"
+    pairs = build_label_pairs(spark, d).withColumnRenamed("seq", "_history_seq")
+    return hist.append(spark, path, schemas.LABEL_BUFFER, pairs, ["_history_seq"], stamp_column="buffered_at",
+                       base=_buffer(spark, d))
 
 
 def expert_label_conflicts(spark: SparkSession, d: str) -> DataFrame:
@@ -443,6 +445,30 @@ def evaluate_predictions(spark: SparkSession, d: str) -> DataFrame:
                            base_buffer=_buffer(spark, d))
 
 
+def evaluate_player_ratings(spark: SparkSession, d: str) -> DataFrame:
+    """Every player's rating against the latest expert label (pairs and report written); returns the pairs."""
+    folder = run_folder(spark, "evaluate_player_ratings")
+    rated = pipeline.rate_players(_merged_inputs(spark, d))
+    pairs = stages.write_table(evaluation.rate_against_experts(rated, _labels(spark, d)), f"{folder}/label_pairs")
+    report = evaluation.error_totals(pairs).withColumn(
+        "error_rate", F.try_divide(F.col("total_errors").cast("double"), F.col("num_sessions"))).withColumnRenamed(
+        "num_sessions", "num_players")
+    json_io.write_json(report, f"{folder}/evaluation_report")
+    return pairs
+
+
+def learn_expert_labels(spark: SparkSession, d: str) -> DataFrame:
+    """Learns the experts' labels from session features (model saved); returns the errors it is measured by."""
+    folder = run_folder(spark, "learn_expert_labels")
+    labels = evaluation.expert_label_per_session(_labels(spark, d))
+    examples = _history(spark, d).join(labels, "session_id").select(
+        "seq", *schemas.FEATURE_NAMES, "expert_label", scoring.predicted_stars().alias("classifier_label"))
+    examples = stages.write_table(examples, f"{folder}/examples")
+    report, model = training.learn_expert_labels(splits.with_split(examples))
+    training.save_model(model, f"{folder}/model")
+    return report
+
+
 def run_all_stages(spark: SparkSession, d: str) -> DataFrame:
     """Runs all seven stages over all players as one batch job; returns the predictions."""
     return pipeline.run_all_stages(
@@ -454,6 +480,14 @@ def run_all_stages(spark: SparkSession, d: str) -> DataFrame:
 # Streaming jobs: each reads its table as a stream, runs until everything
 # available is processed and returns the job's output read back.
 
+# Bytes of files that one micro-batch takes; later batches take the rest.
+BATCH_BYTES = 100 << 30
+
+
+def _stream(spark: SparkSession, d: str, table: str) -> DataFrame:
+    return streams.stream_table(spark, d, table, max_bytes_per_trigger=BATCH_BYTES)
+
+
 def _stream_run(spark: SparkSession, job: str) -> tuple[str, str]:
     folder = run_folder(spark, job)
     return f"{folder}/out", f"{folder}/checkpoint"
@@ -462,42 +496,42 @@ def _stream_run(spark: SparkSession, job: str) -> tuple[str, str]:
 def stream_ingest_messages(spark: SparkSession, d: str) -> DataFrame:
     """Ingests the message table as a stream; returns the raw session ids written."""
     out, ckpt = _stream_run(spark, "stream_ingest_messages")
-    sj.ingest_stream(spark, streams.stream_table(spark, d, "player_messages"), out, ckpt)
+    sj.ingest_stream(spark, _stream(spark, d, "player_messages"), out, ckpt)
     return sj.read_raw_sessions(spark, out).select("msg_id", "session_id", "player_id", "created_at")
 
 
 def stream_prepare_sessions(spark: SparkSession, d: str) -> DataFrame:
     """Prepares sessions from the message stream and appends them to a history."""
     out, ckpt = _stream_run(spark, "stream_prepare_sessions")
-    sj.prepare_stream(spark, streams.stream_table(spark, d, "player_messages"), out, ckpt)
+    sj.prepare_stream(spark, _stream(spark, d, "player_messages"), out, ckpt)
     return sj.read_prepared(spark, out)
 
 
 def stream_predictions(spark: SparkSession, d: str) -> DataFrame:
     """Scores every accepted message of the message stream."""
     out, ckpt = _stream_run(spark, "stream_predictions")
-    sj.predict_stream(spark, streams.stream_table(spark, d, "player_messages"), _model(spark, d), out, ckpt)
+    sj.predict_stream(spark, _stream(spark, d, "player_messages"), _model(spark, d), out, ckpt)
     return sj.read_predictions(spark, out)
 
 
 def stream_segregation(spark: SparkSession, d: str) -> DataFrame:
     """Segregates the history read as a stream; returns the final split."""
     out, ckpt = _stream_run(spark, "stream_segregation")
-    sj.segregation_stream(spark, streams.stream_table(spark, d, "session_store"), out, ckpt)
+    sj.segregation_stream(spark, _stream(spark, d, "session_store"), out, ckpt)
     return sj.read_learning_sets(spark, out).select("seq", "split")
 
 
 def stream_evaluation(spark: SparkSession, d: str) -> DataFrame:
     """Evaluates the buffer read as a stream; returns the final report."""
     out, ckpt = _stream_run(spark, "stream_evaluation")
-    sj.evaluation_stream(spark, streams.stream_table(spark, d, "label_buffer"), out, ckpt)
+    sj.evaluation_stream(spark, _stream(spark, d, "label_buffer"), out, ckpt)
     return sj.read_evaluation_report(spark, out)
 
 
 def stream_label_pairs(spark: SparkSession, d: str) -> DataFrame:
     """Pairs the history read as a stream with expert labels."""
     out, ckpt = _stream_run(spark, "stream_label_pairs")
-    sj.label_pairs_stream(spark, streams.stream_table(spark, d, "session_store"), _labels(spark, d), out, ckpt)
+    sj.label_pairs_stream(spark, _stream(spark, d, "session_store"), _labels(spark, d), out, ckpt)
     return sj.read_label_pairs(spark, out)
 
 
@@ -505,7 +539,14 @@ def upsert_player_records(spark: SparkSession, d: str) -> DataFrame:
     """Upserts the three sources into the player table as a stream; returns its src_ords."""
     out, ckpt = _stream_run(spark, "upsert_player_records")
     sj.upsert_stream(
-        spark, *[streams.stream_table(spark, d, t) for t in ("football_players", "medical_records", "social_stats")],
+        spark, *[_stream(spark, d, t) for t in ("football_players", "medical_records", "social_stats")],
         out, ckpt,
     )
     return sj.read_players(spark, out).select("player_id", "football_src_ord", "medical_src_ord", "social_src_ord")
+
+
+def stream_upsert_latency(spark: SparkSession, d: str) -> DataFrame:
+    """Upserts delivered CSV files as a stream; returns how far behind each file left the player table."""
+    out, ckpt = _stream_run(spark, "stream_upsert_latency")
+    sj.upsert_files_stream(spark, _stream(spark, d, "source_files"), out, ckpt)
+    return sj.upsert_latency(tables.load(spark, d, "source_files"), sj.read_players(spark, out))

@@ -402,3 +402,13 @@ STREAM_PREDICTIONS = f"""WITH {_ACCEPTED}, {_INPUTS}, {_PREPARED}, {_SELECTED}
 SELECT p.msg_id, p.player_id, p.session_id, s.model_name, {_r2(_clamped())} AS predicted_overall_score,
        {_band(_clamped())}::INTEGER AS predicted_stars
 FROM prepared p, selected s"""
+
+EVALUATE_PLAYER_RATINGS = f"""
+with rated as ({RATE_ALL_PLAYERS}),
+latest as (
+    select player_id, arg_max(expert_label, (labeled_at, label_id)) as expert_label
+    from expert_labels where expert_label is not null group by player_id
+)
+select player_id, expert_label, predicted_stars as classifier_label, expert_label <> predicted_stars as is_error
+from rated join latest using (player_id)
+"""

@@ -17,7 +17,6 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 from starsmith.operators import evaluation, messages, quality, scoring, splits, training
 from starsmith.sources import history as hist
 from starsmith.sources import schemas
-from starsmith.functions.time import wall_clock_micros
 from starsmith.session import checkpoint_dir
 from starsmith.sources.json_io import write_json
 
@@ -153,12 +152,9 @@ def evaluate(spark: SparkSession, buffer_path: str, sessions: DataFrame, expert_
     After ``history.clear`` on the buffer, the report covers only the pairs
     appended since.
     """
-    # The new pairs are read by several passes of the numbering; write them once.
-    pairs = write_table(evaluation.build_label_pairs(sessions, expert_labels), f"{out}/new_pairs")
-    buffer = hist.append(
-        spark, buffer_path, schemas.LABEL_BUFFER, pairs.withColumnRenamed("seq", "_history_seq"),
-        F.col("_history_seq"), [F.col("_history_seq")], stamp_column="buffered_at", base=base_buffer,
-    )
+    pairs = evaluation.build_label_pairs(sessions, expert_labels).withColumnRenamed("seq", "_history_seq")
+    buffer = hist.append(spark, buffer_path, schemas.LABEL_BUFFER, pairs, ["_history_seq"],
+                         stamp_column="buffered_at", base=base_buffer)
     buffer = hist.in_window(spark, buffer_path, buffer)
     report = evaluation.acceptance_report(buffer, max_total_errors_threshold, max_consecutive_errors_threshold)
     write_json(report, f"{out}/evaluation_report")
@@ -169,19 +165,10 @@ def evaluate(spark: SparkSession, buffer_path: str, sessions: DataFrame, expert_
 
 
 def append_sessions(spark: SparkSession, history_path: str, prepared: DataFrame,
-                    received_at: str = "received_at", base_history: DataFrame | None = None,
-                    staging: str | None = None) -> DataFrame:
+                    received_at: str = "received_at", base_history: DataFrame | None = None) -> DataFrame:
     """Append prepared sessions to the history in receive-time, then message-id order.
 
     ``base_history`` is an earlier, read-only part of the history kept elsewhere.
-    Numbering the new rows reads them more than once, so with ``staging`` they
-    are first written there and every later pass reads the written table
-    instead of recomputing them from their sources.
     """
-    if staging is not None:
-        prepared = write_table(prepared, staging)
-    order_key = wall_clock_micros(F.col(received_at))
-    return hist.append(
-        spark, history_path, schemas.SESSION_STORE, prepared,
-        order_key, [order_key, F.col("msg_id")], stamp_column="stored_at", base=base_history,
-    )
+    return hist.append(spark, history_path, schemas.SESSION_STORE, prepared, [received_at, "msg_id"],
+                       stamp_column="stored_at", base=base_history)

@@ -2,18 +2,23 @@
 
 Cells are read as text and cast by column name, never by position, so reordered
 or extra columns do no harm.  The usual missing-value tokens read as null, and
-integers written as ``28.0`` read as 28.  Row order in the file is kept as
-``src_ord`` so that a later row of a player can win over an earlier one.
+integers written as ``28.0`` read as 28; any other text in a number column fails
+the job.  Row order in the file is kept as ``src_ord`` so that a later row of a
+player can win over an earlier one.
+
+``read_source_csv`` reads files from a folder, ``parse_source_csv`` a table that
+holds the text of one file per row.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 from pyspark.sql.window import Window
 
 from starsmith.sources import schemas
+from starsmith.sources.tables import require_not_null
 
 # Cell texts that mean "no value" (the defaults of the common CSV readers).
 MISSING_TOKENS = (
@@ -26,14 +31,64 @@ SOCIAL_HEADER = {"id_player": "player_id", "numberOfLikes": "number_of_likes",
                  "numberOfFollowers": "number_of_followers"}
 
 
-def _cell(name: str, kind) -> Column:
-    text = F.col(f"`{name}`")
-    missing = text.isNull() | text.isin(*MISSING_TOKENS)
-    if isinstance(kind, LongType):
-        value = F.coalesce(text.try_cast("bigint"), text.try_cast("double").cast("bigint"))
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+# A record is any text up to a line end outside quotes; a cell is any text up to a comma outside quotes.
+RECORD = r'(?:[^"\n]++|"[^"]*+")++'
+CELL = r',((?:[^",]++|"[^"]*+")*+)'
+# File number and record number share src_ord.
+RECORD_BITS = 32
+
+
+def _cell(text: Column, name: str, kind) -> Column:
+    if isinstance(kind, StringType):
+        value = text
     else:
-        value = text.try_cast(kind)
-    return F.when(missing, F.lit(None).cast(kind)).otherwise(value)
+        wrong = F.raise_error(F.concat(F.lit(f"{name} is no number: "), text)).cast(kind)
+        value = text.try_cast("double")
+        if isinstance(kind, LongType):
+            value = F.coalesce(text.try_cast("bigint"), F.when(value == F.floor(value), value.cast("bigint")))
+        value = F.when(text.rlike(NUMBER) & value.isNotNull(), value).otherwise(wrong)
+    return F.when(text.isNull() | text.isin(*MISSING_TOKENS), F.lit(None).cast(kind)).otherwise(value)
+
+
+def _typed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """``rows`` of text cells and ``src_ord`` as ``schema``; a missing player_id fails."""
+    cells = rows.select(*[F.col("src_ord") if f.name == "src_ord" else _cell(F.col(f.name), f.name, f.dataType).alias(f.name)
+                          for f in schema.fields])
+    return cells.select(*[require_not_null(c, "CSV source") if c == "player_id" else F.col(c) for c in cells.columns])
+
+
+def parse_source_csv(files: DataFrame, schema: StructType, rename: dict[str, str] | None = None) -> DataFrame:
+    """The records of ``files`` (``file_id`` and ``content``, a headed CSV file each) in ``schema``.
+
+    ``src_ord`` grows with ``file_id``, then with the record's place in its file.
+    Every file's own header names its cells, and cells missing at a record's end are
+    null.  A record with more cells than its header, or a header without a needed
+    column, fails the job.
+    """
+    names = {name: name for name in schema.fieldNames() if name != "src_ord"}
+    names.update({new: old for old, new in (rename or {}).items() if new in names})
+
+    def cells(record: Column) -> Column:
+        found = F.regexp_extract_all(F.concat(F.lit(","), F.regexp_replace(record, r"\r\z", "")), F.lit(CELL), F.lit(1))
+        return F.transform(found, lambda c: F.when(
+            c.startswith('"'), F.replace(c.substr(F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"'))).otherwise(c))
+
+    records = files.select("file_id", F.regexp_extract_all("content", F.lit(RECORD), F.lit(0)).alias("records"))
+    rows = (
+        records.select("file_id", cells(F.get("records", F.lit(0))).alias("header"), F.posexplode("records"))
+        .where("pos > 0").withColumn("cells", cells(F.col("col")))
+    )
+    too_long = F.size("cells") > F.size("header")
+
+    def named(name: str) -> Column:
+        place = F.array_position("header", name)
+        return (F.when(too_long, F.raise_error(F.lit("a CSV record has more cells than its header")).cast("string"))
+                .when(place == 0, F.raise_error(F.lit(f"a CSV file lacks the column {name}")).cast("string"))
+                .otherwise(F.get("cells", (place - 1).cast("int"))))
+
+    order = F.shiftleft("file_id", RECORD_BITS) + F.col("pos")
+    return _typed(rows.select(order.alias("src_ord"), *[named(old).alias(new) for new, old in names.items()]), schema)
 
 
 def file_positions(rows: DataFrame) -> DataFrame:
@@ -61,10 +116,11 @@ def read_source_csv(spark: SparkSession, path: str, schema: StructType, rename:
     """Read a headed CSV source into ``schema`` by column name, adding ``src_ord``.
 
     ``src_ord`` orders rows as they appear in the input: file path, then the
-    split's start, then the row's id within the split.
+    split's start, then the row's id within the split.  As quoted cells may hold
+    line breaks, each file is read by one task, record by record.
     """
     raw = spark.read.option("header", True).option("inferSchema", False).option(
-        "mode", "FAILFAST").csv(path)
+        "escape", '"').option("multiLine", True).csv(path)
     rename = rename or {}
     for old, new in rename.items():
         if old in raw.columns:
@@ -79,18 +135,7 @@ def read_source_csv(spark: SparkSession, path: str, schema: StructType, rename:
         F.monotonically_increasing_id().alias("_row"),
         *[F.col(f"`{f.name}`") for f in fields],
     )
-    src_ord = file_positions(ordered)
-    out = src_ord.select(
-        *[
-            (F.col("src_ord") if f.name == "src_ord" else _cell(f.name, f.dataType).alias(f.name))
-            for f in schema.fields
-        ]
-    )
-    return out.select(
-        F.when(F.col("player_id").isNull(), F.raise_error(F.lit(f"{path}: player_id is missing")))
-        .otherwise(F.col("player_id")).alias("player_id"),
-        *[c for c in schema.fieldNames() if c != "player_id"],
-    )
+    return _typed(file_positions(ordered), schema)
 
 
 def read_football_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -103,3 +148,15 @@ def read_medical_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_social_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_source_csv(spark, path, schemas.SOCIAL, SOCIAL_HEADER)
+
+
+def record_count(content: str) -> Column:
+    """The number of records in the text of a headed CSV file."""
+    return F.greatest(F.size(F.regexp_extract_all(content, F.lit(RECORD), F.lit(0))) - 1, F.lit(0)).cast("bigint")
+
+
+def parse_sources(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The football, medical and social records of delivered files (``source_files`` rows)."""
+    return (parse_source_csv(files.where("source = 'football'"), schemas.FOOTBALL),
+            parse_source_csv(files.where("source = 'medical'"), schemas.MEDICAL),
+            parse_source_csv(files.where("source = 'social'"), schemas.SOCIAL, SOCIAL_HEADER))

@@ -3,7 +3,7 @@
 A history is a Parquet folder that only ever grows.  Each append assigns the new
 rows unique ``seq`` values above every stored one, in the order the caller
 gives, and writes them in ``append`` mode: stored files are never rewritten.
-Positions of the new rows come from the bucketed ranking in ``ordering``, so an
+The new rows are range-partitioned on that order (see ``ordering``), so an
 append never sorts in one task.
 
 A missing folder reads as an empty history of the declared schema.
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starsmith.operators.ordering import with_running_counts
+from starsmith.operators.ordering import with_positions
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -34,21 +34,13 @@ def read_history(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def number_rows(new_rows: DataFrame, after: Column, order_key: Column, order: Sequence[Column]) -> DataFrame:
-    """``new_rows`` with ``seq`` = ``after`` + 1 + its 0-based position in ``order``.
-
-    ``order_key`` is the numeric leading key of ``order``; ``after`` is a column
-    (typically from a one-row frame of the stored maximum).
-    """
-    ranked = with_running_counts(new_rows, order_key, order)
-    return ranked.withColumn("seq", (after + F.lit(1) + F.col("position")).cast("bigint")).drop(
-        "position", "_n", "_bucket"
-    )
+def number_rows(new_rows: DataFrame, after: int, order: Sequence[Column | str]) -> DataFrame:
+    """``new_rows`` with ``seq`` values that follow ``after`` in the given order."""
+    return with_positions(new_rows, order).withColumn("seq", F.col("position") + F.lit(after + 1)).drop("position", "total")
 
 
-def append(spark: SparkSession, path: str, schema: StructType, new_rows: DataFrame,
-           order_key: Column, order: Sequence[Column], stamp_column: str | None = None,
-           base: DataFrame | None = None) -> DataFrame:
+def append(spark: SparkSession, path: str, schema: StructType, new_rows: DataFrame, order: Sequence[Column | str],
+           stamp_column: str | None = None, base: DataFrame | None = None) -> DataFrame:
     """Append ``new_rows`` to the history at ``path`` with fresh ``seq`` values.
 
     ``stamp_column`` (for example ``stored_at``) is set to the time of the
@@ -60,8 +52,8 @@ def append(spark: SparkSession, path: str, schema: StructType, new_rows: DataFra
     stored = read_history(spark, path, schema)
     if base is not None:
         stored = base.select(*schema.fieldNames()).unionByName(stored)
-    top = stored.agg(F.coalesce(F.max("seq"), F.lit(-1)).cast("bigint").alias("_after"))
-    numbered = number_rows(new_rows.crossJoin(F.broadcast(top)), F.col("_after"), order_key, order)
+    top = stored.agg(F.coalesce(F.max("seq"), F.lit(-1))).first()[0]
+    numbered = number_rows(new_rows, top, order)
     if stamp_column:
         numbered = numbered.withColumn(stamp_column, F.localtimestamp())
     numbered.select(*schema.fieldNames()).write.mode("append").parquet(path)

@@ -110,6 +110,9 @@ EXPERT_LABELS = _struct(
     "labeled_at timestamp_ntz"
 )
 
+# Sources delivered as CSV files, one row with the text of each file.
+SOURCE_FILES = _struct("file_id bigint, source string, content string")
+
 LABEL_BUFFER = _struct(
     "seq bigint, player_id bigint, session_id string, expert_label int, classifier_label int, "
     "buffered_at timestamp_ntz"
@@ -144,6 +147,7 @@ TABLES = {
     "expert_labels": EXPERT_LABELS,
     "label_buffer": LABEL_BUFFER,
     "candidate_runs": CANDIDATE_RUNS,
+    "source_files": SOURCE_FILES,
 }
 
 __all__ = [

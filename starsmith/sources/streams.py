@@ -23,7 +23,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None,
-                 max_bytes_per_trigger: str | None = None) -> DataFrame:
+                 max_bytes_per_trigger: int | None = None) -> DataFrame:
     """The table ``name`` of ``tables_dir`` as a streaming frame of its declared schema.
 
     ``max_files_per_trigger`` and ``max_bytes_per_trigger`` bound the size of a

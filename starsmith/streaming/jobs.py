@@ -20,15 +20,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starsmith.functions.numeric import band
-from starsmith.functions.time import wall_clock_micros
 from starsmith.operators import evaluation, merge, messages, quality, scoring, splits
 from starsmith.plans import stages
-from starsmith.session import checkpoint_dir
+from starsmith.sources import csv
 from starsmith.sources import history as hist
 from starsmith.sources import schemas
 from starsmith.sources.json_io import write_json
@@ -122,17 +120,11 @@ def _append_history(spark: SparkSession, prepared: DataFrame, batch_id: int, out
     """
     top_schema = schemas._struct("top bigint")
     before = sinks.previous_row(spark, f"{out}/{HISTORY_TOP}", top_schema, batch_id, {"top": F.lit(-1).cast("bigint")})
-    order_key = wall_clock_micros(F.col("created_at"))
-    numbered = hist.number_rows(
-        prepared.crossJoin(F.broadcast(before.select(F.col("top").alias("_after")))),
-        F.col("_after"), order_key, [order_key, F.col("msg_id")],
-    ).withColumn("stored_at", F.localtimestamp())
-    rows = numbered.select(*schemas.SESSION_STORE.fieldNames()).persist()
-    sinks.write_batch(rows, f"{out}/{HISTORY}", batch_id)
-    new_top = rows.agg(F.max("seq").alias("_t")).crossJoin(before).select(
-        F.coalesce(F.col("_t"), F.col("top")).alias("top"))
-    sinks.write_batch(new_top, f"{out}/{HISTORY_TOP}", batch_id)
-    rows.unpersist()
+    top = before.first()["top"]
+    numbered = hist.number_rows(prepared, top, ["created_at", "msg_id"]).withColumn("stored_at", F.localtimestamp())
+    sinks.write_batch(numbered.select(*schemas.SESSION_STORE.fieldNames()), f"{out}/{HISTORY}", batch_id)
+    written = sinks.read_batch(spark, f"{out}/{HISTORY}", schemas.SESSION_STORE, batch_id)
+    sinks.write_batch(written.agg(F.coalesce(F.max("seq"), F.lit(top)).alias("top")), f"{out}/{HISTORY_TOP}", batch_id)
 
 
 def prepare_stream(spark: SparkSession, messages_stream: DataFrame, out: str, checkpoint: str,
@@ -192,19 +184,18 @@ def read_predictions(spark: SparkSession, out: str) -> DataFrame:
 LEARNING_SETS = "segregation/learning_sets"
 SEG_STATE = "segregation_state"
 SEEN_VALUES = "seen_feature_values"
-POSITIONED = "positioned_history"
+SEGREGATED = "segregated_history"
 
 
 def _state_schema():
-    fields = ["n bigint", "top_seq bigint", "in_order boolean", *[f"star_{i} bigint" for i in range(1, 6)]]
+    fields = ["n bigint", *[f"star_{i} bigint" for i in range(1, 6)]]
     for f in schemas.FEATURE_NAMES:
         fields += [f"{f}__min double", f"{f}__max double", f"{f}__unique bigint"]
     return schemas._struct(", ".join(fields))
 
 
 def _state_defaults() -> dict:
-    out = {"n": F.lit(0).cast("bigint"), "top_seq": F.lit(None).cast("bigint"), "in_order": F.lit(True)}
-    out.update({f"star_{i}": F.lit(0).cast("bigint") for i in range(1, 6)})
+    out = {name: F.lit(0).cast("bigint") for name in ("n", *[f"star_{i}" for i in range(1, 6)])}
     for f in schemas.FEATURE_NAMES:
         out.update({f"{f}__min": F.lit(None).cast("double"), f"{f}__max": F.lit(None).cast("double"),
                     f"{f}__unique": F.lit(0).cast("bigint")})
@@ -215,45 +206,17 @@ def segregation_stream(spark: SparkSession, history_stream: DataFrame, out: str,
                        tolerance: float = quality.DEFAULT_TOLERANCE, trigger: dict | None = None) -> StreamingQuery:
     """Append arriving history rows, then rewrite both reports and the split over all rows.
 
-    While batches arrive in ``seq`` order (every batch after the rows before
-    it), nothing already stored changes place: a new row's position is the
-    earlier row count plus its place in the batch, and only the cut points
-    move as the history grows.  The split is then a projection of the stored
-    positions, the class counts and feature ranges are folded into one state
-    row per batch, and exact distinct counts grow by the batch's values not
-    seen before.  A batch that arrives out of order switches the job to
-    recomputing everything over the whole history, for that batch and all
-    later ones, so the results stay exact either way.
+    Batches may arrive in any ``seq`` order.  Class counts and feature ranges are
+    folded into one state row per batch, and exact distinct counts grow by the
+    batch's values not seen before.  The split is a comparison with the two keys
+    where the sets are cut, looked up anew as the history grows.
     """
     state_path, seen_path = f"{out}/{SEG_STATE}", f"{out}/{SEEN_VALUES}"
-    positioned_schema = schemas._struct(
-        "seq bigint, session_id string, player_id bigint, skill_overall double, social_influence_score double, "
-        "injuries_impact_score double, stored_at timestamp_ntz, position bigint")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*schemas.SESSION_STORE.fieldNames()).persist()
+        sinks.write_batch(batch.select(*schemas.SESSION_STORE.fieldNames()), f"{out}/{SEGREGATED}", batch_id)
+        rows = sinks.read_batch(spark, f"{out}/{SEGREGATED}", schemas.SESSION_STORE, batch_id)
         before = sinks.previous_row(spark, state_path, _state_schema(), batch_id, _state_defaults())
-        # One row each: the earlier state and this batch's size and seq range.
-        prev = before.first()
-        size = rows.agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-        in_order = prev["in_order"] and (size["n"] == 0 or prev["top_seq"] is None or size["lo"] > prev["top_seq"])
-        n = prev["n"] + size["n"]
-        top = size["hi"] if size["hi"] is not None else prev["top_seq"]
-        if in_order:
-            ranked = splits.with_positions(rows)
-            positioned = ranked.withColumn("position", F.col("position") + F.lit(prev["n"]))
-        else:
-            positioned = rows.withColumn("position", F.lit(None).cast("bigint"))
-        sinks.write_batch(positioned, f"{out}/{POSITIONED}", batch_id)
-        history = sinks.read_batches(spark, f"{out}/{POSITIONED}", positioned_schema).drop(sinks.BATCH)
-        if not in_order:
-            state = before.select(F.lit(n).cast("bigint").alias("n"), F.lit(top).cast("bigint").alias("top_seq"),
-                                  F.lit(False).alias("in_order"),
-                                  *[c for c in _state_schema().fieldNames() if c not in ("n", "top_seq", "in_order")])
-            sinks.write_batch(state, state_path, batch_id)
-            stages.segregate(spark, history.drop("position"), f"{out}/segregation", tolerance)
-            rows.unpersist()
-            return
         # Values of each feature this batch adds to the distinct sets.
         values = None
         for f in schemas.FEATURE_NAMES:
@@ -267,12 +230,10 @@ def segregation_stream(spark: SparkSession, history_stream: DataFrame, out: str,
         fresh_counts = fresh.agg(*[F.count_if(F.col("feature") == F.lit(f)).alias(f"{f}__new")
                                    for f in schemas.FEATURE_NAMES])
         counts = quality.class_counts(rows).select(*[F.col(f"star_{i}").alias(f"b_star_{i}") for i in range(1, 6)])
-        ranges = rows.agg(*[a for f in schemas.FEATURE_NAMES
+        ranges = rows.agg(F.count(F.lit(1)).alias("b_n"), *[a for f in schemas.FEATURE_NAMES
                             for a in (F.min(f).alias(f"b_{f}__min"), F.max(f).alias(f"b_{f}__max"))])
         batch_stats = counts.crossJoin(ranges)
-        cols = [F.lit(n).cast("bigint").alias("n"), F.lit(top).cast("bigint").alias("top_seq"),
-                F.lit(True).alias("in_order")]
-        cols += [(F.col(f"star_{i}") + F.col(f"b_star_{i}")).alias(f"star_{i}") for i in range(1, 6)]
+        cols = [(F.col(c) + F.col(f"b_{c}")).alias(c) for c in ("n", *[f"star_{i}" for i in range(1, 6)])]
         for f in schemas.FEATURE_NAMES:
             cols += [F.least(F.col(f"{f}__min"), F.col(f"b_{f}__min")).alias(f"{f}__min"),
                      F.greatest(F.col(f"{f}__max"), F.col(f"b_{f}__max")).alias(f"{f}__max"),
@@ -282,12 +243,8 @@ def segregation_stream(spark: SparkSession, history_stream: DataFrame, out: str,
         current = sinks.read_batch(spark, state_path, _state_schema(), batch_id)
         write_json(quality.balance_from_counts(current, tolerance), f"{out}/segregation/balancing_report")
         write_json(quality.coverage_from_stats(current), f"{out}/segregation/coverage_report")
-        learning_sets = history.select(
-            "seq", splits.split_of(F.col("position"), F.lit(n)).alias("split"), "player_id",
-            *schemas.FEATURE_NAMES, band("skill_overall").alias("stars"),
-        )
-        stages.write_learning_sets(learning_sets, f"{out}/{LEARNING_SETS}")
-        rows.unpersist()
+        history = sinks.read_batches(spark, f"{out}/{SEGREGATED}", schemas.SESSION_STORE)
+        stages.write_learning_sets(splits.labeled_learning_sets(history), f"{out}/{LEARNING_SETS}")
 
     return run(history_stream, process, checkpoint, trigger)
 
@@ -301,7 +258,7 @@ def read_learning_sets(spark: SparkSession, out: str) -> DataFrame:
 
 # Evaluation over a growing buffer.
 
-STREAKS = "streaks"
+SLICES = "slices"
 BUFFER = "buffer"
 REPORT = "evaluation_report"
 REPORT_SCHEMA = ("num_sessions bigint, total_errors bigint, max_consecutive_errors bigint, "
@@ -311,45 +268,31 @@ REPORT_SCHEMA = ("num_sessions bigint, total_errors bigint, max_consecutive_erro
 def evaluation_stream(spark: SparkSession, buffer_stream: DataFrame, out: str, checkpoint: str,
                       max_total_errors_threshold: int = evaluation.MAX_TOTAL_ERRORS,
                       max_consecutive_errors_threshold: int = evaluation.MAX_CONSECUTIVE_ERRORS,
-                      trigger: dict | None = None) -> StreamingQuery:
-    """Append arriving label pairs to the buffer, fold them into the streak summary, rewrite the report.
-
-    While batches arrive in ``seq`` order (every batch after the pairs before
-    it), each batch is summarised with distributed aggregates and folded into
-    the running summary, one row per batch, so a streak spanning batches is
-    joined through the prefix and suffix counts and no batch rescans the
-    buffer.  A batch that arrives out of order switches the job to computing
-    the report over the whole stored buffer, for that batch and all later
-    ones, so the report stays exact either way.
+                      trigger: dict | None = None, width: int = evaluation.SLICE) -> StreamingQuery:
+    """Append arriving label pairs to the buffer and rewrite the report over all of it.
+
+    The buffer is stored in slices of ``width`` consecutive ``seq`` values, each with
+    a summary row.  A batch, early or late, renews the summaries of the slices that
+    it adds to and reads no others; the report joins the summaries.
     """
-    summary_schema = schemas._struct(
-        ", ".join(f"{c} bigint" for c in evaluation.SUMMARY_FIELDS) + ", top_seq bigint, in_order boolean")
-    checkpoint_dir(spark)  # the running summary is checkpointed each batch
-    buffer_path = f"{out}/{BUFFER}"
+    slice_schema = schemas._struct("slice bigint, n bigint, errors bigint, prefix bigint, suffix bigint, best bigint")
+    stored_schema = schemas._struct("seq bigint, expert_label int, classifier_label int, slice bigint")
+    buffer_path, slices_path = f"{out}/{BUFFER}", f"{out}/{SLICES}"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        pairs = batch.select(*schemas.LABEL_BUFFER.fieldNames()).persist()
-        sinks.write_batch(pairs, buffer_path, batch_id)
-        defaults = {c: F.lit(0).cast("bigint") for c in evaluation.SUMMARY_FIELDS}
-        defaults.update({"top_seq": F.lit(None).cast("bigint"), "in_order": F.lit(True)})
-        earlier = sinks.previous_row(spark, f"{out}/{STREAKS}", summary_schema, batch_id, defaults)
-        # One row each: the earlier state and this batch's seq range.
-        prev = earlier.first()
-        size = pairs.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-        in_order = prev["in_order"] and (size["lo"] is None or prev["top_seq"] is None or size["lo"] > prev["top_seq"])
-        top = size["hi"] if size["hi"] is not None else prev["top_seq"]
-        if in_order:
-            summary = evaluation.combine_summaries(earlier, evaluation.streak_summary(pairs))
-        else:
-            everything = sinks.read_batches(spark, buffer_path, schemas.LABEL_BUFFER).drop(sinks.BATCH)
-            summary = evaluation.streak_summary(everything)
-        combined = summary.select(
-            *evaluation.SUMMARY_FIELDS, F.lit(top).cast("bigint").alias("top_seq"), F.lit(in_order).alias("in_order")
-        ).checkpoint()
-        sinks.write_batch(combined, f"{out}/{STREAKS}", batch_id)
-        report = evaluation.report_from_streaks(combined, max_total_errors_threshold, max_consecutive_errors_threshold)
+        pairs = batch.select(*schemas.LABEL_BUFFER.fieldNames(), evaluation.slice_start(width).alias("slice"))
+        sinks.write_batch(pairs.repartition("slice"), buffer_path, batch_id, "slice")
+        stored = sinks.read_batches(spark, buffer_path, stored_schema, before=batch_id + 1)
+        # One id for each slice of the batch, so that only their folders are read.
+        touched = [r["slice"] for r in stored.where(F.col(sinks.BATCH) == batch_id).select("slice").distinct().collect()]
+        renewed = evaluation.slice_summaries(stored.where(F.col("slice").isin(touched)), width)
+        sinks.write_batch(renewed, slices_path, batch_id)
+        summaries = sinks.read_batches(spark, slices_path, slice_schema, before=batch_id + 1)
+        latest = summaries.groupBy("slice").agg(F.max_by(F.struct("n", "errors", "prefix", "suffix", "best"),
+                                                         sinks.BATCH).alias("latest")).select("slice", "latest.*")
+        report = evaluation.report_from_summary(evaluation.summary_of(latest), max_total_errors_threshold,
+                                                max_consecutive_errors_threshold)
         write_json(report, f"{out}/{REPORT}")
-        pairs.unpersist()
 
     return run(buffer_stream, process, checkpoint, trigger)
 
@@ -361,7 +304,6 @@ def read_evaluation_report(spark: SparkSession, out: str) -> DataFrame:
 # Label pairs of arriving sessions.
 
 LABEL_PAIRS = "label_pairs"
-_PAIR_SCHEMA = "seq bigint, player_id bigint, session_id string, expert_label int, classifier_label int"
 
 
 def label_pairs_stream(spark: SparkSession, history_stream: DataFrame, expert_labels: DataFrame, out: str,
@@ -369,20 +311,22 @@ def label_pairs_stream(spark: SparkSession, history_stream: DataFrame, expert_la
     """Pair each arriving session that has an expert label with its predicted stars.
 
     The expert labels are reduced to one per session once, before the stream
-    starts, and each batch joins against that table.
+    starts, and each batch joins against that table.  The pairs keep the ``seq`` of
+    their session and form an evaluation buffer that ``evaluation_stream`` can read.
     """
     labels_path = f"{out}/expert_labels"
     evaluation.expert_label_per_session(expert_labels).write.mode("overwrite").parquet(labels_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         labels = spark.read.schema("session_id string, expert_label int").parquet(labels_path)
-        sinks.write_batch(evaluation.pair_with_labels(batch, labels), f"{out}/{LABEL_PAIRS}", batch_id)
+        pairs = evaluation.pair_with_labels(batch, labels).withColumn("buffered_at", F.localtimestamp())
+        sinks.write_batch(pairs, f"{out}/{LABEL_PAIRS}", batch_id)
 
     return run(history_stream, process, checkpoint, trigger)
 
 
 def read_label_pairs(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.read_batches(spark, f"{out}/{LABEL_PAIRS}", schemas._struct(_PAIR_SCHEMA)).drop(sinks.BATCH)
+    return sinks.read_batches(spark, f"{out}/{LABEL_PAIRS}", schemas.LABEL_BUFFER).drop(sinks.BATCH, "buffered_at")
 
 
 # Upserts into the merged player table.
@@ -410,3 +354,40 @@ def read_players(spark: SparkSession, out: str) -> DataFrame:
     sources = [spark.createDataFrame([], s) for s in (schemas.FOOTBALL, schemas.MEDICAL, schemas.SOCIAL)]
     rows = merge.latest_by_source(merge.player_rows(*sources))
     return merge.latest_by_source(sinks.read_batches(spark, f"{out}/{PLAYERS}", rows.schema).drop(sinks.BATCH))
+
+
+# Files counted together before their totals are joined.
+FILES_PER_SLICE = 1 << 16
+
+
+def upsert_files_stream(spark: SparkSession, files: DataFrame, out: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Upsert the records of arriving CSV files (``source_files`` rows) into the player table."""
+    return upsert_stream(spark, *csv.parse_sources(files), out, checkpoint, trigger)
+
+
+def upsert_latency(files: DataFrame, players: DataFrame) -> DataFrame:
+    """Per file and source, how far the player table was behind the complete source after that file.
+
+    ``files`` are the files delivered and ``players`` the table after the last one.
+    A player was behind as long as the file with their last record had not come.
+    """
+    rows = files.select("file_id", F.col("source").alias("_of"), csv.record_count("content").alias("_rows"))
+    grid = rows.withColumn("source", F.explode(F.array(*[F.lit(s) for s in merge.SOURCES]))).select(
+        "file_id", "source", F.when(F.col("_of") == F.col("source"), F.col("_rows")).otherwise(0).alias("rows"))
+    last = players.select(F.explode(F.array(*[
+        F.struct(F.lit(s).alias("source"), F.shiftright(f"{s}_src_ord", csv.RECORD_BITS).alias("file_id"))
+        for s in merge.SOURCES])).alias("last")).select("last.*").where("file_id is not null")
+    counted = grid.join(last.groupBy("file_id", "source").agg(F.count(F.lit(1)).alias("players")),
+                        ["file_id", "source"], "left").na.fill(0, ["players"])
+    counted = counted.withColumn("slice", F.col("file_id") - F.pmod("file_id", F.lit(FILES_PER_SLICE)))
+    in_slice = Window.partitionBy("source", "slice").orderBy(F.desc("file_id")).rowsBetween(Window.unboundedPreceding, -1)
+    slices = Window.partitionBy("source").orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    later = counted.groupBy("source", "slice").agg(F.sum("rows").alias("r"), F.sum("players").alias("p")).select(
+        "source", "slice", F.sum("r").over(slices).alias("later_rows"), F.sum("p").over(slices).alias("later_players"))
+    none = F.lit(0)
+    return counted.select("*", F.sum("rows").over(in_slice).alias("r"), F.sum("players").over(in_slice).alias("p")).join(
+        later, ["source", "slice"]).select(
+        "file_id", "source",
+        (F.coalesce("r", none) + F.coalesce("later_rows", none)).alias("rows_behind"),
+        (F.coalesce("p", none) + F.coalesce("later_players", none)).alias("players_behind"))

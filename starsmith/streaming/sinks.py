@@ -19,13 +19,13 @@ from starsmith.sources.history import _exists
 BATCH = "batch_id"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as the ``batch_id`` partition of the table at ``path``."""
+def write_batch(df: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
+    """Write ``df`` as the ``batch_id`` partition of the table at ``path``, divided further by ``partition_by``."""
     (
         df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
+        .partitionBy(BATCH, *partition_by)
         .parquet(path)
     )
 

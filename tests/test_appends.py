@@ -86,7 +86,7 @@ def test_history_started_from_existing_rows_keeps_their_seq(spark, data_dir, scr
     stored = tables.load(spark, f"{data_dir}/sf0.001", "session_store")
     path = hist.import_table(stored, f"{scratch}/history")
     new = stored.limit(3).drop("seq", "stored_at")
-    after = hist.append(spark, path, schemas.SESSION_STORE, new, F.col("player_id"), [F.col("player_id")], "stored_at")
+    after = hist.append(spark, path, schemas.SESSION_STORE, new, ["player_id"], "stored_at")
     top = stored.agg(F.max("seq")).first()[0]
     assert rows_of_spark(after.where(F.col("seq") <= top)) == rows_of_spark(stored)
     assert sorted(r["seq"] for r in after.where(F.col("seq") > top).collect()) == [top + 1, top + 2, top + 3]

@@ -9,7 +9,8 @@ import pytest
 from starsmith.plans import queries
 from starsmith.sources import schemas
 
-NEEDS_ROWS = {"train_classifier", "validate_candidates", "test_model", "develop_models", "classify_with_model", "run_all_stages"}
+NEEDS_ROWS = {"train_classifier", "validate_candidates", "test_model", "develop_models", "classify_with_model", "run_all_stages",
+              "learn_expert_labels"}
 NAMES = [n for n, f in inspect.getmembers(queries, inspect.isfunction) if f.__module__ == queries.__name__ and n[0] != "_"]
 
 

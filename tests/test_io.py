@@ -34,7 +34,7 @@ def test_csv_positions_follow_file_order_across_splits(spark, scratch):
     folder = f"{scratch}/many"
     os.makedirs(folder)
     for part in range(3):
-        lines = [f"{part * 1000 + i},{i}.5,{i},n{i}" for i in range(400)]
+        lines = [f"{part * 1000 + i},{i}.0,{i},n{i}" for i in range(400)]
         _write(f"{folder}/part-{part}.csv", "id_player,numberOfLikes,numberOfFollowers,short_name\n" + "\n".join(lines) + "\n")
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
@@ -87,10 +87,10 @@ def test_cleared_buffer_starts_a_new_window(spark, scratch):
     path = f"{scratch}/buffer"
     rows = spark.createDataFrame([(1, "a", 3, 3), (2, "b", 4, 5)], "player_id bigint, session_id string, "
                                  "expert_label int, classifier_label int")
-    history.append(spark, path, schemas.LABEL_BUFFER, rows, F.col("player_id"), [F.col("player_id")], "buffered_at")
+    history.append(spark, path, schemas.LABEL_BUFFER, rows, ["player_id"], "buffered_at")
     assert history.clear(spark, path, schemas.LABEL_BUFFER) == 1
     assert history.read_window(spark, path, schemas.LABEL_BUFFER).count() == 0
-    history.append(spark, path, schemas.LABEL_BUFFER, rows.limit(1), F.col("player_id"), [F.col("player_id")],
+    history.append(spark, path, schemas.LABEL_BUFFER, rows.limit(1), ["player_id"],
                    "buffered_at")
     window = history.read_window(spark, path, schemas.LABEL_BUFFER).collect()
     assert [(r["seq"], r["session_id"]) for r in window] == [(2, "a")]
@@ -148,3 +148,39 @@ def test_scans_bind_by_name_and_reject_gaps(spark, scratch):
     pq.write_table(bad, f"{folder}/null_key.parquet")
     with pytest.raises(Exception, match="player_id is null"):
         tables.scan_social(spark, f"{folder}/null_key.parquet").collect()
+
+
+def test_csv_cells_with_quotes_commas_and_line_breaks(spark, scratch):
+    # Made-up rows; the same text is read as a file and as a table of file contents.
+    text = ('short_name,id_player,numberOfLikes,numberOfFollowers,extra\n"He ""Ace"" X, jr",1,5,28.0,\n'
+            '"two\nlines",2,NA,"7",x\n,3,,"nan",\n')
+    want = [(1, 'He "Ace" X, jr', 5, 28), (2, "two\nlines", None, 7), (3, None, None, None)]
+    _write(f"{scratch}/quoted.csv", text)
+    files = spark.createDataFrame([(4, "social", text)], "file_id bigint, source string, content string")
+    for df in (csv.read_social_csv(spark, f"{scratch}/quoted.csv"), csv.parse_sources(files)[2]):
+        assert [tuple(r[c] for c in ("player_id", "short_name", "number_of_likes", "number_of_followers"))
+                for r in df.orderBy("src_ord").collect()] == want
+
+
+@pytest.mark.parametrize("row", ["n,1,abc,2", "n,1,1.7,2", "n,NA,1,2", "n,1,2,3,4"])
+def test_csv_rows_that_fail_the_job(spark, row):
+    # Made-up rows: a word and a fraction in a count, a missing id, a cell too many.
+    text = f"short_name,id_player,numberOfLikes,numberOfFollowers\n{row}\n"
+    files = spark.createDataFrame([(1, "social", text)], "file_id bigint, source string, content string")
+    with pytest.raises(Exception, match="is no number|player_id is null|more cells"):
+        csv.parse_sources(files)[2].collect()
+
+
+def test_delivered_files_equal_a_plain_csv_reader(spark, data_dir):
+    import csv as plain
+    import io
+
+    from starsmith.sources import tables
+    files = tables.load(spark, f"{data_dir}/sf0.001", "source_files")
+    got = [(r["player_id"], r["long_name"], r["overall"]) for r in csv.parse_sources(files)[0].orderBy("src_ord").collect()]
+    want = []
+    for row in files.where("source = 'football'").orderBy("file_id").collect():
+        for r in plain.DictReader(io.StringIO(row["content"], newline="")):
+            name, overall = (None if r[c] in csv.MISSING_TOKENS else r[c] for c in ("long_name", "overall"))
+            want.append((int(float(r["player_id"])), name, None if overall is None else float(overall)))
+    assert got == want and len(got) > 50

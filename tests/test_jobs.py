@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import duck, rows_of_spark
+from starsmith.operators import merge
 from starsmith.plans import queries as q
 from starsmith.plans import reference_sql as sql
+from starsmith.sources import csv, tables
 
 
 @pytest.fixture(scope="module")
@@ -176,3 +178,21 @@ def test_sample_of_an_empty_population_or_of_none(spark, small):
     empty = spark.createDataFrame([], "player_id bigint")
     assert merge.sample_players(empty, n=3).count() == 0
     assert q.sample_players(spark, small, n=0).count() == 0
+
+
+def test_upsert_latency_counts_what_later_files_hold(spark, data_dir):
+    d = f"{data_dir}/sf0.001"
+    files = tables.load(spark, d, "source_files")
+    records = {s: [(r["src_ord"] >> csv.RECORD_BITS, r["player_id"]) for r in frame.select("src_ord", "player_id").collect()]
+               for s, frame in zip(merge.SOURCES, csv.parse_sources(files))}
+    want = sorted((f["file_id"], s, sum(i > f["file_id"] for i, _ in rows), len({p for i, p in rows if i > f["file_id"]}))
+                  for f in files.collect() for s, rows in records.items())
+    assert sorted(tuple(r) for r in q.stream_upsert_latency(spark, d).collect()) == want
+
+
+def test_expert_labels_are_learned(spark, data_dir):
+    report = q.learn_expert_labels(spark, f"{data_dir}/sf0.1").first()
+    n = q.build_label_pairs(spark, f"{data_dir}/sf0.1").count()
+    assert report["num_training_samples"] == int(n * 0.7)
+    assert report["num_training_samples"] + report["num_validation_samples"] + report["num_test_samples"] == n
+    assert report["model_error"] < min(report["formula_error"], report["majority_error"])

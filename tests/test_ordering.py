@@ -1,13 +1,14 @@
 """Splits and error streaks against brute-force Python over rows built here.
 
-Bucket sizes are forced small so that rows, runs and cut points cross bucket
-edges; results must not depend on the bucket width.
+Slices are made small so that runs cross their edges; results must not depend
+on the width.
 """
 
 from __future__ import annotations
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,19 +24,13 @@ def _history(spark, n, seed=1):
                                        "social_influence_score double, injuries_impact_score double"), seqs
 
 
-@pytest.fixture(params=[(1 << 18, 1 << 15), (7, 1 << 15), (3, 4)])
-def buckets(request, monkeypatch):
-    rows, most = request.param
-    monkeypatch.setattr(ordering, "ROWS_PER_BUCKET", rows)
-    monkeypatch.setattr(ordering, "MAX_BUCKETS", most)
-    defaults = list(ordering.with_running_counts.__defaults__)
-    defaults[-2:] = [rows, most]
-    monkeypatch.setattr(ordering.with_running_counts, "__defaults__", tuple(defaults))
+@pytest.fixture(params=[1 << 20, 3])
+def width(request):
     return request.param
 
 
 @pytest.mark.parametrize("n, sizes", [(90, (62, 14, 14)), (10, (7, 1, 2)), (1, (0, 0, 1)), (0, (0, 0, 0))])
-def test_split_sizes(spark, buckets, n, sizes):
+def test_split_sizes(spark, n, sizes):
     history, seqs = _history(spark, n)
     got = splits.split_learning_sets(history)
     counts = splits.learning_set_sizes(got).first()
@@ -82,13 +77,15 @@ PATTERNS = ["", "c", "e", "eee", "ccc", "eecceeemcee", "neeeeeeceemcennnn", "ce"
 
 
 @pytest.mark.parametrize("pattern", PATTERNS)
-def test_error_runs_and_streaks(spark, buckets, pattern):
+def test_error_runs_and_streaks(spark, width, pattern):
     pairs, seqs = _pairs(spark, pattern)
     runs = _brute_runs(pattern, seqs)
-    got = sorted(tuple(r) for r in evaluation.error_runs(pairs).select("first_seq", "last_seq", "run_length").collect())
+    got = sorted(tuple(r) for r in evaluation.error_runs(pairs, width).select("first_seq", "last_seq", "run_length").collect())
     assert got == runs
     best = max([r[2] for r in runs], default=0)
     assert evaluation.max_consecutive_errors(pairs).first()[0] == best
+    summary = evaluation.summary_of(evaluation.slice_summaries(pairs, width)).first()
+    assert summary["max_consecutive_errors"] == best
     report = evaluation.acceptance_report(pairs).first()
     errors = sum(p in "en" for p in pattern)
     assert (report["num_sessions"], report["total_errors"], report["max_consecutive_errors"]) == (
@@ -97,9 +94,9 @@ def test_error_runs_and_streaks(spark, buckets, pattern):
 
 
 @pytest.mark.parametrize("pattern", PATTERNS)
-def test_trajectory_matches_a_running_scan(spark, buckets, pattern):
+def test_trajectory_matches_a_running_scan(spark, width, pattern):
     pairs, seqs = _pairs(spark, pattern)
-    got = [tuple(r) for r in evaluation.evaluation_trajectory(pairs).orderBy("seq").collect()]
+    got = [tuple(r) for r in evaluation.evaluation_trajectory(pairs, width=width).orderBy("seq").collect()]
     want, total, streak, best = [], 0, 0, 0
     for i, (s, p) in enumerate(zip(seqs, pattern)):
         err = p in "en"
@@ -110,29 +107,23 @@ def test_trajectory_matches_a_running_scan(spark, buckets, pattern):
     assert got == want
 
 
-@pytest.mark.parametrize("cut", [0, 1, 4, 9, 17])
-def test_streak_summaries_combine_across_a_cut(spark, cut):
-    pattern = "neeeeeeceemcennnneeecee"
-    pairs, seqs = _pairs(spark, pattern)
-    edge = seqs[cut] if cut < len(seqs) else seqs[-1] + 1
-    left = evaluation.streak_summary(pairs.where(F.col("seq") < edge))
-    right = evaluation.streak_summary(pairs.where(F.col("seq") >= edge))
-    combined = evaluation.combine_summaries(left, right).first()
-    whole = evaluation.streak_summary(pairs).first()
-    assert combined.asDict() == whole.asDict()
-
-
-def test_buckets_stay_even_when_keys_cluster(spark):
-    # Most keys packed together, a few spread over a huge range.
-    keys = list(range(9000)) + [10**12 + i * 10**9 for i in range(1000)]
-    df = spark.createDataFrame([(k,) for k in keys], "seq bigint")
-    bucketed = ordering.add_bucket(df, F.col("seq"), rows_per_bucket=500, max_buckets=64)
-    sizes = [r["count"] for r in bucketed.groupBy(ordering.BUCKET).count().collect()]
-    assert sum(sizes) == 10000 and len(sizes) == 20
-    assert max(sizes) <= 2 * 500
-    got = [r["position"] for r in ordering.with_running_counts(df, F.col("seq"), [F.col("seq")], {}, 500, 64)
-           .orderBy("seq").collect()]
-    assert got == list(range(10000))
+def test_rows_with_equal_leading_keys_are_spread(spark):
+    # Nine in ten rows have the same leading key.
+    rows = [(0 if i % 10 else i, i) for i in range(10_000)]
+    frame = spark.createDataFrame(rows, "at bigint, id bigint").repartition(4)
+    conf = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    before = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        ranked = ordering.with_positions(frame, ["at", "id"])
+        files = [pq.read_metadata(f.removeprefix("file:")).num_rows for f in ranked.inputFiles()]
+        got = [(r["at"], r["id"]) for r in ranked.orderBy("position").collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == sorted(rows)
+    assert sum(files) == len(rows) and max(files) <= 2 * len(rows) / 8
 
 
 def test_cut_keys_are_found_by_narrowing(spark):

@@ -20,6 +20,7 @@ CASES = {
     "scan_medical": sql.SCAN_MEDICAL,
     "scan_social": sql.SCAN_SOCIAL,
     "latest_per_player": sql.LATEST_PER_PLAYER,
+    "evaluate_player_ratings": sql.EVALUATE_PLAYER_RATINGS,
     "player_key_union": sql.PLAYER_KEY_UNION,
     "source_overlap_summary": sql.SOURCE_OVERLAP_SUMMARY,
     "upsert_player_records": sql.UPSERT_PLAYER_RECORDS,

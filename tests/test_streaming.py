@@ -226,3 +226,31 @@ def test_tables_stored_as_folders_stream_too(spark, data_dir, scratch):
     assert rows_of_spark(sj.read_evaluation_report(spark, out)) == rows_of_spark(want)
     assert rows_of_spark(want) == rows_of_spark(
         evaluation.acceptance_report(tables.load(spark, f"{data_dir}/sf0.001", "label_buffer")))
+
+
+def test_a_late_batch_renews_only_its_own_slices(spark, scratch):
+    # Made-up pairs of which all are errors; the second of five files arrives last but one.
+    table = pa.table({"seq": pa.array(range(50), pa.int64()), "player_id": pa.array([1] * 50, pa.int64()),
+                      "session_id": ["s"] * 50, "expert_label": pa.array([1] * 50, pa.int32()),
+                      "classifier_label": pa.array([2] * 50, pa.int32()),
+                      "buffered_at": pa.array([None] * 50, pa.timestamp("us"))})
+    folder, out = f"{scratch}/in", f"{scratch}/out"
+    os.makedirs(folder)
+    _drop([table.slice(10 * i, 10) for i in (0, 2, 3, 1, 4)], folder, 0, 5)
+    sj.evaluation_stream(spark, streams.stream_folder(spark, folder, "label_buffer", max_files_per_trigger=1),
+                         out, f"{scratch}/ckpt", width=10)
+    report = sj.read_evaluation_report(spark, out).first()
+    assert (report["num_sessions"], report["total_errors"], report["max_consecutive_errors"]) == (50, 50, 50)
+    renewed = spark.read.parquet(f"{out}/{sj.SLICES}").orderBy("batch_id").select("slice").collect()
+    assert [r["slice"] for r in renewed] == [0, 20, 30, 10, 40]
+
+
+def test_evaluation_reads_the_streamed_label_pairs(spark, data_dir, scratch):
+    d = f"{data_dir}/sf0.001"
+    sessions, labels = tables.load(spark, d, "session_store"), tables.load(spark, d, "expert_labels")
+    out = f"{scratch}/out"
+    sj.label_pairs_stream(spark, streams.stream_table(spark, d, "session_store"), labels, out, f"{scratch}/pairs")
+    buffer = streams.stream_folder(spark, f"{out}/{sj.LABEL_PAIRS}", "label_buffer")
+    sj.evaluation_stream(spark, buffer, out, f"{scratch}/evaluation")
+    want = evaluation.acceptance_report(evaluation.build_label_pairs(sessions, labels))
+    assert rows_of_spark(sj.read_evaluation_report(spark, out)) == rows_of_spark(want)
