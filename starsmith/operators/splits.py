@@ -3,8 +3,8 @@
 Rows are cut by their position in ``seq`` order: with ``n`` rows, position ``i``
 is training when ``i < floor(n * 0.7)``, validation when ``i < floor(n * 0.85)``
 and test otherwise.  The fractions are double literals, as decimal arithmetic
-would move the cut points.  Positions come from the bucketed ranking in
-``ordering``, so no step sorts the whole history in one task.
+would move the cut points.  Positions come from range partitions (see
+``ordering``), so no step sorts the whole history in one task.
 """
 
 from __future__ import annotations
