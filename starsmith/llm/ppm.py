@@ -1,164 +1,168 @@
 """Scoring texts by prediction by partial matching (PPM).
 
-A trie counts which byte follows each context of up to ``DEPTH`` bytes inside
-the words of the training texts.  A byte is predicted by the longest context
-that has seen it.  An escape to a shorter context has half a count for each of the
-context's distinct bytes (method D), and bytes that the longer one has seen are excluded.
-A word costs the same wherever it stands, so each distinct word is scored once
-and joined back to the documents that use it.
+A trie counts which byte follows each context of up to ``DEPTH`` bytes in the
+training texts, across word boundaries.  A byte is predicted by the longest
+context that has been seen.  An escape to a shorter context has half a count for each of
+the context's distinct bytes (method D), and bytes that the longer one has seen are excluded.
+Texts are read in lower case with single spaces, as one run of bytes with an end.
+
+The trie is a table and never gathered in one place.  Texts are dealt into
+blocks, and a block asks the table once for each distinct run of bytes and word in it.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsmith.llm.common import staged
 
 DEPTH = 5
-# A byte that follows a context in less than this share of all bytes is predicted by a shorter context.
-# At most 1 / RAREST entries of each length remain, so the trie fits every executor for any corpus.
-RAREST = 2.0 ** -21
-# The token that ends every text.
-END = ""
-ORDER_BITS = 8 * (DEPTH + 1)
-
-
-def _contexts(words: list[bytes]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
-    """Each byte of the words and the space after them, its word, and per length its context and whether it exists."""
-    data = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8).astype(np.int64)
-    at = np.arange(1, len(data))
-    spaces = np.flatnonzero(data == 32)
-    word = np.searchsorted(spaces, at) - 1
-    inside = at - spaces[word]
-    keys, context = [], np.zeros(len(at), np.int64)
-    for length in range(DEPTH + 1):
-        if length:
-            context = context | data[np.maximum(at - length, 0)] << 8 * (length - 1)
-        keys.append((length << ORDER_BITS) | context << 8 | data[at])
-    return word, keys, [inside >= length for length in range(DEPTH + 1)]
-
-
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+# Before and after every text; neither byte occurs in one, as they are white space.
+BEFORE_TEXT, AFTER_TEXT = b"\n" * DEPTH, b"\t"
+# Bytes of text that share one request for scores.
+BLOCK_BYTES = 1 << 26
+# Places of a block worked on at a time.
+PLACES_AT_ONCE = 1 << 21
+
+
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds a block number to ``doc_id``, ``learned`` and ``text``, and brings the texts into the form that is scored."""
+    block, size = TaskContext.get().partitionId() << 32, 0
     for batch in batches:
-        words, counts = batch.column(0).cast(pa.large_binary()).to_pylist(), batch.column(1).to_numpy()
-        if not words:
-            continue
-        word, keys, exists = _contexts(words)
-        found, which = np.unique(np.concatenate([k[e] for k, e in zip(keys, exists)]), return_inverse=True)
-        n = np.bincount(which, np.concatenate([counts[word[e]] for e in exists]))
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n.astype(np.int64))], ["context", "n"])
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Places of ``wanted`` in sorted ``keys``, -1 where missing."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[place] == wanted, place, -1)
-
-
-@dataclass
-class Trie:
-    """Contexts with a next byte, how often that byte followed, and how often any byte did."""
-
-    pairs: np.ndarray
-    counts: np.ndarray
-    totals: np.ndarray
-
-    def __post_init__(self) -> None:
-        order = np.argsort(self.pairs)
-        self.pairs, self.counts = self.pairs[order], self.counts[order].astype(float)
-        self.contexts, first = np.unique(self.pairs >> 8, return_index=True)
-        if not len(first):
-            self.total = self.distinct = self.new = self.new_below = self.left_below = np.zeros(0)
-            return
-        self.total = self.totals[order][first].astype(float)
-        self.distinct = np.diff(np.append(first, len(self.pairs))).astype(float)
-        # Half a count of each byte goes to the escape, and so does all that the trie leaves out.
-        self.new = self.total - np.add.reduceat(self.counts - 0.5, first)
-        # What a shorter context has left once the bytes of the longer one are excluded.
-        length = self.pairs >> ORDER_BITS
-        shorter = np.maximum(length - 1, 0)
-        pair = (shorter << ORDER_BITS) | (self.pairs & ((1 << 8 * (shorter + 1)) - 1))
-        excluded = np.add.reduceat(self.counts[_find(self.pairs, pair)], first)
-        parent = _find(self.contexts, pair[first] >> 8)
-        self.new_below = self.new[parent] - self.distinct / 2
-        self.left_below = self.total[parent] - excluded
-
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """The log10 probability of each word and the space after it."""
-        word, keys, exists = _contexts(words)
-        score, pending, above = np.zeros(len(word)), np.ones(len(word), bool), np.full(len(word), -1)
-        for length in reversed(range(DEPTH + 1)):
-            at = np.flatnonzero(pending & exists[length])
-            context = _find(self.contexts, keys[length][at] >> 8)
-            at, context = at[context >= 0], context[context >= 0]
-            longer = above[at]
-            new = np.where(longer >= 0, self.new_below[longer], self.new[context])
-            left = np.where(longer >= 0, self.left_below[longer], self.total[context])
-            pair = _find(self.pairs, keys[length][at])
-            escape = (pair < 0) & (new > 0)
-            score[at[pair >= 0]] += np.log10((self.counts[pair[pair >= 0]] - 0.5) / left[pair >= 0])
-            score[at[escape]] += np.log10(new[escape] / left[escape])
-            pending[at[pair >= 0]] = False
-            above[at] = context
-        never = 256 - (self.distinct[0] if len(self.contexts) else 0)
-        score[pending] -= np.log10(max(never, 1))
-        return np.bincount(word, score, minlength=len(words))
-
-
-def train(vocabulary: DataFrame) -> Trie:
-    """The trie of all words of ``vocabulary`` (``word``, ``n``), each counted ``n`` times."""
-    used = vocabulary.where((F.col("n") > 0) & (F.col("word") != END)).select("word", "n")
-    contexts = staged(used.mapInArrow(_count_contexts, "context bigint, n bigint").groupBy("context").agg(
-        F.sum("n").alias("n")), "contexts")
-    # Contexts of length zero hold every byte once.
-    size = contexts.where(F.col("context") < 1 << ORDER_BITS).agg(F.sum("n")).first()[0] or 0
-    before = F.shiftright("context", 8)
-    totals = contexts.groupBy(before.alias("before")).agg(F.sum("n").alias("total"))
-    kept = contexts.where(F.col("n") >= size * RAREST).join(totals, before == F.col("before")).select(
-        "context", "n", "total").toArrow()
-    return Trie(*(kept[c].to_numpy() for c in kept.column_names))
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each distinct word of a batch of texts, with its occurrences in the texts to learn from."""
+        texts, blocks = [], []
+        for text in batch.column(2).cast(pa.large_binary()).to_pylist():
+            texts.append(b" ".join((text or b"").lower().split()))
+            blocks.append(block)
+            size += len(texts[-1])
+            if size >= BLOCK_BYTES:
+                block, size = block + 1, 0
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.binary()),
+                                          pa.array(blocks, pa.int64())], ["doc_id", "learned", "text", "block"])
+
+
+def _grams(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every byte of the texts and their ends, each with the ``DEPTH`` bytes before it as one number, and its text."""
+    data = np.frombuffer(b"".join(part for text in texts for part in (BEFORE_TEXT, text, AFTER_TEXT)), np.uint8)
+    ends = np.cumsum([len(text) + DEPTH + 1 for text in texts])
+    for start in range(DEPTH, len(data), PLACES_AT_ONCE):
+        part = data[start - DEPTH:start + PLACES_AT_ONCE]
+        n = len(part) - DEPTH
+        gram = part[:n].astype(np.int64)
+        for i in range(1, DEPTH + 1):
+            gram <<= 8
+            gram |= part[i:n + i]
+        first, last = np.searchsorted(ends, [start, start + n - 1], side="right")
+        edges = np.clip(np.append(ends[first:last], start + n) - start, 0, n)
+        owner = np.repeat(np.arange(first, last + 1, dtype=np.int32), np.diff(edges, prepend=0))
+        real = part[DEPTH:] != BEFORE_TEXT[0]
+        yield gram[real], owner[real]
+
+
+def _words(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For some texts at a time: keys of the distinct words, and for each word of the texts its place among them and its text.
+
+    Every text ends with an empty word.  Keys are hashes below zero, where no gram is.
+    """
+    ends, first = np.cumsum([len(text) for text in texts]), 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + PLACES_AT_ONCE)))
+        split = pc.split_pattern(pa.array([text + b" " if text else text for text in texts[first:last]], pa.binary()), " ")
+        coded = split.flatten().dictionary_encode()
+        keys = np.array([~(xxhash.xxh64_intdigest(word, 42) >> 1) for word in coded.dictionary.to_pylist()], np.int64)
+        yield keys, coded.indices.to_numpy(), np.repeat(np.arange(first, last, dtype=np.int32), np.diff(split.offsets.to_numpy()))
+        first = last
+
+
+def _sums(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of sorted ``keys`` and the sum of ``n`` for each."""
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[first], np.add.reduceat(n, first)
+
+
+def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct gram and word of a block (``learned``, ``text``, ``block``), with its occurrences in texts to learn from."""
+    def counted(block: int, texts: list[bytes], learned: list[bool]) -> pa.RecordBatch:
+        found, flags = [], np.array(learned, np.int8)
+        for gram, owner in _grams(texts):
+            marked = np.sort(gram << 1 | flags[owner])
+            found.append(_sums(marked >> 1, marked & 1))
+        for words, word, owner in _words(texts):
+            found.append((words, np.bincount(word, flags[owner], len(words)).astype(np.int64)))
+        keys, n = (np.concatenate(part) for part in zip(*found))
+        order = np.argsort(keys, kind="stable")
+        keys, n = _sums(keys[order], n[order])
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block)), pa.array(keys), pa.array(n)], ["block", "key", "n"])
+
+    current, texts, learned = -1, [], []
     for batch in batches:
-        counts: Counter[bytes] = Counter()
-        for learned, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary()).to_pylist()):
-            words = (text or b"").lower().split() + [END.encode()]
-            if learned:
-                counts.update(words)
-            else:
-                counts.update(dict.fromkeys(words, 0))
-        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()).cast(pa.string()),
-                                          pa.array(counts.values(), pa.int64())], ["word", "n"])
-
-
-def word_counts():
-    """A column function: the hash of each distinct word of a text and of its end, with their counts."""
-    @F.arrow_udf("struct<words:array<bigint>,counts:array<int>>")
-    def of(texts: pa.Array) -> pa.Array:
-        words, counts, ends = [], [], [0]
-        for text in texts.cast(pa.large_binary()).to_pylist():
-            found = Counter((text or b"").lower().split())
-            found[b""] = 1
-            words.extend(xxhash.xxh64_intdigest(w, 42) for w in found)
-            counts.extend(found.values())
-            ends.append(len(words))
-        hashes = pa.array(np.array(words, np.uint64).view(np.int64))
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends, pa.int32()), hashes), pa.ListArray.from_arrays(
-            pa.array(ends, pa.int32()), pa.array(counts, pa.int32()))], ["words", "counts"])
-
-    return of
+        for flag, text, block in zip(*(column.to_pylist() for column in batch.columns)):
+            if block != current and texts:
+                yield counted(current, texts, learned)
+                texts, learned = [], []
+            current = block
+            texts.append(text)
+            learned.append(flag)
+    if texts:
+        yield counted(current, texts, learned)
+
+
+def _score_texts(texts: list[bytes], keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The score of each text, from sorted ``keys`` that hold all its grams and their ``values``."""
+    total = np.zeros(len(texts))
+    for gram, owner in _grams(texts):
+        # Sorted lookups stay in the cache; the text's place rides along in the 15 bits that a gram leaves free.
+        for first in range(owner[0], owner[-1] + 1, 1 << 15) if len(owner) else ():
+            some = slice(*np.searchsorted(owner, [first, first + (1 << 15)]))
+            marked = np.sort(gram[some] << 15 | owner[some] - first)
+            starts = np.diff(marked >> 15, prepend=-1) != 0
+            value = values[np.searchsorted(keys, marked[starts] >> 15)]
+            sums = np.bincount(marked & (1 << 15) - 1, value[np.cumsum(starts) - 1])
+            total[first:first + len(sums)] += sums
+    return total
+
+
+def gram_scores(grams: DataFrame) -> DataFrame:
+    """The log10 probability of the last byte of each gram after the others: ``gram``, ``score``.
+
+    ``grams`` has ``gram`` and ``n``, its occurrences in training, which may be zero.  Works from the empty context up, with
+    the scores of one length joined to the grams that are one byte longer.
+    """
+    def counts(length: int) -> DataFrame:
+        shortened = F.col("gram").bitwiseAND((1 << 8 * (length + 1)) - 1)
+        return grams.groupBy(shortened.alias("gram")).agg(F.sum("n").alias("n")).withColumn("context", F.shiftright("gram", 8))
+
+    def with_context(found: DataFrame, *more: Column) -> DataFrame:
+        # A context has at most 256 next bytes, so no group is large.
+        same = Window.partitionBy("context")
+        return found.withColumns({"total": F.sum("n").over(same), "distinct": F.sum((F.col("n") > 0).cast("int")).over(same)}
+                                 | {"excluded": c.over(same) for c in more})
+
+    def chance(seen: Column, total: Column, new: Column, below: Column) -> Column:
+        """Half a count of each seen byte goes to the escape; an escape that is certain costs nothing."""
+        return F.when(seen > 0, F.log10(F.try_divide(seen - 0.5, total))).otherwise(
+            F.when(new > 0, F.log10(F.try_divide(new / 2, total))).otherwise(0.0) + below)
+
+    n, total, distinct = F.col("n"), F.col("total"), F.col("distinct")
+    # ``score`` is for texts whose longest known context this is, ``below`` for after an escape from it.
+    # ``below`` has no meaning, and may be null, where the context has seen the byte or is itself unseen.
+    scores = with_context(counts(0)).withColumn("below", -F.log10(F.greatest(256 - distinct, F.lit(1))))
+    scores = scores.withColumn("score", F.when(total > 0, chance(n, total, distinct, F.col("below"))).otherwise(F.col("below")))
+    for length in range(1, DEPTH + 1):
+        shorter = scores.select(*[F.col(c).alias(f"shorter_{c}") for c in ("gram", "n", "total", "distinct", "below", "score")])
+        known = counts(length).join(shorter, F.col("gram").bitwiseAND((1 << 8 * length) - 1) == F.col("shorter_gram"))
+        known = with_context(known, F.sum(F.when(n > 0, F.col("shorter_n")).otherwise(0)))
+        scores = known.withColumn("below", chance(
+            F.col("shorter_n"), F.col("shorter_total") - F.col("excluded"), F.col("shorter_distinct") - distinct, F.col("shorter_below")))
+        scores = scores.withColumn("score", F.when(total > 0, chance(n, total, distinct, F.col("below"))).otherwise(F.col("shorter_score")))
+    return scores.select("gram", "score")
 
 
 def score_documents(docs: DataFrame, in_training: Column) -> DataFrame:
@@ -169,33 +173,38 @@ def score_documents(docs: DataFrame, in_training: Column) -> DataFrame:
     ``score`` (PPM).  A null text is empty.  Rows that share an id, or have none, are
     scored together as one document, each text with its own end.
     """
-    learned = F.coalesce(in_training, F.lit(False)).alias("learned")
-    vocabulary = staged(docs.select(learned, "text").mapInArrow(_count_words, "word string, n bigint").groupBy("word").agg(
-        F.sum("n").alias("n")), "vocabulary")
-    totals = vocabulary.agg(F.sum("n").alias("tokens"), F.count_if(F.col("n") > 0).alias("distinct"),
-                            F.sum(F.when(F.col("word") == END, F.col("n"))).alias("ends")).first()
-    tokens_seen, distinct, ends = totals["tokens"] or 0, totals["distinct"], totals["ends"] or 0
-    trie = docs.sparkSession.sparkContext.broadcast(train(vocabulary))
-    # The chance that a text ends before its next word.
-    ending = (ends + 1) / (tokens_seen + 2)
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, n = batch.column(0).cast(pa.large_binary()).to_pylist(), batch.column(1).to_numpy()
-            if not words:
-                continue
-            score = trie.value.score(words) + np.log10(1 - ending)
-            score[[i for i, word in enumerate(words) if not word]] = np.log10(ending)
-            hashes = np.array([xxhash.xxh64_intdigest(w, 42) for w in words], np.uint64).view(np.int64)
-            base = np.log10((n + 1) / (tokens_seen + distinct + 1))
-            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(n > 0), pa.array(base), pa.array(score)],
-                                             ["word", "known", "base", "score"])
-
-    words = vocabulary.mapInArrow(scored, "word bigint, known boolean, base double, score double")
-    used = docs.select("doc_id", word_counts()("text").alias("used")).select(
-        "doc_id", F.explode_outer(F.arrays_zip("used.words", "used.counts")).alias("used")).select(
-        "doc_id", F.col("used.words").alias("word"), F.col("used.counts").alias("times"))
-    return used.join(words.hint("shuffle_hash"), "word").groupBy("doc_id").agg(
-        F.sum("times").alias("n_tokens"), F.sum(F.when(F.col("known"), F.col("times")).otherwise(0)).alias("n_known"),
-        F.lit(tokens_seen).cast("bigint").alias("train_tokens"),
-        F.sum(F.col("times") * F.col("base")).alias("base_score"), F.sum(F.col("times") * F.col("score")).alias("score"))
+    columns = docs.select("doc_id", F.coalesce(in_training, F.lit(False)).alias("learned"), F.col("text").cast("binary").alias("text"))
+    blocks = staged(columns.mapInArrow(_in_blocks, columns.withColumn("block", F.lit(0).cast("bigint")).schema), "text_blocks")
+    asked = blocks.select("learned", "text", "block").mapInArrow(_count_keys, "block bigint, key bigint, n bigint")
+    # Each key is kept once, with the blocks that ask for it.
+    counts = staged(asked.repartition("key").groupBy("key").agg(F.sum("n").alias("n"), F.collect_list("block").alias("blocks")), "counts")
+    words = counts.where(F.col("key") < 0)
+    totals = words.agg(F.sum("n").alias("tokens"), F.count_if(F.col("n") > 0).alias("distinct")).first()
+    tokens_seen, distinct = totals["tokens"] or 0, totals["distinct"]
+
+    def scored(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, values = answers["key"].to_numpy(), answers["value"].to_numpy()
+        order = np.argsort(keys)
+        keys, values, found = keys[order], values[order], texts["text"].to_pylist()
+        size = len(found)
+        n_tokens, n_known, base_score = np.zeros(size, np.int64), np.zeros(size, np.int64), np.zeros(size)
+        for distinct_words, word, owner in _words(found):
+            n = values[np.searchsorted(keys, distinct_words)]
+            n_tokens += np.bincount(owner, minlength=size)
+            n_known += np.bincount(owner[(n > 0)[word]], minlength=size)
+            base_score += np.bincount(owner, np.log10((n + 1) / (tokens_seen + distinct + 1))[word], size)
+        return pa.table({"doc_id": texts["doc_id"], "n_tokens": n_tokens, "n_known": n_known, "base_score": base_score,
+                         "score": _score_texts(found, keys, values)})
+
+    # The answer for a word is its count, for a gram its score.
+    grams = counts.where(F.col("key") >= 0)
+    scores = gram_scores(grams.select(F.col("key").alias("gram"), "n"))
+    answers = grams.join(scores, F.col("key") == F.col("gram")).select("key", F.col("score").alias("value"), "blocks").union(
+        words.select("key", F.col("n").cast("double"), "blocks"))
+    sums = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
+    by_text = docs.select("doc_id", *[F.lit(0).cast(kind).alias(name) for name, kind in sums.items()]).schema
+    texts = blocks.select("doc_id", "text", "block").groupBy("block").cogroup(
+        answers.select(F.explode("blocks").alias("block"), "key", "value").groupBy("block")).applyInArrow(scored, by_text)
+    return texts.groupBy("doc_id").agg(
+        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(tokens_seen).cast("bigint").alias("train_tokens"),
+        F.sum("base_score").alias("base_score"), F.sum("score").alias("score"))

@@ -89,12 +89,23 @@ def test_languages_of_odd_texts(odd, documents):
     assert {r["lang_pred"] for r in language.predict_languages(odd, language.fit_model(odd)).collect()} == {"und"}
 
 
-def _chance(counts, word):
-    """The log10 probability of one word, symbol by symbol."""
-    text, total = b" " + word + b" ", 0.0
-    for i in range(1, len(text)):
+def _learn(texts):
+    """How often each byte follows each context of the texts, in a plain dictionary."""
+    counts = {}
+    for text in texts:
+        text = ppm.BEFORE_TEXT + b" ".join(text.split()) + ppm.AFTER_TEXT
+        for i in range(ppm.DEPTH, len(text)):
+            for size in range(ppm.DEPTH + 1):
+                counts.setdefault(text[i - size:i], Counter())[text[i]] += 1
+    return counts
+
+
+def _chance(counts, text):
+    """The log10 probability of a text, byte by byte."""
+    text, total = ppm.BEFORE_TEXT + b" ".join(text.split()) + ppm.AFTER_TEXT, 0.0
+    for i in range(ppm.DEPTH, len(text)):
         excluded = set()
-        for size in range(min(ppm.DEPTH, i), -1, -1):
+        for size in range(ppm.DEPTH, -1, -1):
             after = counts.get(text[i - size:i], {})
             left = sum(n for s, n in after.items() if s not in excluded)
             new = sum(s not in excluded for s in after) / 2
@@ -108,24 +119,24 @@ def _chance(counts, word):
     return total
 
 
-def test_ppm_equals_a_plain_model(documents):
-    texts = {1: "the theme of the thesis", 2: "then there", 3: None, 4: "them zebra the"}
-    learned = Counter(b"the theme of the thesis then there".split())
-    counts = {}
-    for word, n in learned.items():
-        text = b" " + word + b" "
-        for i in range(1, len(text)):
-            for size in range(min(ppm.DEPTH, i) + 1):
-                counts.setdefault(text[i - size:i], Counter())[text[i]] += n
+def test_ppm_equals_a_plain_model(documents, monkeypatch):
+    monkeypatch.setattr(ppm, "PLACES_AT_ONCE", 7)
+    texts = {1: "the theme of  the thesis", 2: "then there", 3: None, 4: "them zebra the"}
+    counts = _learn((texts[i] or "").encode() for i in (1, 2, 3))
     rows = {r["doc_id"]: r for r in ppm.score_documents(documents(list(texts.items())), F.col("doc_id") < 4).collect()}
-    n_words, ends = sum(learned.values()), 3
-    assert {r["train_tokens"] for r in rows.values()} == {n_words + ends}
+    assert {r["train_tokens"] for r in rows.values()} == {7 + 3}
     assert (rows[4]["n_tokens"], rows[4]["n_known"]) == (4, 2) and rows[3]["n_tokens"] == 1
-    ending = (ends + 1) / (n_words + ends + 2)
     for doc_id, text in texts.items():
-        words = (text or "").encode().split()
-        want = sum(_chance(counts, w) + np.log10(1 - ending) for w in words) + np.log10(ending)
-        assert abs(rows[doc_id]["score"] - want) < 1e-9
+        assert abs(rows[doc_id]["score"] - _chance(counts, (text or "").encode())) < 1e-9
+    grams = np.concatenate([gram for gram, _ in ppm._grams([b"the theme", b"", b"of"])])
+    assert len(grams) == 10 + 1 + 3
+
+
+def test_contexts_seen_once_count_in_a_large_corpus(documents):
+    texts = {1: "ab " * 1_500_000, 2: "quartz vex", 3: "quartz vex"}
+    rows = {r["doc_id"]: r["score"] for r in ppm.score_documents(documents(list(texts.items())), F.col("doc_id") < 3).collect()}
+    # One of two texts starts with q; each of the ten bytes after it has half of its context's only count.
+    assert abs(rows[3] - np.log10(0.5 / 2) - 10 * np.log10(0.5)) < 1e-9
 
 
 def test_scores_of_odd_and_empty_tables(odd):
