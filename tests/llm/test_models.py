@@ -139,6 +139,14 @@ def test_contexts_seen_once_count_in_a_large_corpus(documents):
     assert abs(rows[3] - np.log10(0.5 / 2) - 10 * np.log10(0.5)) < 1e-9
 
 
+def test_score_depends_on_the_order_of_words(documents):
+    prose = "the cat sat on the mat and the dog lay by the door"
+    salad = " ".join(sorted(prose.split()))
+    docs = documents([(1, prose), (2, prose), (3, salad)])
+    rows = {r["doc_id"]: r["score"] for r in ppm.score_documents(docs, F.col("doc_id") == 1).collect()}
+    assert rows[2] > rows[3] + 5
+
+
 def test_scores_of_odd_and_empty_tables(odd):
     assert ppm.score_documents(odd, F.col("doc_id") > 0).count() == 10  # two rows share an id
     assert ppm.score_documents(odd, F.lit(False)).count() == 10
