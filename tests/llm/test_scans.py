@@ -63,6 +63,23 @@ def test_license_phrases_and_notices(documents, odd):
     assert sorted(r["n_words"] for r in licenses.find_licenses(odd).collect()) == [0, 0, 0, 0, 1, 4, 15, 15, 15, 15, 30_000]
 
 
+def test_licenses_are_told_apart_by_their_words(documents):
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation"
+    texts = {
+        "cc-by-sa": "licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License",
+        "cc-by": "This work is licensed under a Creative Commons Attribution 3.0 License",
+        "cc-by-nc": "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+        "cc-by-nc-nd": "under the Creative Commons Attribution-Non-Commercial-NoDerivs 2.5 License",
+        "gpl": "This program is free software: " + gnu.format("General Public License"),
+        "lgpl": "This library is free software; " + gnu.format("Lesser General Public License"),
+        "agpl": "licensed under the GNU Affero General Public License, version 3",
+        "": "Licensed under the Educational Community License, Version 2.0 (the \"License\"); you may not use this file except in "
+            "compliance with the License. You may obtain a copy of the License at"}
+    rows = {r["doc_id"]: r for r in licenses.find_licenses(documents(list(enumerate(texts.values())))).collect()}
+    assert [",".join(rows[i]["labels"]) for i in range(len(texts))] == list(texts)
+    assert all(r["places"] == 0 and r["phrases"] == [] for r in rows.values())
+
+
 def test_contamination_equals_brute_force(spark, documents):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu"
     items = [("a", item), ("b", "tiny item here"), ("c", None), ("d", "!!"), (None, "no id but words " * 4), ("e", item[6:])]
