@@ -162,11 +162,11 @@ def fit(texts: list[str], languages: list[str]) -> Model:
 def fit_model(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
     """A model fitted on about ``sample_rows`` rows of each language in ``docs`` (``doc_id``, ``text``, ``lang``).
 
-    Rows are chosen by the hash of their id.  Rows without a text or language are left out.
+    Rows are chosen by the hash of their id and text, so rows without an id are drawn like others.  Rows without a text or language are left out.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = labelled.groupBy("lang").count().withColumnRenamed("lang", "sampled_lang")
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
     sample = labelled.join(F.broadcast(counts), F.col("lang") == F.col("sampled_lang")).where(
         draw * F.col("count") < sample_rows).select("doc_id", "text", "lang").collect()
     sample.sort(key=lambda r: (str(r["doc_id"]), r["text"]))

@@ -89,6 +89,12 @@ def test_languages_of_odd_texts(odd, documents):
     assert {r["lang_pred"] for r in language.predict_languages(odd, language.fit_model(odd)).collect()} == {"und"}
 
 
+def test_rows_without_an_id_are_sampled_too(documents, monkeypatch):
+    monkeypatch.setattr(language, "fit", lambda texts, languages: texts)
+    docs = documents([(None, f"text {i}") for i in range(1000)]).withColumn("lang", F.lit("en"))
+    assert 20 < len(language.fit_model(docs, sample_rows=50)) < 100
+
+
 def _learn(texts):
     """How often each byte follows each context of the texts, in a plain dictionary."""
     counts = {}
