@@ -1,16 +1,21 @@
 """The text operators run over a folder of tables.
 
 Each function takes a session and the folder that holds ``documents`` (and, where
-named, ``benchmark`` or ``pages``) and returns one row per document unless it says
-otherwise.
+named, ``benchmark``) and returns one row per document unless it says otherwise.
+Those at the end take a table itself.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsmith.llm import decontamination, language, lengths, licenses, minhash, packing, ppm, secrets, simhash
+from starsmith.llm import (chat, decontamination, language, lengths, licenses, minhash, negatives, packing, periods, ppm, secrets,
+                           simhash)
 from starsmith.sources.tables import table_path
 
 
@@ -93,3 +98,56 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.fit_model(docs.where(~held_out))
     found = language.predict_languages(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Every conversation formatted for training and read back: its turns, what is under the loss mask, and its length.
+
+    Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of role, line feed, text, line feed per turn),
+    ``loss_chars``, ``loss_sha256`` and ``formatted_chars``.  Turns pass by one at a time in order.
+    """
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_, rows = None, []
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["index"] == 0:
+                    open_ = {"conv_id": row["conv_id"], "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+                    turns, learned = hashlib.sha256(), hashlib.sha256()
+                text = row["formatted"]
+                for role, said in chat.read_turns(text):
+                    turns.update(f"{role}\n{said}\n".encode())
+                    open_["n_turns"] += 1
+                for part in row["generated"]:
+                    said = chat.unescape(text[part["start"]:part["end"]])
+                    learned.update(said.encode())
+                    open_["loss_chars"] += len(said)
+                open_["formatted_chars"] += len(text)
+                if row["index"] == row["length"] - 1:
+                    rows.append(open_ | {"turns_sha256": turns.hexdigest(), "loss_sha256": learned.hexdigest()})
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([
+                ("conv_id", batch.schema.field("conv_id").type), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
+                ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())]))
+            rows = []
+
+    formatted = chat.format_conversations(conversations)
+    kind = formatted.schema["conv_id"].dataType.simpleString()
+    return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "index").mapInArrow(digest, (
+        f"conv_id {kind}, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"))
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives of every vector whose id is divisible by 100, among all vectors."""
+    return negatives.mine_negatives(embeddings.select("vec_id", "label", "embedding"), F.col("vec_id") % 100 == 0)
+
+
+def repeated_stretches(documents: DataFrame) -> DataFrame:
+    """The runs of every document, the longest in full, and digests of all runs and of the text without repeats."""
+    found = periods.find_repeats(documents.select("doc_id", "text"))
+    runs = F.col("repeats.runs")
+    # The greatest struct has the greatest length, then the smallest start and period.
+    longest = F.array_max(F.transform(runs, lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    listed = F.array_join(F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.select("doc_id", F.size(runs).cast("bigint").alias("n_runs"), longest.alias("longest"), listed.alias("listed"), "repeats.collapsed").select(
+        "doc_id", "n_runs", (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+        _sha256(F.col("listed")).alias("runs_sha256"), _sha256(F.col("collapsed")).alias("collapsed_sha256"))
