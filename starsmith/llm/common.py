@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsmith.plans.stages import write_table
 from starsmith.session import run_folder
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -14,9 +13,11 @@ CASED_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def staged(df: DataFrame, job: str) -> DataFrame:
+def staged(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     """``df`` written once under the shared checkpoint folder and read back from there."""
-    return write_table(df, f"{run_folder(df.sparkSession, job)}/table")
+    folder, schema = f"{run_folder(df.sparkSession, job)}/table", df.schema
+    df.write.parquet(folder, compression=compression)
+    return df.sparkSession.read.schema(schema).parquet(folder)
 
 
 def set_aside(docs: DataFrame, text: str) -> tuple[DataFrame, dict[str, str]]:

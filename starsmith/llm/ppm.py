@@ -28,9 +28,11 @@ DEPTH = 5
 # Before and after every text; neither byte occurs in one, as they are white space.
 BEFORE_TEXT, AFTER_TEXT = b"\n" * DEPTH, b"\t"
 # Bytes of text that share one request for scores.
-BLOCK_BYTES = 1 << 26
+BLOCK_BYTES = 1 << 25
+# Bytes of a block whose grams are counted before they are merged with those of the others.
+PART_BYTES = 1 << 22
 # Places of a block worked on at a time.
-PLACES_AT_ONCE = 1 << 21
+PLACES_AT_ONCE = 1 << 20
 
 
 def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,31 +89,48 @@ def _sums(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.add.reduceat(n, first)
 
 
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Several (keys, occurrences) as one, with each key once and in order."""
+    keys, n = (np.concatenate(part) for part in zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    return _sums(keys[order], n[order])
+
+
 def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each distinct gram and word of a block (``learned``, ``text``, ``block``), with its occurrences in texts to learn from."""
-    def counted(block: int, texts: list[bytes], learned: list[bool]) -> pa.RecordBatch:
+    def counted(texts: list[bytes], learned: list[bool]) -> tuple[np.ndarray, np.ndarray]:
         found, flags = [], np.array(learned, np.int8)
         for gram, owner in _grams(texts):
             marked = np.sort(gram << 1 | flags[owner])
             found.append(_sums(marked >> 1, marked & 1))
         for words, word, owner in _words(texts):
             found.append((words, np.bincount(word, flags[owner], len(words)).astype(np.int64)))
-        keys, n = (np.concatenate(part) for part in zip(*found))
-        order = np.argsort(keys, kind="stable")
-        keys, n = _sums(keys[order], n[order])
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block)), pa.array(keys), pa.array(n)], ["block", "key", "n"])
+        return _merged(found)
 
-    current, texts, learned = -1, [], []
+    def finished(block: int, parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        keys, n = _merged(parts)
+        for start in range(0, len(keys), PLACES_AT_ONCE):
+            some = slice(start, start + PLACES_AT_ONCE)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys[some]), block)), pa.array(keys[some]), pa.array(n[some])], ["block", "key", "n"])
+
+    current, parts, texts, learned, size = -1, [], [], [], 0
     for batch in batches:
-        for flag, text, block in zip(*(column.to_pylist() for column in batch.columns)):
-            if block != current and texts:
-                yield counted(current, texts, learned)
-                texts, learned = [], []
-            current = block
-            texts.append(text)
-            learned.append(flag)
+        for flag, text, block in zip(*batch.columns):
+            if texts and (size >= PART_BYTES or block.as_py() != current):
+                parts.append(counted(texts, learned))
+                texts, learned, size = [], [], 0
+                # Merging when the new parts outgrow the first keeps both work and memory small.
+                if sum(len(keys) for keys, _ in parts[1:]) > len(parts[0][0]):
+                    parts = [_merged(parts)]
+            if parts and block.as_py() != current:
+                yield from finished(current, parts)
+                parts = []
+            current = block.as_py()
+            texts.append(text.as_py())
+            learned.append(flag.as_py())
+            size += len(texts[-1])
     if texts:
-        yield counted(current, texts, learned)
+        yield from finished(current, parts + [counted(texts, learned)])
 
 
 def _score_texts(texts: list[bytes], keys: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -168,19 +187,21 @@ def gram_scores(grams: DataFrame) -> DataFrame:
 def score_documents(docs: DataFrame, in_training: Column) -> DataFrame:
     """Log10 probabilities of every text under a trie trained on the rows where ``in_training`` holds.
 
-    Returns ``doc_id``, ``n_tokens`` (words and one end per text), ``n_known`` (tokens
-    seen in training), ``train_tokens``, ``base_score`` (add-one word frequencies) and
-    ``score`` (PPM).  A null text is empty.  Rows that share an id, or have none, are
-    scored together as one document, each text with its own end.
+    Returns one row per row of ``docs``: ``doc_id``, ``n_tokens`` (words and one end), ``n_known``
+    (tokens seen in training), ``train_tokens``, ``base_score`` (add-one word frequencies) and
+    ``score`` (PPM).  A null text is empty.  Repeated rows are learned each time.
     """
     columns = docs.select("doc_id", F.coalesce(in_training, F.lit(False)).alias("learned"), F.col("text").cast("binary").alias("text"))
-    blocks = staged(columns.mapInArrow(_in_blocks, columns.withColumn("block", F.lit(0).cast("bigint")).schema), "text_blocks")
+    blocks = staged(columns.mapInArrow(_in_blocks, columns.withColumn("block", F.lit(0).cast("bigint")).schema), "text_blocks", compression="zstd")
     asked = blocks.select("learned", "text", "block").mapInArrow(_count_keys, "block bigint, key bigint, n bigint")
-    # Each key is kept once, with the blocks that ask for it.
-    counts = staged(asked.repartition("key").groupBy("key").agg(F.sum("n").alias("n"), F.collect_list("block").alias("blocks")), "counts")
-    words = counts.where(F.col("key") < 0)
-    totals = words.agg(F.sum("n").alias("tokens"), F.count_if(F.col("n") > 0).alias("distinct")).first()
-    tokens_seen, distinct = totals["tokens"] or 0, totals["distinct"]
+    # Each key is kept with the blocks that ask for it, those of about a thousand tasks in a row.
+    near = F.shiftright("block", 42).alias("near")
+    counts = staged(asked.repartition("key").groupBy("key", near).agg(F.sum("n").alias("n"), F.collect_list("block").alias("blocks")).drop("near"),
+                    "counts", compression="zstd")
+    grams, words = counts.where(F.col("key") >= 0), counts.where(F.col("key") < 0)
+    word_counts = words.groupBy("key").agg(F.sum("n").cast("double").alias("value"))
+    totals = word_counts.agg(F.sum("value").alias("tokens"), F.count_if(F.col("value") > 0).alias("distinct")).first()
+    tokens_seen, distinct = int(totals["tokens"] or 0), totals["distinct"]
 
     def scored(texts: pa.Table, answers: pa.Table) -> pa.Table:
         keys, values = answers["key"].to_numpy(), answers["value"].to_numpy()
@@ -193,18 +214,13 @@ def score_documents(docs: DataFrame, in_training: Column) -> DataFrame:
             n_tokens += np.bincount(owner, minlength=size)
             n_known += np.bincount(owner[(n > 0)[word]], minlength=size)
             base_score += np.bincount(owner, np.log10((n + 1) / (tokens_seen + distinct + 1))[word], size)
-        return pa.table({"doc_id": texts["doc_id"], "n_tokens": n_tokens, "n_known": n_known, "base_score": base_score,
-                         "score": _score_texts(found, keys, values)})
+        return pa.table({"doc_id": texts["doc_id"], "n_tokens": n_tokens, "n_known": n_known, "train_tokens": np.full(size, tokens_seen),
+                         "base_score": base_score, "score": _score_texts(found, keys, values)})
 
     # The answer for a word is its count, for a gram its score.
-    grams = counts.where(F.col("key") >= 0)
-    scores = gram_scores(grams.select(F.col("key").alias("gram"), "n"))
-    answers = grams.join(scores, F.col("key") == F.col("gram")).select("key", F.col("score").alias("value"), "blocks").union(
-        words.select("key", F.col("n").cast("double"), "blocks"))
-    sums = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
+    scores = gram_scores(grams.select(F.col("key").alias("gram"), "n")).select(F.col("gram").alias("key"), F.col("score").alias("value"))
+    answers = grams.join(scores, "key").select("key", "value", "blocks").union(words.join(word_counts, "key").select("key", "value", "blocks"))
+    sums = {"n_tokens": "bigint", "n_known": "bigint", "train_tokens": "bigint", "base_score": "double", "score": "double"}
     by_text = docs.select("doc_id", *[F.lit(0).cast(kind).alias(name) for name, kind in sums.items()]).schema
-    texts = blocks.select("doc_id", "text", "block").groupBy("block").cogroup(
+    return blocks.select("doc_id", "text", "block").groupBy("block").cogroup(
         answers.select(F.explode("blocks").alias("block"), "key", "value").groupBy("block")).applyInArrow(scored, by_text)
-    return texts.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(tokens_seen).cast("bigint").alias("train_tokens"),
-        F.sum("base_score").alias("base_score"), F.sum("score").alias("score"))

@@ -127,6 +127,7 @@ def _chance(counts, text):
 
 def test_ppm_equals_a_plain_model(documents, monkeypatch):
     monkeypatch.setattr(ppm, "PLACES_AT_ONCE", 7)
+    monkeypatch.setattr(ppm, "PART_BYTES", 12)
     texts = {1: "the theme of  the thesis", 2: "then there", 3: None, 4: "them zebra the"}
     counts = _learn((texts[i] or "").encode() for i in (1, 2, 3))
     rows = {r["doc_id"]: r for r in ppm.score_documents(documents(list(texts.items())), F.col("doc_id") < 4).collect()}
@@ -154,8 +155,10 @@ def test_score_depends_on_the_order_of_words(documents):
 
 
 def test_scores_of_odd_and_empty_tables(odd):
-    assert ppm.score_documents(odd, F.col("doc_id") > 0).count() == 10  # two rows share an id
-    assert ppm.score_documents(odd, F.lit(False)).count() == 10
+    rows = ppm.score_documents(odd, F.col("doc_id") > 0).collect()
+    # Two rows share an id and one has none; each keeps its own result.
+    assert len(rows) == 11 and len({r["score"] for r in rows if r["doc_id"] == 6}) == 1
+    assert ppm.score_documents(odd, F.lit(False)).count() == 11
     assert ppm.score_documents(odd.limit(0), F.lit(True)).count() == 0
 
 
