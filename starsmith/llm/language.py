@@ -5,11 +5,13 @@ last ones are its affixes, and from the word itself as a lexicon entry.
 Learned transitions say how likely the language changes between words.
 Forward-backward turns both into the chance of each language for every word, so
 text that switches languages is labelled word by word.  A document has the
-language with the most expected words.
+language with the most expected words.  How many of its letter groups occurred in
+training tells whether it is in any of the learned languages at all.
 """
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,17 +28,20 @@ SAMPLE_ROWS = 500
 UNKNOWN = "und"
 SLOTS = 1 << 18
 LONGEST_GRAM = 4
-# Words labelled together; longer texts are several chains.
+# Bits that record which of the longest n-grams occurred in training.
+KNOWN_BITS = 1 << 23
+# Words labelled in step; the sums of longer texts carry over from one chain to the next.
 CHAIN_WORDS = 64
 EPOCHS = 3
 CHAINS_PER_STEP = 128
 RATE = 0.2
 # Characters of text labelled at a time.
 TEXT_AT_ONCE = 1 << 21
+LETTER, DIGIT = re.compile(r"[^\W\d_]"), re.compile(r"\d")
 
 
-def _features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed features of all words, and the place of each word's first one."""
+def _features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashed features of all words and the place of each word's first one; the hashes of its longest n-grams and their words."""
     data = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8).astype(np.uint64)
     spaces = np.flatnonzero(data == 32)
     at = np.arange(len(data) - 1)
@@ -47,14 +52,25 @@ def _features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     for n in range(1, LONGEST_GRAM + 1):
         gram = gram << np.uint64(8) | data[np.minimum(at + n - 1, len(data) - 1)]
         fits = room >= n
-        grams.append(gram[fits] + np.uint64(n << 40))
+        grams.append(mixed(gram[fits] + np.uint64(n << 40)))
         owner.append(word[fits])
-    grams.append(np.array([hash_word(w) for w in words], np.uint64))
+    longest = (grams[-1] >> np.uint64(32)).astype(np.intp) & KNOWN_BITS - 1, owner[-1]
+    grams.append(mixed(np.array([hash_word(w) for w in words], np.uint64)))
     owner.append(np.arange(len(words)))
     owner = np.concatenate(owner)
     order = np.argsort(owner, kind="stable")
-    slots = (mixed(np.concatenate(grams)[order]) & np.uint64(SLOTS - 1)).astype(np.intp)
-    return slots, np.searchsorted(owner[order], np.arange(len(words)))
+    slots = (np.concatenate(grams)[order] & np.uint64(SLOTS - 1)).astype(np.intp)
+    return slots, np.searchsorted(owner[order], np.arange(len(words))), *longest
+
+
+def _with_letters(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Which words have letters of any script, and which of those have no digits."""
+    found = np.zeros((2, len(words)), bool)
+    for i, word in enumerate(words):
+        text = word.decode("utf-8", "replace")
+        found[0, i] = LETTER.search(text) is not None
+        found[1, i] = found[0, i] and not DIGIT.search(text)
+    return found[0], found[1]
 
 
 def hash_word(word: bytes) -> int:
@@ -89,23 +105,34 @@ class Model:
     languages: list[str]
     weights: np.ndarray
     transitions: np.ndarray
+    known: np.ndarray
 
-    def emissions(self, words: list[bytes]) -> np.ndarray:
-        """The score of each language for each word; words without letters say nothing."""
+    def emissions(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The score of each language for each word, and each word's longest n-grams: all, and those that occurred in training.
+
+        Words without letters say nothing, and the n-grams of words with digits are not counted.
+        """
         if not words:
-            return np.zeros((0, len(self.languages)))
-        slots, first = _features(words)
-        scores = np.add.reduceat(self.weights[slots], first)
-        return scores * np.array([[w.decode("utf-8", "replace").upper() != w.decode("utf-8", "replace")] for w in words])
+            return np.zeros((0, len(self.languages))), np.zeros((0, 2))
+        slots, first, grams, owner = _features(words)
+        lettered, counted = _with_letters(words)
+        seen = (self.known[grams >> 3] >> (grams & 7).astype(np.uint8) & 1).astype(bool)
+        groups = np.stack([np.bincount(owner, minlength=len(words)), np.bincount(owner[seen], minlength=len(words))], 1)
+        return np.add.reduceat(self.weights[slots], first) * lettered[:, None], groups * counted[:, None]
+
+    def marginals(self, emissions: np.ndarray, inside: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Forward-backward: the chance of each language per step and chain, and the expected changes within chains.
 
-    def marginals(self, emissions: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Forward-backward: the chance of each language per step and chain, and the expected changes."""
+        Neighbouring chains with the same ``text`` are one sequence.
+        """
         seen = np.exp(emissions - emissions.max(-1, keepdims=True))
         change = np.exp(self.transitions)
+        before, after_last = self._carried(seen, inside, text, change)
         forward, backward = np.empty_like(seen), np.ones_like(seen)
         for t in range(len(seen)):
-            forward[t] = seen[t] * (forward[t - 1] @ change if t else 1)
+            forward[t] = seen[t] * (forward[t - 1] @ change if t else before)
             forward[t] /= forward[t].sum(-1, keepdims=True)
+        backward[-1] = after_last
         pairs = np.zeros_like(change)
         for t in range(len(seen) - 2, -1, -1):
             after = seen[t + 1] * backward[t + 1]
@@ -117,23 +144,53 @@ class Model:
         chance = forward * backward
         return chance / chance.sum(-1, keepdims=True) * inside[..., None], pairs
 
-    def label(self, texts: list[str]) -> np.ndarray:
-        """The expected number of words of each language in each text."""
+    def _carried(self, seen: np.ndarray, inside: np.ndarray, text: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each chain, what the words of its text before it and after it say about its first and last word."""
+        n, size = len(text), len(change)
+        before, after = np.ones((n, size)), np.ones((n, size))
+        place = np.arange(n) - np.searchsorted(text, text)
+        if not place.any():
+            return before, after
+        # What each whole chain does to the sums that enter it.  The first word of a text follows no other.
+        passed = np.where((place == 0)[:, None, None], np.eye(size), change) * seen[0][:, None, :]
+        for t in range(1, len(seen)):
+            moved = passed @ change * seen[t][:, None, :]
+            passed = np.where(inside[t][:, None, None], moved / moved.max((1, 2), keepdims=True), passed)
+        order = np.argsort(place, kind="stable")
+        later_ones = np.split(order, np.searchsorted(place[order], np.arange(1, place.max() + 1)))[1:]
+        reached = np.ones((n, size))
+        for later in later_ones:
+            sums = np.einsum("ij,ijk->ik", reached[later - 1], passed[later - 1])
+            reached[later] = sums / sums.sum(-1, keepdims=True)
+            before[later] = reached[later] @ change
+        for later in reversed(later_ones):
+            sums = np.einsum("ijk,ik->ij", passed[later], after[later])
+            after[later - 1] = sums / sums.sum(-1, keepdims=True)
+        return before, after
+
+    def label(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The expected number of words of each language in each text, and the share of its letter groups that training had."""
         chains = Chains.of(texts)
-        counts = np.zeros((len(texts), len(self.languages)))
+        counts, groups = np.zeros((len(texts), len(self.languages))), np.zeros((len(texts), 2))
         if chains.word.size:
-            chance, _ = self.marginals(self.emissions(chains.distinct)[chains.word], chains.word >= 0)
+            inside = chains.word >= 0
+            emissions, per_word = self.emissions(chains.distinct)
+            chance, _ = self.marginals(emissions[chains.word], inside, chains.text)
             np.add.at(counts, chains.text, chance.sum(0))
-        return counts
+            np.add.at(groups, chains.text, (per_word[chains.word] * inside[..., None]).sum(0))
+        return counts, np.where(groups[:, 0] > 0, groups[:, 1] / np.maximum(groups[:, 0], 1), 1.0)
 
 
 def fit(texts: list[str], languages: list[str]) -> Model:
     """A model fitted by stochastic gradient ascent on the likelihood of the texts' languages."""
     names = sorted(set(languages))
-    model = Model(names, np.zeros((SLOTS, len(names)), np.float32), np.zeros((len(names), len(names))))
-    if not names:
-        return model
+    model = Model(names, np.zeros((SLOTS, len(names)), np.float32), np.zeros((len(names), len(names))), np.zeros(KNOWN_BITS // 8, np.uint8))
     chains = Chains.of(texts)
+    if not chains.distinct:
+        return model
+    grams = _features(chains.distinct)[2]
+    np.bitwise_or.at(model.known, grams >> 3, np.uint8(1) << (grams & 7).astype(np.uint8))
+    lettered, _ = _with_letters(chains.distinct)
     truth = np.array([names.index(language) for language in languages], int)[chains.text]
     squares, random = np.full(model.weights.shape, 1e-2, np.float32), np.random.default_rng(0)
     for _ in range(EPOCHS):
@@ -142,12 +199,14 @@ def fit(texts: list[str], languages: list[str]) -> Model:
             some = order[start:start + CHAINS_PER_STEP]
             used, word = np.unique(chains.word[:, some], return_inverse=True)
             word, inside = word.reshape(CHAIN_WORDS, -1), chains.word[:, some] >= 0
-            slots, first = _features([chains.distinct[i] for i in used])
-            emissions = np.add.reduceat(model.weights[slots], first)
-            chance, pairs = model.marginals(emissions[word], inside)
+            slots, first, _, _ = _features([chains.distinct[i] for i in used])
+            emissions = np.add.reduceat(model.weights[slots], first) * lettered[used, None]
+            # Chains are learned one by one, in any order.
+            chance, pairs = model.marginals(emissions[word], inside, np.arange(len(some)))
             gold = np.eye(len(names))[truth[some]] * inside[..., None]
             per_word = np.zeros((len(used), len(names)))
             np.add.at(per_word, word, gold - chance)
+            per_word *= lettered[used, None]
             gradient, each = np.zeros_like(model.weights), np.repeat(per_word, np.diff(np.append(first, len(slots))), axis=0)
             for k in range(len(names)):
                 gradient[:, k] = np.bincount(slots, each[:, k], minlength=SLOTS)
@@ -174,23 +233,25 @@ def fit_model(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
 
 
 def predict_languages(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, the language's share of the words, 0 to 1.
+    """``docs`` with ``lang_pred``, ``score``, the language's share of the words, and ``known``, each share 0 to 1.
 
-    A text that is null or has no letter is ``und`` with score 0, and so is every
-    text if no language was learned.  Columns of those names are replaced.
+    ``known`` is the share of the text's letter groups that occurred in training.  It is low for a
+    text in a language that was not learned, however many were.  A text that is null or
+    has no letter is ``und`` with both at 0, and so is every text if no language was
+    learned.  Columns of those names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def labelled(texts: list[str | None]) -> Iterator[dict]:
         languages = shared.value.languages
         known = [bool(languages and t) and any(map(str.isalpha, t)) for t in texts]
-        counts = iter(shared.value.label([t for t, k in zip(texts, known) if k]))
+        found = zip(*shared.value.label([t for t, k in zip(texts, known) if k]))
         for k in known:
-            share = next(counts) if k else None
-            yield {"lang_pred": languages[int(share.argmax())] if k else UNKNOWN,
-                   "score": float(share.max() / share.sum()) if k else 0.0}
+            words, groups = next(found) if k else (None, 0.0)
+            yield {"lang_pred": languages[int(words.argmax())] if k else UNKNOWN,
+                   "score": float(words.max() / words.sum()) if k else 0.0, "known": float(groups)}
 
-    @F.arrow_udf("struct<lang_pred:string,score:double>")
+    @F.arrow_udf("struct<lang_pred:string,score:double,known:double>")
     def of(texts: pa.Array) -> pa.Array:
         rows, part, size = [], [], 0
         for t in texts.to_pylist():
@@ -200,7 +261,7 @@ def predict_languages(docs: DataFrame, model: Model, text: str = "text") -> Data
                 rows.extend(labelled(part))
                 part, size = [], 0
         rows.extend(labelled(part))
-        return pa.array(rows, pa.struct([("lang_pred", pa.string()), ("score", pa.float64())]))
+        return pa.array(rows, pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("known", pa.float64())]))
 
     found = docs.withColumn("lang_pred", of(F.col(text)))
-    return found.withColumns({"score": F.col("lang_pred.score"), "lang_pred": F.col("lang_pred.lang_pred")})
+    return found.withColumns({name: F.col(f"lang_pred.{name}") for name in ("score", "known", "lang_pred")})

@@ -22,6 +22,14 @@ def test_ids_equal_the_tokenizer(odd):
     assert [encoder.encode(t) for t in texts] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_very_long_white_space():
+    from tokenizers import Tokenizer
+
+    folder = tokenizer_folder()
+    text = "a" + " " * 5_000_000 + "b\n" + "\n" * 1_200_000
+    assert Encoder(folder).encode(text) == Tokenizer.from_file(f"{folder}/byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
+
+
 def test_plan_uses_every_piece_once_and_fills_well():
     rng = random.Random(5)
     counts = Counter(min(100, int(rng.expovariate(1 / 30)) + 1) for _ in range(5000))
@@ -75,11 +83,52 @@ def test_languages_within_one_text():
     spell = {"aa": ["ka", "mo", "ti"], "bb": ["sch", "ung", "er"]}
     text = {k: [" ".join("".join(rng.choices(v, k=3)) for _ in range(40)) for _ in range(30)] for k, v in spell.items()}
     model = language.fit(text["aa"][:25] + text["bb"][:25], ["aa"] * 25 + ["bb"] * 25)
-    counts = model.label([text["aa"][26], text["bb"][26], text["aa"][27] + " " + text["bb"][27] + " " + text["bb"][28]])
+    counts, _ = model.label([text["aa"][26], text["bb"][26], text["aa"][27] + " " + text["bb"][27] + " " + text["bb"][28]])
     assert counts.argmax(1).tolist() == [0, 1, 1]
     assert abs(counts[2, 0] - 40) < 4 and abs(counts[2, 1] - 80) < 4
 
 
+def test_labels_do_not_depend_on_where_chains_are_cut(monkeypatch):
+    rng = random.Random(3)
+    words = {"aa": ["kamo", "tika", "moti", "kaka"], "bb": ["schung", "erung", "unger", "kamo"], "cc": ["zyx", "xyz", "tika"]}
+    texts = [" ".join(rng.choices(w, k=30)) for w in words.values() for _ in range(20)]
+    model = language.fit(texts, [name for name in words for _ in range(20)])
+    mixed = [" ".join(rng.choices(sum(words.values(), []), k=k)) for k in (1, 5, 64, 65, 200, 333)] + texts[::7]
+    found = []
+    for size in (1000, 64, 7):
+        monkeypatch.setattr(language, "CHAIN_WORDS", size)
+        found.append(model.label(mixed)[0])
+    assert np.allclose(found[0], found[1]) and np.allclose(found[0], found[2])
+
+
+# Openings of the Universal Declaration of Human Rights.
+SCRIPTS = {
+    "ar": "يولد جميع الناس أحرارا متساوين في الكرامة والحقوق وقد وهبوا عقلا وضميرا وعليهم أن يعامل بعضهم بعضا بروح الإخاء",
+    "zh": "人人生而自由，在尊严和权利上一律平等。他们赋有理性和良心，并应以兄弟关系的精神相对待。",
+    "hi": "सभी मनुष्यों को गौरव और अधिकारों के मामले में जन्मजात स्वतन्त्रता और समानता प्राप्त है",
+    "en": "all human beings are born free and equal in dignity and rights they are endowed with reason and conscience",
+    "de": "alle menschen sind frei und gleich an würde und rechten geboren sie sind mit vernunft und gewissen begabt",
+    "el": "όλοι οι άνθρωποι γεννιούνται ελεύθεροι και ίσοι στην αξιοπρέπεια και τα δικαιώματα"}
+
+
+def test_scripts_without_capitals_and_unlearned_languages():
+    rng = random.Random(1)
+
+    def variants(name, n):
+        parts = list(SCRIPTS[name]) if name == "zh" else SCRIPTS[name].split()
+        return [("" if name == "zh" else " ").join(parts[start:] + parts[:start]) for start in rng.choices(range(len(parts)), k=n)]
+
+    for n in range(2, 7):
+        learned = list(SCRIPTS)[:n]
+        model = language.fit([text for name in learned for text in variants(name, 20)], [name for name in learned for _ in range(20)])
+        for name in SCRIPTS:
+            counts, known = model.label(variants(name, 5))
+            if name in learned:
+                assert {model.languages[i] for i in counts.argmax(1)} == {name} and known.min() > 0.9
+            else:
+                assert known.max() < 0.5
+
+
 def test_languages_of_odd_texts(odd, documents):
     model = language.fit(["the cat and the dog", "le chat et le chien"] * 5, ["en", "fr"] * 5)
     rows = language.predict_languages(odd, model).collect()

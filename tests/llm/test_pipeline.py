@@ -16,7 +16,9 @@ def test_each_stage_takes_effect(spark, scratch):
             for i, lang in enumerate(["en", "de"] * 8)]
     clean = rows[5][1]
     rows += [(20, clean, "de"), (21, "12345 !!", "en"), (22, None, None), (23, f"{rows[0][1][:200]} {PASSAGE} end", "en"),
-             (24, f'{rows[2][1][::2]} token = "abcdefghijklmnop"', None)]
+             (24, f'{" ".join(rows[2][1].split()[::-1])} token = "abcdefghijklmnop"', None),
+             # Every second letter of a text, and a text in another language: neither language was learned.
+             (25, rows[2][1][::2], None), (26, "όλοι οι άνθρωποι γεννιούνται ελεύθεροι και ίσοι " * 9, None)]
     docs = spark.createDataFrame([(*r, "web", len(r[1] or "")) for r in rows],
                                  "doc_id bigint, text string, lang string, source string, n_chars bigint")
     docs.write.parquet(f"{scratch}/documents.parquet")
