@@ -16,17 +16,17 @@ from starsmith.llm import decontamination, language, packing, secrets, simhash
 from starsmith.llm.common import staged
 from starsmith.sources.tables import table_path
 
-# A text whose likeliest language has a smaller share of its words is in no known language.
-MIN_LANGUAGE_SHARE = 0.3
+# A text is in no learned language if fewer of its letter groups occurred in the texts that were learned.
+MIN_KNOWN_SHARE = 0.75
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts without letters or without a clear language; without labelled rows none can be judged."""
+    """Drops texts without letters or in none of the labelled languages; without labelled rows none can be judged."""
     model = language.fit_model(docs)
     if not model.languages:
         return docs
     found = language.predict_languages(docs.withColumn("whole", F.struct("*")).select("whole", "text"), model)
-    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SHARE)).select("whole.*")
+    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("known") >= MIN_KNOWN_SHARE)).select("whole.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
