@@ -78,16 +78,16 @@ def slice_start(width: int = SLICE) -> Column:
     return F.col("seq") - F.pmod(F.col("seq"), F.lit(width))
 
 
-def _within_slices(pairs: DataFrame, width: int) -> DataFrame:
-    """Per pair, what its slice holds up to it.
+def _within_slices(pairs: DataFrame, width: int, keys: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per pair, what its slice holds up to it, each value of ``keys`` for itself; columns in ``keep`` stay.
 
     ``n`` and ``errors`` count pairs and errors, ``prefix`` the errors before the first
     correct pair, ``suffix`` those after the last one, and ``best`` is the longest streak.
     """
-    upto = Window.partitionBy("slice").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = Window.partitionBy(*keys, "slice").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     correct = F.when(~F.col("error"), F.col("n"))
     return (
-        pairs.select("seq", slice_start(width).alias("slice"), is_error().alias("error"))
+        pairs.select(*keys, *keep, "seq", slice_start(width).alias("slice"), is_error().alias("error"))
         .withColumn("n", F.count(F.lit(1)).over(upto))
         .withColumns({
             "errors": F.count_if("error").over(upto),
@@ -98,20 +98,20 @@ def _within_slices(pairs: DataFrame, width: int) -> DataFrame:
     )
 
 
-def slice_summaries(pairs: DataFrame, width: int = SLICE) -> DataFrame:
+def slice_summaries(pairs: DataFrame, width: int = SLICE, keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per slice: ``slice``, ``n``, ``errors``, ``prefix``, ``suffix`` and ``best`` at its end."""
-    return _within_slices(pairs, width).groupBy("slice").agg(
+    return _within_slices(pairs, width, keys).groupBy(*keys, "slice").agg(
         F.max("n").alias("n"), F.max("errors").alias("errors"), F.max("prefix").alias("prefix"),
         F.max_by("suffix", "n").alias("suffix"), F.max("best").alias("best"),
     )
 
 
-def _before_slices(summaries: DataFrame) -> DataFrame:
+def _before_slices(summaries: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """The summaries with the counts, the open streak and the longest streak before each slice."""
-    order = Window.orderBy("slice")
+    order = Window.partitionBy(*keys).orderBy("slice")
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     # A streak runs on through slices that hold errors only.
-    since_correct = Window.partitionBy("_stretch").orderBy("slice")
+    since_correct = Window.partitionBy(*keys, "_stretch").orderBy("slice")
     only_errors = F.col("errors") == F.col("n")
     return (
         summaries.withColumn("_stretch", F.count_if(~only_errors).over(order))
@@ -166,20 +166,46 @@ def report_from_summary(summary: DataFrame, max_total_errors_threshold: int = MA
     )
 
 
-def _with_earlier(pairs: DataFrame, width: int) -> DataFrame:
+def _with_earlier(pairs: DataFrame, width: int, keys: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
     """Per pair, what its slice holds up to it and what all earlier slices hold."""
-    before = _before_slices(slice_summaries(pairs, width)).select(
-        F.col("slice").alias("_slice"), "n_before", "errors_before", "open_before", "longest_before")
-    return _within_slices(pairs, width).join(before, F.col("slice") == F.col("_slice"))
+    before = _before_slices(slice_summaries(pairs, width, keys), keys).select(
+        *keys, "slice", "n_before", "errors_before", "open_before", "longest_before")
+    return _within_slices(pairs, width, keys, keep).join(before, [*keys, "slice"])
+
+
+def _errors_in_runs(pairs: DataFrame, width: int, keys: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
+    """The errors, each with ``run``, the number of correct pairs before it, which its run shares."""
+    correct = F.col("n_before") - F.col("errors_before") + F.col("n") - F.col("errors")
+    return _with_earlier(pairs, width, keys, keep).where("error").withColumn("run", correct)
 
 
 def error_runs(pairs: DataFrame, width: int = SLICE) -> DataFrame:
     """Every maximal run of consecutive errors: first and last ``seq`` and its length."""
-    # Errors of one run have the same number of correct pairs before them.
-    correct = F.col("n_before") - F.col("errors_before") + F.col("n") - F.col("errors")
-    return _with_earlier(pairs, width).where("error").groupBy(correct.alias("_run")).agg(
+    return _errors_in_runs(pairs, width).groupBy("run").agg(
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("run_length")
-    ).drop("_run")
+    ).drop("run")
+
+
+def timed_error_runs(pairs: DataFrame, width: int = SLICE) -> DataFrame:
+    """Every run of consecutive errors: first ``seq``, length, and when its first and last pairs were buffered."""
+    return _errors_in_runs(pairs, width, keep=("buffered_at",)).groupBy("run").agg(
+        F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("run_length"),
+        F.min("buffered_at").alias("started_at"), F.max("buffered_at").alias("ended_at"),
+    ).drop("run")
+
+
+def player_error_runs(pairs: DataFrame, first: int, width: int = SLICE) -> DataFrame:
+    """Every run of consecutive errors among one player's pairs.
+
+    ``run`` is the number of the player's correct pairs before it.  ``first_errors`` lists
+    its first ``first`` errors with their ``place`` in the run, from 1.
+    """
+    only_errors = F.col("errors") == F.col("n")
+    place = F.col("suffix") + F.when(only_errors, F.col("open_before")).otherwise(0)
+    errors = _errors_in_runs(pairs, width, ("player_id",), ("session_id",)).withColumn("place", place)
+    return errors.groupBy("player_id", "run").agg(
+        F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("run_length"),
+        F.collect_list(F.when(F.col("place") <= first, F.struct("place", "seq", "session_id"))).alias("first_errors"))
 
 
 def evaluation_trajectory(pairs: DataFrame, max_total_errors_threshold: int = MAX_TOTAL_ERRORS,

@@ -21,7 +21,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from starsmith.functions.json import with_message_checks
 from starsmith.functions.time import wall_clock_digits
-from starsmith.operators.features import SOCIAL_INPUTS, feature_columns, input_columns
+from starsmith.operators.features import INJURY_INPUTS, SKILL_INPUTS, SOCIAL_INPUTS, feature_columns, input_columns
 from starsmith.sources import schemas
 
 MESSAGE_COLUMNS = ("msg_id", "player_key", "body", "sent_at", "received_at")
@@ -206,6 +206,31 @@ def ingest_messages(messages: DataFrame) -> DataFrame:
     return raw_sessions(dedupe_messages(messages).drop("deliveries"))
 
 
+INPUTS = (*SKILL_INPUTS, *SOCIAL_INPUTS, *INJURY_INPUTS)
+
+
+def accepted_inputs(messages: DataFrame) -> DataFrame:
+    """Ids, receive time and the nine zero-filled inputs of every distinct accepted message.
+
+    Bodies are checked and parsed where they are read.  Re-deliveries then fall away by
+    ``msg_id`` with only these numbers shuffled, not the bodies.
+    """
+    sessions = raw_sessions(messages.select("msg_id", "body", "received_at"))
+    first = F.element_at("records", 1)
+    inputs = input_columns(first.getField("football"), first.getField("medical"), first.getField("social"))
+    rows = sessions.select("msg_id", "player_id", F.col("created_at").alias("received_at"), *inputs)
+    return rows.groupBy("msg_id").agg(
+        F.min_by("player_id", "received_at").alias("player_id"), *[F.min_by(c, "received_at").alias(c) for c in INPUTS],
+        F.min("received_at").alias("received_at")).select("msg_id", "player_id", "received_at", *INPUTS)
+
+
+def prepared_from_inputs(inputs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Prepared sessions (ids and the three rounded features) from ``accepted_inputs``."""
+    records = [F.struct(*names) for names in (SKILL_INPUTS, INJURY_INPUTS, SOCIAL_INPUTS)]
+    return inputs.select("msg_id", session_id(F.col("player_id"), F.col("received_at")).alias("session_id"), "player_id",
+                         *feature_columns(*records), *keep)
+
+
 def extract_inputs(sessions: DataFrame) -> DataFrame:
     """The nine zero-filled inputs of the features from each raw session's first record."""
     first = F.element_at("records", 1)

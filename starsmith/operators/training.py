@@ -154,6 +154,16 @@ def best_candidate(candidates: DataFrame) -> DataFrame:
     ).select("_b.*")
 
 
+def validation_report(learning_sets: DataFrame, candidates: DataFrame) -> DataFrame:
+    """One row: validation samples, all candidates in listed order, the best one and the status."""
+    best = best_candidate(candidates)
+    rows = learning_sets.where(F.col("split") == "validation").count()
+    measured = F.struct("candidate_ord", *[c for c in candidates.columns if c != "candidate_ord"])
+    return candidates.agg(
+        F.lit(rows).cast("bigint").alias("num_validation_samples"), F.sort_array(F.collect_list(measured)).alias("top_models"),
+    ).crossJoin(best.select(F.struct(*best.columns).alias("best_model"))).withColumn("status", F.lit("validation_completed"))
+
+
 def test_model(spark: SparkSession, learning_sets: DataFrame, model: PipelineModel, best: DataFrame) -> DataFrame:
     """Testing report: test count, model name, validation and test error and their gap."""
     test = model_input(learning_sets).where(F.col("split") == "test")

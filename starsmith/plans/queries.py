@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsmith.operators import evaluation, features, history, merge, messages, quality, scoring, splits, training
+from starsmith.operators import (deliveries, evaluation, features, history, incidents, merge, messages, quality, rankings,
+                                 scoring, splits, training)
 from starsmith.plans import pipeline, stages
 from starsmith.session import run_folder
 from starsmith.sources import history as hist
 from starsmith.sources import csv, json_io, schemas, streams, tables
+from starsmith.streaming import activity, alerts
 from starsmith.streaming import jobs as sj
 
 FOOTBALL_INPUTS = ("player_id", "src_ord", *features.SKILL_INPUTS)
@@ -101,8 +103,8 @@ def sample_players(spark: SparkSession, d: str, n: int = 1, seed: str = "0") ->
 
 
 def build_messages(spark: SparkSession, d: str) -> DataFrame:
-    """Each merged player as the JSON message ingestion receives, nulls written."""
-    return merge.build_messages(_merged(spark, d))
+    """Writes each merged player as the JSON document that ingestion receives; returns the documents read back."""
+    return stages.write_messages(_merged(spark, d), f"{run_folder(spark, 'build_messages')}/messages")
 
 
 def _latest_record(df: DataFrame, fields) -> DataFrame:
@@ -156,6 +158,34 @@ def league_star_summary(spark: SparkSession, d: str) -> DataFrame:
     return scoring.league_star_summary(rated)
 
 
+def _rated_footballers(spark: SparkSession, d: str, *names: str) -> DataFrame:
+    """Every player with a football row, rated, with ``names`` from that row."""
+    merged = _merged(spark, d, {**features.FEATURE_FIELDS, "football": (*features.SKILL_INPUTS, *names)})
+    merged = merged.where(F.col("football").isNotNull()).withColumns({name: F.col(f"football.{name}") for name in names})
+    return pipeline.rate_players(merged, keep=names)
+
+
+def best_players_by_league(spark: SparkSession, d: str, n: int = 10) -> DataFrame:
+    """The n best-rated players of each league, ranked."""
+    return rankings.best_by_league(_rated_footballers(spark, d, "league_name").withColumnRenamed("league_name", "league"), n)
+
+
+def score_cube(spark: SparkSession, d: str) -> DataFrame:
+    """Players and average score by league, nation and preferred foot, with all subtotals."""
+    return rankings.score_cube(_rated_footballers(spark, d, "league_name", "nationality_name", "preferred_foot"))
+
+
+def unbeaten_players(spark: SparkSession, d: str) -> DataFrame:
+    """The players whom nobody beats in all five ratings at once."""
+    return rankings.unbeaten(_latest_record(tables.load(spark, d, "football_players", FOOTBALL_INPUTS), features.SKILL_INPUTS))
+
+
+def delivery_changes(spark: SparkSession, d: str) -> DataFrame:
+    """What the delivered CSV files would change in the stored sources, per source and player."""
+    delivered = csv.parse_sources(tables.load(spark, d, "source_files"))
+    return deliveries.delivery_changes(dict(zip(merge.SOURCES, delivered)), dict(zip(merge.SOURCES, _sources(spark, d))))
+
+
 # Messages and ingestion.
 
 def validate_messages(spark: SparkSession, d: str) -> DataFrame:
@@ -181,18 +211,17 @@ def ingest_messages(spark: SparkSession, d: str) -> DataFrame:
 
 def extract_inputs(spark: SparkSession, d: str) -> DataFrame:
     """The nine zero-filled numeric inputs of each accepted message."""
-    return messages.extract_inputs(messages.ingest_messages(_messages(spark, d)))
+    return messages.accepted_inputs(_messages(spark, d)).drop("player_id", "received_at")
 
 
 def prepare_sessions(spark: SparkSession, d: str) -> DataFrame:
     """The prepared session (ids and rounded features) of each accepted message."""
-    return messages.prepare_sessions(messages.ingest_messages(_messages(spark, d)))
+    return messages.prepared_from_inputs(messages.accepted_inputs(_messages(spark, d)))
 
 
 def append_sessions(spark: SparkSession, d: str) -> DataFrame:
     """The history after appending the prepared sessions of all accepted messages."""
-    raw = messages.ingest_messages(_messages(spark, d))
-    prepared = messages.prepare_sessions(raw, keep=("created_at",)).withColumnRenamed("created_at", "received_at")
+    prepared = messages.prepared_from_inputs(messages.accepted_inputs(_messages(spark, d)), keep=("received_at",))
     folder = run_folder(spark, "append_sessions")
     return stages.append_sessions(spark, f"{folder}/history", prepared, base_history=_history(spark, d))
 
@@ -303,12 +332,12 @@ def train_classifier(spark: SparkSession, d: str) -> DataFrame:
 
 
 def validate_candidates(spark: SparkSession, d: str) -> DataFrame:
-    """Fits and measures both candidates (report written); returns one row per candidate."""
+    """Fits and measures both candidates (report with the best one written); returns one row per candidate."""
     folder = run_folder(spark, "validate_candidates")
     sets = _learning_sets(spark, d, folder)
-    report, _ = training.validate_candidates(spark, sets)
-    json_io.write_json(report, f"{folder}/validation_report")
-    return report.drop("candidate_ord")
+    candidates, _ = training.validate_candidates(spark, sets)
+    json_io.write_json(training.validation_report(sets, candidates), f"{folder}/validation_report")
+    return candidates.drop("candidate_ord")
 
 
 def select_best_model(spark: SparkSession, d: str) -> DataFrame:
@@ -382,7 +411,7 @@ def _labels(spark: SparkSession, d: str) -> DataFrame:
 
 def build_label_pairs(spark: SparkSession, d: str) -> DataFrame:
     """Each stored session with an expert label, paired with its predicted stars."""
-    return evaluation.build_label_pairs(_history(spark, d), _labels(spark, d))
+    return stages.label_pairs(_history(spark, d), _labels(spark, d), f"{run_folder(spark, 'build_label_pairs')}/session_labels")
 
 
 def append_label_pairs(spark: SparkSession, d: str) -> DataFrame:
@@ -413,6 +442,11 @@ def error_runs(spark: SparkSession, d: str) -> DataFrame:
     return evaluation.error_runs(_buffer(spark, d))
 
 
+def messages_during_errors(spark: SparkSession, d: str) -> DataFrame:
+    """The messages received while each run of consecutive errors lasted."""
+    return incidents.messages_during_errors(_buffer(spark, d), _messages(spark, d))
+
+
 def acceptance_report(spark: SparkSession, d: str) -> DataFrame:
     """The acceptance report over the whole evaluation buffer."""
     return evaluation.acceptance_report(_buffer(spark, d))
@@ -550,3 +584,24 @@ def stream_upsert_latency(spark: SparkSession, d: str) -> DataFrame:
     out, ckpt = _stream_run(spark, "stream_upsert_latency")
     sj.upsert_files_stream(spark, _stream(spark, d, "source_files"), out, ckpt)
     return sj.upsert_latency(tables.load(spark, d, "source_files"), sj.read_players(spark, out))
+
+
+def messages_per_hour(spark: SparkSession, d: str) -> DataFrame:
+    """Accepted and rejected messages by the hour in which they were sent, late ones included."""
+    out, ckpt = _stream_run(spark, "messages_per_hour")
+    activity.messages_per_hour_stream(_stream(spark, d, "player_messages"), out, ckpt)
+    return activity.read_messages_per_hour(spark, out)
+
+
+def message_bursts(spark: SparkSession, d: str, gap: int = activity.HOUR) -> DataFrame:
+    """Each player's bursts of messages, at least gap seconds apart."""
+    out, ckpt = _stream_run(spark, "message_bursts")
+    activity.message_bursts_stream(_stream(spark, d, "player_messages"), out, ckpt, gap)
+    return activity.read_message_bursts(spark, out, gap)
+
+
+def error_streak_alerts(spark: SparkSession, d: str) -> DataFrame:
+    """An alert for each streak of errors on one player that is longer than acceptance allows."""
+    out, ckpt = _stream_run(spark, "error_streak_alerts")
+    alerts.error_streak_stream(spark, _stream(spark, d, "label_buffer"), out, ckpt)
+    return alerts.read_alerts(spark, out)

@@ -412,3 +412,61 @@ latest as (
 select player_id, expert_label, predicted_stars as classifier_label, expert_label <> predicted_stars as is_error
 from rated join latest using (player_id)
 """
+
+MESSAGES_DURING_ERRORS = f"""WITH {_runs('label_buffer', 'seq')},
+timed AS (
+  SELECT min(seq) AS first_seq, count(*) AS run_length, min(buffered_at) AS started, max(buffered_at) AS ended
+  FROM grouped WHERE err GROUP BY grp)
+SELECT first_seq, run_length, msg_id, received_at
+FROM timed JOIN (SELECT DISTINCT msg_id, received_at FROM player_messages) ON received_at BETWEEN started AND ended"""
+
+MESSAGES_PER_HOUR = f"""WITH {_ACCEPTED}
+SELECT date_trunc('hour', sent_at) AS sent_hour, count(*) FILTER (WHERE valid AND pid IS NOT NULL) AS accepted,
+       count(*) FILTER (WHERE NOT (valid AND pid IS NOT NULL)) AS rejected
+FROM chk3 GROUP BY ALL"""
+
+MESSAGE_BURSTS = f"""WITH {_ACCEPTED},
+timed AS (SELECT pid AS player_id, coalesce(sent_at, received_at) AS moment FROM chk3 WHERE valid AND pid IS NOT NULL),
+opened AS (
+  SELECT *, coalesce(moment - lag(moment) OVER (PARTITION BY player_id ORDER BY moment) >= INTERVAL 1 HOUR, true) AS opens FROM timed),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY player_id ORDER BY moment RANGE UNBOUNDED PRECEDING) AS burst FROM opened)
+SELECT player_id, min(moment) AS first_at, max(moment) AS last_at, count(*) AS messages FROM numbered GROUP BY player_id, burst"""
+
+ERROR_STREAK_ALERTS = f"""WITH flagged AS (SELECT *, {_ERR} AS err FROM label_buffer),
+grouped AS (
+  SELECT *, count(*) FILTER (WHERE NOT err) OVER (PARTITION BY player_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS grp FROM flagged),
+placed AS (
+  SELECT *, row_number() OVER w AS place, first_value(seq) OVER w AS first_seq FROM grouped WHERE err
+  WINDOW w AS (PARTITION BY player_id, grp ORDER BY seq))
+SELECT seq AS alert_seq, player_id, session_id, first_seq FROM placed WHERE place = 4"""
+
+_SPACE = "[\\s\\x0B\\x{85}\\p{Z}]+"
+
+
+def _name(x: str) -> str:
+    return f"lower(regexp_replace({x}, '^{_SPACE}|{_SPACE}$', '', 'g'))"
+
+
+_RATED = f"""{_MERGED},
+rated AS (
+  SELECT f.player_id, {_name('league_name')} AS league_name, {_name('nationality_name')} AS nationality_name,
+         {_name('preferred_foot')} AS preferred_foot, {_r2(_clamped())} AS predicted_overall_score, skill_overall
+  FROM merged JOIN {_latest('football_players')} f USING (player_id))"""
+
+BEST_PLAYERS_BY_LEAGUE = f"""WITH {_RATED}
+SELECT league_name, (row_number() OVER w)::INTEGER AS league_rank, player_id, predicted_overall_score, skill_overall
+FROM rated WHERE league_name <> ''
+WINDOW w AS (PARTITION BY league_name ORDER BY predicted_overall_score DESC, skill_overall DESC, player_id)
+QUALIFY league_rank <= 10"""
+
+SCORE_CUBE = f"""WITH {_RATED}
+SELECT league_name, nationality_name, preferred_foot, grouping(league_name) = 1 AS all_leagues,
+       grouping(nationality_name) = 1 AS all_nations, grouping(preferred_foot) = 1 AS all_feet,
+       count(*) AS players, avg(predicted_overall_score) AS average_score
+FROM rated GROUP BY CUBE (league_name, nationality_name, preferred_foot)"""
+
+_RATINGS = ("shooting", "passing", "dribbling", "defending", "physic")
+
+UNBEATEN_PLAYERS = f"""WITH players AS (SELECT player_id, {', '.join(f'{_zf(c)} AS {c}' for c in _RATINGS)} FROM {_latest('football_players')})
+SELECT * FROM players p WHERE NOT EXISTS (SELECT 1 FROM players o WHERE {' AND '.join(f'o.{c} > p.{c}' for c in _RATINGS)})"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
-from starsmith.operators import evaluation, messages, quality, scoring, splits, training
+from starsmith.operators import evaluation, merge, messages, quality, scoring, splits, training
 from starsmith.sources import history as hist
 from starsmith.sources import schemas
 from starsmith.session import checkpoint_dir
@@ -77,6 +77,19 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     return table.where(F.col("outcome") == F.lit(messages.REJECTED)).select(*messages.QUARANTINE_COLUMNS)
 
 
+def write_messages(merged: DataFrame, path: str) -> DataFrame:
+    """Each merged player's message as a JSON document in files under ``path``, read back with its ``player_id``."""
+    merge.build_messages(merged).select("message").write.mode("overwrite").text(path)
+    return read_messages(merged.sparkSession, path)
+
+
+def read_messages(spark: SparkSession, path: str) -> DataFrame:
+    """The message documents under ``path``, one to a line: ``player_id`` and ``message``."""
+    # Every document starts with its id, which is read as text because NaN elsewhere is no strict JSON.
+    player = F.regexp_extract("message", r'^\{"player_id":(-?\d+)', 1).cast("bigint")
+    return spark.read.text(path).withColumnRenamed("value", "message").select(player.alias("player_id"), "message")
+
+
 def segregate(spark: SparkSession, history: DataFrame, out: str,
               tolerance: float = quality.DEFAULT_TOLERANCE) -> DataFrame:
     """Segregation: balance report, coverage report and fresh learning sets.
@@ -111,15 +124,7 @@ def develop(spark: SparkSession, learning_sets: DataFrame, out: str,
     n_train = learning_sets.where(F.col("split") == "training").count()
     write_json(training.training_report(spark, models[trained], n_train, epochs), f"{out}/training_report")
     best = training.best_candidate(candidates)
-    n_val = learning_sets.where(F.col("split") == "validation").count()
-    validation_report = candidates.agg(
-        F.lit(n_val).cast("bigint").alias("num_validation_samples"),
-        F.sort_array(F.collect_list(F.struct("candidate_ord", *[c for c in candidates.columns
-                                                                 if c != "candidate_ord"]))).alias("top_models"),
-    ).crossJoin(best.select(F.struct(*best.columns).alias("best_model"))).withColumn(
-        "status", F.lit("validation_completed")
-    )
-    write_json(validation_report, f"{out}/validation_report")
+    write_json(training.validation_report(learning_sets, candidates), f"{out}/validation_report")
     best_name = best.first()["model_name"]
     model = models[best_name]
     model_path = training.save_model(model, f"{out}/selected_model")
@@ -142,6 +147,16 @@ def score(spark: SparkSession, sessions: DataFrame, model: DataFrame, out: str)
     return write_table(scoring.score_sessions(sessions, model), f"{out}/predictions")
 
 
+def label_pairs(sessions: DataFrame, expert_labels: DataFrame, path: str) -> DataFrame:
+    """Each session with an expert label, paired with its predicted stars.
+
+    The labels are reduced to one per session and written first.  The join then starts
+    from plain files, so Spark can split a session that holds many rows.
+    """
+    labels = write_table(evaluation.expert_label_per_session(expert_labels), path)
+    return evaluation.pair_with_labels(sessions, labels)
+
+
 def evaluate(spark: SparkSession, buffer_path: str, sessions: DataFrame, expert_labels: DataFrame, out: str,
              max_total_errors_threshold: int = evaluation.MAX_TOTAL_ERRORS,
              max_consecutive_errors_threshold: int = evaluation.MAX_CONSECUTIVE_ERRORS,
@@ -152,7 +167,7 @@ def evaluate(spark: SparkSession, buffer_path: str, sessions: DataFrame, expert_
     After ``history.clear`` on the buffer, the report covers only the pairs
     appended since.
     """
-    pairs = evaluation.build_label_pairs(sessions, expert_labels).withColumnRenamed("seq", "_history_seq")
+    pairs = label_pairs(sessions, expert_labels, f"{out}/session_labels").withColumnRenamed("seq", "_history_seq")
     buffer = hist.append(spark, buffer_path, schemas.LABEL_BUFFER, pairs, ["_history_seq"],
                          stamp_column="buffered_at", base=base_buffer)
     buffer = hist.in_window(spark, buffer_path, buffer)
@@ -168,7 +183,10 @@ def append_sessions(spark: SparkSession, history_path: str, prepared: DataFrame,
                     received_at: str = "received_at", base_history: DataFrame | None = None) -> DataFrame:
     """Append prepared sessions to the history in receive-time, then message-id order.
 
-    ``base_history`` is an earlier, read-only part of the history kept elsewhere.
+    ``base_history`` is an earlier, read-only part of the history kept elsewhere.  The
+    prepared rows are written beside the history first: finding their order reads them
+    twice, and messages should be parsed once.
     """
+    prepared = write_table(prepared, f"{history_path}_prepared")
     return hist.append(spark, history_path, schemas.SESSION_STORE, prepared, [received_at, "msg_id"],
                        stamp_column="stored_at", base=base_history)

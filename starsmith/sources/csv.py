@@ -32,9 +32,10 @@ SOCIAL_HEADER = {"id_player": "player_id", "numberOfLikes": "number_of_likes",
 
 
 NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-# A record is any text up to a line end outside quotes; a cell is any text up to a comma outside quotes.
-RECORD = r'(?:[^"\n]++|"[^"]*+")++'
-CELL = r',((?:[^",]++|"[^"]*+")*+)'
+# A quote opens a cell only at its start; doubled quotes inside are one, and text after the closing quote still belongs to it.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+(?:"|\z)'
+RECORD = rf'(?=[^\n])(?:{QUOTED})?+[^,\n]*+(?:,(?:{QUOTED})?+[^,\n]*+)*+'
+CELL = rf',((?:{QUOTED})?+[^,]*+)'
 # File number and record number share src_ord.
 RECORD_BITS = 32
 
@@ -71,8 +72,13 @@ def parse_source_csv(files: DataFrame, schema: StructType, rename: dict[str, str
 
     def cells(record: Column) -> Column:
         found = F.regexp_extract_all(F.concat(F.lit(","), F.regexp_replace(record, r"\r\z", "")), F.lit(CELL), F.lit(1))
-        return F.transform(found, lambda c: F.when(
-            c.startswith('"'), F.replace(c.substr(F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"'))).otherwise(c))
+        def unquoted(cell: Column) -> Column:
+            quoted = F.regexp_extract(cell, QUOTED, 0)
+            inner = F.regexp_replace(quoted.substr(F.lit(2), F.length(quoted)), r'(?<!")((?:"")*)"\z', "$1")
+            after = cell.substr(F.length(quoted) + 1, F.length(cell))
+            return F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)
+
+        return F.transform(found, lambda c: F.when(c.startswith('"'), unquoted(c)).otherwise(c))
 
     records = files.select("file_id", F.regexp_extract_all("content", F.lit(RECORD), F.lit(0)).alias("records"))
     rows = (

@@ -36,9 +36,9 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def start(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
-          trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+          trigger: dict | None = None, name: str | None = None, mode: str = "append") -> StreamingQuery:
     """Start ``stream`` with ``process`` run on every micro-batch."""
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(process).outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or AVAILABLE_NOW))
     if name:
         writer = writer.queryName(name)
@@ -46,9 +46,9 @@ def start(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoi
 
 
 def run(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
-        trigger: dict | None = None) -> StreamingQuery:
+        trigger: dict | None = None, mode: str = "append") -> StreamingQuery:
     """Start the stream and, for a trigger that ends by itself, wait until it stops."""
-    query = start(stream, process, checkpoint, trigger)
+    query = start(stream, process, checkpoint, trigger, mode=mode)
     if trigger is None or trigger.get("availableNow") or trigger.get("once"):
         query.awaitTermination()
         if query.exception() is not None:
@@ -66,49 +66,48 @@ def _distinct_messages(messages_stream: DataFrame) -> DataFrame:
 
 # Ingestion, preparation and scoring of messages.
 
-RAW_SESSIONS = "raw_sessions"
-QUARANTINE = "quarantine"
+INGESTED = "ingested"
 PREPARED = "prepared_sessions"
 HISTORY = "history"
 HISTORY_TOP = "history_top"
 PREDICTIONS = "predictions"
 
-_QUARANTINE_SCHEMA = "msg_id bigint, reason string, body string, received_at timestamp_ntz"
 _PREPARED_SCHEMA = ("msg_id bigint, session_id string, player_id bigint, skill_overall double, "
                     "social_influence_score double, injuries_impact_score double")
 _PREDICTION_SCHEMA = ("msg_id bigint, player_id bigint, session_id string, model_name string, "
                       "predicted_overall_score double, predicted_stars int")
 
 
-def _ingest_batch(batch: DataFrame, batch_id: int, out: str) -> tuple[DataFrame, DataFrame]:
-    """Write the batch's raw sessions and rejects; returns the raw sessions and the checked batch.
+def _ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str) -> DataFrame:
+    """Write the batch's raw sessions and rejects in one pass; returns the raw sessions as written.
 
-    The checked batch is persisted, so one check feeds both outputs and any
-    later step; the caller unpersists it when the batch is done.
+    Both go to one table, divided by ``outcome``, so each message is checked and parsed once and
+    nothing is cached.  Later steps read the written sessions.
     """
-    checked = messages.checked(batch).persist()
-    sinks.write_batch(messages.quarantine(checked), f"{out}/{QUARANTINE}", batch_id)
-    raw = messages.raw_sessions(checked)
-    sinks.write_batch(raw, f"{out}/{RAW_SESSIONS}", batch_id)
-    return raw, checked
+    sinks.write_batch(messages.ingestion_outcomes(batch), f"{out}/{INGESTED}", batch_id, "outcome")
+    return _sessions(sinks.read_batch(spark, f"{out}/{INGESTED}", stages.INGESTED, batch_id))
+
+
+def _sessions(ingested: DataFrame) -> DataFrame:
+    return ingested.where(F.col("outcome") == messages.ACCEPTED).select(*messages.RAW_SESSION_COLUMNS)
 
 
 def ingest_stream(spark: SparkSession, messages_stream: DataFrame, out: str, checkpoint: str,
                   trigger: dict | None = None) -> StreamingQuery:
     """Raw sessions and quarantine under ``out``, one row per distinct message id."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        _, checked = _ingest_batch(batch, batch_id, out)
-        checked.unpersist()
+        _ingest_batch(spark, batch, batch_id, out)
 
     return run(_distinct_messages(messages_stream), process, checkpoint, trigger)
 
 
 def read_raw_sessions(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.read_batches(spark, f"{out}/{RAW_SESSIONS}", schemas.RAW_SESSION).drop(sinks.BATCH)
+    return _sessions(sinks.read_batches(spark, f"{out}/{INGESTED}", stages.INGESTED))
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.read_batches(spark, f"{out}/{QUARANTINE}", schemas._struct(_QUARANTINE_SCHEMA)).drop(sinks.BATCH)
+    ingested = sinks.read_batches(spark, f"{out}/{INGESTED}", stages.INGESTED)
+    return ingested.where(F.col("outcome") == messages.REJECTED).select(*messages.QUARANTINE_COLUMNS)
 
 
 def _append_history(spark: SparkSession, prepared: DataFrame, batch_id: int, out: str) -> None:
@@ -131,13 +130,9 @@ def prepare_stream(spark: SparkSession, messages_stream: DataFrame, out: str, ch
                    trigger: dict | None = None) -> StreamingQuery:
     """Ingest, prepare and append every distinct accepted message to the history."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        raw, checked = _ingest_batch(batch, batch_id, out)
-        prepared = messages.prepare_sessions(raw, keep=("created_at",))
-        prepared.persist()
-        sinks.write_batch(prepared.drop("created_at"), f"{out}/{PREPARED}", batch_id)
-        _append_history(spark, prepared, batch_id, out)
-        prepared.unpersist()
-        checked.unpersist()
+        prepared = messages.prepare_sessions(_ingest_batch(spark, batch, batch_id, out), keep=("created_at",))
+        sinks.write_batch(prepared, f"{out}/{PREPARED}", batch_id)
+        _append_history(spark, sinks.read_batch(spark, f"{out}/{PREPARED}", prepared.schema, batch_id), batch_id, out)
 
     return run(_distinct_messages(messages_stream), process, checkpoint, trigger)
 
@@ -161,7 +156,7 @@ def predict_stream(spark: SparkSession, messages_stream: DataFrame, model: DataF
     model.select("model_name").write.mode("overwrite").parquet(model_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        raw, checked = _ingest_batch(batch, batch_id, out)
+        raw = _ingest_batch(spark, batch, batch_id, out)
         chosen = spark.read.schema("model_name string").parquet(model_path)
         prepared = messages.prepare_sessions(raw)
         predictions = scoring.attach_model(prepared, chosen).select(
@@ -169,7 +164,6 @@ def predict_stream(spark: SparkSession, messages_stream: DataFrame, model: DataF
             scoring.predicted_overall_score(), scoring.predicted_stars(),
         )
         sinks.write_batch(predictions, f"{out}/{PREDICTIONS}", batch_id)
-        checked.unpersist()
 
     return run(_distinct_messages(messages_stream), process, checkpoint, trigger)
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import duck, rows_of_spark
-from starsmith.operators import merge
+from starsmith.operators import merge, messages
+from starsmith.plans import pipeline, stages
 from starsmith.plans import queries as q
 from starsmith.plans import reference_sql as sql
 from starsmith.sources import csv, tables
@@ -87,6 +89,51 @@ def test_run_all_stages(spark, small):
     assert rows_of_spark(got.drop("model_name")) == rows_of_spark(rated)
 
 
+def test_run_all_stages_judges_its_own_sessions(spark, small, scratch):
+    rated = q.rate_all_players(spark, small)
+    # Made-up labels for every third player; players whose id ends in 0 to 4 get a wrong one.
+    wrong = F.pmod("player_id", F.lit(10)) < 5
+    labels = rated.where("player_id % 3 = 0").select(
+        F.col("player_id").alias("label_id"), "session_id", "player_id",
+        F.when(wrong, F.col("predicted_stars") % 5 + 1).otherwise(F.col("predicted_stars")).alias("expert_label"),
+        F.lit("e1").alias("expert_id"), F.lit("2024-01-02").cast("timestamp_ntz").alias("labeled_at"))
+    stored = tables.load(spark, small, "label_buffer").where("seq < 0")
+    sources = [tables.load(spark, small, t) for t in ("football_players", "medical_records", "social_stats")]
+    pipeline.run_all_stages(spark, *sources, tables.load(spark, small, "session_store"), labels, stored, scratch)
+    want = [(r["session_id"], r["expert_label"], r["predicted_stars"])
+            for r in labels.join(rated.select("session_id", "predicted_stars"), "session_id").orderBy("player_id").collect()]
+    pairs = spark.read.parquet(f"{scratch}/evaluation_buffer").orderBy("seq").collect()
+    assert [(r["session_id"], r["expert_label"], r["classifier_label"]) for r in pairs] == want and len(want) > 20
+    streak = longest = 0
+    for _, expert, classifier in want:
+        streak = streak + 1 if expert != classifier else 0
+        longest = max(longest, streak)
+    report = spark.read.json(f"{scratch}/evaluation/evaluation_report").first()
+    errors = sum(expert != classifier for _, expert, classifier in want)
+    assert errors and (report["num_sessions"], report["total_errors"], report["max_consecutive_errors"]) == (len(want), errors, longest)
+    assert report["accepted"] == (errors <= 5 and longest <= 3)
+
+
+def test_messages_are_written_as_documents_that_ingestion_accepts(spark, small, scratch):
+    merged = merge.merge_players(*[tables.load(spark, small, t) for t in ("football_players", "medical_records", "social_stats")])
+    written = stages.write_messages(merged, f"{scratch}/messages")
+    lines = [line for name in os.listdir(f"{scratch}/messages") if name.endswith(".txt")
+             for line in open(f"{scratch}/messages/{name}", encoding="utf-8")]
+    players = {json.loads(line)["player_id"] for line in lines}
+    assert len(lines) == len(players) == merged.count() and {r["player_id"] for r in written.collect()} == players
+    assert all(json.loads(line).keys() == {"player_id", "football", "medical", "social"} for line in lines)
+    arrived = written.select(F.col("player_id").alias("msg_id"), F.col("message").alias("body"), F.localtimestamp().alias("received_at"))
+    assert messages.accepted_inputs(arrived).count() == len(players)
+
+
+def test_the_validation_report_names_the_best_candidate(spark, small, monkeypatch, scratch):
+    monkeypatch.setattr(q, "run_folder", lambda spark, job: f"{scratch}/{job}")
+    rows = q.validate_candidates(spark, small).collect()
+    report = spark.read.json(f"{scratch}/validate_candidates/validation_report").first()
+    assert report["best_model"]["model_name"] == min(rows, key=lambda r: (r["validation_error"], r["model_name"]))["model_name"]
+    assert [m["model_name"] for m in report["top_models"]] == ["model_1", "model_2"] and report["num_validation_samples"] > 0
+
+
 def test_run_all_stages_writes_every_stage(spark, small):
     got = q.run_all_stages(spark, small)
     out = os.path.dirname(os.path.dirname(os.path.dirname(got.inputFiles()[0].removeprefix("file:"))))

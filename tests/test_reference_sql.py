@@ -76,6 +76,13 @@ CASES = {
     "errors_by_expert": sql.ERRORS_BY_EXPERT,
     "evaluate_predictions": sql.EVALUATE_PREDICTIONS,
     "stream_evaluation": sql.ACCEPTANCE_REPORT,
+    "messages_during_errors": sql.MESSAGES_DURING_ERRORS,
+    "messages_per_hour": sql.MESSAGES_PER_HOUR,
+    "message_bursts": sql.MESSAGE_BURSTS,
+    "error_streak_alerts": sql.ERROR_STREAK_ALERTS,
+    "best_players_by_league": sql.BEST_PLAYERS_BY_LEAGUE,
+    "score_cube": sql.SCORE_CUBE,
+    "unbeaten_players": sql.UNBEATEN_PLAYERS,
 }
 
 FOLDERS = ("sf0.01", "odd")
