@@ -45,10 +45,15 @@ def _window_text(start: Column, length: Column | int) -> Column:
     return F.array_join(F.slice("words", start + 1, F.lit(length)), " ")
 
 
+def _is_shared(fingerprint: Column) -> Column:
+    """Whether the sorted array ``shared`` holds the fingerprint, by a binary search in ``steps`` of halving size."""
+    last = F.aggregate("steps", F.lit(-1), lambda at, step: F.when(F.get("shared", at + step) <= fingerprint, at + step).otherwise(at))
+    return F.get("shared", last) == fingerprint
+
+
 def _cut_windows(length: int) -> Column:
     """The windows of ``length`` words whose fingerprint is in ``shared``."""
-    places = F.transform(_fingerprints(length), lambda h, i: F.when(
-        F.array_contains("shared", h) & (i <= F.size("words") - length), i))
+    places = F.transform(_fingerprints(length), lambda h, i: F.when(_is_shared(h) & (i <= F.size("words") - length), i))
     return F.transform(F.array_compact(places), lambda i: F.struct(
         i.alias("start"), F.lit(length).alias("length"), _window_text(i, length).alias("window")))
 
@@ -93,7 +98,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, span: int = SPAN_W
     fingerprints = _with_grams(texts, lengths).select("doc_id", "text_hash", F.explode_outer(selected).alias("fingerprint"))
     shared = staged(
         fingerprints.join(windows.select("fingerprint").distinct(), "fingerprint")
-        .groupBy("doc_id", "text_hash").agg(F.collect_set("fingerprint").alias("shared")), "shared_fingerprints")
+        .groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set("fingerprint")).alias("shared"))
+        .withColumn("steps", F.transform(F.sequence(F.floor(F.log2(F.size("shared"))).cast("int"), F.lit(0), F.lit(-1)),
+                                         lambda i: F.pow(F.lit(2), i).cast("int"))), "shared_fingerprints")
 
     # Only documents that share a fingerprint have their windows cut out for comparison.
     marked = _with_grams(attach(texts, shared), lengths)

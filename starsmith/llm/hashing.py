@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15 | 1
+# Bytes of text hashed together; a longer word is still hashed whole.
+BYTES_AT_ONCE = 1 << 20
 WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+SPACE = re.compile(rb"[\t-\r ]")
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -27,11 +32,23 @@ class WordHasher:
 
     def _grow(self, n: int) -> None:
         if n > self.size:
-            self.size = max(1 << 16, 2 * n)
+            self.size = max(1 << 16, n + n // 8)
             self.up, self.down = _powers(BASE, self.size), _powers(pow(BASE, -1, 1 << 64), self.size)
 
     def words(self, text: bytes) -> np.ndarray:
-        """A polynomial hash of each word, from running sums over the whole text."""
+        """A polynomial hash of each word, the same wherever the word stands."""
+        found, start = [], 0
+        while start < len(text):
+            end = start + BYTES_AT_ONCE
+            if end < len(text):
+                # Parts end before white space, so no word is cut.
+                space = SPACE.search(text, end)
+                end = space.start() if space else len(text)
+            found.append(self._part(text[start:end]))
+            start = end
+        return np.concatenate(found) if found else np.zeros(0, np.uint64)
+
+    def _part(self, text: bytes) -> np.ndarray:
         data = np.frombuffer(text, np.uint8)
         self._grow(len(data) + 1)
         inside = np.concatenate([[False], ~WHITE[data], [False]])

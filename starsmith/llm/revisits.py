@@ -16,7 +16,7 @@ from starsmith.llm.common import staged
 # Headers that describe the stored body, which a revisit must not change.
 BODY_HEADERS = ["content-encoding", "content-length", "content-range", "content-type", "transfer-encoding"]
 # Query parameters that track a visitor and do not select a page.
-TRACKING = r"(?i)(?<=[?&])(utm_[a-z]+|gclid|fbclid|ref)=[^&]*(&|$)"
+TRACKING = r"(?i)(?<=[?&])(utm_[a-z]+|gclid|fbclid)=[^&]*(&|$)"
 
 
 def canonical_url(url: Column) -> Column:

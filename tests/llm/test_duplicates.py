@@ -7,7 +7,7 @@ import random
 
 import numpy as np
 
-from starsmith.llm import components, minhash, simhash
+from starsmith.llm import components, hashing, minhash, simhash
 
 
 def test_components_of_long_chains_and_stars(spark):
@@ -60,3 +60,12 @@ def test_edited_likeness(documents, odd):
     assert rows[9]["near_edited"] == 1 and rows[9]["near_next"] == 0
     assert minhash.edited_likeness(odd).count() == 11
     assert minhash.edited_likeness(odd.limit(0)).count() == 0
+
+
+def test_word_hashes_do_not_depend_on_parts(monkeypatch):
+    text = b"one two\n three  " + b"x" * 50 + b" one two three " * 5
+    whole = hashing.WordHasher(3).runs(text)
+    for size in (1, 7, 16):
+        monkeypatch.setattr(hashing, "BYTES_AT_ONCE", size)
+        assert (hashing.WordHasher(3).runs(text) == whole).all()
+    assert len(hashing.WordHasher(3).runs(b"")) == len(hashing.WordHasher(3).runs(b" \n ")) == 0
