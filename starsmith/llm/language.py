@@ -188,18 +188,18 @@ def fit(texts: list[str], languages: list[str]) -> Model:
     chains = Chains.of(texts)
     if not chains.distinct:
         return model
-    grams = _features(chains.distinct)[2]
-    np.bitwise_or.at(model.known, grams >> 3, np.uint8(1) << (grams & 7).astype(np.uint8))
     lettered, _ = _with_letters(chains.distinct)
     truth = np.array([names.index(language) for language in languages], int)[chains.text]
     squares, random = np.full(model.weights.shape, 1e-2, np.float32), np.random.default_rng(0)
-    for _ in range(EPOCHS):
+    for epoch in range(EPOCHS):
         order = random.permutation(chains.word.shape[1])
         for start in range(0, len(order), CHAINS_PER_STEP):
             some = order[start:start + CHAINS_PER_STEP]
             used, word = np.unique(chains.word[:, some], return_inverse=True)
             word, inside = word.reshape(CHAIN_WORDS, -1), chains.word[:, some] >= 0
-            slots, first, _, _ = _features([chains.distinct[i] for i in used])
+            slots, first, grams, _ = _features([chains.distinct[i] for i in used])
+            if epoch == 0:
+                np.bitwise_or.at(model.known, grams >> 3, np.uint8(1) << (grams & 7).astype(np.uint8))
             emissions = np.add.reduceat(model.weights[slots], first) * lettered[used, None]
             # Chains are learned one by one, in any order.
             chance, pairs = model.marginals(emissions[word], inside, np.arange(len(some)))
