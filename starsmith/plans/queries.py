@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsmith.operators import (deliveries, evaluation, features, history, incidents, merge, messages, quality, rankings,
-                                 scoring, splits, training)
+from starsmith.operators import (deliveries, drift, evaluation, features, history, incidents, merge, messages, quality,
+                                 rankings, scoring, similarity, splits, training)
 from starsmith.plans import pipeline, stages
 from starsmith.session import run_folder
 from starsmith.sources import history as hist
@@ -180,6 +180,12 @@ def unbeaten_players(spark: SparkSession, d: str) -> DataFrame:
     return rankings.unbeaten(_latest_record(tables.load(spark, d, "football_players", FOOTBALL_INPUTS), features.SKILL_INPUTS))
 
 
+def similar_players(spark: SparkSession, d: str, n: int = 10) -> DataFrame:
+    """For every player the n others whose ratings are most alike."""
+    latest = _latest_record(tables.load(spark, d, "football_players", FOOTBALL_INPUTS), features.SKILL_INPUTS)
+    return similarity.similar_players(latest, n)
+
+
 def delivery_changes(spark: SparkSession, d: str) -> DataFrame:
     """What the delivered CSV files would change in the stored sources, per source and player."""
     delivered = csv.parse_sources(tables.load(spark, d, "source_files"))
@@ -309,6 +315,12 @@ def coverage_by_split(spark: SparkSession, d: str) -> DataFrame:
     return quality.coverage_by_split(spark, splits.labeled_learning_sets(_history(spark, d)))
 
 
+def feature_drift(spark: SparkSession, d: str) -> DataFrame:
+    """How far the features of newly prepared sessions have drifted from those of the training set."""
+    training_set = splits.with_split(_history(spark, d)).where(F.col("split") == "training")
+    return drift.feature_drift(training_set, prepare_sessions(spark, d))
+
+
 def segregate_sessions(spark: SparkSession, d: str) -> DataFrame:
     """Runs the segregation stage (reports and learning sets written); returns the split."""
     sets = stages.segregate(spark, _history(spark, d), run_folder(spark, "segregate_sessions"))

@@ -470,3 +470,27 @@ _RATINGS = ("shooting", "passing", "dribbling", "defending", "physic")
 
 UNBEATEN_PLAYERS = f"""WITH players AS (SELECT player_id, {', '.join(f'{_zf(c)} AS {c}' for c in _RATINGS)} FROM {_latest('football_players')})
 SELECT * FROM players p WHERE NOT EXISTS (SELECT 1 FROM players o WHERE {' AND '.join(f'o.{c} > p.{c}' for c in _RATINGS)})"""
+
+SIMILAR_PLAYERS = f"""WITH players AS (
+  SELECT player_id, {', '.join(f'{c}::DOUBLE AS {c}' for c in _RATINGS)} FROM {_latest('football_players')}
+  WHERE {' AND '.join(f'isfinite({c}::DOUBLE)' for c in _RATINGS)}),
+pairs AS (
+  SELECT p.player_id, o.player_id AS similar_player_id, sqrt({' + '.join(f'(p.{c} - o.{c}) * (p.{c} - o.{c})' for c in _RATINGS)}) AS distance
+  FROM players p JOIN players o ON p.player_id <> o.player_id)
+SELECT player_id, (row_number() OVER w)::INTEGER AS similarity_rank, similar_player_id, distance FROM pairs
+WINDOW w AS (PARTITION BY player_id ORDER BY distance, similar_player_id) QUALIFY similarity_rank <= 10"""
+
+_FEATURES = ("skill_overall", "social_influence_score", "injuries_impact_score")
+
+FEATURE_DRIFT = f"""WITH {_SPLIT}, {_ACCEPTED}, {_INPUTS}, {_PREPARED},
+both_sides AS (
+  SELECT {', '.join(_FEATURES)}, 1 AS old FROM split WHERE split = 'training'
+  UNION ALL SELECT {', '.join(_FEATURES)}, 0 FROM prepared),
+valued AS ({' UNION ALL '.join(f"SELECT '{f}' AS feature, {f} AS value, old FROM both_sides" for f in _FEATURES)}),
+shares AS (
+  SELECT feature, sum(old) OVER w AS old_upto, sum(1 - old) OVER w AS new_upto,
+         sum(old) OVER (PARTITION BY feature) AS old_rows, sum(1 - old) OVER (PARTITION BY feature) AS new_rows
+  FROM valued WINDOW w AS (PARTITION BY feature ORDER BY value RANGE UNBOUNDED PRECEDING))
+SELECT feature, max(old_rows)::BIGINT AS baseline_rows, max(new_rows)::BIGINT AS new_rows,
+       max(abs(old_upto::DOUBLE / old_rows - new_upto::DOUBLE / new_rows)) AS drift
+FROM shares GROUP BY feature"""

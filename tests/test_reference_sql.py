@@ -83,6 +83,8 @@ CASES = {
     "best_players_by_league": sql.BEST_PLAYERS_BY_LEAGUE,
     "score_cube": sql.SCORE_CUBE,
     "unbeaten_players": sql.UNBEATEN_PLAYERS,
+    "similar_players": sql.SIMILAR_PLAYERS,
+    "feature_drift": sql.FEATURE_DRIFT,
 }
 
 FOLDERS = ("sf0.01", "odd")
