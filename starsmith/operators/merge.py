@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
+from starsmith.operators.ordering import with_positions
 from starsmith.sources import schemas
 
 SOURCES = ("football", "medical", "social")
@@ -40,6 +41,9 @@ RECORD_TYPES = {
     "social": schemas.SOCIAL_RECORD,
 }
 
+# Players that one task may rank in a sample.
+SMALL_SAMPLE = 10_000
+
 
 def latest_rows(source: DataFrame, fields: Sequence[str], record: str = "record") -> DataFrame:
     """One row per ``player_id``: the row with the greatest ``src_ord``, whole.
@@ -127,12 +131,15 @@ def sample_players(population: DataFrame, n: int = 1, seed: str = "0") -> DataFr
     """A seeded, repeatable sample of ``n`` distinct players.
 
     Each player's rank key is the MD5 of ``seed:player_id``; the sample is the
-    ``n`` smallest keys, ties by ``player_id``.  This is a top-k: Spark keeps
-    ``n`` rows per task and merges them, so nothing close to the population
-    reaches one task.
+    ``n`` smallest keys, ties by ``player_id``.  Up to ``SMALL_SAMPLE`` players this is
+    a top-k: Spark keeps ``n`` rows per task and merges them.  Larger samples are cut
+    from the positions of the whole order, so no task ever holds more players than that.
     """
     digest = F.md5(F.concat(F.lit(seed), F.lit(":"), F.col("player_id").cast("string")))
     keyed = population.select("player_id").distinct().select("player_id", digest.alias("_digest"))
+    if n > SMALL_SAMPLE:
+        return with_positions(keyed, ["_digest", "player_id"]).where(F.col("position") < n).select(
+            "player_id", (F.col("position") + 1).cast("int").alias("sample_rank"))
     top = keyed.orderBy("_digest", "player_id").limit(n)
     ranked = top.select(
         "player_id",

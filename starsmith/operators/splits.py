@@ -75,6 +75,12 @@ def with_split(history: DataFrame) -> DataFrame:
     return history.withColumn("split", split)
 
 
+def labeled_by_cuts(history: DataFrame, validation_from: int, test_from: int) -> DataFrame:
+    """The history with set and star class, given the first ``seq`` of the validation and of the test set."""
+    split = F.when(F.col("seq") < validation_from, "training").when(F.col("seq") < test_from, "validation").otherwise("test")
+    return history.withColumns({"split": split, "stars": band("skill_overall")})
+
+
 def labeled_learning_sets(history: DataFrame) -> DataFrame:
     """Every history row with its learning set, features and star class."""
     return with_split(history).withColumn("stars", band("skill_overall")).select(*LEARNING_SET_COLUMNS)

@@ -18,11 +18,13 @@ returned query running.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from starsmith.operators import evaluation, merge, messages, quality, scoring, splits
 from starsmith.plans import stages
@@ -179,6 +181,10 @@ LEARNING_SETS = "segregation/learning_sets"
 SEG_STATE = "segregation_state"
 SEEN_VALUES = "seen_feature_values"
 SEGREGATED = "segregated_history"
+SLICE_ROWS = "segregated_slices"
+CUTS = "segregation_cuts"
+
+_SLICED_HISTORY = StructType([*schemas.SESSION_STORE.fields, StructField("slice", LongType())])
 
 
 def _state_schema():
@@ -196,20 +202,55 @@ def _state_defaults() -> dict:
     return out
 
 
+def _seq_at(history: DataFrame, slices: DataFrame, position: int) -> int:
+    """The ``seq`` at a 0-based ``position`` of the history, found by the row counts of its ``slices``."""
+    order = Window.orderBy("slice")
+    held = slices.groupBy("slice").agg(F.sum("rows").alias("rows")).withColumn("before", F.sum("rows").over(order) - F.col("rows"))
+    found = held.where(F.col("before") <= position).orderBy(F.desc("slice")).first()
+    rows = history.where(F.col("slice") == found["slice"]).select("seq")
+    return rows.orderBy("seq").offset(position - found["before"]).limit(1).first()["seq"]
+
+
+def _write_changed_sets(spark: SparkSession, out: str, batch_id: int, n: int, width: int) -> None:
+    """Rewrite those slices of the learning sets whose rows are new or change their set.
+
+    The sets are cut at two ``seq`` values that move as the history grows to ``n`` rows.  Only rows between
+    the old and the new place of a cut change their set.
+    """
+    history = sinks.read_batches(spark, f"{out}/{SEGREGATED}", _SLICED_HISTORY, before=batch_id + 1)
+    slices = sinks.read_batches(spark, f"{out}/{SLICE_ROWS}", schemas._struct("slice bigint, rows bigint"), before=batch_id + 1)
+    cuts = [_seq_at(history, slices, math.floor(n * share)) for share in (splits.TRAINING_FRACTION, splits.VALIDATION_END_FRACTION)]
+    names, none = ("validation_from", "test_from"), F.lit(None).cast("bigint")
+    schema = schemas._struct(", ".join(f"{name} bigint" for name in names))
+    earlier = sinks.previous_row(spark, f"{out}/{CUTS}", schema, batch_id, {name: none for name in names}).first()
+    # One id for each slice of the batch, so that only their folders are read.
+    changed = F.col("slice").isin([r["slice"] for r in slices.where(F.col(sinks.BATCH) == batch_id).select("slice").collect()])
+    for old, new in zip(earlier, cuts):
+        if old is not None:
+            changed |= F.col("slice").between(min(old, new) - min(old, new) % width, max(old, new))
+    sets = splits.labeled_by_cuts(history.where(changed), *cuts).select(*splits.LEARNING_SET_COLUMNS, "slice")
+    sets.repartition("slice").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slice").parquet(
+        f"{out}/{LEARNING_SETS}")
+    sinks.write_batch(spark.createDataFrame([tuple(cuts)], schema), f"{out}/{CUTS}", batch_id)
+
+
 def segregation_stream(spark: SparkSession, history_stream: DataFrame, out: str, checkpoint: str,
-                       tolerance: float = quality.DEFAULT_TOLERANCE, trigger: dict | None = None) -> StreamingQuery:
-    """Append arriving history rows, then rewrite both reports and the split over all rows.
+                       tolerance: float = quality.DEFAULT_TOLERANCE, trigger: dict | None = None,
+                       width: int = evaluation.SLICE) -> StreamingQuery:
+    """Append arriving history rows, then rewrite both reports and the learning sets that changed.
 
     Batches may arrive in any ``seq`` order.  Class counts and feature ranges are
     folded into one state row per batch, and exact distinct counts grow by the
-    batch's values not seen before.  The split is a comparison with the two keys
-    where the sets are cut, looked up anew as the history grows.
+    batch's values not seen before.  History and learning sets are stored in slices of ``width``
+    consecutive ``seq`` values, so that a batch rewrites only those it adds to and those near the cuts.
     """
     state_path, seen_path = f"{out}/{SEG_STATE}", f"{out}/{SEEN_VALUES}"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch.select(*schemas.SESSION_STORE.fieldNames()), f"{out}/{SEGREGATED}", batch_id)
-        rows = sinks.read_batch(spark, f"{out}/{SEGREGATED}", schemas.SESSION_STORE, batch_id)
+        sliced = batch.select(*schemas.SESSION_STORE.fieldNames(), evaluation.slice_start(width).alias("slice"))
+        sinks.write_batch(sliced.repartition("slice"), f"{out}/{SEGREGATED}", batch_id, "slice")
+        rows = sinks.read_batch(spark, f"{out}/{SEGREGATED}", _SLICED_HISTORY, batch_id)
+        sinks.write_batch(rows.groupBy("slice").agg(F.count(F.lit(1)).alias("rows")), f"{out}/{SLICE_ROWS}", batch_id)
         before = sinks.previous_row(spark, state_path, _state_schema(), batch_id, _state_defaults())
         # Values of each feature this batch adds to the distinct sets.
         values = None
@@ -237,8 +278,9 @@ def segregation_stream(spark: SparkSession, history_stream: DataFrame, out: str,
         current = sinks.read_batch(spark, state_path, _state_schema(), batch_id)
         write_json(quality.balance_from_counts(current, tolerance), f"{out}/segregation/balancing_report")
         write_json(quality.coverage_from_stats(current), f"{out}/segregation/coverage_report")
-        history = sinks.read_batches(spark, f"{out}/{SEGREGATED}", schemas.SESSION_STORE)
-        stages.write_learning_sets(splits.labeled_learning_sets(history), f"{out}/{LEARNING_SETS}")
+        n = current.first()["n"]
+        if n:
+            _write_changed_sets(spark, out, batch_id, n, width)
 
     return run(history_stream, process, checkpoint, trigger)
 
@@ -305,15 +347,20 @@ def label_pairs_stream(spark: SparkSession, history_stream: DataFrame, expert_la
     """Pair each arriving session that has an expert label with its predicted stars.
 
     The expert labels are reduced to one per session once, before the stream
-    starts, and each batch joins against that table.  The pairs keep the ``seq`` of
+    starts, and stored by the month that the session id names.  A batch reads only the
+    months of its own sessions.  The pairs keep the ``seq`` of
     their session and form an evaluation buffer that ``evaluation_stream`` can read.
     """
     labels_path = f"{out}/expert_labels"
-    evaluation.expert_label_per_session(expert_labels).write.mode("overwrite").parquet(labels_path)
+    # The id ends in the session's time; all ids of another form share one folder.
+    month = F.concat(F.lit("m"), F.regexp_extract("session_id", r"-(\d{6})\d{8}$", 1)).alias("month")
+    evaluation.expert_label_per_session(expert_labels).select("*", month).write.mode("overwrite").partitionBy("month").parquet(
+        labels_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        labels = spark.read.schema("session_id string, expert_label int").parquet(labels_path)
-        pairs = evaluation.pair_with_labels(batch, labels).withColumn("buffered_at", F.localtimestamp())
+        months = [r["month"] for r in batch.select(month).distinct().collect()]
+        labels = spark.read.schema("session_id string, expert_label int, month string").parquet(labels_path)
+        pairs = evaluation.pair_with_labels(batch, labels.where(F.col("month").isin(months)).drop("month")).withColumn("buffered_at", F.localtimestamp())
         sinks.write_batch(pairs, f"{out}/{LABEL_PAIRS}", batch_id)
 
     return run(history_stream, process, checkpoint, trigger)
@@ -326,28 +373,43 @@ def read_label_pairs(spark: SparkSession, out: str) -> DataFrame:
 # Upserts into the merged player table.
 
 PLAYERS = "players"
+MERGED_PLAYERS = "merged_players"
+# Batches after which the player table is merged into a new version.
+MERGE_EVERY = 100
 
 
 def upsert_stream(spark: SparkSession, football: DataFrame, medical: DataFrame, social: DataFrame, out: str,
-                  checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                  checkpoint: str, trigger: dict | None = None, merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Upsert arriving source rows into the player table under ``out``.
 
     Each batch adds only its own latest row per player and source (the greatest
     ``src_ord``), in a partition of its own; ``read_players`` picks the winners.
-    No earlier row is ever rewritten, so a stop at any point loses nothing, and a
-    replayed batch replaces its own partition.
+    Every ``merge_every`` batches, one row per player is written as a new version of the table, and
+    readers merge only the batches after it.  No earlier row or version is ever rewritten, so a stop at any
+    point loses nothing, and a replayed batch replaces its own partition.  Versions before
+    the last one are not read again and may be deleted.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(merge.latest_by_source(batch), f"{out}/{PLAYERS}", batch_id)
+        if (batch_id + 1) % merge_every == 0:
+            sinks.write_batch(read_players(spark, out, before=batch_id), f"{out}/{MERGED_PLAYERS}", batch_id)
 
     return run(merge.player_rows(football, medical, social), process, checkpoint, trigger)
 
 
-def read_players(spark: SparkSession, out: str) -> DataFrame:
-    """The player table: per player and source, the latest row of all batches."""
+def read_players(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """The player table: per player and source, the latest row of all batches.
+
+    They are read from the last merged version (of those before batch ``before``) and the batches after it.
+    """
     sources = [spark.createDataFrame([], s) for s in (schemas.FOOTBALL, schemas.MEDICAL, schemas.SOCIAL)]
     rows = merge.latest_by_source(merge.player_rows(*sources))
-    return merge.latest_by_source(sinks.read_batches(spark, f"{out}/{PLAYERS}", rows.schema).drop(sinks.BATCH))
+    added = sinks.read_batches(spark, f"{out}/{PLAYERS}", rows.schema)
+    version = sinks.last_batch(spark, f"{out}/{MERGED_PLAYERS}", before)
+    if version is None:
+        return merge.latest_by_source(added.drop(sinks.BATCH))
+    merged = sinks.read_batch(spark, f"{out}/{MERGED_PLAYERS}", rows.schema, version)
+    return merge.upsert_players(merged, added.where(F.col(sinks.BATCH) > version).drop(sinks.BATCH))
 
 
 # Files counted together before their totals are joined.

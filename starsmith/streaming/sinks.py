@@ -54,6 +54,17 @@ def read_batch(spark: SparkSession, path: str, schema: StructType, batch_id: int
     return spark.read.schema(schema).parquet(folder)
 
 
+def last_batch(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The greatest batch id (below ``before``) that the table at ``path`` has rows of, from its folder names alone."""
+    if not _exists(spark, path):
+        return None
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    entries = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [entry.getPath().getName() for entry in entries]
+    ids = [int(name.removeprefix(f"{BATCH}=")) for name in names if name.startswith(f"{BATCH}=")]
+    return max((i for i in ids if before is None or i < before), default=None)
+
+
 def latest_row(df: DataFrame, default: dict[str, Column]) -> DataFrame:
     """The one row of ``df`` with the greatest ``batch_id``, or ``default`` when empty.
 

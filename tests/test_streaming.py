@@ -20,6 +20,7 @@ from compare import rows_of_spark
 from starsmith.operators import evaluation, merge, messages, quality, scoring, splits
 from starsmith.sources import streams, tables
 from starsmith.streaming import jobs as sj
+from starsmith.streaming import sinks
 
 PARTS = 4
 
@@ -100,6 +101,21 @@ def test_segregation_with_batches_out_of_order(spark, data_dir, scratch):
     _check_segregation(spark, data_dir, out)
 
 
+def test_segregation_rewrites_only_slices_that_change(spark, data_dir, scratch):
+    chunks = _cut(_source(data_dir, "session_store", "seq"), f"{scratch}/in", parts=8)
+    out, ckpt, folder = f"{scratch}/out", f"{scratch}/ckpt", f"{scratch}/in"
+
+    def run(start, stop):
+        _drop(chunks, folder, start, stop)
+        sj.segregation_stream(spark, streams.stream_folder(spark, folder, "session_store", max_files_per_trigger=1), out, ckpt, width=16)
+        return {name: os.listdir(f"{out}/{sj.LEARNING_SETS}/{name}") for name in os.listdir(f"{out}/{sj.LEARNING_SETS}") if "slice=" in name}
+
+    before, after = run(0, 7), run(7, 8)
+    _check_segregation(spark, data_dir, out)
+    kept = [name for name, files in before.items() if after[name] == files]
+    assert len(before) / 2 < len(kept) < len(before)
+
+
 def test_evaluation_streaks_span_batches(spark, data_dir, scratch):
     chunks = _cut(_source(data_dir, "label_buffer", "seq"), f"{scratch}/in", parts=6)
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
@@ -163,7 +179,9 @@ def test_upserts_in_any_batch_order_and_replayed(spark, data_dir, scratch):
         folders[name] = folder
     srcs = [streams.stream_folder(spark, folders[n], n, max_files_per_trigger=1) for n in names]
     out = f"{scratch}/out"
-    sj.upsert_stream(spark, *srcs, out, f"{scratch}/ckpt")
+    sj.upsert_stream(spark, *srcs, out, f"{scratch}/ckpt", merge_every=2)
+    # Merged versions exist, and the batches that they hold are not read again.
+    assert sinks.last_batch(spark, f"{out}/{sj.MERGED_PLAYERS}") % 2 == 1
     got = sj.read_players(spark, out)
     merged = merge.merge_players(*[tables.load(spark, d, n) for n in names])
     cols = ["player_id", "football_src_ord", "medical_src_ord", "social_src_ord", "football", "medical", "social"]
@@ -208,7 +226,7 @@ def test_upserts_resume_after_a_stop(spark, data_dir, scratch):
         for n in names:
             _drop(chunks[n], f"{scratch}/{n}", start, stop)
         srcs = [streams.stream_folder(spark, f"{scratch}/{n}", n, max_files_per_trigger=1) for n in names]
-        sj.upsert_stream(spark, *srcs, out, ckpt)
+        sj.upsert_stream(spark, *srcs, out, ckpt, merge_every=3)
     merged = merge.merge_players(*[tables.load(spark, d, n) for n in names])
     cols = ["player_id", "football_src_ord", "medical_src_ord", "social_src_ord"]
     assert rows_of_spark(sj.read_players(spark, out).select(*cols)) == rows_of_spark(merged.select(*cols))
