@@ -17,7 +17,7 @@ from starsmith.plans import pipeline, stages
 from starsmith.session import run_folder
 from starsmith.sources import history as hist
 from starsmith.sources import csv, json_io, schemas, streams, tables
-from starsmith.streaming import activity, alerts
+from starsmith.streaming import activity, alerts, overlap
 from starsmith.streaming import jobs as sj
 
 FOOTBALL_INPUTS = ("player_id", "src_ord", *features.SKILL_INPUTS)
@@ -591,6 +591,14 @@ def upsert_player_records(spark: SparkSession, d: str) -> DataFrame:
     return sj.read_players(spark, out).select("player_id", "football_src_ord", "medical_src_ord", "social_src_ord")
 
 
+def shared_players_sketch(spark: SparkSession, d: str) -> DataFrame:
+    """About how many players each two sources share, from sketches kept while the sources arrive."""
+    out, ckpt = _stream_run(spark, "shared_players_sketch")
+    overlap.shared_players_stream(
+        spark, *[_stream(spark, d, t) for t in ("football_players", "medical_records", "social_stats")], out, ckpt)
+    return overlap.read_shared_players(spark, out)
+
+
 def stream_upsert_latency(spark: SparkSession, d: str) -> DataFrame:
     """Upserts delivered CSV files as a stream; returns how far behind each file left the player table."""
     out, ckpt = _stream_run(spark, "stream_upsert_latency")
