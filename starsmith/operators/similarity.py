@@ -131,14 +131,16 @@ def similar_players(players: DataFrame, n: int = 10, ratings: Sequence[str] = SK
     def nearest(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         held = held.sort_values("player_id")
         ids, points, radius = held["player_id"].to_numpy(), asking[ratings].to_numpy(float), asking["radius"].to_numpy()
-        found = [pd.DataFrame(columns=[*ratings, "distance", "similar_player_id"])]
+        found = []
         for part, distances in _distances(points, held[ratings].to_numpy(float)):
-            order = np.argsort(distances, axis=1, kind="stable")[:, :n + 1]
-            distances = np.take_along_axis(distances, order, axis=1)
             row, column = np.nonzero(distances <= radius[part, None])
-            found.append(pd.DataFrame(points[part][row], columns=ratings).assign(
-                distance=distances[row, column], similar_player_id=ids[order[row, column]]))
-        return pd.concat(found[1:] or found)
+            distance = distances[row, column]
+            # The sort is stable, so ties stay in the order of ids.
+            order = np.lexsort((distance, row))
+            order = order[np.arange(len(row)) - np.searchsorted(row, row) <= n]
+            found.append((part.start + row[order], distance[order], ids[column[order]]))
+        row, distance, similar = (np.concatenate(values) for values in zip(*found)) if found else (np.zeros(0, int),) * 3
+        return pd.DataFrame(points[row], columns=ratings).assign(distance=distance, similar_player_id=similar)
 
     columns = ", ".join(f"{c} double" for c in ratings)
     placed = stored(compared.mapInPandas(place, f"player_id bigint, {columns}, cell bigint"), "placed")
