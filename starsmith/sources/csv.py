@@ -80,11 +80,11 @@ def parse_source_csv(files: DataFrame, schema: StructType, rename: dict[str, str
 
         return F.transform(found, lambda c: F.when(c.startswith('"'), unquoted(c)).otherwise(c))
 
-    records = files.select("file_id", F.regexp_extract_all("content", F.lit(RECORD), F.lit(0)).alias("records"))
-    rows = (
-        records.select("file_id", cells(F.get("records", F.lit(0))).alias("header"), F.posexplode("records"))
-        .where("pos > 0").withColumn("cells", cells(F.col("col")))
-    )
+    # The header is cut out first: a record's row must not carry all records of its file.
+    headed = files.select("file_id", cells(F.regexp_extract("content", RECORD, 0)).alias("header"), "content")
+    records = headed.select("file_id", "header", F.posexplode(F.regexp_extract_all("content", F.lit(RECORD), F.lit(0))))
+    # One task may have read all files, so their records are spread before cells are cut.
+    rows = records.where("pos > 0").repartition("file_id", "pos").withColumn("cells", cells(F.col("col")))
     too_long = F.size("cells") > F.size("header")
 
     def named(name: str) -> Column:

@@ -184,3 +184,14 @@ def test_delivered_files_equal_a_plain_csv_reader(spark, data_dir):
             name, overall = (None if r[c] in csv.MISSING_TOKENS else r[c] for c in ("long_name", "overall"))
             want.append((int(float(r["player_id"])), name, None if overall is None else float(overall)))
     assert got == want and len(got) > 50
+
+
+def test_a_file_of_many_records_fits_in_memory(spark):
+    # Made-up rows; if each record carried the whole file, these would take over 40 GB.
+    n = 40_000
+    text = "short_name,id_player,numberOfLikes,numberOfFollowers\n" + "".join(f"n{i},{i},{2 * i},7\n" for i in range(n))
+    files = spark.createDataFrame([(3, "social", text)], "file_id bigint, source string, content string")
+    got = csv.parse_sources(files)[2].selectExpr(
+        "count(*)", "sum(number_of_likes)", "count_if(short_name = concat('n', player_id))",
+        f"count_if(src_ord = shiftleft(3L, {csv.RECORD_BITS}) + player_id + 1)").first()
+    assert tuple(got) == (n, n * (n - 1), n, n)
