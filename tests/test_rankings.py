@@ -9,7 +9,7 @@ import random
 
 import pytest
 
-from starsmith.operators import deliveries, incidents, rankings
+from starsmith.operators import deliveries, incidents, merge, rankings
 from starsmith.plans import queries as q
 from starsmith.sources import csv as source_csv
 from starsmith.sources import schemas, tables
@@ -103,3 +103,17 @@ def test_csv_quotes_are_read_as_python_reads_them(spark):
     rows = source_csv.parse_source_csv(files, schemas.SOCIAL).collect()
     assert sorted((r["src_ord"] >> source_csv.RECORD_BITS, r["player_id"], r["short_name"] or "") for r in rows) == sorted(
         (i, player, name or "") for i, player, name in want) and len(valid) > 100
+
+
+def test_changes_of_a_long_delivered_file(spark):
+    # Made-up rows; every third player is new, and every other stored one got more likes.
+    n = 40_000
+    text = "id_player,short_name,numberOfLikes,numberOfFollowers\n" + "".join(f"{i},n{i},{i % 2},7\n" for i in range(n))
+    files = spark.createDataFrame([(1, "social", text)], "file_id bigint, source string, content string")
+    empty = [spark.createDataFrame([], kind) for kind in (schemas.FOOTBALL, schemas.MEDICAL)]
+    social = spark.range(n).where("id % 3 > 0").selectExpr(
+        "id AS player_id", "id AS src_ord", "concat('n', id) AS short_name", "0L AS number_of_likes", "7L AS number_of_followers")
+    found = deliveries.delivery_changes(dict(zip(merge.SOURCES, source_csv.parse_sources(files))), dict(zip(merge.SOURCES, (*empty, social))))
+    counts = {r["change"]: r["count"] for r in found.groupBy("change").count().collect()}
+    assert counts == {"new": len(range(0, n, 3)), "changed": sum(i % 3 > 0 and i % 2 for i in range(n)),
+                      "unchanged": sum(i % 3 > 0 and not i % 2 for i in range(n))}
