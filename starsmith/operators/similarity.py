@@ -2,7 +2,8 @@
 
 Players are divided into cells, boxes in the space of ratings with about ``CELL_ROWS`` players
 each.  A player's nearest others in the own cell give a radius, and only cells within that
-radius are searched as well.  Every task compares the players of two cells.
+radius are searched as well.  Every cell is compared at once with all players who search it, from
+whichever cell they come, so that its own players need not be copied for each of its neighbours.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ CELL_ROWS, MOST_HALVINGS = 1 << 10, 14
 SAMPLED_PER_CELL = 32
 # Players compared with a cell at a time.
 COMPARED_ROWS = 256
+# About the most searching players that meet a cell in one group; more are divided, each part with a copy of the cell.
+SEARCHING_ROWS = 1 << 14
 
 
 class Cells:
@@ -87,7 +90,7 @@ def _distances(points: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice,
 
 
 def similar_players(players: DataFrame, n: int = 10, ratings: Sequence[str] = SKILL_INPUTS,
-                    cell_rows: int = CELL_ROWS) -> DataFrame:
+                    cell_rows: int = CELL_ROWS, searching_rows: int = SEARCHING_ROWS) -> DataFrame:
     """For each player the ``n`` others at the smallest Euclidean distance in ``ratings``, ranked from 1.
 
     ``players`` has one row per ``player_id``.  Players with a rating that is null, NaN or infinite take
@@ -117,14 +120,14 @@ def similar_players(players: DataFrame, n: int = 10, ratings: Sequence[str] = SK
         for batch in batches:
             yield batch.assign(cell=cells.of(batch[ratings].to_numpy(float)))
 
-    def search(key: tuple, cell: pd.DataFrame) -> pd.DataFrame:
+    def search(cell: pd.DataFrame) -> pd.DataFrame:
         held = cell[ratings].to_numpy(float)
         points = np.unique(held, axis=0)
         radius = np.full(len(points), np.inf)
         if len(held) > n:
             for part, distances in _distances(points, held):
                 radius[part] = np.partition(distances, n, axis=1)[:, n]
-        found = [pd.DataFrame(points[places], columns=ratings).assign(cell=key[0], searched=other, radius=radius[places])
+        found = [pd.DataFrame(points[places], columns=ratings).assign(cell=other, radius=radius[places])
                  for other, places in cells.within(points, radius)]
         return pd.concat(found)
 
@@ -144,10 +147,12 @@ def similar_players(players: DataFrame, n: int = 10, ratings: Sequence[str] = SK
 
     columns = ", ".join(f"{c} double" for c in ratings)
     placed = stored(compared.mapInPandas(place, f"player_id bigint, {columns}, cell bigint"), "placed")
-    searches = stored(placed.groupBy("cell").applyInPandas(search, f"{columns}, cell bigint, searched bigint, radius double"), "searches")
-    pairs = searches.select(F.col("cell").alias("asking"), F.col("searched").alias("cell")).distinct()
-    sent = placed.join(pairs, "cell").withColumnRenamed("cell", "searched")
-    found = searches.groupBy("cell", "searched").cogroup(sent.groupBy("asking", "searched")).applyInPandas(
+    searches = stored(placed.groupBy("cell").applyInPandas(search, f"{columns}, cell bigint, radius double"), "searches")
+    parts = searches.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / searching_rows).alias("parts"))
+    asking = searches.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64(*ratings), "parts")).drop("parts")
+    copies = parts.select("cell", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"))
+    held = placed.join(copies, "cell")
+    found = asking.groupBy("cell", "part").cogroup(held.groupBy("cell", "part")).applyInPandas(
         nearest, f"{columns}, distance double, similar_player_id bigint")
     similar = found.groupBy(*ratings).agg(
         F.slice(F.sort_array(F.collect_list(F.struct("distance", "similar_player_id"))), 1, n + 1).alias("similar"))

@@ -6,6 +6,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from starsmith.operators import drift, similarity
 
@@ -28,6 +29,24 @@ def test_similar_players_against_all_pairs(spark, levels, n):
     assert sorted(tuple(r) for r in found.collect()) == sorted(want)
 
 
+def test_cells_are_not_copied_for_each_of_their_neighbours(spark, monkeypatch):
+    rng = random.Random(1)
+    # Made-up ratings, so close that every cell is searched from many others.
+    rows = [(i, *[rng.random() for _ in range(5)]) for i in range(2000)]
+    frame = spark.createDataFrame(rows, "player_id bigint, a double, b double, c double, d double, e double")
+    compared, plain = [], PandasCogroupedOps.applyInPandas
+
+    def counted(groups, *args):
+        compared.append(groups._gd2._df.count())
+        return plain(groups, *args)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInPandas", counted)
+    whole, divided = [similarity.similar_players(frame, 3, ("a", "b", "c", "d", "e"), cell_rows=32, **more).collect()
+                      for more in ({}, {"searching_rows": 50})]
+    assert compared[0] == len(rows) < compared[1]
+    assert sorted(whole) == sorted(divided) and len(whole) == 3 * len(rows)
+
+
 def test_few_players_are_paired_with_all_others(spark):
     frame = spark.createDataFrame([(1, 0.0), (2, 3.0), (3, 3.0)], "player_id bigint, a double")
     found = similarity.similar_players(frame, 10, ("a",)).collect()
