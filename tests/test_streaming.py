@@ -272,3 +272,15 @@ def test_evaluation_reads_the_streamed_label_pairs(spark, data_dir, scratch):
     sj.evaluation_stream(spark, buffer, out, f"{scratch}/evaluation")
     want = evaluation.acceptance_report(evaluation.build_label_pairs(sessions, labels))
     assert rows_of_spark(sj.read_evaluation_report(spark, out)) == rows_of_spark(want)
+
+
+def test_upserts_of_a_long_delivered_file(spark, scratch):
+    # Made-up rows; the second file brings every fourth player of the first again.
+    n, head = 20_000, "id_player,short_name,numberOfLikes,numberOfFollowers\n"
+    texts = [head + "".join(f"{i},n{i},{i},7\n" for i in range(0, n, step)) for step in (1, 4)]
+    os.makedirs(f"{scratch}/in")
+    pq.write_table(pa.table({"file_id": [1, 2], "source": ["social"] * 2, "content": texts}), f"{scratch}/in/part-0.parquet")
+    sj.upsert_files_stream(spark, streams.stream_folder(spark, f"{scratch}/in", "source_files"), f"{scratch}/out", f"{scratch}/ckpt")
+    files = spark.read.parquet(f"{scratch}/in")
+    behind = sj.upsert_latency(files, sj.read_players(spark, f"{scratch}/out")).where("source = 'social'").orderBy("file_id").collect()
+    assert [tuple(r) for r in behind] == [(1, "social", n // 4, n // 4), (2, "social", 0, 0)]
