@@ -188,8 +188,8 @@ def similar_players(spark: SparkSession, d: str, n: int = 10) -> DataFrame:
 
 def delivery_changes(spark: SparkSession, d: str) -> DataFrame:
     """What the delivered CSV files would change in the stored sources, per source and player."""
-    delivered = csv.parse_sources(tables.load(spark, d, "source_files"))
-    return deliveries.delivery_changes(dict(zip(merge.SOURCES, delivered)), dict(zip(merge.SOURCES, _sources(spark, d))))
+    delivered = csv.parse_player_rows(tables.load(spark, d, "source_files"))
+    return deliveries.player_changes(delivered, merge.player_rows(*_sources(spark, d)))
 
 
 # Messages and ingestion.

@@ -6,6 +6,7 @@ import csv
 import io
 import math
 import random
+import re
 
 import pytest
 
@@ -117,3 +118,14 @@ def test_changes_of_a_long_delivered_file(spark):
     counts = {r["change"]: r["count"] for r in found.groupBy("change").count().collect()}
     assert counts == {"new": len(range(0, n, 3)), "changed": sum(i % 3 > 0 and i % 2 for i in range(n)),
                       "unchanged": sum(i % 3 > 0 and not i % 2 for i in range(n))}
+
+
+def test_delivered_files_are_read_once_for_all_sources(spark, data_dir):
+    path = f"{data_dir}/sf0.001"
+    files = tables.load(spark, path, "source_files")
+    rows = source_csv.parse_player_rows(files)
+    one_by_one = merge.player_rows(*source_csv.parse_sources(files))
+    assert rows.columns == one_by_one.columns and rows.count() == one_by_one.count() > 0
+    assert rows.exceptAll(one_by_one).isEmpty()
+    plan = q.delivery_changes(spark, path)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[[^]]*content#", plan)) == 1
