@@ -202,14 +202,12 @@ def latest_by_source(rows: DataFrame) -> DataFrame:
     Rows with no record of a source do not take part for that source, because
     ``max_by`` skips a null ordering.
     """
-    held = [
-        F.max_by(F.struct(F.col(f"{s}_src_ord").alias("o"), F.col(s).alias("r")), F.col(f"{s}_src_ord")).alias(f"_{s}")
-        for s in SOURCES
-    ]
-    out = [F.col("player_id")]
+    held = []
     for s in SOURCES:
-        out += [F.col(f"_{s}.o").alias(f"{s}_src_ord"), F.col(f"_{s}.r").alias(s)]
-    return rows.groupBy("player_id").agg(*held).select(*out)
+        # Two aggregates, so that a caller who needs no records never carries them through the shuffle.
+        order = F.col(f"{s}_src_ord")
+        held += [F.max(order).alias(f"{s}_src_ord"), F.max_by(F.col(s), order).alias(s)]
+    return rows.groupBy("player_id").agg(*held)
 
 
 def _fixed_width(source: str, fields: Sequence[str]) -> bool:

@@ -389,12 +389,18 @@ def upsert_stream(spark: SparkSession, football: DataFrame, medical: DataFrame,
     point loses nothing, and a replayed batch replaces its own partition.  Versions before
     the last one are not read again and may be deleted.
     """
+    return upsert_rows_stream(spark, merge.player_rows(football, medical, social), out, checkpoint, trigger, merge_every)
+
+
+def upsert_rows_stream(spark: SparkSession, rows: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                       merge_every: int = MERGE_EVERY) -> StreamingQuery:
+    """``upsert_stream`` for rows that have the shape of the player table already."""
     def process(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(merge.latest_by_source(batch), f"{out}/{PLAYERS}", batch_id)
         if (batch_id + 1) % merge_every == 0:
             sinks.write_batch(read_players(spark, out, before=batch_id), f"{out}/{MERGED_PLAYERS}", batch_id)
 
-    return run(merge.player_rows(football, medical, social), process, checkpoint, trigger)
+    return run(rows, process, checkpoint, trigger)
 
 
 def read_players(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
@@ -419,7 +425,7 @@ FILES_PER_SLICE = 1 << 16
 def upsert_files_stream(spark: SparkSession, files: DataFrame, out: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Upsert the records of arriving CSV files (``source_files`` rows) into the player table."""
-    return upsert_stream(spark, *csv.parse_sources(files), out, checkpoint, trigger)
+    return upsert_rows_stream(spark, csv.parse_player_rows(files), out, checkpoint, trigger)
 
 
 def upsert_latency(files: DataFrame, players: DataFrame) -> DataFrame:
@@ -428,7 +434,8 @@ def upsert_latency(files: DataFrame, players: DataFrame) -> DataFrame:
     ``files`` are the files delivered and ``players`` the table after the last one.
     A player was behind as long as the file with their last record had not come.
     """
-    rows = files.select("file_id", F.col("source").alias("_of"), csv.record_count("content").alias("_rows"))
+    # One task may read all files; their records are counted in many.
+    rows = files.repartition("file_id").select("file_id", F.col("source").alias("_of"), csv.record_count("content").alias("_rows"))
     grid = rows.withColumn("source", F.explode(F.array(*[F.lit(s) for s in merge.SOURCES]))).select(
         "file_id", "source", F.when(F.col("_of") == F.col("source"), F.col("_rows")).otherwise(0).alias("rows"))
     last = players.select(F.explode(F.array(*[

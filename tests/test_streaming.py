@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from compare import rows_of_spark
 from starsmith.operators import evaluation, merge, messages, quality, scoring, splits
-from starsmith.sources import streams, tables
+from starsmith.sources import schemas, streams, tables
 from starsmith.streaming import jobs as sj
 from starsmith.streaming import sinks
 
@@ -284,3 +284,13 @@ def test_upserts_of_a_long_delivered_file(spark, scratch):
     files = spark.read.parquet(f"{scratch}/in")
     behind = sj.upsert_latency(files, sj.read_players(spark, f"{scratch}/out")).where("source = 'social'").orderBy("file_id").collect()
     assert [tuple(r) for r in behind] == [(1, "social", n // 4, n // 4), (2, "social", 0, 0)]
+
+
+def test_upsert_latency_leaves_the_records_of_players_unread(spark, scratch):
+    # Made-up rows of one short file.
+    files = spark.createDataFrame([(1, "social", "id_player,short_name,numberOfLikes,numberOfFollowers\n7,Ann,1,2\n")], schemas.SOURCE_FILES)
+    files.write.parquet(f"{scratch}/in")
+    sj.upsert_files_stream(spark, streams.stream_folder(spark, f"{scratch}/in", "source_files"), f"{scratch}/out", f"{scratch}/ckpt")
+    behind = sj.upsert_latency(files, sj.read_players(spark, f"{scratch}/out"))
+    assert "max_by" not in behind._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(tuple(r) for r in behind.collect()) == [(1, s, 0, 0) for s in merge.SOURCES]
